@@ -48,8 +48,10 @@ def overflows(text: Column, limit: int) -> Column:
 
 def name_key(name: Column) -> Column:
     """A name without differences in ASCII case and white space, for finding namesakes."""
-    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
-    return F.trim(F.regexp_replace(lowered, r"[ \t\n\r ]+", " "))
+    lowered = F.when(F.length(name) == F.octet_length(name), F.lower(name)).otherwise(
+        F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    return F.trim(F.regexp_replace(lowered, r"[ \t\n\r\xa0]+", " "))
 
 
 def season_number(episode_code: Column) -> Column:

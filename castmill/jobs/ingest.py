@@ -12,6 +12,7 @@ from castmill.sources.service import Service
 from castmill.sources.warehouse import Warehouse
 
 LANDED = "landed"
+FAILED_PAGES = "failed_pages"
 
 
 def judge_answers(answers: DataFrame, time_limit_ms: int) -> DataFrame:
@@ -44,7 +45,7 @@ def fetch_all(warehouse: Warehouse, service: Service, requests: DataFrame) -> Da
         log, _ = concurrently(
             warehouse.spark,
             lambda: warehouse.draft(FETCH_LOG, judged.select(*FETCH_LOG.columns)),
-            lambda: warehouse.quarantine("failed_pages", failed),
+            lambda: warehouse.quarantine(FAILED_PAGES, failed),
         )
     warehouse.publish(log)
     return log.rows

@@ -10,12 +10,12 @@ from castmill.model import ENTITIES, Entity, Table
 from castmill.operators.bridges import tally_pairs
 from castmill.operators.bronze import csv_records, fit_to_table
 from castmill.operators.constraints import strict_verdict
-from castmill.operators.dimensions import dimension_rejects, dimension_rows
+from castmill.operators.dimensions import claims, dimension_rejects, settled_rows
 from castmill.operators.frames import accepted, rejected
 from castmill.operators.gates import run_gate
 from castmill.operators.pages import flatten, of_entity
 from castmill.operators.silver import silver_rows
-from castmill.runtime import concurrently, map_concurrently, persisted
+from castmill.runtime import map_concurrently, persisted
 from castmill.sources.warehouse import Draft, Warehouse
 
 
@@ -23,7 +23,7 @@ def stage_pages(warehouse: Warehouse, entity: Entity, pages: DataFrame) -> DataF
     """Flatten the entity's JSON pages into its staging CSV and return the rows read back."""
     staging, columns = warehouse.staging(entity), entity.bronze.columns
     with persisted(flatten(of_entity(pages, entity).select("url", "body"), entity)) as records:
-        warehouse.quarantine(f"staging_{entity.name}", rejected(records).drop(*columns))
+        warehouse.quarantine(entity.staging_name, rejected(records).drop(*columns))
         staging.overwrite(accepted(records).select(*columns), warehouse.run)
     return staging.read()
 
@@ -48,12 +48,10 @@ def draft_silver(warehouse: Warehouse, table: Table, bronze: DataFrame) -> Draft
         with persisted(tally_pairs(bronze, table)) as pairs:
             warehouse.quarantine(table.name, rejected(pairs))
             return warehouse.draft(table, pairs.select(*table.key).dropna())
-    draft, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.draft(table, dimension_rows(bronze, table)),
-        lambda: warehouse.quarantine(table.name, dimension_rejects(bronze, table)),
-    )
-    return draft
+    with persisted(claims(bronze, table)) as id_claims:
+        draft = warehouse.draft(table, settled_rows(id_claims))
+        warehouse.quarantine(table.name, dimension_rejects(bronze, table, id_claims))
+        return draft
 
 
 def publish_gated(warehouse: Warehouse, draft: Draft) -> DataFrame:

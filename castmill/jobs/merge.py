@@ -1,4 +1,8 @@
-"""Merging pulled updates into stored silver tables. Merging the same updates again changes nothing."""
+"""Merging the updates pulled since a load into its silver tables.
+
+Give a merge all updates since that load: merging some again changes nothing, and a late one can
+only lose against a newer one that is merged with it.
+"""
 
 from __future__ import annotations
 

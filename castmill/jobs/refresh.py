@@ -10,24 +10,30 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmill.jobs.ingest import fetch_all, fetch_missing, requested_pages
+from castmill.jobs.ingest import FAILED_PAGES, fetch_all, fetch_missing, requested_pages
 from castmill.jobs.load import draft_silver, load_bronze, stage_pages
 from castmill.model import ENTITIES, FETCH_LOG, Entity, Table
 from castmill.operators.frames import literal_rows
 from castmill.operators.gates import PASSED, run_gate
+from castmill.operators.pages import of_entity
 from castmill.operators.views import GOLD_VIEWS, View
 from castmill.runtime import map_concurrently
 from castmill.sources.service import Service
-from castmill.sources.warehouse import Draft, Warehouse
+from castmill.sources.warehouse import RUNS, Draft, Warehouse
 
 BLOCKED = "blocked"
 LOADED = "loaded"
 PUBLISHED = "published"
+REFUSED = "refused"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of a table or view: its gate's verdict, ``loaded``, ``published`` or ``blocked``."""
+    """What became of a table or view.
+
+    The status is the gate's verdict, ``loaded`` for a bridge, ``published`` for a view, ``blocked``
+    if something before it failed, or in a strict run ``refused``.
+    """
 
     object_name: str
     status: str
@@ -55,7 +61,8 @@ class Refresh:
 
     Args:
         resume: Go on with the last run rather than start a new one.
-        keep_last_good: Replace an entity's silver tables only if its new dimension passes its gate.
+        keep_last_good: Replace an entity's silver tables only if all its new ones are sound.
+        strict: Refuse a whole table for a single failed page or rejected row.
     """
 
     def __init__(
@@ -64,14 +71,16 @@ class Refresh:
         entities: Iterable[Entity] = ENTITIES,
         resume: bool = False,
         keep_last_good: bool = False,
+        strict: bool = False,
     ):
-        runs = warehouse.folder("runs")
+        runs = warehouse.folder(RUNS)
         run = (runs.latest() if resume else None) or runs.begin()
         runs.commit(run)
         self.warehouse = replace(warehouse, run=f"run{run.number}")
         self.spark = warehouse.spark
         self.entities = tuple(entities)
         self.keep_last_good = keep_last_good
+        self.strict = strict
 
     def run(self, service: Service, requests: DataFrame, refetch: bool = False) -> Outcomes:
         """Land the requested pages and rebuild everything from them."""
@@ -85,8 +94,7 @@ class Refresh:
         if not warehouse.published(FETCH_LOG):
             afresh = refetch and not warehouse.landing.folder.written_by(warehouse.run)
             (fetch_all if afresh else fetch_missing)(warehouse, service, requests)
-        files = warehouse.landing.read()
-        return requested_pages(files, requests)
+        return requested_pages(warehouse.landing.read(), requests)
 
     def rebuild(self, pages: DataFrame) -> Outcomes:
         """Rebuild the tables from these pages, then publish each view whose own tables are sound."""
@@ -110,6 +118,8 @@ class Refresh:
             stage_pages(warehouse, entity, pages)
         if not warehouse.published(entity.bronze):
             load_bronze(warehouse, entity, staging.read())
+        if self.strict and self._lost_records(entity):
+            return Outcome(entity.bronze.name, REFUSED)
         return _assess(entity.bronze, warehouse.read(entity.bronze))
 
     def build_silver(self, entity: Entity) -> list[Outcome]:
@@ -117,15 +127,21 @@ class Refresh:
 
         def draft_and_assess(table: Table) -> tuple[Draft, Outcome]:
             draft = self.draft(entity, table)
+            if self.strict and not self.warehouse.quarantined(table.name).isEmpty():
+                return draft, Outcome(table.name, REFUSED)
             return draft, _assess(table, draft.rows)
 
-        drafts, outcomes = zip(*map_concurrently(self.spark, draft_and_assess, entity.silver_tables))
-        dimension, *bridges = outcomes
-        if self.keep_last_good and not dimension.succeeded:
-            return [dimension, *(Outcome(bridge.object_name, BLOCKED) for bridge in bridges)]
-        for draft in drafts:
-            self.warehouse.publish(draft)
-        return list(outcomes)
+        results = map_concurrently(self.spark, draft_and_assess, entity.silver_tables)
+        outcomes = [outcome for _, outcome in results]
+        if self.keep_last_good and not all(outcome.succeeded for outcome in outcomes):
+            return [
+                Outcome(outcome.object_name, BLOCKED) if outcome.succeeded else outcome
+                for outcome in outcomes
+            ]
+        for draft, outcome in results:
+            if outcome.status != REFUSED:
+                self.warehouse.publish(draft)
+        return outcomes
 
     def draft(self, entity: Entity, table: Table) -> Draft:
         """This run's version of a silver table: the one it has published, or else a new draft."""
@@ -134,6 +150,13 @@ class Refresh:
             warehouse, table, warehouse.read(entity.bronze)
         )
 
+    def _lost_records(self, entity: Entity) -> bool:
+        warehouse = self.warehouse
+        losses = [warehouse.quarantined(name) for name in (entity.staging_name, entity.bronze.name)]
+        if warehouse.published(FETCH_LOG):
+            losses.append(of_entity(warehouse.quarantined(FAILED_PAGES), entity))
+        return not all(rows.isEmpty() for rows in losses)
+
     def _publish(self, view: View, tables: Outcomes) -> Outcome:
         if not all(tables[table.name].succeeded for table in view.tables):
             return Outcome(view.name, BLOCKED)

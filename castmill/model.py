@@ -94,6 +94,11 @@ class Entity:
     link_key: str | None = None
     bridge: Table | None = None
 
+    @property
+    def staging_name(self) -> str:
+        """The name under which pages and records that cannot be converted are quarantined."""
+        return f"staging_{self.name}"
+
     @property
     def scalar_keys(self) -> list[str]:
         """JSON keys whose values go to bronze as they are."""

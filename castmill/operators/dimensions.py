@@ -74,18 +74,19 @@ def claims(raw: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def settled_rows(id_claims: DataFrame) -> DataFrame:
+    """The one row of each id whose `claims` agree."""
+    return id_claims.where("agree").select("id", "values.*")
+
+
 def dimension_rows(raw: DataFrame, table: Table) -> DataFrame:
     """The dimension: rows equal after cleaning count once, and an id with rivals is left out."""
-    return claims(raw, table).where("agree").select("id", "values.*")
+    return settled_rows(claims(raw, table))
 
 
-def dimension_rejects(raw: DataFrame, table: Table) -> DataFrame:
+def dimension_rejects(raw: DataFrame, table: Table, id_claims: DataFrame) -> DataFrame:
     """Every raw row that cannot enter the dimension, unchanged, with its ``reason``."""
-    rows = candidates(raw, table)
-    contested = splittable(claims(raw, table).where("NOT agree").select("id"), "id")
-    rivals = accepted(rows).join(contested, "id", "left_semi")
-    return (
-        rejected(rows)
-        .select("raw.*", "reason")
-        .unionByName(rivals.select("raw.*", F.lit("conflicting_id").alias("reason")))
-    )
+    contested = splittable(id_claims.where("NOT agree").select("id", "agree"), "id")
+    reason = F.coalesce("reason", F.when(~F.col("agree"), "conflicting_id"))
+    rows = candidates(raw, table).join(contested, "id", "left")
+    return rejected(rows.select("raw.*", reason.alias("reason")))

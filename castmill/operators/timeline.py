@@ -28,10 +28,10 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, the key's last non-null value before each row.
 
-    ``order`` starts with a zoneless timestamp and leaves no ties among the rows with a value.
+    ``order`` starts with a zoneless timestamp and leaves no ties among the rows with a value. The
+    rows are scanned three times, so they should be stored ones.
     """
-    busy = _busy_keys(rows, key, busy_rows)
-    return _with_previous(_sliced(rows, busy, key, order[0]), key, order, value).drop(_SLICE)
+    return _with_previous(_sliced(rows, key, order[0], busy_rows), key, order, value).drop(_SLICE)
 
 
 def as_of_join(
@@ -48,7 +48,6 @@ def as_of_join(
     and gets nulls. Both sides are sorted into one timeline, so no event meets more than one version.
     """
     values = [name for name in versions.columns if name not in (key, time, tiebreak)]
-    busy = _busy_keys(events.select(key).union(versions.select(key)), key, busy_rows)
     in_force = latest(versions, [key, time], [tiebreak])
     timeline = union_all(
         [
@@ -56,7 +55,7 @@ def as_of_join(
             events.withColumn("_is_event", F.lit(True)),
         ]
     )
-    resolved = _with_previous(_sliced(timeline, busy, key, time), key, [time, "_is_event"], "_values")
+    resolved = with_previous(materialize(timeline), key, [time, "_is_event"], "_values", busy_rows)
     return resolved.where("_is_event").select(*events.columns, "previous.*")
 
 
@@ -71,7 +70,7 @@ def version_periods(
     instants = latest(rows, [key, time], [tiebreak]).select(
         key, time, F.struct(*values).alias("_values")
     )
-    sliced = _sliced(instants, _busy_keys(rows, key, busy_rows), key, time)
+    sliced = _sliced(materialize(instants), key, time, busy_rows)
     starts = _with_previous(sliced, key, [time], "_values").where("NOT (_values <=> previous)")
 
     across = Window.partitionBy(key).orderBy(_SLICE)
@@ -97,12 +96,9 @@ def version_periods(
     )
 
 
-def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> DataFrame:
+def _sliced(rows: DataFrame, key: str, time: str, busy_rows: int) -> DataFrame:
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    return materialize(counts.where(F.col("_rows") > busy_rows))
-
-
-def _sliced(rows: DataFrame, busy: DataFrame, key: str, time: str) -> DataFrame:
+    busy = materialize(counts.where(F.col("_rows") > busy_rows))
     part = F.when(F.col("_rows").isNull(), _WHOLE_KEY).otherwise(minute_number(F.col(time)))
     return rows.join(busy, key, "left").select(*rows.columns, part.alias(_SLICE))
 

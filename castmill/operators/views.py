@@ -52,7 +52,8 @@ CHARACTER_LOCATION = View(
 )
 
 # The legacy form pairs each location with the character that happens to share its number, once per
-# link. A refresh doesn't publish it; it is kept for readers who must reproduce old output.
+# link. A refresh doesn't publish it; it is kept for readers who must reproduce old output. The
+# coalesce gives the second join a shuffle of its own, in which a crowded location can be split.
 LEGACY_CHARACTER_LOCATION = View(
     "character_location_as_written",
     (CHARACTER, LOCATION),
@@ -70,27 +71,40 @@ LEGACY_CHARACTER_LOCATION = View(
 )
 
 # Episodes times homes is the only join that multiplies rows, so it comes last and its output is
-# never shuffled.
+# never shuffled. Adaptive execution sizes tasks by their input and cannot foresee that product, so
+# the busiest characters are salted: their episodes are dealt over lanes, their homes copied to each.
+# The limit bounds that list for broadcasting; all other characters simply take one lane.
 CHARACTER_EPISODE_LOCATION = View(
     "character_episode_location_view",
     (CHARACTER, EPISODE, LOCATION),
     """
-    SELECT character_id, episode_id, location_id, character_name, episode_name, location_name,
-           character_status, character_type, gender, air_date, episode, location_type,
-           location_dimension
-    FROM (
-        SELECT link.*, aired.episode_name, aired.air_date, aired.episode
+    WITH busiest AS (
+        SELECT character_id, int(least(ceil(count(*) / 2000), 4096)) AS lanes
+        FROM {bridge_episode_character}
+        GROUP BY character_id HAVING count(*) > 2000
+        ORDER BY lanes DESC, character_id LIMIT 10000
+    ),
+    appearance AS (
+        SELECT link.*, aired.episode_name, aired.air_date, aired.episode,
+               pmod(hash(link.episode_id), coalesce(lanes, 1)) AS lane
         FROM {bridge_episode_character} AS link
         JOIN {dim_episode} AS aired ON aired.id = link.episode_id
-    ) AS appearance
-    JOIN (
+        LEFT JOIN busiest ON busiest.character_id = link.character_id
+    ),
+    residence AS (
         SELECT link.*, who.character_name, who.status AS character_status,
                who.type AS character_type, who.gender, home.location_name,
-               home.type AS location_type, home.dimension AS location_dimension
+               home.type AS location_type, home.dimension AS location_dimension,
+               explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane
         FROM {bridge_location_character} AS link
         JOIN {dim_character} AS who ON who.id = link.character_id
         JOIN {dim_location} AS home ON home.id = link.location_id
-    ) AS residence USING (character_id)
+        LEFT JOIN busiest ON busiest.character_id = link.character_id
+    )
+    SELECT character_id, episode_id, location_id, character_name, episode_name, location_name,
+           character_status, character_type, gender, air_date, episode, location_type,
+           location_dimension
+    FROM appearance JOIN residence USING (character_id, lane)
     """,
 )
 

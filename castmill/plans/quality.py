@@ -108,8 +108,9 @@ def dimension_rejects(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
 
     def quarantine(entity: Entity) -> DataFrame:
-        rejects = dimensions.dimension_rejects(inputs.bronze(entity), entity.dimension)
-        stored = warehouse.quarantine(entity.dimension.name, rejects)
+        bronze, table = inputs.bronze(entity), entity.dimension
+        rejects = dimensions.dimension_rejects(bronze, table, dimensions.claims(bronze, table))
+        stored = warehouse.quarantine(table.name, rejects)
         listed = stored.selectExpr("string(id) AS raw_id", "name AS raw_name", "reason")
         return tagged(listed, entity=entity.name)
 

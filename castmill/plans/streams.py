@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over its whole input until it has caught up."""
+"""The streaming jobs, each run over its whole input until it has caught up.
+
+Given the same ``state`` folder again, a plan reads only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
@@ -12,41 +15,47 @@ from castmill.streaming.monitors import DailyGate, FetchHealth
 from castmill.streaming.upserts import AppearanceStream, BridgeStream, DimensionStream
 
 
-def stream_responses_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def stream_responses_to_bronze(
+    spark: SparkSession, folder: str, state: str | None = None
+) -> DataFrame:
     """Flatten arriving character pages into an append-only bronze table, each response once."""
-    job = BronzeStream(spark, scratch_folder(spark, "stream"), CHARACTER)
+    job = BronzeStream(spark, state or scratch_folder(spark, "stream"), CHARACTER)
     return job.catch_up(Inputs(spark, folder).stream("api_responses"))
 
 
-def stream_character_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_character_upsert(
+    spark: SparkSession, folder: str, state: str | None = None
+) -> DataFrame:
     """Keep a character dimension current, never letting a late update overwrite a newer one."""
-    job = DimensionStream(spark, scratch_folder(spark, "stream"), CHARACTER)
+    job = DimensionStream(spark, state or scratch_folder(spark, "stream"), CHARACTER)
     return job.catch_up(Inputs(spark, folder).stream("character_updates"))
 
 
-def stream_location_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def stream_location_bridge(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep the resident bridge current from location updates, removing those who left."""
     inputs = Inputs(spark, folder)
-    job = BridgeStream(spark, scratch_folder(spark, "stream"), LOCATION)
+    job = BridgeStream(spark, state or scratch_folder(spark, "stream"), LOCATION)
     job.seed(inputs.silver().table(LOCATION.bridge))
     return job.catch_up(inputs.stream("location_updates"))
 
 
-def stream_character_episode(spark: SparkSession, folder: str) -> DataFrame:
+def stream_character_episode(
+    spark: SparkSession, folder: str, state: str | None = None
+) -> DataFrame:
     """Maintain a stored character-episode table from the updates of both sides."""
     inputs = Inputs(spark, folder)
-    job = AppearanceStream(spark, scratch_folder(spark, "stream"))
+    job = AppearanceStream(spark, state or scratch_folder(spark, "stream"))
     return job.catch_up(inputs.stream("character_updates"), inputs.stream("episode_updates"))
 
 
-def stream_daily_gate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_gate(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Run the quality gate on each day's pulls, revising a day when late rows arrive."""
     inputs = Inputs(spark, folder)
-    job = DailyGate(spark, scratch_folder(spark, "stream"))
+    job = DailyGate(spark, state or scratch_folder(spark, "stream"))
     return job.catch_up(*(inputs.stream(f"{entity.name}_updates") for entity in ENTITIES))
 
 
-def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Monitor the service's failures and response times per endpoint and hour."""
-    job = FetchHealth(spark, scratch_folder(spark, "stream"))
+    job = FetchHealth(spark, state or scratch_folder(spark, "stream"))
     return job.catch_up(Inputs(spark, folder).stream("api_responses"))

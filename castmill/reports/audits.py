@@ -19,7 +19,7 @@ from castmill.model import (
     Field,
 )
 from castmill.operators.dimensions import claims, typed_id
-from castmill.operators.frames import splittable, summary_rows, tagged, union_all
+from castmill.operators.frames import computed_once, splittable, summary_rows, tagged, union_all
 from castmill.operators.silver import Silver
 from castmill.operators.views import (
     CHARACTER_EPISODE,
@@ -157,7 +157,7 @@ def default_fills(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 def namesakes(silver: Silver) -> DataFrame:
     """The characters whose name another one shares, with the size and least id of their group."""
-    keyed = silver.characters.select("character_id", name_key(F.col("character_name")).alias("name_key"))
+    keyed = computed_once(silver.characters, name_key=name_key(F.col("character_name")))
     named = keyed.where(~F.col("name_key").isin("", UNKNOWN))
     groups = (
         named.groupBy("name_key")

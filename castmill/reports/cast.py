@@ -10,6 +10,7 @@ from castmill.model import EPISODE
 from castmill.operators.frames import splittable, union_all
 from castmill.operators.ranking import rank_by_count
 from castmill.operators.silver import Silver
+from castmill.operators.views import CHARACTER_EPISODE_LOCATION
 
 
 def has_status(word: str) -> Column:
@@ -104,25 +105,25 @@ def home_year_rollup(silver: Silver) -> DataFrame:
     to one row per id and finest group before the subtotals multiply it.
     """
     levels = ["location_dimension", "location_type", "air_year"]
+    air_year = F.year("air_date").alias("air_year")
+    years = silver.appearances.groupBy("character_id", air_year).agg(F.count("*").alias("episodes"))
     homes = silver.residences.groupBy("character_id", *levels[:2]).agg(F.count("*").alias("homes"))
-    rows = silver.appearances.select(
-        "character_id", "episode_id", F.year("air_date").alias("air_year")
-    ).join(homes, "character_id")
-    detail_level = (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level")
+    characters = years.join(homes, "character_id")
+    episodes = silver.view(CHARACTER_EPISODE_LOCATION).select(*levels[:2], air_year, "episode_id")
 
-    def subtotals(side: str) -> DataFrame:
-        per_id = rows.groupBy(*levels, f"{side}_id").agg(F.sum("homes").alias("rows"))
-        return per_id.rollup(*levels).agg(
+    detail_level = (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level")
+    subtotals = [
+        characters.rollup(*levels).agg(
             detail_level,
-            F.sum("rows").alias("row_count"),
-            F.count_distinct(f"{side}_id").alias(f"{side}_count"),
-        )
-
-    return (
-        union_all([subtotals("character"), subtotals("episode")])
-        .groupBy("detail_level", *levels)
-        .agg(*(F.max(name).alias(name) for name in ("row_count", "character_count", "episode_count")))
-    )
+            F.sum(F.col("episodes") * F.col("homes")).alias("row_count"),
+            F.count_distinct("character_id").alias("character_count"),
+        ),
+        episodes.distinct()
+        .rollup(*levels)
+        .agg(detail_level, F.count_distinct("episode_id").alias("episode_count")),
+    ]
+    counts = (F.max(name).alias(name) for name in ("row_count", "character_count", "episode_count"))
+    return union_all(subtotals).groupBy("detail_level", *levels).agg(*counts)
 
 
 def comebacks(silver: Silver, days: int = 365) -> DataFrame:
@@ -171,20 +172,26 @@ def cohort_retention(silver: Silver) -> DataFrame:
 
 def main_residences(silver: Silver) -> DataFrame:
     """Per episode, the location where most of its cast lives, ties going to the lower id."""
-    homes = silver.residences.select("character_id", "location_id")
-    housed = splittable(homes.select("character_id").distinct(), "character_id")
-    roles = silver.table(EPISODE.bridge).join(silver.episodes.select("episode_id"), "episode_id")
-    housed_cast = (
-        roles.join(housed, "character_id").groupBy("episode_id").agg(F.count("*").alias("housed_cast"))
+    housed = splittable(silver.residences.select("character_id").distinct(), "character_id")
+    housed_casts = (
+        silver.table(EPISODE.bridge)
+        .join(housed, "character_id")
+        .groupBy("episode_id")
+        .agg(F.count("*").alias("housed_cast"))
     )
-    fullest = F.min_by("location_id", F.struct(-F.col("count"), "location_id"))
-    return (
-        roles.join(homes, "character_id")
+    # Settling ties in a step of their own keeps every aggregate on plain numbers, without a sort.
+    contenders = (
+        silver.view(CHARACTER_EPISODE_LOCATION)
         .groupBy("episode_id", "location_id")
         .count()
-        .groupBy("episode_id")
-        .agg(fullest.alias("location_id"), F.max("count").alias("resident_cast"))
-        .join(housed_cast, "episode_id")
+        .groupBy("episode_id", "count")
+        .agg(F.min("location_id").alias("location_id"))
+    )
+    fullest = contenders.groupBy("episode_id").agg(
+        F.max_by("location_id", "count").alias("location_id"), F.max("count").alias("resident_cast")
+    )
+    return (
+        fullest.join(housed_casts, "episode_id")
         .join(silver.locations, "location_id")
         .select("episode_id", "location_id", "location_name", "resident_cast", "housed_cast")
         .withColumn("resident_share", F.col("resident_cast") / F.col("housed_cast"))

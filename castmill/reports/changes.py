@@ -19,7 +19,7 @@ def history(updates: DataFrame, entity: Entity) -> DataFrame:
 
 def casts_as_of_pull(episode_updates: DataFrame, character_updates: DataFrame) -> DataFrame:
     """The cast of each pulled episode, as those characters stood when the episode was pulled."""
-    pulls = materialize(link_lists(episode_updates, EPISODE).dropDuplicates(["update_id"]))
+    pulls = link_lists(episode_updates, EPISODE).dropDuplicates(["update_id"])
     roles = pulls.select(
         "update_id",
         F.explode("character_ids").alias("character_id"),

@@ -70,9 +70,15 @@ def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run a job for each of a few items side by side; all finish before a failure is raised."""
+
+    def in_session(item: Item) -> Result:
+        # A new thread would compare plans under default settings and so miss cached rows.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return job(item)
+
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), it) for it in items]
     return [future.result() for future in futures]
 
 

@@ -48,7 +48,7 @@ class FileSet:
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the files. Readers see the earlier ones until all new ones are written."""
         version = self.folder.begin(label=label)
-        rows.write.save(version.path, self.format.name, **self.format.write_options)
+        rows.write.save(version.path, self.format.name, "append", **self.format.write_options)
         self.folder.commit(version)
 
     def read(self) -> DataFrame:

@@ -86,7 +86,7 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
         version = self.folder.begin(kind, label)
-        rows.write.parquet(version.path, partitionBy=self.partition_by)
+        rows.write.parquet(version.path, "append", self.partition_by)
         self.folder.commit(version)
         return version
 
@@ -108,7 +108,7 @@ class AppendTable:
         label = f"batch{batch_id}"
         if not self.folder.written_by(label):
             version = self.folder.begin(CHANGES, label)
-            rows.select(*self.columns).write.parquet(version.path)
+            rows.select(*self.columns).write.parquet(version.path, "append")
             self.folder.commit(version)
 
     def read(self) -> DataFrame:

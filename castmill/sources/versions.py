@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SNAPSHOT = "snapshot"
@@ -20,9 +21,17 @@ _COMMIT_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{CHANGES})(?:-(.+))?")
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    location, files = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under a folder; none if it doesn't exist."""
+    folder, files = _locate(spark, path)
+    entries = files.listStatus(folder) if files.exists(folder) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 @dataclass(frozen=True, order=True)
@@ -45,17 +54,19 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def begin(self, kind: str = SNAPSHOT, label: str = "") -> Version:
-        """Name the next version. The caller writes to its path and then commits it."""
+        """Make the next version's empty folder. The caller appends to it and then commits it."""
         number = max((version.number for version in self._all()), default=0) + 1
         name = "-".join(filter(None, [f"{number:08d}", kind, label]))
-        return Version(number, kind, label, f"{self.path}/{name}")
+        version = Version(number, kind, label, f"{self.path}/{name}")
+        folder, files = _locate(self.spark, version.path)
+        files.mkdirs(folder)
+        return version
 
     def commit(self, version: Version) -> None:
-        self._files.createNewFile(self._marker(version))
+        marker, files = _locate(self.spark, f"{version.path}/{_COMMIT_MARKER}")
+        files.createNewFile(marker)
 
     def current(self) -> list[Version]:
         """The newest committed snapshot, if any, and the changes committed since, oldest first."""
@@ -91,18 +102,18 @@ class VersionedFolder:
         ]
 
     def _all(self) -> list[Version]:
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(root))
         return sorted(
             Version(int(match[1]), match[2], match[3] or "", f"{self.path}/{match[0]}")
-            for match in map(_VERSION_NAME.fullmatch, names)
+            for match in map(_VERSION_NAME.fullmatch, child_names(self.spark, self.path))
             if match
         )
 
     def _is_committed(self, version: Version) -> bool:
-        return self._files.exists(self._marker(version))
+        marker, files = _locate(self.spark, f"{version.path}/{_COMMIT_MARKER}")
+        return files.exists(marker)
+
 
-    def _marker(self, version: Version):
-        return self._hadoop_path(f"{version.path}/{_COMMIT_MARKER}")
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's path and file system, for which PySpark has no interface of its own."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -14,9 +14,10 @@ from castmill.session import prepare
 from castmill.sources.files import CSV, FileSet
 from castmill.sources.incremental import UpsertTable
 from castmill.sources.inputs import SCHEMAS
-from castmill.sources.versions import Version, VersionedFolder
+from castmill.sources.versions import Version, VersionedFolder, child_names, qualified
 
 QUARANTINE = "quarantine"
+RUNS = "runs"
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Draft:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """Tables live in ``<root>/<layer>/<table>`` and are known as ``<prefix><layer>.<table>``.
 
@@ -47,7 +48,7 @@ class Warehouse:
     run: str = ""
 
     def __post_init__(self) -> None:
-        prepare(self.spark)
+        self.root = qualified(prepare(self.spark), str(self.root))
 
     @classmethod
     def scratch(cls, spark: SparkSession, landed_before: DataFrame | None = None) -> Warehouse:
@@ -56,7 +57,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), prefix, landed_before)
 
     def path(self, *parts: str) -> str:
-        return "/".join([str(self.root).rstrip("/"), *parts])
+        return "/".join([self.root, *parts])
 
     def folder(self, *parts: str) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path(*parts))
@@ -142,7 +143,7 @@ class Warehouse:
         """Replace the rejects kept under a name, and return them as stored."""
         table = Table(QUARANTINE, name, tuple(Field(*column) for column in rows.dtypes))
         version = self.folder(QUARANTINE, name).begin(label=self.run)
-        rows.write.parquet(version.path)
+        rows.write.parquet(version.path, "append")
         draft = Draft(table, version, self._scan(table, version.path))
         self.publish(draft)
         return draft.rows
@@ -151,6 +152,16 @@ class Warehouse:
         """The rejects kept under a name."""
         return self.spark.read.parquet(self.folder(QUARANTINE, name).latest_path())
 
+    def obsolete_paths(self) -> list[str]:
+        """The versions that nothing needs any more. The library itself never deletes one."""
+        return [
+            version.path
+            for layer in child_names(self.spark, self.path())
+            if layer != RUNS
+            for name in child_names(self.spark, self.path(layer))
+            for version in self.folder(layer, name).obsolete()
+        ]
+
     def _scan(self, table: Table, path: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(path)
 

@@ -9,6 +9,8 @@ import pytest
 
 from castmill.session import build_session
 from castmill.sources.warehouse import Warehouse
+from tests import odd_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,13 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), odd_inputs.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})
