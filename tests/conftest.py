@@ -43,6 +43,11 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture(scope="session")
+def usual_folder(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_folder(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), odd_inputs.TABLES)
