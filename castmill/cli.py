@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +15,18 @@ from castmill.jobs.merge import merge_bridge, merge_dimension
 from castmill.jobs.refresh import Refresh
 from castmill.model import ENTITIES, Entity
 from castmill.plans.registry import PLANS
+from castmill.reports.audits import reject_counts
+from castmill.runtime import clear_scratch
 from castmill.session import build_session
 from castmill.sources.files import read_whole_files
 from castmill.sources.inputs import Inputs
+from castmill.sources.jdbc import Database
 from castmill.sources.service import HttpService, endpoint_requests
 from castmill.sources.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return its exit status."""
+    """Run a command and return its exit status. A session that it starts leaves no scratch."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
@@ -32,7 +37,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error("--state applies to streaming plans only")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("castmill").setLevel(logging.INFO)
-    return options.handler(spark or build_session(options.master), options)
+    if spark:
+        return options.handler(spark, options)
+    spark = build_session(options.master)
+    try:
+        return options.handler(spark, options)
+    finally:
+        clear_scratch(spark)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -60,16 +71,36 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, inputs = _warehouse(spark, options), Inputs(spark, options.inputs)
     for entity in _entities(options):
+        updates = inputs.updates(entity)
         for table in entity.silver_tables:
             if table.is_bridge:
-                kinds = merge_bridge(warehouse, entity, inputs.updates(entity)).groupBy("change_type")
+                kinds = merge_bridge(warehouse, entity, updates).groupBy("change_type")
             else:
-                kinds = merge_dimension(warehouse, entity, inputs.updates(entity)).groupBy("action")
+                kinds = merge_dimension(warehouse, entity, updates).groupBy("action")
             counts = sorted(kinds.count().collect())
             print(f"{table.name}: " + ", ".join(f"{count} {kind}" for kind, count in counts))
     return 0
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> int:
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    warehouse = _warehouse(spark, options)
+    database = Database(options.jdbc_url, properties, options.connections)
+    for entity in _entities(options):
+        for table in entity.silver_tables:
+            database.write(table, warehouse.read(table))
+            print(f"{table.name}: {database.count(spark, table)} rows")
+    return 0
+
+
+def _rejects(spark: SparkSession, options: argparse.Namespace) -> int:
+    quarantined = _warehouse(spark, options).all_quarantined()
+    if quarantined:
+        for step, reason, rejects in sorted(reject_counts(quarantined).collect()):
+            print(f"{step:<34}{reason:<16}{rejects}")
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     state = {"state": options.state} if options.state else {}
     result = PLANS[options.plan](spark, options.inputs, **state)
@@ -126,6 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     merge.set_defaults(handler=_merge)
     merge.add_argument("--inputs", required=True, help="folder with the <entity>_updates tables")
 
+    export = commands.add_parser("export", parents=[chosen], help="copy silver to a database")
+    export.set_defaults(handler=_export)
+    export.add_argument("--jdbc-url", required=True, help="tables of the same names are replaced")
+    export.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
+    export.add_argument("--connections", type=int, default=8, help="most connections at once")
+
     run = commands.add_parser("run", help="run a plan over a folder of input tables")
     run.set_defaults(handler=_run)
     run.add_argument("plan", choices=PLANS, metavar="plan", help="a name from 'castmill list'")
@@ -133,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new Parquet folder for the result; by default it is shown")
     run.add_argument("--state", help="folder from which a streaming plan resumes")
 
+    rejects = commands.add_parser("rejects", parents=[stored], help="count rejects by reason")
+    rejects.set_defaults(handler=_rejects)
     obsolete = commands.add_parser("obsolete", parents=[stored], help="list superseded folders")
     obsolete.set_defaults(handler=_obsolete)
     commands.add_parser("list", help="list the plans")

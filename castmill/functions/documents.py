@@ -1,7 +1,8 @@
 """JSON documents held as text.
 
 Documents are parsed into Spark's variant type, which unlike a typed read keeps an absent key apart
-from a null one and the string ``"7"`` apart from the number 7.
+from a null one and the string ``"7"`` apart from the number 7. Taking a variant out of another one
+copies it, so callers name the plainest type that answers their question.
 """
 
 from __future__ import annotations
@@ -9,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Reading a value as this type copies nothing of it, for when only its presence matters.
+SKIPPED = "struct<>"
+
 # The JSON values that hold nothing: {}, [], null, "", false and zero.
 _HOLLOW_VALUE = r'^\s*+(?:\{\s*+\}|\[\s*+\]|null|""|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\s*+\z'
 
@@ -23,19 +27,15 @@ _JSON_TYPES = {
 
 
 def parse_document(body: Column) -> Column:
-    """The body as a variant; null unless it is exactly one valid JSON value.
+    """The parsed body, to be read by `document_field`; null unless it is exactly one JSON value.
 
     Spark stops reading after the first value and would accept ``{} junk``. The body is therefore
     parsed as the first element of a list whose second element must be the body's own hash.
     """
     seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = F.filter(F.array(pair), lambda it: F.try_variant_get(it, "$[1]", "bigint") == seal)
+    return F.get(intact, 0)
 
 
 def document_state(body: Column, document: Column) -> Column:
@@ -43,19 +43,24 @@ def document_state(body: Column, document: Column) -> Column:
     return (
         F.when(body.isNull() | (body == ""), "missing")
         .when(document.isNull(), "corrupt")
-        .when(body.rlike(_HOLLOW_VALUE), "empty")
+        .when(~body.contains(":") & body.rlike(_HOLLOW_VALUE), "empty")
         .otherwise("ready")
     )
 
 
-def json_field(value: Column, key: str, data_type: str = "variant") -> Column:
-    """A key of a JSON object as the given type; null if it is absent or of another shape."""
-    return F.try_variant_get(value, f"$['{key}']", data_type)
+def document_field(document: Column, path: str, data_type: str = "variant") -> Column:
+    """The value at a path such as ``paging.next``; null if it is absent or of another shape."""
+    return F.try_variant_get(document, f"$[0].{path}", data_type)
 
 
-def results(document: Column) -> Column:
+def results(document: Column, record_type: str) -> Column:
     """The records of a page; null without a top-level ``results`` list."""
-    return json_field(document, "results", "array<variant>")
+    return document_field(document, "results", f"array<{record_type}>")
+
+
+def has_key(value: Column, key: str) -> Column:
+    """Whether a JSON value is an object with this key, even if the key holds null."""
+    return F.try_variant_get(value, f"$['{key}']", "variant").isNotNull()
 
 
 def json_type(value: Column) -> Column:
@@ -65,6 +70,7 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 
-def is_string_list(value: Column) -> Column:
-    """Whether a JSON value is a list of nothing but strings and nulls."""
-    return F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+def holds_string_list(value: Column, key: str) -> Column:
+    """Whether a key of a JSON object holds a list of nothing but strings and nulls."""
+    held = F.try_variant_get(value, f"$['{key}']", "variant")
+    return F.schema_of_variant(held).isin("ARRAY<STRING>", "ARRAY<VOID>")

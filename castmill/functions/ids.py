@@ -40,9 +40,9 @@ def linked_ids(urls: Column) -> Column:
 
 
 def encode_id_list(pieces: Column) -> Column:
-    """Write a list of texts as ``['1', '2']``, or ``[]`` when it is empty."""
-    quoted = F.transform(pieces, lambda piece: F.concat(F.lit("'"), piece, F.lit("'")))
-    return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
+    """Write a list of texts, none of them null, as ``['1', '2']``, or ``[]`` when it is empty."""
+    quoted = F.concat(F.lit("['"), F.array_join(pieces, "', '"), F.lit("']"))
+    return F.when(F.array_size(pieces) == 0, "[]").otherwise(quoted)
 
 
 def strip_list_syntax(text: Column) -> Column:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
 
-from castmill.model import ENTITIES, Entity, Table
-from castmill.operators.bridges import tally_pairs
+from castmill.model import Entity, Table
+from castmill.operators.bridges import complete_pairs, tally_pairs
 from castmill.operators.bronze import csv_records, fit_to_table
 from castmill.operators.constraints import strict_verdict
 from castmill.operators.dimensions import claims, dimension_rejects, settled_rows
 from castmill.operators.frames import accepted, rejected
 from castmill.operators.gates import run_gate
 from castmill.operators.pages import flatten, of_entity
-from castmill.operators.silver import silver_rows
+from castmill.operators.silver import Silver, silver_rows
 from castmill.runtime import map_concurrently, persisted
 from castmill.sources.warehouse import Draft, Warehouse
 
@@ -47,7 +47,7 @@ def draft_silver(warehouse: Warehouse, table: Table, bronze: DataFrame) -> Draft
     if table.is_bridge:
         with persisted(tally_pairs(bronze, table)) as pairs:
             warehouse.quarantine(table.name, rejected(pairs))
-            return warehouse.draft(table, pairs.select(*table.key).dropna())
+            return warehouse.draft(table, complete_pairs(pairs, table))
     with persisted(claims(bronze, table)) as id_claims:
         draft = warehouse.draft(table, settled_rows(id_claims))
         warehouse.quarantine(table.name, dimension_rejects(bronze, table, id_claims))
@@ -67,14 +67,10 @@ def load_silver(warehouse: Warehouse, table: Table, bronze: DataFrame) -> DataFr
     return publish_gated(warehouse, draft_silver(warehouse, table, bronze))
 
 
-def load_silver_layer(
-    warehouse: Warehouse,
-    bronze: Callable[[Entity], DataFrame],
-    entities: Iterable[Entity] = ENTITIES,
-) -> None:
-    """Recreate all silver tables of the entities, side by side, whatever the bronze gates say."""
-    loads = [(table, bronze(entity)) for entity in entities for table in entity.silver_tables]
-    map_concurrently(warehouse.spark, lambda load: load_silver(warehouse, *load), loads)
+def store_silver(warehouse: Warehouse, silver: Silver, tables: Iterable[Table]) -> None:
+    """Recreate some tables, side by side, from silver rows that are already clean."""
+    rows = {table: silver.table(table) for table in tables}
+    map_concurrently(warehouse.spark, lambda table: warehouse.recreate(table, rows[table]), rows)
 
 
 def load_strictly(warehouse: Warehouse, table: Table, bronze: DataFrame) -> Row:

@@ -69,11 +69,12 @@ def merge_bridge(warehouse: Warehouse, entity: Entity, updates: DataFrame) -> Da
     updated = splittable(winners.select(F.col("id").alias(parent)), parent)
     merged = before.join(updated, parent, "left_anti").unionByName(link_pairs(winners, entity))
     unusable = rejected(screen_link_updates(updates, entity))
+    skipped = faulty_links(updates, entity).withColumnRenamed("problem", "reason")
     after, _, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.recreate(table, merged),
         lambda: warehouse.quarantine(f"{table.name}_updates", unusable),
-        lambda: warehouse.quarantine(f"{table.name}_links", faulty_links(updates, entity)),
+        lambda: warehouse.quarantine(f"{table.name}_links", skipped),
     )
     change = F.when(F.isnull("was"), "added").when(F.isnull("stays"), "removed").otherwise("kept")
     return (

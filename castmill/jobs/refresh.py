@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castmill.jobs.ingest import FAILED_PAGES, fetch_all, fetch_missing, requested_pages
 from castmill.jobs.load import draft_silver, load_bronze, stage_pages
-from castmill.model import ENTITIES, FETCH_LOG, Entity, Table
+from castmill.model import ENTITIES, FETCH_LOG, SILVER_TABLES, Entity, Table
 from castmill.operators.frames import literal_rows
 from castmill.operators.gates import PASSED, run_gate
 from castmill.operators.pages import of_entity
+from castmill.operators.silver import Silver
 from castmill.operators.views import GOLD_VIEWS, View
 from castmill.runtime import map_concurrently
 from castmill.sources.service import Service
@@ -91,6 +92,9 @@ class Refresh:
         warehouse = self.warehouse
         names = [entity.name for entity in self.entities]
         requests = requests.where(requests["endpoint"].isin(names))
+        if warehouse.landing.is_new():
+            fetch_all(warehouse, service, requests)
+            return warehouse.landing.read()
         if not warehouse.published(FETCH_LOG):
             afresh = refetch and not warehouse.landing.folder.written_by(warehouse.run)
             (fetch_all if afresh else fetch_missing)(warehouse, service, requests)
@@ -160,7 +164,8 @@ class Refresh:
     def _publish(self, view: View, tables: Outcomes) -> Outcome:
         if not all(tables[table.name].succeeded for table in view.tables):
             return Outcome(view.name, BLOCKED)
-        return Outcome(view.name, PUBLISHED, self.warehouse.publish_view(view).count())
+        self.warehouse.publish_view(view)
+        return Outcome(view.name, PUBLISHED, Silver(self.warehouse.read).view_size(view))
 
 
 def reload_keeping_last_good(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -170,15 +175,14 @@ def reload_keeping_last_good(warehouse: Warehouse, pages: DataFrame) -> DataFram
     ``kept``, and its rows before and after.
     """
     spark = warehouse.spark
-    owners = {table: entity for entity in ENTITIES for table in entity.silver_tables}
-    counts = map_concurrently(spark, lambda table: warehouse.read(table).count(), owners)
+    counts = map_concurrently(spark, lambda table: warehouse.read(table).count(), SILVER_TABLES)
     outcomes = Refresh(warehouse, keep_last_good=True).rebuild(pages)
 
     def describe(counted: tuple[Table, int]) -> dict:
         table, rows_before = counted
         return {
             "table_name": table.name,
-            "bronze_verdict": outcomes[owners[table].bronze.name].status,
+            "bronze_verdict": outcomes[SILVER_TABLES[table].bronze.name].status,
             "action": "replaced" if outcomes[table.name].succeeded else "kept",
             "rows_before": rows_before,
             "rows_after": warehouse.read(table).count(),
@@ -186,7 +190,7 @@ def reload_keeping_last_good(warehouse: Warehouse, pages: DataFrame) -> DataFram
 
     return literal_rows(
         spark,
-        map_concurrently(spark, describe, zip(owners, counts)),
+        map_concurrently(spark, describe, zip(SILVER_TABLES, counts)),
         "table_name string, bronze_verdict string, action string, rows_before bigint, "
         "rows_after bigint",
     )

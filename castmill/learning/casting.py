@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from castmill.operators.frames import splittable, union_all
 from castmill.operators.graph import communities, degrees
 from castmill.operators.ranking import number_rows
-from castmill.runtime import materialize, materialize_counting
+from castmill.runtime import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,70 +45,72 @@ class CastSuggestions:
 
 
 def suggest(known: DataFrame, top: int = 10) -> DataFrame:
-    """Per episode, the best characters outside its cast: ``rank_no``, ``character_id``, ``score``.
+    """Per episode, the best characters outside its cast: ``rank_no``, ``character_id``, ``score``."""
+    _, arcs = communities(known)
+    return best_outsiders(known, arcs.withColumnRenamed("community_id", "arc"), top)
+
+
+def best_outsiders(known: DataFrame, arcs: DataFrame, top: int) -> DataFrame:
+    """`suggest`, given each episode's ``arc`` and the size of its cast as ``degree``.
 
     The result is the exact top among all characters, though few are scored. Characters seen in the
     arc follow the arc's ranking and all others the serial's, and in either ranking at most the
     episode's own cast can stand before a winner.
     """
-    _, arcs = communities(known)
-    episodes, episode_count = materialize_counting(
-        arcs.join(degrees(known, "episode_id"), "episode_id").select(
-            "episode_id", F.col("community_id").alias("arc"), (F.col("degree") + top).alias("depth")
-        )
-    )
-    prior = F.col("degree") * (_PRIOR_EPISODES / max(episode_count, 1))
-    overall = degrees(known, "character_id").select("character_id", prior.alias("weight"))
-    in_arcs = (
-        known.join(episodes, "episode_id")
-        .groupBy("arc", "character_id")
-        .count()
-        .join(overall, "character_id")
-        .selectExpr("arc", "character_id", "count + weight AS weight")
-    )
-    # The serial's own ranking is the one with a null arc.
-    rankings = number_rows(
-        union_all([in_arcs, overall]), "arc", [F.desc("weight"), F.asc("character_id")]
-    ).withColumn("block", F.struct("arc", F.ceil(F.col("position") / _BLOCK).alias("number")))
-
+    arc_sizes = splittable(arcs.groupBy("arc").agg(F.count("*").alias("arc_size")), "arc")
+    depth = F.col("degree") + top
     lookups = (
-        episodes.withColumn("ranking", F.explode(F.array("arc", F.lit(None))))
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / _BLOCK))))
-        .withColumn("block", F.struct(F.col("ranking").alias("arc"), "number"))
+        arcs.join(arc_sizes, "arc")
+        .withColumn("arc", F.explode(F.array("arc", F.lit(None))))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.ceil(depth / _BLOCK))))
+        .withColumn("block", F.struct("arc", "number"))
     )
-    offers = lookups.join(rankings.drop("arc"), "block").where("position <= depth")
-    # A known pair enters without a weight and so vetoes the offers for the same pair.
+    offers = (
+        lookups.join(_rankings(known, arcs), "block")
+        .where(F.col("position") <= depth)
+        .select(*_PAIR, (F.col("weight") / (F.col("arc_size") + _PRIOR_EPISODES)).alias("score"))
+    )
+    # A known pair enters without a score and so vetoes the offers for the same pair.
     candidates = (
-        union_all([offers.select(*_PAIR, "arc", "weight"), known])
+        union_all([offers, known])
         .groupBy(*_PAIR)
-        .agg(
-            F.max("arc").alias("arc"),
-            F.max("weight").alias("weight"),
-            F.bool_or(F.isnull("weight")).alias("in_cast"),
-        )
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("in_cast"))
         .where("NOT in_cast")
     )
-    arc_sizes = splittable(episodes.groupBy("arc").agg(F.count("*").alias("arc_size")), "arc")
-    score = F.col("weight") / (F.col("arc_size") + _PRIOR_EPISODES)
     order = Window.partitionBy("episode_id").orderBy(F.desc("score"), "character_id")
-    return (
-        candidates.join(arc_sizes, "arc")
-        .withColumn("score", score)
-        .select("episode_id", F.row_number().over(order).alias("rank_no"), "character_id", "score")
-        .where(F.col("rank_no") <= top)
-    )
+    return candidates.select(
+        "episode_id", F.row_number().over(order).alias("rank_no"), "character_id", "score"
+    ).where(F.col("rank_no") <= top)
 
 
 def suggest_and_check(appearances: DataFrame, top: int = 10) -> CastSuggestions:
     """Hide a fifth of the pairs, `suggest` from the others, and count the hidden ones recovered."""
-    hidden = sum(F.col(name) % _HIDE_ONE_IN for name in _PAIR) % _HIDE_ONE_IN == 0
-    suggestions = materialize(suggest(appearances.where(~hidden), top))
-    [counts] = (
-        appearances.where(hidden)
+    is_hidden = sum(F.col(name) % _HIDE_ONE_IN for name in _PAIR) % _HIDE_ONE_IN == 0
+    suggestions = materialize(suggest(appearances.where(~is_hidden), top))
+    hidden, recovered = (
+        appearances.where(is_hidden)
         .join(suggestions, _PAIR, "left")
         .agg(F.count("*"), F.count("rank_no"))
-        .collect()
+        .first()
     )
-    result = CastSuggestions(suggestions, *counts)
-    log.info("Cast model: recovered a share of %s of %d hidden pairs", result.recovered_share, counts[0])
+    result = CastSuggestions(suggestions, hidden, recovered)
+    log.info("Cast model: recovered a share of %s of %d hidden pairs", result.recovered_share, hidden)
     return result
+
+
+def _rankings(known: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The characters of each arc by ``weight``, in blocks. The serial's ranking has a null arc."""
+    prior = F.col("degree") * (_PRIOR_EPISODES / max(arcs.count(), 1))
+    overall = degrees(known, "character_id").select("character_id", prior.alias("weight"))
+    in_arcs = (
+        known.join(arcs, "episode_id")
+        .groupBy("arc", "character_id")
+        .count()
+        .join(overall, "character_id")
+        .selectExpr("arc", "character_id", "count + weight AS weight")
+    )
+    order = [F.desc("weight"), F.asc("character_id")]
+    block = F.struct("arc", F.ceil(F.col("position") / _BLOCK).alias("number"))
+    return number_rows(union_all([in_arcs, overall]), "arc", order).select(
+        block.alias("block"), "position", "character_id", "weight"
+    )

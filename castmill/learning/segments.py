@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmill.operators.silver import Silver
-from castmill.reports.cast import home_counts
 from castmill.runtime import materialize, persisted
 
 _COUNTS = ["episode_count", "year_count", "home_count"]
@@ -29,7 +28,7 @@ def segment_characters(silver: Silver, segments: int = 5) -> DataFrame:
     characters = materialize(
         silver.characters.select("character_id")
         .join(careers, "character_id", "left")
-        .join(home_counts(silver), "character_id", "left")
+        .join(silver.home_counts, "character_id", "left")
         .fillna(0, _COUNTS)
     )
     point = [F.log1p(name) for name in _COUNTS]

@@ -39,21 +39,20 @@ class StatusPrediction:
 
 
 def predict_status(silver: Silver) -> StatusPrediction:
-    """Fit a logistic regression on type, gender, homes and episodes, and score all characters."""
+    """Fit a logistic regression on type, gender, homes and episodes, and score all characters.
+
+    Without both statuses among the training rows, everyone gets the smoothed share of the dead.
+    """
     examples = materialize(_examples(silver))
-    counts = {(split, dead): n for split, dead, n in examples.groupBy("data_split", "dead").count().collect()}
-    train, test = ([counts.get((split, dead), 0) for dead in (0, 1)] for split in ("train", "test"))
+    counted = examples.groupBy("data_split", "dead").count().collect()
+    sizes = {(split, dead): rows for split, dead, rows in counted}
+    train = [sizes.get(("train", dead), 0) for dead in (0, 1)]
+    test = [sizes.get(("test", dead), 0) for dead in (0, 1)]
 
     if all(train):
-        vectors = _vectorized(examples)
-        learner = LogisticRegression(
-            labelCol="dead", regParam=1 / sum(train), standardization=False, maxIter=30, tol=1e-5
-        )
-        # A freshly fitted model holds on to its session, which cannot be sent to executors.
-        model_path = scratch_folder(examples.sparkSession, "model")
-        learner.fit(vectors.where("data_split = 'train'")).save(model_path)
-        model = LogisticRegressionModel.load(model_path)
-        scored = model.transform(vectors).withColumn("p_dead", vector_to_array("probability")[1])
+        model = _fit(examples.where("data_split = 'train'"), sum(train))
+        p_dead = vector_to_array("probability")[1]
+        scored = model.transform(_vectorized(examples)).withColumn("p_dead", p_dead)
     else:
         scored = examples.withColumn("p_dead", F.lit((train[1] + 1) / (sum(train) + 2)))
 
@@ -63,27 +62,47 @@ def predict_status(silver: Silver) -> StatusPrediction:
         auc = evaluator.evaluate(scored.where("data_split = 'test'"))
     log.info("Status model: area under the ROC curve %s on %d test rows", auc, sum(test))
 
-    status = F.when(F.col("p_dead") >= 0.5, "dead").otherwise("alive").alias("predicted_status")
-    return StatusPrediction(scored.select("character_id", "data_split", "p_dead", status), sum(test), auc)
+    status = F.when(F.col("p_dead") >= 0.5, "dead").otherwise("alive")
+    rows = scored.select("character_id", "data_split", "p_dead", status.alias("predicted_status"))
+    return StatusPrediction(rows, sum(test), auc)
+
+
+def _fit(train: DataFrame, rows: int) -> LogisticRegressionModel:
+    """Characters that look alike are one weighted case, so the iterations read far fewer rows."""
+    cases = train.groupBy("dead", "traits", "homes", "episodes").count()
+    learner = LogisticRegression(
+        labelCol="dead",
+        weightCol="count",
+        regParam=1 / rows,
+        standardization=False,
+        maxIter=30,
+        tol=1e-5,
+    )
+    # A freshly fitted model holds on to its session, which cannot be sent to executors.
+    path = scratch_folder(train.sparkSession, "model")
+    learner.fit(_vectorized(cases)).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _examples(silver: Silver) -> DataFrame:
     homes = silver.residences.groupBy("character_id").agg(
-        F.count("*").alias("homes"), F.collect_set(_bucket("location_type")).alias("home_types")
+        F.count("*").alias("home_count"),
+        F.sort_array(F.collect_set(_bucket("location_type"))).alias("home_types"),
     )
-    careers = silver.appearances.groupBy("character_id").agg(F.count("*").alias("episodes"))
     dead = F.when(has_status("dead"), 1).when(has_status("alive"), 0)
     held_out = F.col("character_id") % _HOLD_OUT_ONE_IN == 0
+    split = F.when(dead.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     traits = F.array(_bucket("character_type"), _bucket("gender"))
     return (
         silver.characters.join(homes, "character_id", "left")
-        .join(careers, "character_id", "left")
+        .join(silver.episode_counts, "character_id", "left")
         .select(
             "character_id",
-            F.when(dead.isNull(), "unlabelled").when(held_out, "test").otherwise("train").alias("data_split"),
+            split.alias("data_split"),
             dead.alias("dead"),
             F.concat(traits, F.coalesce("home_types", F.array())).alias("traits"),
-            *(F.log1p(F.zeroifnull(name)).alias(name) for name in ("homes", "episodes")),
+            F.log1p(F.zeroifnull("home_count")).alias("homes"),
+            F.log1p(F.zeroifnull("episode_count")).alias("episodes"),
         )
     )
 

@@ -108,6 +108,14 @@ class Entity:
     def required_keys(self) -> list[str]:
         return self.scalar_keys + ([self.link_key] if self.link_key else [])
 
+    @property
+    def record_type(self) -> str:
+        """The declared schema with which its JSON records are read."""
+        fields = [f"`{key}` string" for key in self.scalar_keys]
+        if self.link_key:
+            fields.append(f"`{self.link_key}` array<string>")
+        return f"struct<{', '.join(fields)}>"
+
     @property
     def silver_tables(self) -> list[Table]:
         return [self.dimension] + ([self.bridge] if self.bridge else [])
@@ -213,6 +221,9 @@ LOCATION = Entity(
 ENTITIES = (CHARACTER, EPISODE, LOCATION)
 LINKED_ENTITIES = (EPISODE, LOCATION)
 
+# Each silver table with the entity whose bronze table it is built from.
+SILVER_TABLES = {table: entity for entity in ENTITIES for table in entity.silver_tables}
+
 CHARACTER_HISTORY = Table(
     "silver",
     "character_history",

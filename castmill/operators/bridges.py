@@ -20,9 +20,15 @@ def list_pieces(bronze: DataFrame, bridge: Table) -> DataFrame:
     return computed_once(pieces, **{member: parse_integer(F.col("piece"))})
 
 
+def complete_pairs(pairs: DataFrame, bridge: Table) -> DataFrame:
+    """The bridge's two columns, from the rows that have both."""
+    parent, member = bridge.key
+    return pairs.where(F.isnotnull(parent) & F.isnotnull(member)).select(parent, member)
+
+
 def bridge_rows(bronze: DataFrame, bridge: Table) -> DataFrame:
     """The distinct complete pairs. The shuffle is on the pair, so a hot id spreads out."""
-    return list_pieces(bronze, bridge).select(*bridge.key).dropna().distinct()
+    return complete_pairs(list_pieces(bronze, bridge), bridge).distinct()
 
 
 def tally_pairs(bronze: DataFrame, bridge: Table) -> DataFrame:

@@ -37,23 +37,25 @@ def candidates(raw: DataFrame, table: Table) -> DataFrame:
     values in ``bad_value``, and in ``reason`` that or a null id.
     """
     attributes = [field for field in table.fields if field.name != "id"]
-    rows = computed_once(
-        raw.withColumn("raw", F.struct(*raw.columns)),
-        id=typed_id(raw),
-        **{field.name: cleaned(field) for field in attributes},
-    )
+    values = (cleaned(field).alias(field.name) for field in attributes)
+    rows = computed_once(raw, clean=F.struct(typed_id(raw).alias("id"), *values))
+    clean = F.col("clean")
 
     def unreadable(name: str, raw_name: str) -> Column:
-        return F.col(name).isNull() & F.col("raw")[raw_name].isNotNull()
+        return clean[name].isNull() & F.isnotnull(raw_name)
 
     dates = [field for field in attributes if field.type == "date"]
     bad_value = first_that_applies(
         bad_id=unreadable("id", "id"),
         bad_date=any_of(unreadable(field.name, field.raw_name) for field in dates),
-        too_long=any_of(F.length(name) > limit for name, limit in table.limits.items()),
+        too_long=any_of(F.length(clean[name]) > limit for name, limit in table.limits.items()),
+    )
+    return rows.select(
+        "clean.*",
+        F.struct(*raw.columns).alias("raw"),
+        bad_value.alias("bad_value"),
+        F.when(F.isnull("id"), "null_id").otherwise(bad_value).alias("reason"),
     )
-    reason = F.when(F.col("raw.id").isNull(), "null_id").otherwise(bad_value)
-    return rows.select(*table.columns, "raw", bad_value.alias("bad_value"), reason.alias("reason"))
 
 
 def claims(raw: DataFrame, table: Table) -> DataFrame:

@@ -135,7 +135,7 @@ def core_characters(edges: DataFrame, least: int) -> DataFrame:
 
 
 def communities(edges: DataFrame, sweeps: int = 2) -> tuple[DataFrame, DataFrame]:
-    """The characters and the episodes, each with a ``community_id``, for high bipartite modularity.
+    """The characters and the episodes, each with its ``degree`` and a ``community_id``.
 
     Each episode starts in the community of its best-known character, passing over leads, who
     appear everywhere. Then the sides take turns, each node joining the neighbouring community that
@@ -169,12 +169,13 @@ def communities(edges: DataFrame, sweeps: int = 2) -> tuple[DataFrame, DataFrame
     for _ in range(sweeps):
         characters = choose(episodes, _CHARACTER)
         episodes = choose(characters, _EPISODE)
-    return characters.select(_CHARACTER, "community_id"), episodes.select(_EPISODE, "community_id")
+    columns = ("degree", "community_id")
+    return characters.toDF(_CHARACTER, *columns), episodes.toDF(_EPISODE, *columns)
 
 
 def node_communities(edges: DataFrame, sweeps: int = 2) -> DataFrame:
     """`communities` as one table of ``entity``, ``id`` and ``community_id``."""
-    return _both_sides(dict(zip(_OPPOSITE, communities(edges, sweeps))))
+    return _both_sides(dict(zip(_OPPOSITE, communities(edges, sweeps)))).drop("degree")
 
 
 def _both_sides(sides: dict[str, DataFrame]) -> DataFrame:

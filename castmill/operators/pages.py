@@ -6,13 +6,15 @@ landed files, logged responses and streams alike. None of the parsing shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmill.functions.documents import (
+    SKIPPED,
+    document_field,
     document_state,
-    is_string_list,
-    json_field,
+    has_key,
+    holds_string_list,
     parse_document,
     results,
 )
@@ -36,7 +38,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "state": document_state(F.col("body"), document),
-                "record_count": F.array_size(results(document)).cast("bigint"),
+                "record_count": F.array_size(results(document, SKIPPED)).cast("bigint"),
             }
         )
         .drop("document")
@@ -53,7 +55,7 @@ def audit_pages(requests: DataFrame, files: DataFrame) -> DataFrame:
     return wanted.join(verdicts, "url", "left").fillna({"state": "missing"})
 
 
-def unnest_records(pages: DataFrame) -> DataFrame:
+def unnest_records(pages: DataFrame, record_type: str = "variant") -> DataFrame:
     """One row per element of ``results``: its ``record_no``, from 1, and the ``record`` itself.
 
     A page without elements gives one row that keeps its ``body`` and names a ``page_problem``:
@@ -63,12 +65,12 @@ def unnest_records(pages: DataFrame) -> DataFrame:
     parsed = computed_once(pages, document=parse_document(F.col("body")))
     problem = first_that_applies(
         invalid_json=document.isNull(),
-        missing=records.isNull() & json_field(document, "results").isNull(),
+        missing=records.isNull() & document_field(document, "results").isNull(),
         not_list=records.isNull(),
         empty_list=F.array_size(records) == 0,
     )
     return (
-        computed_once(parsed, records=results(document))
+        computed_once(parsed, records=results(document, record_type))
         .withColumn("page_problem", problem)
         .withColumn("body", F.when(F.col("page_problem").isNotNull(), F.col("body")))
         .select(*pages.columns, "page_problem", F.posexplode_outer(records).alias("at", "record"))
@@ -76,40 +78,41 @@ def unnest_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def declared_records(pages: DataFrame, entity: Entity) -> DataFrame:
-    """`unnest_records` plus ``fields``, each record read with the entity's declared keys.
-
-    The struct is null for an element that is no object, and a field is null only if it is absent.
-    """
-    schema = ", ".join(f"`{key}` variant" for key in entity.required_keys)
-    fields = F.try_variant_get("record", "$", f"struct<{schema}>")
-    return computed_once(unnest_records(pages), fields=fields)
-
-
 def flatten(pages: DataFrame, entity: Entity) -> DataFrame:
     """One row per record, with ``record_no`` and the entity's bronze columns as text.
 
     A record or a whole page that cannot be converted has a ``reason``, and its JSON in ``body``.
     """
-    records = declared_records(pages, entity)
-    fields = F.col("fields")
-    values = {key: empty_to_null(fields[key].try_cast("string")) for key in entity.scalar_keys}
+    record, fields = F.col("record"), F.col("fields")
+    records = computed_once(unnest_records(pages), fields=record.try_cast(entity.record_type))
+    values = {key: empty_to_null(fields[key]) for key in entity.scalar_keys}
     faults = {
         "invalid_json": F.col("page_problem") == "invalid_json",
         "no_results": F.col("page_problem").isNotNull(),
         "not_an_object": fields.isNull(),
-        "missing_key": any_of(fields[key].isNull() for key in entity.required_keys),
+        "missing_key": any_of(
+            fields[key].isNull() & ~has_key(record, key) for key in entity.required_keys
+        ),
     }
     if entity.link_key:
-        links, pieces = fields[entity.link_key], F.col("pieces")
-        urls = F.when(is_string_list(links), links.try_cast("array<string>"))
-        records = computed_once(records, pieces=link_pieces(urls))
+        pieces = F.col("pieces")
+        records = computed_once(records, pieces=_link_pieces(record, fields, entity.link_key))
         values[ID_LIST] = encode_id_list(pieces)
         faults["bad_links"] = pieces.isNull() | F.exists(pieces, F.isnull)
 
-    evidence = F.when(F.col("reason").isNotNull(), F.coalesce("body", F.to_json("record")))
-    return (
-        computed_once(records, **values, reason=first_that_applies(**faults))
-        .withColumn("body", evidence)
-        .select(*pages.columns, "record_no", *entity.bronze.columns, "reason")
+    evidence = F.when(F.col("reason").isNotNull(), F.coalesce("body", F.to_json(record)))
+    return computed_once(records, reason=first_that_applies(**faults)).select(
+        *(evidence.alias(name) if name == "body" else name for name in pages.columns),
+        "record_no",
+        *(values[name].alias(name) for name in entity.bronze.columns),
+        "reason",
     )
+
+
+def _link_pieces(record: Column, fields: Column, key: str) -> Column:
+    """The id piece of each of a record's links; null if a nested value poses as a link.
+
+    Read as text, a nested value starts with a bracket, so only such lists need their types checked.
+    """
+    suspect = F.exists(fields[key], lambda url: url.startswith("[") | url.startswith("{"))
+    return F.when(~suspect | holds_string_list(record, key), link_pieces(fields[key]))

@@ -6,12 +6,13 @@ from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, Entity, Table
+from castmill.model import CHARACTER, EPISODE, LOCATION, SILVER_TABLES, Entity, Table
 from castmill.operators.bridges import bridge_rows
 from castmill.operators.dimensions import dimension_rows
 from castmill.operators.frames import splittable
-from castmill.operators.views import View
+from castmill.operators.views import CHARACTER_EPISODE_LOCATION, View
 
 
 def silver_rows(bronze: DataFrame, table: Table) -> DataFrame:
@@ -31,18 +32,26 @@ class Silver:
     @classmethod
     def from_bronze(cls, read: Callable[[Table], DataFrame]) -> Silver:
         """Derive the tables from the bronze tables that ``read`` returns, storing nothing."""
-        bronze = {table: entity.bronze for entity in ENTITIES for table in entity.silver_tables}
 
         def derive(table: Table) -> DataFrame:
-            rows = silver_rows(read(bronze[table]), table)
-            return rows if table.is_bridge else splittable(rows, "id")
+            rows = silver_rows(read(SILVER_TABLES[table].bronze), table)
+            # Inner joins add this filter by themselves. With it, all readers share one shuffle.
+            return rows if table.is_bridge else splittable(rows, "id").where("id IS NOT NULL")
 
         return cls(derive)
 
     def view(self, view: View) -> DataFrame:
+        """The rows of a gold view over these tables."""
         frames = {table.name: self.table(table) for table in view.tables}
         return self.table(view.tables[0]).sparkSession.sql(view.query, **frames)
 
+    def view_size(self, view: View) -> int:
+        """The number of rows in a view. The widest is counted per character, without building it."""
+        if view != CHARACTER_EPISODE_LOCATION:
+            return self.view(view).count()
+        factors = self.episode_counts.join(self.home_counts, "character_id")
+        return factors.agg(F.expr("sum(episode_count * home_count)")).first()[0] or 0
+
     def dimension(self, entity: Entity) -> DataFrame:
         """An entity's dimension, with its id named as in the bridges."""
         return self.table(entity.dimension).withColumnRenamed("id", f"{entity.name}_id")
@@ -77,5 +86,15 @@ class Silver:
 
     @cached_property
     def residences(self) -> DataFrame:
-        """`residents` of known locations, with the location's columns: the location view's rows."""
+        """`residents` of known locations, with their columns: the rows of the location view."""
         return self.residents.join(self.locations, "location_id")
+
+    @cached_property
+    def episode_counts(self) -> DataFrame:
+        """The ``episode_count`` of each character that appears somewhere."""
+        return self.appearances.groupBy("character_id").agg(F.count("*").alias("episode_count"))
+
+    @cached_property
+    def home_counts(self) -> DataFrame:
+        """The ``home_count`` of each character that lives somewhere."""
+        return self.residences.groupBy("character_id").agg(F.count("*").alias("home_count"))

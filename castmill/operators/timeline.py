@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from castmill.functions.dates import minute_number
 from castmill.operators.frames import latest, union_all
-from castmill.runtime import materialize
+from castmill.runtime import materialize, materialize_counting
 
-BUSY_ROWS = 10_000
+# A key with more rows than this is too much for one window.
+BUSY_ROWS = 100_000
 
 _SLICE = "_slice"
 _WHOLE_KEY = -1
@@ -98,7 +99,9 @@ def version_periods(
 
 def _sliced(rows: DataFrame, key: str, time: str, busy_rows: int) -> DataFrame:
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    busy = materialize(counts.where(F.col("_rows") > busy_rows))
+    busy, busy_keys = materialize_counting(counts.where(F.col("_rows") > busy_rows))
+    if not busy_keys:
+        return rows.withColumn(_SLICE, F.lit(_WHOLE_KEY))
     part = F.when(F.col("_rows").isNull(), _WHOLE_KEY).otherwise(minute_number(F.col(time)))
     return rows.join(busy, key, "left").select(*rows.columns, part.alias(_SLICE))
 

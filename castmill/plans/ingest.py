@@ -81,6 +81,16 @@ def page_fetch_history(spark: SparkSession, folder: str) -> DataFrame:
     return landing.fetch_history(Inputs(spark, folder).table("api_responses"))
 
 
+def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the landed pages whose repeated or null ids would fail a bronze gate."""
+    return landing.pages_failing_gate(Inputs(spark, folder).landed())
+
+
+def next_page_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """List the pages that landed pages name as their next one but that have no usable file."""
+    return landing.unlanded_successors(Inputs(spark, folder).landed())
+
+
 def _convert(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     return stage_pages(Warehouse.scratch(spark), entity, Inputs(spark, folder).landed())
 

@@ -103,3 +103,20 @@ SELECT url, count(*) AS attempts, count(*) FILTER (status = 200) AS successes,
     max(fetched_at) FILTER (status = 200) AS last_success_at,
     count(*) - coalesce(max(turn) FILTER (status = 200), 0) AS failures_since
 FROM attempts GROUP BY url"""
+
+_LANDED_IDS = " UNION ALL ".join(
+    f"""SELECT url, endpoint, id::VARCHAR AS id
+    FROM ({loaded(entity, flat(entity, "landing_files", "url, endpoint,"))})"""
+    for entity in REQUIRED_KEYS
+)
+
+PAGES_TO_REFETCH = f"""
+SELECT url, endpoint, count(id) AS repeated_ids, count(*) - count(id) AS null_ids
+FROM (FROM ({_LANDED_IDS}) QUALIFY id IS NULL OR count(*) OVER (PARTITION BY endpoint, id) > 1)
+GROUP BY ALL"""
+
+NEXT_PAGE_REQUESTS = f"""
+WITH landed AS (SELECT *, document ->> '$.paging.next' AS successor FROM ({parsed("landing_files")}))
+SELECT successor AS url, endpoint, min(landed.url) AS named_by FROM landed
+WHERE successor <> '' AND successor NOT IN (SELECT url FROM landed WHERE state = 'ready')
+GROUP BY successor, endpoint"""

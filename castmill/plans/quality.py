@@ -7,7 +7,15 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from castmill.jobs.load import load_strictly
-from castmill.model import CHARACTER, CHARACTER_REQUESTS, ENTITIES, LINKED_ENTITIES, Entity, Table
+from castmill.model import (
+    CHARACTER,
+    CHARACTER_REQUESTS,
+    ENTITIES,
+    LINKED_ENTITIES,
+    SILVER_TABLES,
+    Entity,
+    Table,
+)
 from castmill.operators import constraints, dimensions
 from castmill.operators.frames import literal_rows, tagged, union_all
 from castmill.operators.gates import gate_report
@@ -90,14 +98,14 @@ def check_composite_key(spark: SparkSession, folder: str) -> DataFrame:
 def strict_load_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Load each silver table whole or not at all, and report the faults that decided it."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    sources = {table: inputs.bronze(entity) for entity in ENTITIES for table in entity.silver_tables}
 
     def load(table: Table) -> dict:
-        return {"table_name": table.name, **load_strictly(warehouse, table, sources[table]).asDict()}
+        verdict = load_strictly(warehouse, table, inputs.bronze(SILVER_TABLES[table]))
+        return {"table_name": table.name, **verdict.asDict()}
 
     return literal_rows(
         spark,
-        map_concurrently(spark, load, sources),
+        map_concurrently(spark, load, SILVER_TABLES),
         "table_name string, candidate_rows bigint, bad_values bigint, null_keys bigint, "
         "duplicate_keys bigint, accepted boolean",
     )
@@ -120,7 +128,7 @@ def dimension_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every bronze row on its way through silver to gold."""
     inputs = Inputs(spark, folder)
-    return audits.reconcile_layers(inputs.bronze, inputs.silver())
+    return audits.reconcile_layers({entity: inputs.bronze(entity) for entity in ENTITIES})
 
 
 def orphan_links(spark: SparkSession, folder: str) -> DataFrame:

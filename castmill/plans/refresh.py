@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmill.jobs.load import load_silver_layer
+from castmill.jobs.load import store_silver
 from castmill.jobs.refresh import Refresh, outcome_rows, reload_keeping_last_good
-from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, Entity, Table
+from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, SILVER_TABLES, Entity, Table
 from castmill.operators.frames import literal_rows
 from castmill.operators.silver import Silver
 from castmill.operators.views import CHARACTER_EPISODE_LOCATION, GOLD_VIEWS
+from castmill.reports.audits import reject_counts
 from castmill.runtime import map_concurrently
 from castmill.sources.inputs import Inputs
 from castmill.sources.warehouse import Warehouse
@@ -80,12 +81,19 @@ def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_keep_last_good(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a warehouse from bronze, then reload it from landing; failing entities stay as they were."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    load_silver_layer(warehouse, inputs.bronze)
+    store_silver(warehouse, inputs.silver(), SILVER_TABLES)
     for view in GOLD_VIEWS:
         warehouse.publish_view(view)
     return reload_keeping_last_good(warehouse, inputs.landed())
 
 
+def refresh_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the warehouse and count what each step left out, by reason."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    Refresh(warehouse).run(inputs.service(), inputs.requests())
+    return reject_counts(warehouse.all_quarantined())
+
+
 def _refresh_alone(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     outcomes = Refresh(warehouse, [entity]).run(inputs.service(), inputs.requests(), refetch=True)

@@ -67,7 +67,7 @@ def json_field(spark: SparkSession, folder: str) -> DataFrame:
     """The ``error`` field of each logged response that has one."""
     responses = Inputs(spark, folder).table("api_responses")
     parsed = computed_once(responses, document=documents.parse_document(F.col("body")))
-    error = documents.json_field(F.col("document"), "error", "string")
+    error = documents.document_field(F.col("document"), "error", "string")
     return parsed.select("response_id", "status", error.alias("error")).dropna(subset="error")
 
 
@@ -96,7 +96,7 @@ def url_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def id_list_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The residents of each pulled location, written as a bronze id list."""
-    encoded = ids.encode_id_list(ids.link_pieces(F.col(LOCATION.link_key)))
+    encoded = ids.encode_id_list(F.array_compact(ids.link_pieces(F.col(LOCATION.link_key))))
     return Inputs(spark, folder).updates(LOCATION).select("update_id", encoded.alias(ID_LIST))
 
 

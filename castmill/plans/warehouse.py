@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmill.jobs.export import export_documents, store_all_years
-from castmill.jobs.load import load_silver, load_silver_layer
+from castmill.jobs.load import load_silver, store_silver
 from castmill.model import CHARACTER, EPISODE, LOCATION, Entity, Table
 from castmill.operators import views
 from castmill.sources.inputs import Inputs
@@ -116,7 +116,7 @@ def _load(spark: SparkSession, folder: str, entity: Entity, table: Table) -> Dat
 
 def _publish(spark: SparkSession, folder: str, view: views.View) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    load_silver_layer(warehouse, Inputs(spark, folder).bronze, view.entities)
+    store_silver(warehouse, Inputs(spark, folder).silver(), view.tables)
     return warehouse.publish_view(view)
 
 

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmill.functions.text import name_key, normalize_category
-from castmill.model import (
-    CHARACTER,
-    ENTITIES,
-    EPISODE,
-    LINKED_ENTITIES,
-    LOCATION,
-    UNKNOWN,
-    Entity,
-    Field,
-)
+from castmill.model import CHARACTER, ENTITIES, LINKED_ENTITIES, UNKNOWN, Entity, Field
+from castmill.operators.bridges import bridge_rows
 from castmill.operators.dimensions import claims, typed_id
 from castmill.operators.frames import computed_once, splittable, summary_rows, tagged, union_all
 from castmill.operators.silver import Silver
@@ -25,45 +17,72 @@ from castmill.operators.views import (
     CHARACTER_EPISODE,
     CHARACTER_LOCATION,
     LEGACY_CHARACTER_LOCATION,
+    View,
 )
+from castmill.runtime import map_concurrently, materialize
 
 
-def reconcile_layers(bronze: Callable[[Entity], DataFrame], silver: Silver) -> DataFrame:
-    """Per entity, how many bronze rows were rejected, merged and loaded, and the ids reaching gold.
+def reconcile_layers(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Per entity, its bronze rows that were rejected, merged and loaded, and its ids in gold.
 
-    The ids of the widest view are found without building it, since it multiplies rows.
+    Each table is cleaned once, leaving only its loaded ids. Those of the widest view are found
+    without building it, since it multiplies rows.
     """
 
-    def characters_in(rows: DataFrame) -> DataFrame:
-        return splittable(rows.select("character_id").distinct(), "character_id")
-
-    housed = silver.appearances.join(characters_in(silver.residences), "character_id")
-    on_air = silver.residences.join(characters_in(silver.appearances), "character_id")
-    in_gold = {CHARACTER: on_air, EPISODE: housed, LOCATION: on_air}
+    def loaded_ids(entity: Entity) -> DataFrame:
+        settled = claims(bronze[entity], entity.dimension).where("agree")
+        return materialize(settled.selectExpr(f"id AS {entity.name}_id", "copies"))
 
-    def counts(entity: Entity) -> DataFrame:
-        loaded = claims(bronze(entity), entity.dimension).where("agree")
-        parts = [
-            bronze(entity).agg(F.count("*").alias("bronze_rows")),
-            loaded.agg(F.sum("copies").alias("loaded_rows"), F.count("*").alias("silver_rows")),
-            in_gold[entity].agg(F.count_distinct(f"{entity.name}_id").alias("gold_ids")),
+    spark = bronze[CHARACTER].sparkSession
+    loaded = dict(zip(ENTITIES, map_concurrently(spark, loaded_ids, ENTITIES)))
+    links = union_all(
+        tagged(
+            bridge_rows(bronze[entity], entity.bridge)
+            .join(loaded[entity], f"{entity.name}_id", "left_semi")
+            .toDF("id", "character_id"),
+            entity=entity.name,
+        )
+        for entity in LINKED_ENTITIES
+    )
+    gold_characters = (
+        links.groupBy("character_id")
+        .agg(F.expr("bool_or(entity = 'episode') AND bool_or(entity = 'location') AS both_kinds"))
+        .where("both_kinds")
+        .join(loaded[CHARACTER], "character_id", "left_semi")
+    )
+    gold_ids = (
+        links.join(splittable(gold_characters, "character_id"), "character_id")
+        .selectExpr("stack(2, entity, id, 'character', character_id) AS (entity, gold_id)")
+        .distinct()
+    )
+    rows = union_all(
+        [
+            *(tagged(bronze[entity].groupBy().count(), entity=entity.name) for entity in ENTITIES),
+            *(tagged(loaded[entity].select("copies"), entity=entity.name) for entity in ENTITIES),
+            gold_ids,
         ]
-        return tagged(union_all(parts), entity=entity.name)
-
-    parts = union_all(map(counts, ENTITIES))
-    totals = parts.groupBy("entity").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns[1:])
     )
-    return totals.selectExpr(
-        "entity",
-        "bronze_rows",
-        "bronze_rows - loaded_rows AS rejected_rows",
-        "loaded_rows - silver_rows AS merged_copies",
-        "silver_rows",
-        "gold_ids",
+    bronze_rows, loaded_rows = F.sum("count"), F.zeroifnull(F.sum("copies"))
+    return rows.groupBy("entity").agg(
+        bronze_rows.alias("bronze_rows"),
+        (bronze_rows - loaded_rows).alias("rejected_rows"),
+        (loaded_rows - F.count("copies")).alias("merged_copies"),
+        F.count("copies").alias("silver_rows"),
+        F.count("gold_id").alias("gold_ids"),
     )
 
 
+def reject_counts(quarantined: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``step`` of a load and ``reason``, how many pages, records or links it set aside."""
+
+    def reasons(step: str, rows: DataFrame) -> DataFrame:
+        copies = F.col("occurrences") if "occurrences" in rows.columns else F.lit(1)
+        return tagged(rows.select("reason", copies.alias("copies")), step=step)
+
+    listed = union_all(reasons(step, rows) for step, rows in quarantined.items())
+    return listed.groupBy("step", "reason").agg(F.sum("copies").alias("rejects"))
+
+
 def orphans(silver: Silver, entity: Entity) -> DataFrame:
     """The pairs of an entity's bridge that the views drop, and which side has no dimension row."""
 
@@ -106,17 +125,18 @@ def characters_to_fetch(silver: Silver, bronze_characters: DataFrame, base_url:
 def unlinked_rows(silver: Silver) -> DataFrame:
     """The dimension rows that contribute nothing to the episode view or the location view."""
 
-    def absent_from(view_rows: DataFrame, entity: Entity) -> DataFrame:
-        present = view_rows.select(F.col(f"{entity.name}_id").alias("id")).distinct()
-        rows = silver.table(entity.dimension).select("id", F.col(f"{entity.name}_name").alias("name"))
-        return rows.join(present, "id", "left_anti")
+    def named(entity: Entity) -> DataFrame:
+        rows = silver.table(entity.dimension).selectExpr("id", f"{entity.name}_name AS name")
+        return tagged(rows, entity=entity.name)
+
+    def absent_from(view: View, view_rows: DataFrame) -> DataFrame:
+        ids = [F.col(f"{entity.name}_id").alias(entity.name) for entity in view.entities]
+        present = view_rows.unpivot([], ids, "entity", "id").distinct()
+        absent = union_all(map(named, view.entities)).join(present, ["entity", "id"], "left_anti")
+        return tagged(absent, view_name=view.name)
 
     views = {CHARACTER_EPISODE: silver.appearances, CHARACTER_LOCATION: silver.residences}
-    return union_all(
-        tagged(absent_from(rows, entity), view_name=view.name, entity=entity.name)
-        for view, rows in views.items()
-        for entity in view.entities
-    )
+    return union_all(absent_from(view, rows) for view, rows in views.items())
 
 
 def location_view_difference(silver: Silver) -> DataFrame:

@@ -24,11 +24,6 @@ def seasonal_appearances(silver: Silver) -> DataFrame:
     return silver.casts.join(episodes.dropna(subset="season"), "episode_id")
 
 
-def home_counts(silver: Silver) -> DataFrame:
-    """The ``home_count`` of each character that lives somewhere."""
-    return silver.residences.groupBy("character_id").agg(F.count("*").alias("home_count"))
-
-
 def character_summaries(silver: Silver) -> DataFrame:
     """Per character, its number of episodes, its first and last air date, its debut and its homes."""
     aired = F.when(F.col("air_date").isNotNull(), F.struct("air_date", "episode_id"))
@@ -41,7 +36,7 @@ def character_summaries(silver: Silver) -> DataFrame:
     return (
         silver.characters.select("character_id", "character_name")
         .join(careers, "character_id", "left")
-        .join(home_counts(silver), "character_id", "left")
+        .join(silver.home_counts, "character_id", "left")
         .fillna(0, ["episode_count", "home_count"])
     )
 

@@ -11,6 +11,9 @@ from castmill.operators.timeline import as_of_join, version_periods, with_previo
 from castmill.operators.updates import UPDATE_ORDER, link_lists, usable_updates
 from castmill.runtime import materialize
 
+# A row holds a whole list here, so a record counts as busy with far fewer rows than usual.
+_BUSY_LISTS = 2_000
+
 
 def history(updates: DataFrame, entity: Entity) -> DataFrame:
     """Every version of every record, with its ``version_no`` and its period of validity."""
@@ -51,7 +54,7 @@ def link_changes(bridge: DataFrame, updates: DataFrame, entity: Entity) -> DataF
         F.array_except("previous", "character_ids"),
     )
     later_changes = (
-        with_previous(lists, parent, UPDATE_ORDER, "character_ids")
+        with_previous(lists, parent, UPDATE_ORDER, "character_ids", _BUSY_LISTS)
         .select(*update, F.explode(differences).alias("change_type", "members"))
         .select(*update, "change_type", F.explode("members").alias(member))
     )

@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmill.functions.documents import json_type
+from castmill.functions.documents import (
+    SKIPPED,
+    document_field,
+    document_state,
+    json_type,
+    parse_document,
+)
 from castmill.functions.logic import first_that_applies
 from castmill.model import ENTITIES, Entity
 from castmill.operators.bronze import csv_records, fit_to_table
-from castmill.operators.frames import accepted, splittable, union_all
-from castmill.operators.gates import EMPTY, gate_report
-from castmill.operators.pages import audit_pages, declared_records, of_entity, unnest_records
+from castmill.operators.frames import accepted, computed_once, splittable, union_all
+from castmill.operators.gates import EMPTY, gate_report, null_key_rows
+from castmill.operators.pages import audit_pages, flatten, of_entity, unnest_records
+from castmill.runtime import materialize
+
+# A record read as this type shows its keys, each with null unless it holds a list.
+_KEYS_AND_LISTS = f"map<string, array<{SKIPPED}>>"
 
 
 def next_steps(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -27,12 +37,16 @@ def required_field_violations(files: DataFrame) -> DataFrame:
     """
 
     def violations(entity: Entity) -> DataFrame:
-        records = declared_records(of_entity(files, entity).select("url", "endpoint", "body"), entity)
+        pages = of_entity(files, entity).select("url", "endpoint", "body")
         findings = [
             _finding("results", F.nullif("page_problem", F.lit("invalid_json"))),
             *(_finding(key, _key_problem(entity, key)) for key in entity.required_keys),
         ]
-        return records.select("url", "endpoint", F.inline(F.array(*findings))).dropna(subset="problem")
+        return (
+            unnest_records(pages, _KEYS_AND_LISTS)
+            .select("url", "endpoint", F.inline(F.array(*findings)))
+            .dropna(subset="problem")
+        )
 
     return (
         union_all(map(violations, ENTITIES))
@@ -43,10 +57,9 @@ def required_field_violations(files: DataFrame) -> DataFrame:
 
 def field_inventory(files: DataFrame) -> DataFrame:
     """Every key and JSON type that landed records have, and since when, to show schema drift."""
-    records = unnest_records(files.select("url", "endpoint", "landed_at", "body"))
-    entries = F.explode(F.try_variant_get("record", "$", "map<string, variant>"))
     return (
-        records.select("url", "endpoint", "landed_at", entries.alias("field", "value"))
+        unnest_records(files.select("url", "endpoint", "landed_at", "body"), "map<string, variant>")
+        .select("url", "endpoint", "landed_at", F.explode("record").alias("field", "value"))
         .groupBy("endpoint", "field", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),
@@ -72,6 +85,51 @@ def staging_file_verdicts(files: DataFrame) -> DataFrame:
     )
 
 
+def pages_failing_gate(files: DataFrame) -> DataFrame:
+    """The landed pages that would fail a bronze gate, which are the ones to fetch again.
+
+    ``repeated_ids`` counts a page's records whose id occurs again, there or on another page, as
+    happens when the listing shifts during a pull. ``null_ids`` counts those without an id.
+    """
+
+    def loaded_ids(entity: Entity) -> DataFrame:
+        records = flatten(of_entity(files, entity).select("url", "endpoint", "body"), entity)
+        rows = accepted(fit_to_table(records, entity.bronze))
+        return rows.selectExpr("url", "endpoint", "string(id) AS id")
+
+    ids = materialize(union_all(map(loaded_ids, ENTITIES)))
+    repeated = ids.groupBy("endpoint", "id").count().where("count > 1")
+    return (
+        ids.join(splittable(repeated, "id"), ["endpoint", "id"], "left_semi")
+        .unionByName(null_key_rows(ids))
+        .groupBy("url", "endpoint")
+        .agg(F.count("id").alias("repeated_ids"), F.count_if(F.isnull("id")).alias("null_ids"))
+    )
+
+
+def unlanded_successors(files: DataFrame) -> DataFrame:
+    """The pages that a landed page names as its next one, but that have no usable file themselves.
+
+    The rows serve as requests, so fetching them over and over follows a listing to its end.
+    ``named_by`` is a page that leads there.
+    """
+    body, document = F.col("body"), F.col("document")
+    pages = materialize(
+        computed_once(files, document=parse_document(body)).select(
+            "url",
+            "endpoint",
+            document_state(body, document).alias("state"),
+            document_field(document, "paging.next", "string").alias("next_url"),
+        )
+    )
+    return (
+        pages.where("next_url != ''")
+        .groupBy(F.col("next_url").alias("url"), "endpoint")
+        .agg(F.min("url").alias("named_by"))
+        .join(pages.where("state = 'ready'"), "url", "left_anti")
+    )
+
+
 def fetch_history(responses: DataFrame) -> DataFrame:
     """Per url, its attempts, its last success and the failures since, to find stale pages.
 
@@ -105,8 +163,8 @@ def _finding(field: str, problem: Column) -> Column:
 
 
 def _key_problem(entity: Entity, key: str) -> Column:
-    value = F.col("fields")[key]
-    problems = {"missing": value.isNull()}
+    record = F.col("record")
+    problems = {"missing": record.isNull() | ~F.map_contains_key(record, key)}
     if key == entity.link_key:
-        problems["not_list"] = json_type(value) != "array"
+        problems["not_list"] = record[key].isNull()
     return F.when(F.isnull("page_problem"), first_that_applies(**problems))

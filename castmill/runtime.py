@@ -13,9 +13,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from castmill.session import is_local
+from castmill.storage import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# All scratch files of this process lie under this name in the shared folder.
+_OWN_FOLDER = f"castmill-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -26,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="castmill-"))
     return context.getCheckpointDir()
@@ -34,7 +40,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/castmill/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made, once no DataFrame reads them any more."""
+    own_folder, files = locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    files.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,16 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a join's hot key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached rows too, since each becomes a file of a table.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# A stream remembers one update per id. On a cluster that outgrows the executors' memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -18,12 +28,20 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several times the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks inside its own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the runtime settings that its owner has not chosen otherwise."""
-    for key, value in RUNTIME_SETTINGS.items():
+    settings = RUNTIME_SETTINGS if is_local(spark) else RUNTIME_SETTINGS | CLUSTER_SETTINGS
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -46,6 +46,10 @@ class UpsertTable:
         self.initial = initial
         self.compact_after = compact_after
 
+    def is_new(self) -> bool:
+        """Whether the table has neither been written nor given rows to start from."""
+        return self.initial is None and self.folder.latest() is None
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the frame."""
         versions = self.folder.current()

@@ -1,9 +1,9 @@
 """Folders whose content is replaced by adding a version, never by rewriting files.
 
-Overwriting in place destroys the old rows before the new ones exist. Here each write gets a numbered
-subfolder, which counts only once it has been committed. A write that dies or fails its checks thus
-leaves the last good version in force, and running readers keep their files. Each folder takes one
-writer at a time.
+Overwriting in place destroys the old rows before the new ones exist. Here each write gets a
+numbered subfolder, which counts only once it has been committed. A write that dies or fails its
+checks thus leaves the last good version in force, and running readers keep their files. Each folder
+takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from castmill.storage import child_names, exists, make_folder, make_marker
+
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
@@ -21,19 +22,6 @@ _COMMIT_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{CHANGES})(?:-(.+))?")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system."""
-    location, files = _locate(spark, path)
-    return files.makeQualified(location).toString()
-
-
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under a folder; none if it doesn't exist."""
-    folder, files = _locate(spark, path)
-    entries = files.listStatus(folder) if files.exists(folder) else []
-    return sorted(entry.getPath().getName() for entry in entries)
-
-
 @dataclass(frozen=True, order=True)
 class Version:
     """One write: a ``SNAPSHOT`` of all rows, or ``CHANGES`` on top of the versions before it.
@@ -60,13 +48,12 @@ class VersionedFolder:
         number = max((version.number for version in self._all()), default=0) + 1
         name = "-".join(filter(None, [f"{number:08d}", kind, label]))
         version = Version(number, kind, label, f"{self.path}/{name}")
-        folder, files = _locate(self.spark, version.path)
-        files.mkdirs(folder)
+        make_folder(self.spark, version.path)
         return version
 
     def commit(self, version: Version) -> None:
-        marker, files = _locate(self.spark, f"{version.path}/{_COMMIT_MARKER}")
-        files.createNewFile(marker)
+        """Put a version in force. Committing it again changes nothing."""
+        make_marker(self.spark, f"{version.path}/{_COMMIT_MARKER}")
 
     def current(self) -> list[Version]:
         """The newest committed snapshot, if any, and the changes committed since, oldest first."""
@@ -82,6 +69,7 @@ class VersionedFolder:
         return next(filter(self._is_committed, reversed(self._all())), None)
 
     def latest_path(self) -> str:
+        """The folder of the newest committed version, which must exist."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"Nothing has been committed under {self.path}")
@@ -109,11 +97,4 @@ class VersionedFolder:
         )
 
     def _is_committed(self, version: Version) -> bool:
-        marker, files = _locate(self.spark, f"{version.path}/{_COMMIT_MARKER}")
-        return files.exists(marker)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's path and file system, for which PySpark has no interface of its own."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+        return exists(self.spark, f"{version.path}/{_COMMIT_MARKER}")

@@ -14,7 +14,8 @@ from castmill.session import prepare
 from castmill.sources.files import CSV, FileSet
 from castmill.sources.incremental import UpsertTable
 from castmill.sources.inputs import SCHEMAS
-from castmill.sources.versions import Version, VersionedFolder, child_names, qualified
+from castmill.sources.versions import Version, VersionedFolder
+from castmill.storage import child_names, qualified
 
 QUARANTINE = "quarantine"
 RUNS = "runs"
@@ -49,6 +50,7 @@ class Warehouse:
 
     def __post_init__(self) -> None:
         self.root = qualified(prepare(self.spark), str(self.root))
+        self._registered: dict[Table, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, landed_before: DataFrame | None = None) -> Warehouse:
@@ -129,7 +131,9 @@ class Warehouse:
 
     def attach(self, table: Table) -> str:
         """Point the catalog at a table's current version and return its name there."""
-        self._register(table, self.folder(table.layer, table.name).latest_path())
+        path = self.folder(table.layer, table.name).latest_path()
+        if self._registered.get(table) != path:
+            self._register(table, path)
         return self.catalog_name(table)
 
     def publish_view(self, view: View) -> DataFrame:
@@ -152,6 +156,12 @@ class Warehouse:
         """The rejects kept under a name."""
         return self.spark.read.parquet(self.folder(QUARANTINE, name).latest_path())
 
+    def all_quarantined(self) -> dict[str, DataFrame]:
+        """The rejects of every step that has run, by the names they are kept under."""
+        names = child_names(self.spark, self.path(QUARANTINE))
+        kept = (name for name in names if self.folder(QUARANTINE, name).latest())
+        return {name: self.quarantined(name) for name in kept}
+
     def obsolete_paths(self) -> list[str]:
         """The versions that nothing needs any more. The library itself never deletes one."""
         return [
@@ -168,15 +178,17 @@ class Warehouse:
     def _register(self, table: Table, path: str) -> None:
         """Moving an existing entry takes one step, so its readers never find the table missing."""
         name = self.catalog_name(table)
-        if self.spark.catalog.tableExists(name):
-            [declared] = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('declaration')").collect()
-            if declared.value == table.ddl:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
-                return
+        if not self.spark.catalog.tableExists(name):
+            self._create_table(name, table, path)
+        elif self.spark.sql(f"SHOW TBLPROPERTIES {name} ('declaration')").first()[1] == table.ddl:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+        else:
             self.spark.sql(f"DROP TABLE {name}")
-        self._create_table(name, table, path)
+            self._create_table(name, table, path)
+        self._registered[table] = path
 
     def _create_table(self, name: str, table: Table, path: str) -> None:
+        """The entry is an external one, so dropping it later leaves the files alone."""
         self._create_database(table.layer)
         self.spark.sql(
             f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION :path "

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmill.operators.frames import literal_rows
-from castmill.sources.versions import child_names
+from castmill.storage import exists
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -38,7 +38,7 @@ class DayLedger:
         dated.hint("rebalance", "pull_date").write.parquet(self.path, "append", "pull_date")
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        if not child_names(self.spark, self.path):
+        if not exists(self.spark, self.path):
             return literal_rows(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows.where(F.col("pull_date").isin(list(days)))

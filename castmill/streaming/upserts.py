@@ -79,7 +79,7 @@ class BridgeStream(_UpdateJob):
 
     def seed(self, pairs: DataFrame) -> None:
         """Store the bridge to start from, unless the job has run before."""
-        if self.table.folder.latest() is None:
+        if self.table.is_new():
             self.table.replace(pairs)
 
     def writers(self, updates: DataFrame) -> dict[str, DataStreamWriter]:
