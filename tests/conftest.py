@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from castmill.session import build_session
@@ -12,6 +13,17 @@ from castmill.sources.warehouse import Warehouse
 from tests import odd_inputs
 from tests.support import write_inputs
 
+# An example is a whole batch of values and costs a Spark job, so a few go a long way.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -35,8 +35,8 @@ def location(id, residents=(), name="Harbor", type="Planet", dimension="D-1"):
     return dict(id=id, name=name, type=type, dimension=dimension, residents=[*map(link, residents)])
 
 
-def page(*records: object) -> str:
-    return json.dumps({"paging": {"results": []}, "results": records}, indent=2)
+def page(*records: object, next_url: str | None = None) -> str:
+    return json.dumps({"paging": {"next": next_url, "results": []}, "results": records}, indent=2)
 
 
 def url(endpoint: str, number: int) -> str:
@@ -69,7 +69,7 @@ _BODIES = {
         ),
     ],
     "location": [page(location(1, [1, 2, 99], None), location(LARGEST, [2], AWKWARD, "", None))],
-    "vehicle": [page({"id": 1})],
+    "vehicle": [*(page({"id": 1}, next_url=url("vehicle", n)) for n in (1, 4, 9, 9)), "{"],
 }
 
 _PAGES = [

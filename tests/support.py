@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from castmill.sources.inputs import SCHEMAS
+from castmill.sources.versions import Version, VersionedFolder
+
+Rows = DataFrame | Iterable[Sequence]
 
 
 def link(character: object) -> str:
@@ -45,23 +50,60 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
+def bag(rows: Rows) -> Counter:
     """Rows without their order but with their repeats, floats to twelve digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
+def assert_rows(actual: Rows, expected: Rows, where: str = "") -> None:
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)
-    assert not (surplus or lacking), f"surplus {surplus[:5]}, lacking {lacking[:5]}"
+    assert not (surplus or lacking), f"{where} surplus {surplus[:5]}, lacking {lacking[:5]}"
+
+
+def sql_rows(sql: str, folder: str | Path) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.execute(sql).fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
     with connect(folder) as connection:
         result = connection.execute(sql)
         assert actual.columns == [column[0] for column in result.description]
-        assert_rows(actual, result.fetchall())
+        assert_rows(actual, result.fetchall(), f"in {folder}:")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for the death of the process."""
+
+
+def stop_before_commit(folder: str) -> AbstractContextManager:
+    """Within the context, a write to a path with this ending dies once its files are in place."""
+    commit = VersionedFolder.commit
+
+    def commit_or_stop(self: VersionedFolder, version: Version) -> None:
+        if self.path.endswith(folder):
+            raise Stopped(self.path)
+        commit(self, version)
+
+    return patch.object(VersionedFolder, "commit", commit_or_stop)
 
 
 def _comparable(value: object) -> object:

@@ -1,4 +1,4 @@
-"""Every plan that SQL can state gives the rows of that SQL, on usual, odd and empty inputs."""
+"""Every plan on usual, odd and empty inputs, compared with its SQL wherever SQL can state it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from importlib import import_module
 
 import pytest
 
+from castmill.operators.constraints import ConstraintError
 from castmill.plans.registry import PLANS
+from castmill.runtime import map_concurrently
 from tests.support import assert_matches_sql
 
 
@@ -14,14 +16,25 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(f"{PLANS[name].__module__}_sql"), name.upper(), None)
 
 
-STATED = [name for name in PLANS if sql_of(name)]
+@pytest.mark.parametrize("name", [name for name in PLANS if sql_of(name)])
+def test_plan_matches_its_sql(spark, name, usual_folder, odd_folder, empty_folder):
+    def check(folder: str) -> None:
+        if (name, folder) == ("jdbc_table_io", odd_folder):
+            # One odd episode aired on a day that JDBC cannot carry.
+            with pytest.raises(ConstraintError):
+                PLANS[name](spark, folder)
+        else:
+            assert_matches_sql(PLANS[name](spark, folder), sql_of(name), folder)
 
+    map_concurrently(spark, check, [usual_folder, odd_folder, empty_folder])
 
-@pytest.fixture(params=["usual", "odd", "empty"])
-def folder(request) -> str:
-    return request.getfixturevalue(f"{request.param}_folder")
 
+@pytest.mark.parametrize("name", [name for name in PLANS if not sql_of(name)])
+def test_plan_without_sql_takes_odd_and_empty_inputs(spark, name, odd_folder, empty_folder):
+    def run(folder: str) -> tuple[list, list]:
+        result = PLANS[name](spark, folder)
+        return result.dtypes, result.collect()
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, name, folder):
-    assert_matches_sql(PLANS[name](spark, folder), sql_of(name), folder)
+    (odd_types, odd), (empty_types, empty) = map_concurrently(spark, run, [odd_folder, empty_folder])
+    assert odd_types == empty_types
+    assert len(empty) == (len(odd) if name == "bronze_column_profile" else 0)
