@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from castmill.jobs.merge import merge_bridge, merge_dimension
 from castmill.jobs.refresh import Refresh
-from castmill.model import ENTITIES, Entity
+from castmill.model import ENTITIES, Entity, Table
+from castmill.operators.gates import run_gate
+from castmill.operators.silver import Silver
+from castmill.operators.views import views_over
 from castmill.plans.registry import PLANS
 from castmill.reports.audits import reject_counts
+from castmill.reports.registry import SILVER_REPORTS
 from castmill.runtime import clear_scratch
 from castmill.session import build_session
 from castmill.sources.files import read_whole_files
@@ -24,6 +28,8 @@ from castmill.sources.jdbc import Database
 from castmill.sources.service import HttpService, endpoint_requests
 from castmill.sources.warehouse import Warehouse
 
+_GATED = {table.name: table for entity in ENTITIES for table in (entity.bronze, entity.dimension)}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its exit status. A session that it starts leaves no scratch."""
@@ -46,29 +52,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         clear_scratch(spark)
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+def refresh(spark: SparkSession, options: Namespace) -> int:
+    """Rebuild the warehouse; fail unless every table and view is sound."""
     entities = _entities(options)
-    refresh = Refresh(
+    job = Refresh(
         _warehouse(spark, options), entities, options.resume, options.keep_last_good, options.strict
     )
     live = HttpService(options.connections)
     if options.json_files:
-        outcomes = refresh.rebuild(read_whole_files(spark, options.json_files, ".json"))
+        outcomes = job.rebuild(read_whole_files(spark, options.json_files, ".json"))
     elif options.service_url:
         names = [entity.name for entity in entities]
         requests = endpoint_requests(spark, options.service_url, names)
-        outcomes = refresh.run(live, requests, options.refetch)
+        outcomes = job.run(live, requests, options.refetch)
     else:
         inputs = Inputs(spark, options.inputs)
         service = live if options.live else inputs.service()
-        outcomes = refresh.run(service, inputs.requests(), options.refetch)
+        outcomes = job.run(service, inputs.requests(), options.refetch)
     for outcome in outcomes.values():
-        rows = "" if outcome.row_count is None else outcome.row_count
-        print(f"{outcome.object_name:<34}{outcome.status:<16}{rows}")
+        _print(outcome.object_name, outcome.status, outcome.row_count)
     return 0 if all(outcome.succeeded for outcome in outcomes.values()) else 1
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
+def merge(spark: SparkSession, options: Namespace) -> int:
+    """Merge the updates pulled since the last refresh into the silver tables."""
     warehouse, inputs = _warehouse(spark, options), Inputs(spark, options.inputs)
     for entity in _entities(options):
         updates = inputs.updates(entity)
@@ -77,73 +84,108 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
                 kinds = merge_bridge(warehouse, entity, updates).groupBy("change_type")
             else:
                 kinds = merge_dimension(warehouse, entity, updates).groupBy("action")
-            counts = sorted(kinds.count().collect())
-            print(f"{table.name}: " + ", ".join(f"{count} {kind}" for kind, count in counts))
+            for kind, rows in sorted(kinds.count().collect()):
+                _print(table.name, kind, rows)
     return 0
 
 
-def _export(spark: SparkSession, options: argparse.Namespace) -> int:
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    warehouse = _warehouse(spark, options)
-    database = Database(options.jdbc_url, properties, options.connections)
-    for entity in _entities(options):
-        for table in entity.silver_tables:
-            database.write(table, warehouse.read(table))
-            print(f"{table.name}: {database.count(spark, table)} rows")
-    return 0
+def gate(spark: SparkSession, options: Namespace) -> int:
+    """Gate a stored table; fail if it is empty or has a repeated or null id."""
+    result = run_gate(_warehouse(spark, options).read(_GATED[options.table]), options.table)
+    _print(result.table_name, result.verdict, result.total_rows)
+    return 0 if result.passed else 1
 
 
-def _rejects(spark: SparkSession, options: argparse.Namespace) -> int:
+def rejects(spark: SparkSession, options: Namespace) -> int:
+    """Count what each step left out when it last ran, by reason."""
     quarantined = _warehouse(spark, options).all_quarantined()
     if quarantined:
-        for step, reason, rejects in sorted(reject_counts(quarantined).collect()):
-            print(f"{step:<34}{reason:<16}{rejects}")
+        for row in sorted(reject_counts(quarantined).collect()):
+            _print(*row)
     return 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    state = {"state": options.state} if options.state else {}
-    result = PLANS[options.plan](spark, options.inputs, **state)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+def report(spark: SparkSession, options: Namespace) -> int:
+    """Run a report over the stored silver tables."""
+    _deliver(SILVER_REPORTS[options.report](Silver(_warehouse(spark, options).read)), options)
     return 0
 
 
-def _obsolete(spark: SparkSession, options: argparse.Namespace) -> int:
+def export(spark: SparkSession, options: Namespace) -> int:
+    """Copy a layer to a relational database, replacing the tables of the same names."""
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    database = Database(options.jdbc_url, properties, options.connections)
+    layer = _layer(_warehouse(spark, options), options.layer, _entities(options))
+    for table, rows in layer.items():
+        _print(table.name, "exported", database.write(table, rows))
+    return 0
+
+
+def obsolete(spark: SparkSession, options: Namespace) -> int:
+    """List the superseded folders, which a retention policy may expire."""
     for path in _warehouse(spark, options).obsolete_paths():
         print(path)
     return 0
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def run(spark: SparkSession, options: Namespace) -> int:
+    """Run a plan over a folder of input tables."""
+    state = {"state": options.state} if options.state else {}
+    _deliver(PLANS[options.plan](spark, options.inputs, **state), options)
+    return 0
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 
 
-def _entities(options: argparse.Namespace) -> list[Entity]:
+def _entities(options: Namespace) -> list[Entity]:
     return [entity for entity in ENTITIES if not options.entity or entity.name in options.entity]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="castmill")
+def _layer(warehouse: Warehouse, layer: str, entities: Sequence[Entity]) -> dict[Table, DataFrame]:
+    if layer == "gold":
+        views = {view.name: Silver(warehouse.read).view(view) for view in views_over(entities)}
+        return {Table.of_types(layer, name, rows.dtypes): rows for name, rows in views.items()}
+    tables = (table for entity in entities for table in (entity.bronze, *entity.silver_tables))
+    return {table: warehouse.read(table) for table in tables if table.layer == layer}
+
+
+def _print(name: str, status: str, rows: int | None) -> None:
+    print(f"{name:<36}{status:<16}{'' if rows is None else rows}".rstrip())
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="castmill")
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    stored = argparse.ArgumentParser(add_help=False)
+    def command(handler: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        about = handler.__doc__
+        added = commands.add_parser(handler.__name__, parents=shared, help=about, description=about)
+        added.set_defaults(handler=handler)
+        return added
+
+    stored, chosen, result = (ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     stored.add_argument("--prefix", default="", help="put before its catalog databases' names")
-    chosen = argparse.ArgumentParser(add_help=False, parents=[stored])
     names = [entity.name for entity in ENTITIES]
     chosen.add_argument("--entity", action="append", choices=names, help="by default all three")
+    result.add_argument("--output", help="new Parquet folder for the result; else it is shown")
 
-    refresh = commands.add_parser("refresh", parents=[chosen], help="rebuild the warehouse")
-    refresh.set_defaults(handler=_refresh)
-    source = refresh.add_mutually_exclusive_group(required=True)
+    own = command(refresh, stored, chosen)
+    source = own.add_mutually_exclusive_group(required=True)
     source.add_argument("--inputs", help="folder with page_requests and api_responses")
     source.add_argument("--service-url", help="fetch one page per entity from this address")
     source.add_argument("--json-files", help="fetch nothing; read <entity>*.json from this folder")
-    refresh.add_argument("--connections", type=int, default=8, help="most requests at once")
+    own.add_argument("--connections", type=int, default=8, help="most requests at once")
     for flag, meaning in {
         "--live": "send page_requests over HTTP instead of replaying api_responses",
         "--refetch": "fetch pages that have a usable file too",
@@ -151,28 +193,29 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-last-good": "replace an entity's silver tables only if all new ones are sound",
         "--strict": "refuse a whole table for one failed page or rejected row",
     }.items():
-        refresh.add_argument(flag, action="store_true", help=meaning)
-
-    merge = commands.add_parser("merge", parents=[chosen], help="merge pulled updates into silver")
-    merge.set_defaults(handler=_merge)
-    merge.add_argument("--inputs", required=True, help="folder with the <entity>_updates tables")
-
-    export = commands.add_parser("export", parents=[chosen], help="copy silver to a database")
-    export.set_defaults(handler=_export)
-    export.add_argument("--jdbc-url", required=True, help="tables of the same names are replaced")
-    export.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
-    export.add_argument("--connections", type=int, default=8, help="most connections at once")
-
-    run = commands.add_parser("run", help="run a plan over a folder of input tables")
-    run.set_defaults(handler=_run)
-    run.add_argument("plan", choices=PLANS, metavar="plan", help="a name from 'castmill list'")
-    run.add_argument("--inputs", required=True, help="folder with the input tables")
-    run.add_argument("--output", help="new Parquet folder for the result; by default it is shown")
-    run.add_argument("--state", help="folder from which a streaming plan resumes")
-
-    rejects = commands.add_parser("rejects", parents=[stored], help="count rejects by reason")
-    rejects.set_defaults(handler=_rejects)
-    obsolete = commands.add_parser("obsolete", parents=[stored], help="list superseded folders")
-    obsolete.set_defaults(handler=_obsolete)
-    commands.add_parser("list", help="list the plans")
+        own.add_argument(flag, action="store_true", help=meaning)
+
+    own = command(merge, stored, chosen)
+    own.add_argument("--inputs", required=True, help="folder with the <entity>_updates tables")
+
+    command(gate, stored).add_argument("table", choices=_GATED)
+    command(rejects, stored)
+
+    own = command(report, stored, result)
+    own.add_argument("report", choices=SILVER_REPORTS, metavar="report", help="%(choices)s")
+
+    own = command(export, stored, chosen)
+    own.add_argument("--layer", choices=["bronze", "silver", "gold"], default="silver")
+    own.add_argument("--jdbc-url", required=True)
+    own.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
+    own.add_argument("--connections", type=int, default=8, help="most connections at once")
+
+    command(obsolete, stored)
+
+    own = command(run, result)
+    own.add_argument("plan", choices=PLANS, metavar="plan", help="a name from 'castmill list'")
+    own.add_argument("--inputs", required=True, help="folder with the input tables")
+    own.add_argument("--state", help="folder from which a streaming plan resumes")
+
+    commands.add_parser("list", help="List the plans.")
     return parser

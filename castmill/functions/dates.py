@@ -16,11 +16,6 @@ def parse_long_date(text: Column) -> Column:
     return F.when(text.rlike(_LONG_DATE_SHAPE), F.try_to_date(tidy, _LONG_DATE_FORMAT))
 
 
-def minute_number(moment: Column) -> Column:
-    """Whole minutes from the calendar's start to a zoneless timestamp, in any session time zone."""
-    return F.timestamp_diff("MINUTE", F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), moment)
-
-
 def hour_start(moment: Column) -> Column:
     """The start of the clock hour of a zoneless timestamp, in any session time zone."""
     parts = (F.year(moment), F.month(moment), F.day(moment), F.hour(moment), F.lit(0), F.lit(0))

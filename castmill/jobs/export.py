@@ -53,7 +53,8 @@ def episode_documents(silver: Silver) -> DataFrame:
     A cast is gathered into one row because the document is one; the source lists it in one too.
     """
     member = F.struct("character_id", "character_name")
-    casts = silver.casts.groupBy("episode_id").agg(F.sort_array(F.collect_list(member)).alias("cast"))
+    cast = F.sort_array(F.collect_list(member))
+    casts = silver.casts.groupBy("episode_id").agg(cast.alias("cast"))
     return silver.episodes.join(casts, "episode_id", "left").select(
         "episode_id", "episode_name", "air_date", F.coalesce("cast", F.array()).alias("cast")
     )

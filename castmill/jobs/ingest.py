@@ -16,9 +16,10 @@ FAILED_PAGES = "failed_pages"
 
 
 def judge_answers(answers: DataFrame, time_limit_ms: int) -> DataFrame:
-    """Add each answer's ``outcome``: ``unreachable``, ``http_error``, ``invalid_json`` or ``landed``.
+    """Add each answer's ``outcome``, and the ``state`` and ``record_count`` of its body.
 
-    Also adds the ``state`` and ``record_count`` of its body, which is parsed only after a timely 200.
+    The outcome is ``unreachable``, ``http_error``, ``invalid_json`` or ``landed``. A body is parsed
+    only after a timely 200.
     """
     status = F.col("status")
     failure = F.when(status.isNull() | (F.col("elapsed_ms") > time_limit_ms), "unreachable").when(

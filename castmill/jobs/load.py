@@ -1,4 +1,4 @@
-"""Loading one layer from the one before it. Whatever a step refuses is quarantined with a reason."""
+"""Loading one layer from the one before it. What a step refuses is quarantined with a reason."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def load_bronze(warehouse: Warehouse, entity: Entity, records: DataFrame) -> Dat
 
 
 def load_bronze_files(warehouse: Warehouse, entity: Entity, files: DataFrame) -> DataFrame:
-    """Recreate the bronze table from CSV files of unknown quality, given as rows with a ``body``."""
+    """Recreate the bronze table from CSV files of any quality, given as rows with a ``body``."""
     own = of_entity(files, entity).select("file_name", "body")
     return load_bronze(warehouse, entity, csv_records(own, entity.bronze))
 

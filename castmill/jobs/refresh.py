@@ -17,7 +17,7 @@ from castmill.operators.frames import literal_rows
 from castmill.operators.gates import PASSED, run_gate
 from castmill.operators.pages import of_entity
 from castmill.operators.silver import Silver
-from castmill.operators.views import GOLD_VIEWS, View
+from castmill.operators.views import View, views_over
 from castmill.runtime import map_concurrently
 from castmill.sources.service import Service
 from castmill.sources.warehouse import RUNS, Draft, Warehouse
@@ -101,7 +101,7 @@ class Refresh:
         return requested_pages(warehouse.landing.read(), requests)
 
     def rebuild(self, pages: DataFrame) -> Outcomes:
-        """Rebuild the tables from these pages, then publish each view whose own tables are sound."""
+        """Rebuild the tables from these pages, then publish each view whose tables are sound."""
 
         def chain(entity: Entity) -> list[Outcome]:
             bronze = self.build_bronze(entity, pages)
@@ -111,7 +111,7 @@ class Refresh:
 
         chains = map_concurrently(self.spark, chain, self.entities)
         tables = _by_name([outcome for outcomes in chains for outcome in outcomes])
-        views = [view for view in GOLD_VIEWS if set(view.entities) <= set(self.entities)]
+        views = views_over(self.entities)
         published = map_concurrently(self.spark, lambda view: self._publish(view, tables), views)
         return tables | _by_name(published)
 

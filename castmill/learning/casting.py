@@ -45,7 +45,7 @@ class CastSuggestions:
 
 
 def suggest(known: DataFrame, top: int = 10) -> DataFrame:
-    """Per episode, the best characters outside its cast: ``rank_no``, ``character_id``, ``score``."""
+    """Per episode, the best characters outside its cast, with ``rank_no`` and ``score``."""
     _, arcs = communities(known)
     return best_outsiders(known, arcs.withColumnRenamed("community_id", "arc"), top)
 
@@ -94,7 +94,7 @@ def suggest_and_check(appearances: DataFrame, top: int = 10) -> CastSuggestions:
         .first()
     )
     result = CastSuggestions(suggestions, hidden, recovered)
-    log.info("Cast model: recovered a share of %s of %d hidden pairs", result.recovered_share, hidden)
+    log.info("Cast model: share %s of %d hidden pairs recovered", result.recovered_share, hidden)
     return result
 
 

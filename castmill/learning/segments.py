@@ -23,7 +23,8 @@ def segment_characters(silver: Silver, segments: int = 5) -> DataFrame:
     by its number of characters. The same input always gives the same segments.
     """
     careers = silver.appearances.groupBy("character_id").agg(
-        F.count("*").alias("episode_count"), F.count_distinct(F.year("air_date")).alias("year_count")
+        F.count("*").alias("episode_count"),
+        F.count_distinct(F.year("air_date")).alias("year_count"),
     )
     characters = materialize(
         silver.characters.select("character_id")

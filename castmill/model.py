@@ -1,11 +1,12 @@
 """The warehouse's tables and the three entities that fill them.
 
-Operators take these declarations as arguments, so a further entity, another limit or another
-default is a change to this module alone.
+Operators take these declarations as arguments, so another column, limit or default is a change to
+this module alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 Categories = tuple[tuple[str, tuple[str, ...]], ...]
@@ -43,6 +44,11 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
 
+    @classmethod
+    def of_types(cls, layer: str, name: str, types: Iterable[tuple[str, str]]) -> Table:
+        """A table without limits or key, for rows with these ``dtypes``."""
+        return cls(layer, name, tuple(Field(*column) for column in types))
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castmill.operators.frames import literal_rows
+
 log = logging.getLogger(__name__)
 
 PASSED = "passed"
@@ -84,6 +86,14 @@ def gate_report(rows: DataFrame, by: Sequence[str] = (), **counted: Column) -> D
     return counts.withColumn("verdict", verdict)
 
 
+def enforced(report: DataFrame) -> DataFrame:
+    """Run a report with a row per ``table_name``, and return its rows only if all tables passed."""
+    rows = [row.asDict() for row in report.collect()]
+    for row in rows:
+        GateResult(**row).enforce()
+    return literal_rows(report.sparkSession, rows, ", ".join(map(" ".join, report.dtypes)))
+
+
 def run_gate(rows: DataFrame, table_name: str) -> GateResult:
     """Gate a table now and log the result; call `GateResult.enforce` to stop on a failure."""
     [report] = gate_report(rows).collect()

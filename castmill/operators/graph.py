@@ -1,4 +1,4 @@
-"""Algorithms on the network of appearances, given as distinct ``character_id``, ``episode_id`` pairs.
+"""Algorithms on the network of distinct ``character_id``, ``episode_id`` pairs.
 
 Characters and episodes stay the two sides of the network, so no cast is ever expanded into pairs
 of characters. Each step is a join followed by an aggregate. What a loop carries forward is written
@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmill.operators.frames import splittable, union_all
+from castmill.operators.frames import splittable, tagged, union_all
 from castmill.runtime import materialize, materialize_counting
 
 _CHARACTER, _EPISODE = "character_id", "episode_id"
 _OPPOSITE = {_CHARACTER: _EPISODE, _EPISODE: _CHARACTER}
 
-_STEPS_PER_WRITE = 5
+# Steps in one plan share their shuffles of the edges, but a lost executor costs all of them again.
+_STEPS_PER_WRITE = 7
 
 
 def degrees(edges: DataFrame, side: str) -> DataFrame:
@@ -53,11 +54,12 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return groups.toDF(_CHARACTER, "group")
 
 
-def hops_from(edges: DataFrame, start: DataFrame) -> DataFrame:
+def hops_from(edges: DataFrame, start: DataFrame, levels_per_pruning: int = 8) -> DataFrame:
     """The least number of shared episodes, ``hops``, from the start to each character in reach.
 
     A breadth-first search. Neighbours of one level lie in it, the one before or the next, so only
-    two levels are needed to tell which characters are new.
+    two levels are needed to tell which characters are new. The edges of finished characters are
+    dropped now and then, so a long thin tail doesn't cost a scan of everything per step.
     """
     levels = [start.select(_CHARACTER)]
     while True:
@@ -69,6 +71,9 @@ def hops_from(edges: DataFrame, start: DataFrame) -> DataFrame:
         )
         if not size:
             return union_all(level.withColumn("hops", F.lit(n)) for n, level in enumerate(levels))
+        if len(levels) % levels_per_pruning == 0:
+            finished = union_all(levels[-levels_per_pruning:])
+            edges = materialize(edges.join(finished, _CHARACTER, "left_anti"))
         levels.append(frontier)
 
 
@@ -79,19 +84,12 @@ def centrality(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     direction and carries two successive iterations, which halves the work. Scores start at 1 and
     are scaled to a sum of 1 at the end.
     """
+    received = [(1 - damping + damping * F.sum(name)).alias(name) for name in ("earlier", "later")]
 
     def cross(scores: DataFrame, side: str) -> DataFrame:
-        shares = scores.select(
-            side, *((F.col(name) / F.col("degree")).alias(name) for name in ("earlier", "later"))
-        )
-        return (
-            edges.join(splittable(shares, side), side)
-            .groupBy(_OPPOSITE[side])
-            .agg(
-                F.count("*").alias("degree"),
-                *((1 - damping + damping * F.sum(name)).alias(name) for name in ("earlier", "later")),
-            )
-        )
+        shares = scores.selectExpr(side, "earlier / degree AS earlier", "later / degree AS later")
+        passed_on = edges.join(splittable(shares, side), side)
+        return passed_on.groupBy(_OPPOSITE[side]).agg(F.count("*").alias("degree"), *received)
 
     one = F.lit(1.0)
     side = _CHARACTER
@@ -180,7 +178,7 @@ def node_communities(edges: DataFrame, sweeps: int = 2) -> DataFrame:
 
 def _both_sides(sides: dict[str, DataFrame]) -> DataFrame:
     return union_all(
-        nodes.select(F.lit(side.removesuffix("_id")).alias("entity"), "*").withColumnRenamed(side, "id")
+        tagged(nodes.withColumnRenamed(side, "id"), entity=side.removesuffix("_id"))
         for side, nodes in sides.items()
     )
 
@@ -197,11 +195,12 @@ def _leaders(links: DataFrame, salt: int) -> DataFrame:
     The second look lets a hub and all its spokes agree on one leader in a single pass.
     """
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(salt), node)
 
     both_ways = links.toDF("node", "other").union(links.select("b", "a"))
     favourites = both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("favourite"))
     onward = splittable(favourites, "node").toDF("favourite", "onward")
-    leader = F.when(rank("onward") < rank("favourite"), F.col("onward")).otherwise(F.col("favourite"))
+    goes_on = rank("onward") < rank("favourite")
+    leader = F.when(goes_on, F.col("onward")).otherwise(F.col("favourite"))
     return favourites.join(onward, "favourite").select("node", leader.alias("leader"))

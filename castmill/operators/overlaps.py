@@ -29,7 +29,7 @@ def repeated_co_appearances(appearances: DataFrame, tile_rows: int = TILE_ROWS)
     one episode of a pair, which a lookup restores, so every wanted pair still meets. A crowd scene
     thus pairs only those who are also in a larger one, and the largest of all pairs nobody.
     """
-    sized = appearances.join(degrees(appearances, "episode_id").toDF("episode_id", "size"), "episode_id")
+    sized = appearances.join(_cast_sizes(appearances), "episode_id")
     characters = sized.groupBy("character_id").agg(
         F.count("*").alias("episodes"), F.max(F.struct("size", "episode_id")).alias("largest")
     )
@@ -88,8 +88,7 @@ def similar_casts(
     """
     size = F.col("size")
     sizes, oversized = materialize_counting(
-        degrees(links, "episode_id").toDF("episode_id", "size").where(size >= smallest_cast),
-        where=size > largest_array,
+        _cast_sizes(links).where(size >= smallest_cast), where=size > largest_array
     )
     listed = links.join(sizes.where(size <= largest_array), "episode_id", "left_semi")
     overlaps = _array_overlaps(listed, threshold, tile_rows)
@@ -105,6 +104,10 @@ def similar_casts(
     )
 
 
+def _cast_sizes(links: DataFrame) -> DataFrame:
+    return degrees(links, "episode_id").withColumnRenamed("degree", "size")
+
+
 def _array_overlaps(links: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
     """Equal casts are compared once, under their digest, and expanded to episodes at the end."""
     rarest_first = F.sort_array(F.collect_list(F.struct("degree", "character_id")))["character_id"]
@@ -115,7 +118,9 @@ def _array_overlaps(links: DataFrame, threshold: Fraction, tile_rows: int) -> Da
         .withColumn("digest", F.unhex(F.sha2(F.col("members").cast("string"), 256)))
     )
     casts = splittable(
-        episodes.groupBy("digest").agg(F.first("members").alias("members"), F.count("*").alias("size")),
+        episodes.groupBy("digest").agg(
+            F.first("members").alias("members"), F.count("*").alias("size")
+        ),
         "digest",
     )
     matches = (
@@ -141,7 +146,8 @@ def _array_overlaps(links: DataFrame, threshold: Fraction, tile_rows: int) -> Da
     ones = matches.unionByName(copied).join(
         episodes.selectExpr("digest AS larger", "episode_id AS one"), "larger"
     )
-    others = episodes.selectExpr("digest", "episode_id AS other").join(casts.drop("members"), "digest")
+    copies = casts.select("digest", "size")
+    others = episodes.selectExpr("digest", "episode_id AS other").join(copies, "digest")
     return (
         _tiled_join(ones, others, "digest", F.col("other"), tile_rows)
         .where("larger != digest OR one < other")
@@ -159,10 +165,11 @@ def _candidate_casts(casts: DataFrame, threshold: Fraction) -> DataFrame:
     def prefixes(name: str, least_share: Fraction) -> DataFrame:
         length = F.array_size("members")
         spare = F.floor(length * (1 - least_share).numerator / (1 - least_share).denominator)
+        prefix = F.slice("members", 1, (spare + 1).cast("int"))
         return casts.select(
             F.col("digest").alias(name),
             length.alias(f"{name}_length"),
-            F.posexplode(F.slice("members", 1, (spare + 1).cast("int"))).alias(f"{name}_at", "member"),
+            F.posexplode(prefix).alias(f"{name}_at", "member"),
         )
 
     at_most = F.expr("least(larger_length - larger_at, smaller_length - smaller_at)")
@@ -178,9 +185,10 @@ def _candidate_casts(casts: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _counted_overlaps(ones: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
     sizes = F.expr("size + other_size")
+    as_other = {"episode_id": "other", "size": "other_size"}
     return (
         ones.selectExpr("character_id", "episode_id AS one", "size")
-        .join(others.selectExpr("character_id", "episode_id AS other", "size AS other_size"), "character_id")
+        .join(others.withColumnsRenamed(as_other), "character_id")
         .where("(other_size, other) < (size, one)")
         .where(_similar_enough(F.col("other_size"), sizes, threshold))
         .groupBy("one", "other", sizes.alias("sizes"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castmill.runtime import materialize
 
-_EARLIER = (Window.unboundedPreceding, -1)
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
 def rank_by_count(rows: DataFrame, group: str, count: str) -> DataFrame:
@@ -19,7 +19,7 @@ def rank_by_count(rows: DataFrame, group: str, count: str) -> DataFrame:
     the square root of 2n different values, so it is small however many rows a group has.
     """
     whole = Window.partitionBy(group)
-    higher = whole.orderBy(F.desc(count)).rowsBetween(*_EARLIER)
+    higher = whole.orderBy(F.desc(count)).rowsBetween(*EARLIER_ROWS)
     standings = (
         rows.groupBy(group, count)
         .agg(F.count("*").alias("tied"))
@@ -33,18 +33,22 @@ def rank_by_count(rows: DataFrame, group: str, count: str) -> DataFrame:
     return keyed.join(standings, "_standing").drop("_standing")
 
 
+def in_even_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut the ordered rows into ranges of about equal size, and add each row's range by number.
+
+    The ranges come from a sample and could differ next time, so they are written down.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def number_rows(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
     """Add ``position``, from 1, within each group in an order without ties.
 
-    Rows are sorted into even ranges and numbered there; a range then adds the rows of its group in
-    earlier ranges. The ranges come from a sample, so they are written down before they are used.
+    Rows are numbered within even ranges; a range then adds the rows of its group in earlier ones.
     """
-    ranged = materialize(
-        rows.repartitionByRange(group, *order).withColumn(
-            "_part", F.struct(F.col(group).alias("group"), F.spark_partition_id().alias("range"))
-        )
-    )
-    earlier = Window.partitionBy("_part.group").orderBy("_part.range").rowsBetween(*_EARLIER)
+    part = F.struct(F.col(group).alias("group"), "_range")
+    ranged = in_even_ranges(rows, [group, *order], "_range").withColumn("_part", part)
+    earlier = Window.partitionBy("_part.group").orderBy("_part._range").rowsBetween(*EARLIER_ROWS)
     offsets = (
         ranged.groupBy("_part")
         .count()

@@ -46,7 +46,7 @@ class Silver:
         return self.table(view.tables[0]).sparkSession.sql(view.query, **frames)
 
     def view_size(self, view: View) -> int:
-        """The number of rows in a view. The widest is counted per character, without building it."""
+        """The number of rows in a view. The widest is counted per character, not built."""
         if view != CHARACTER_EPISODE_LOCATION:
             return self.view(view).count()
         factors = self.episode_counts.join(self.home_counts, "character_id")

@@ -1,8 +1,8 @@
 """Ordered work per key that stays spread out when one key holds much of the table.
 
-A window puts all rows of a key into one task. Here a busy key is cut into slices of a minute, each
-a window of its own, and what a slice needs from the others comes from a summary with one row per
-slice. All other keys form a single slice, so the rows are still shuffled only once.
+A window puts all rows of a key into one task. Here a busy key is cut into even slices, each a
+window of its own, and what a slice needs from the others comes from a summary with one row per
+slice. Every other key forms a single slice, so its rows are still shuffled only once.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castmill.functions.dates import minute_number
 from castmill.operators.frames import latest, union_all
+from castmill.operators.ranking import EARLIER_ROWS, in_even_ranges
 from castmill.runtime import materialize, materialize_counting
 
 # A key with more rows than this is too much for one window.
@@ -21,7 +21,6 @@ BUSY_ROWS = 100_000
 
 _SLICE = "_slice"
 _WHOLE_KEY = -1
-_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def with_previous(
@@ -29,10 +28,10 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, the key's last non-null value before each row.
 
-    ``order`` starts with a zoneless timestamp and leaves no ties among the rows with a value. The
-    rows are scanned three times, so they should be stored ones.
+    ``order`` must leave no ties among the rows with a value. The rows are scanned several times, so
+    they should be stored ones.
     """
-    return _with_previous(_sliced(rows, key, order[0], busy_rows), key, order, value).drop(_SLICE)
+    return _with_previous(_sliced(rows, key, order, busy_rows), key, order, value).drop(_SLICE)
 
 
 def as_of_join(
@@ -46,18 +45,19 @@ def as_of_join(
     """Give each event the other columns of its key's latest version at or before its time.
 
     Among versions of one instant the greatest ``tiebreak`` counts. An event without a version stays
-    and gets nulls. Both sides are sorted into one timeline, so no event meets more than one version.
+    and gets nulls. Both sides are sorted into one timeline, so no event meets several versions.
     """
     values = [name for name in versions.columns if name not in (key, time, tiebreak)]
     in_force = latest(versions, [key, time], [tiebreak])
+    # Events sort after the version of their instant, and by hash so that a burst can be sliced.
     timeline = union_all(
         [
             in_force.select(key, time, F.struct(*values).alias("_values")),
-            events.withColumn("_is_event", F.lit(True)),
+            events.withColumn("_event", F.hash(*events.columns)),
         ]
     )
-    resolved = with_previous(materialize(timeline), key, [time, "_is_event"], "_values", busy_rows)
-    return resolved.where("_is_event").select(*events.columns, "previous.*")
+    resolved = with_previous(materialize(timeline), key, [time, "_event"], "_values", busy_rows)
+    return resolved.where("_event IS NOT NULL").select(*events.columns, "previous.*")
 
 
 def version_periods(
@@ -71,7 +71,7 @@ def version_periods(
     instants = latest(rows, [key, time], [tiebreak]).select(
         key, time, F.struct(*values).alias("_values")
     )
-    sliced = _sliced(materialize(instants), key, time, busy_rows)
+    sliced = _sliced(materialize(instants), key, [time], busy_rows)
     starts = _with_previous(sliced, key, [time], "_values").where("NOT (_values <=> previous)")
 
     across = Window.partitionBy(key).orderBy(_SLICE)
@@ -82,7 +82,7 @@ def version_periods(
         .select(
             key,
             _SLICE,
-            F.sum("starts").over(across.rowsBetween(*_EARLIER)).alias("_earlier_starts"),
+            F.sum("starts").over(across.rowsBetween(*EARLIER_ROWS)).alias("_earlier_starts"),
             F.lead("first_start").over(across).alias("_next_start"),
         )
     )
@@ -97,25 +97,26 @@ def version_periods(
     )
 
 
-def _sliced(rows: DataFrame, key: str, time: str, busy_rows: int) -> DataFrame:
+def _sliced(rows: DataFrame, key: str, order: Sequence[str], busy_rows: int) -> DataFrame:
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
     busy, busy_keys = materialize_counting(counts.where(F.col("_rows") > busy_rows))
+    whole = rows.withColumn(_SLICE, F.lit(_WHOLE_KEY))
     if not busy_keys:
-        return rows.withColumn(_SLICE, F.lit(_WHOLE_KEY))
-    part = F.when(F.col("_rows").isNull(), _WHOLE_KEY).otherwise(minute_number(F.col(time)))
-    return rows.join(busy, key, "left").select(*rows.columns, part.alias(_SLICE))
+        return whole
+    cut = in_even_ranges(rows.join(busy, key, "left_semi"), [key, *order], _SLICE)
+    return whole.join(busy, key, "left_anti").unionByName(cut).select(*whole.columns)
 
 
 def _with_previous(sliced: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     place = F.when(F.col(value).isNotNull(), F.struct(*order))
-    across = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(*_EARLIER)
+    across = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(*EARLIER_ROWS)
     openings = (
         sliced.where(F.col(_SLICE) != _WHOLE_KEY)
         .groupBy(key, _SLICE)
         .agg(F.max_by(value, place).alias("closing"))
         .select(key, _SLICE, F.last("closing", ignorenulls=True).over(across).alias("_opening"))
     )
-    inside = Window.partitionBy(key, _SLICE).orderBy(*order).rowsBetween(*_EARLIER)
+    inside = Window.partitionBy(key, _SLICE).orderBy(*order).rowsBetween(*EARLIER_ROWS)
     previous = F.coalesce(F.last(value, ignorenulls=True).over(inside), "_opening")
     return sliced.join(openings, [key, _SLICE], "left").select(
         *sliced.columns, previous.alias("previous")

@@ -33,7 +33,7 @@ def usable_updates(updates: DataFrame, entity: Entity) -> DataFrame:
 
 
 def screen_link_updates(updates: DataFrame, entity: Entity) -> DataFrame:
-    """Give a ``reason`` to updates that say nothing about links. An empty list does say something."""
+    """Give a ``reason`` to updates that say nothing about links. An empty list says something."""
     reason = first_that_applies(
         null_id=F.col("id").isNull(), null_list=F.col(entity.link_key).isNull()
     )
@@ -53,7 +53,7 @@ def link_pairs(lists: DataFrame, entity: Entity) -> DataFrame:
 
 
 def faulty_links(updates: DataFrame, entity: Entity) -> DataFrame:
-    """Each link that names no character or repeats one: ``update_id``, ``link_no``, ``url``, ``problem``.
+    """Each link that names no character or repeats one, with its ``link_no`` and its ``problem``.
 
     Sound lists are recognised row by row and never shuffled. The window spans one list at most.
     """

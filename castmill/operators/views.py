@@ -7,6 +7,7 @@ own and adaptive execution can split a lead character or a crowded location acro
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from castmill.model import CHARACTER, EPISODE, LOCATION, Entity, Table
@@ -72,7 +73,7 @@ LEGACY_CHARACTER_LOCATION = View(
 
 # Episodes times homes is the only join that multiplies rows, so it comes last and its output is
 # never shuffled. Adaptive execution sizes tasks by their input and cannot foresee that product, so
-# the busiest characters are salted: their episodes are dealt over lanes, their homes copied to each.
+# the busiest characters are salted: their episodes are dealt over lanes, their homes put in each.
 # The limit bounds that list for broadcasting; all other characters simply take one lane.
 CHARACTER_EPISODE_LOCATION = View(
     "character_episode_location_view",
@@ -109,3 +110,8 @@ CHARACTER_EPISODE_LOCATION = View(
 )
 
 GOLD_VIEWS = (CHARACTER_EPISODE, CHARACTER_LOCATION, CHARACTER_EPISODE_LOCATION)
+
+
+def views_over(entities: Collection[Entity]) -> list[View]:
+    """The gold views that read no other entities than these."""
+    return [view for view in GOLD_VIEWS if set(view.entities) <= set(entities)]

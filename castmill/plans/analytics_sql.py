@@ -10,7 +10,8 @@ from castmill.plans.layers_sql import WAREHOUSE, ascii_lower, link_id
 CHARACTER_APPEARANCE_SUMMARY = f"""WITH {WAREHOUSE}
 SELECT people.character_id, people.character_name, count(episode_id) AS episode_count,
     min(air_date) AS first_air_date, max(air_date) AS last_air_date,
-    first(episode_id ORDER BY air_date, episode_id) FILTER (air_date IS NOT NULL) AS debut_episode_id,
+    first(episode_id ORDER BY air_date, episode_id) FILTER (air_date IS NOT NULL)
+        AS debut_episode_id,
     (SELECT count(*) FROM homes WHERE homes.character_id = people.character_id) AS home_count
 FROM people LEFT JOIN character_episode_view USING (character_id)
 GROUP BY people.character_id, people.character_name"""
@@ -31,7 +32,8 @@ counted AS (
         count(character_id) AS residents,
         count(*) FILTER ({ascii_lower("status")} = 'alive') AS living_residents
     FROM places LEFT JOIN homes USING (location_id) GROUP BY ALL)
-SELECT *, rank() OVER (PARTITION BY location_dimension ORDER BY residents DESC) AS rank_in_dimension,
+SELECT *,
+    rank() OVER (PARTITION BY location_dimension ORDER BY residents DESC) AS rank_in_dimension,
     residents / nullif(sum(residents) OVER (PARTITION BY location_dimension), 0) AS dimension_share
 FROM counted"""
 
@@ -80,7 +82,8 @@ fullest AS (
 housed AS (
     SELECT episode_id, count(DISTINCT character_id) AS housed_cast
     FROM character_episode_location_view GROUP BY episode_id)
-SELECT *, resident_cast / housed_cast AS resident_share FROM fullest JOIN housed USING (episode_id)"""
+SELECT *, resident_cast / housed_cast AS resident_share
+FROM fullest JOIN housed USING (episode_id)"""
 
 CO_APPEARANCE_PAIRS = f"""WITH {WAREHOUSE},
 roles AS (
@@ -102,7 +105,8 @@ GROUP BY a.episode_id, b.episode_id, a.members, b.members HAVING jaccard >= 0.7"
 
 APPROX_LINK_QUANTILES = f"""WITH {WAREHOUSE},
 counts AS (
-    SELECT 'cast_size' AS measure, count(*) AS links FROM bridge_episode_character GROUP BY episode_id
+    SELECT 'cast_size' AS measure, count(*) AS links
+    FROM bridge_episode_character GROUP BY episode_id
     UNION ALL SELECT 'appearances', count(*) FROM bridge_episode_character GROUP BY character_id
     UNION ALL SELECT 'residents', count(*) FROM bridge_location_character GROUP BY location_id)
 SELECT measure, pct, len(ordered) AS population, ordered[-1] AS largest,

@@ -78,7 +78,8 @@ findings AS (
     UNION ALL
     SELECT url, endpoint, field,
         CASE WHEN NOT json_exists(record, '$.' || field) THEN 'missing'
-            WHEN field IN ('characters', 'residents') AND json_type(record, '$.' || field) <> 'ARRAY'
+            WHEN field IN ('characters', 'residents')
+                AND json_type(record, '$.' || field) <> 'ARRAY'
             THEN 'not_list' END
     FROM ({records("landing_files")}) JOIN required USING (endpoint))
 SELECT endpoint, field, problem, count(*) AS violations, count(DISTINCT url) AS files
@@ -116,7 +117,8 @@ FROM (FROM ({_LANDED_IDS}) QUALIFY id IS NULL OR count(*) OVER (PARTITION BY end
 GROUP BY ALL"""
 
 NEXT_PAGE_REQUESTS = f"""
-WITH landed AS (SELECT *, document ->> '$.paging.next' AS successor FROM ({parsed("landing_files")}))
+WITH landed AS (
+    SELECT *, document ->> '$.paging.next' AS successor FROM ({parsed("landing_files")}))
 SELECT successor AS url, endpoint, min(landed.url) AS named_by FROM landed
 WHERE successor <> '' AND successor NOT IN (SELECT url FROM landed WHERE state = 'ready')
 GROUP BY successor, endpoint"""

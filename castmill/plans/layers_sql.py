@@ -33,8 +33,8 @@ def union_of(template: str, entities: tuple[str, ...] = ENTITY_NAMES) -> str:
 
 
 def integer(text: str) -> str:
-    digits = f"trim(CAST({text} AS VARCHAR), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
-    return f"CASE WHEN regexp_full_match({digits}, '[+-]?[0-9]+') THEN TRY_CAST({digits} AS BIGINT) END"
+    digits = rf"regexp_extract(({text})::VARCHAR, '^[ \t-\r]*([+-]?[0-9]+)[ \t-\r]*$', 1)"
+    return f"TRY_CAST({digits} AS BIGINT)"
 
 
 def link_id(url: str) -> str:
@@ -80,7 +80,8 @@ _CLEANED = {
         "type" := trim(coalesce("type", 'unknown'), ' '),
         dimension := trim(coalesce(dimension, 'unkown'), ' ')) AS clean,
         false AS bad_date,
-        greatest(length(clean['location_name']), length(clean['type']), length(clean['dimension'])) > 300
+        greatest(
+            length(clean['location_name']), length(clean['type']), length(clean['dimension'])) > 300
             AS too_long""",
 }
 
@@ -121,18 +122,22 @@ def silver_and_gold(prefix: str = "") -> str:
         SELECT * RENAME (id AS character_id, "type" AS character_type) FROM {prefix}dim_character),
     {prefix}shows AS (SELECT * RENAME (id AS episode_id) FROM {prefix}dim_episode),
     {prefix}places AS (
-        SELECT * RENAME (id AS location_id, "type" AS location_type, dimension AS location_dimension)
+        SELECT * RENAME (
+            id AS location_id, "type" AS location_type, dimension AS location_dimension)
         FROM {prefix}dim_location),
     {prefix}character_episode_view AS (
         SELECT character_id, episode_id, character_name, episode_name, status, character_type,
             gender, air_date, episode
-        FROM {prefix}bridge_episode_character NATURAL JOIN {prefix}people NATURAL JOIN {prefix}shows),
+        FROM {prefix}bridge_episode_character
+        NATURAL JOIN {prefix}people NATURAL JOIN {prefix}shows),
     {prefix}homes AS (
-        FROM {prefix}bridge_location_character NATURAL JOIN {prefix}people NATURAL JOIN {prefix}places),
+        FROM {prefix}bridge_location_character
+        NATURAL JOIN {prefix}people NATURAL JOIN {prefix}places),
     {prefix}character_location_view AS (SELECT {location_columns} FROM {prefix}homes),
     {prefix}character_location_as_written AS (
         SELECT {location_columns}
-        FROM (SELECT location_id, location_id AS character_id FROM {prefix}bridge_location_character)
+        FROM (
+            SELECT location_id, location_id AS character_id FROM {prefix}bridge_location_character)
         NATURAL JOIN {prefix}people NATURAL JOIN {prefix}places),
     {prefix}character_episode_location_view AS (
         SELECT character_id, episode_id, location_id, character_name, episode_name, location_name,
@@ -143,7 +148,7 @@ def silver_and_gold(prefix: str = "") -> str:
 
 
 def parsed(pages: str) -> str:
-    """The pages with their ``document``, its ``results`` list, its ``state`` and ``record_count``."""
+    """The pages with their ``document`` and its ``results``, ``state`` and ``record_count``."""
     return f"""
     SELECT *, len(results) AS record_count,
         CASE WHEN coalesce(body, '') = '' THEN 'missing' WHEN document IS NULL THEN 'corrupt'
@@ -212,7 +217,8 @@ requested AS (SELECT DISTINCT url, endpoint FROM page_requests),
 answers AS (
     SELECT requested.*, status, elapsed_ms, body
     FROM requested LEFT JOIN (
-        SELECT DISTINCT ON (url) * FROM api_responses ORDER BY url, fetched_at DESC, response_id DESC
+        SELECT DISTINCT ON (url) * FROM api_responses
+        ORDER BY url, fetched_at DESC, response_id DESC
     ) USING (url)),
 fetches AS (
     SELECT *, CASE WHEN status IS NULL OR elapsed_ms > 120000 THEN 'unreachable'

@@ -18,7 +18,7 @@ from castmill.model import (
 )
 from castmill.operators import constraints, dimensions
 from castmill.operators.frames import literal_rows, tagged, union_all
-from castmill.operators.gates import gate_report
+from castmill.operators.gates import enforced, gate_report
 from castmill.operators.updates import faulty_links
 from castmill.reports import audits
 from castmill.runtime import map_concurrently
@@ -29,13 +29,17 @@ from castmill.sources.warehouse import Warehouse
 SERVICE_URL = "https://catalog.example/api"
 
 
-def bronze_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate the three bronze tables. To stop at a failure, use ``run_gate(...).enforce()``."""
+def bronze_quality_gate(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
+    """Gate the three bronze tables: each must have rows, no repeated id and no null id.
+
+    A failure is a row of the report, or with ``enforce`` an error naming the table and its verdict.
+    """
     inputs = Inputs(spark, folder)
-    return union_all(
+    report = union_all(
         tagged(gate_report(inputs.bronze(entity)), table_name=entity.bronze.name)
         for entity in ENTITIES
     )
+    return enforced(report) if enforce else report
 
 
 def silver_quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,7 +71,8 @@ def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
     map_concurrently(spark, run_until_stop, ENTITIES)
 
-    outcomes = Refresh(warehouse, resume=True).run(inputs.service(), inputs.requests(), refetch=True)
+    resumed = Refresh(Warehouse(spark, warehouse.root, warehouse.prefix), resume=True)
+    outcomes = resumed.run(inputs.service(), inputs.requests(), refetch=True)
     view = CHARACTER_EPISODE_LOCATION
     if outcomes[view.name].succeeded:
         return spark.table(warehouse.catalog_name(view))
@@ -79,7 +80,7 @@ def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_keep_last_good(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill a warehouse from bronze, then reload it from landing; failing entities stay as they were."""
+    """Fill a warehouse from bronze, then reload it from landing; failing entities stay as is."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     store_silver(warehouse, inputs.silver(), SILVER_TABLES)
     for view in GOLD_VIEWS:

@@ -54,7 +54,8 @@ def _refreshed_from(pages: str) -> str:
 
 def _with_link_counts(entity: str) -> str:
     return f"""{_refreshed_from("fetched")}
-    SELECT *, (SELECT count(*) FROM new_bridge_{entity}_character WHERE {entity}_id = id) AS link_count
+    SELECT *,
+        (SELECT count(*) FROM new_bridge_{entity}_character WHERE {entity}_id = id) AS link_count
     FROM new_dim_{entity} WHERE (SELECT sound FROM gates WHERE entity = '{entity}')"""
 
 
@@ -79,7 +80,8 @@ _RELOADS = union_of(
     """
     SELECT '<entity>' AS table_name, bronze_verdict, if(sound, 'replaced', 'kept') AS "action",
         (SELECT count(*) FROM <entity>) AS rows_before,
-        if(sound, (SELECT count(*) FROM new_<entity>), (SELECT count(*) FROM <entity>)) AS rows_after
+        if(sound, (SELECT count(*) FROM new_<entity>), (SELECT count(*) FROM <entity>))
+            AS rows_after
     FROM gates WHERE entity = split_part('<entity>', '_', 2)""",
     (
         "dim_character",

@@ -207,7 +207,8 @@ def trim_text(spark: SparkSession, folder: str) -> DataFrame:
 def upper_text(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze genders in upper case, with the number of rows for each spelling."""
     characters = Inputs(spark, folder).bronze(CHARACTER)
-    return characters.groupBy(F.upper("gender").alias("spelling")).agg(F.count("*").alias("row_count"))
+    spelling = F.upper("gender").alias("spelling")
+    return characters.groupBy(spelling).agg(F.count("*").alias("row_count"))
 
 
 def predicate_in_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +220,8 @@ def predicate_in_list(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each bronze character's gender with the category that it is stored as."""
     category = text.normalize_category(F.col("gender"), GENDERS, UNKNOWN_MISSPELT)
-    return Inputs(spark, folder).bronze(CHARACTER).select("id", "gender", category.alias("category"))
+    characters = Inputs(spark, folder).bronze(CHARACTER)
+    return characters.select("id", "gender", category.alias("category"))
 
 
 def parse_long_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +237,7 @@ def strip_list_syntax(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_to_array(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces that each bronze episode's id list splits into, joined by bars, and their number."""
+    """The pieces of each bronze episode's id list, joined by bars, and their number."""
     pieces = ids.decode_id_list(F.col(ID_LIST))
     return Inputs(spark, folder).bronze(EPISODE).select(
         "id",

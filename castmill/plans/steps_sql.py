@@ -34,7 +34,8 @@ SELECT update_id, url, string_split(url, '/')[6] AS piece
 FROM (SELECT update_id, unnest(characters) AS url FROM episode_updates)"""
 
 ID_LIST_ENCODE = """
-SELECT update_id, if(quoted IS NULL, NULL, concat('[', array_to_string(quoted, ', '), ']')) AS char_ids
+SELECT update_id,
+    if(quoted IS NULL, NULL, concat('[', array_to_string(quoted, ', '), ']')) AS char_ids
 FROM (
     SELECT update_id, ['''' || string_split(url, '/')[6] || '''' FOR url IN residents] AS quoted
     FROM location_updates)"""
@@ -53,7 +54,8 @@ VIEW_PUBLISH = f"WITH {WAREHOUSE} SELECT * FROM character_location_view"
 
 COUNT_ROWS = f"SELECT table_name, total_rows FROM ({BRONZE_QUALITY_GATE})"
 
-KEY_DUPLICATE_FLAGS = "SELECT id, (count(*) > 1)::INT AS indicator FROM bronze_character GROUP BY id"
+KEY_DUPLICATE_FLAGS = """
+SELECT id, (count(*) > 1)::INT AS indicator FROM bronze_character GROUP BY id"""
 
 COUNT_DUPLICATE_KEYS = f"SELECT table_name, duplicate_keys FROM ({BRONZE_QUALITY_GATE})"
 
@@ -69,9 +71,11 @@ CAST_INTEGER = f"WITH {WAREHOUSE} SELECT id, int_id AS integer_id FROM cleaned_c
 
 COALESCE_DEFAULT = """SELECT id, "type", ifnull("type", 'unkown') AS filled FROM bronze_character"""
 
-TRIM_TEXT = f"WITH {WAREHOUSE} SELECT id, name, clean.character_name AS trimmed FROM cleaned_character"
+TRIM_TEXT = f"""WITH {WAREHOUSE}
+SELECT id, name, clean.character_name AS trimmed FROM cleaned_character"""
 
-UPPER_TEXT = "SELECT upper(gender) AS spelling, count(*) AS row_count FROM bronze_character GROUP BY 1"
+UPPER_TEXT = """
+SELECT upper(gender) AS spelling, count(*) AS row_count FROM bronze_character GROUP BY 1"""
 
 PREDICATE_IN_LIST = """
 SELECT id, gender, lower(gender) IN ('male', 'm') AS is_male,

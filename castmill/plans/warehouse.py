@@ -106,7 +106,7 @@ def database_round_trip(
 
 
 def jdbc_table_io(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
-    """Export the episode dimension, with its dates, to a relational database and import it again."""
+    """Export the episode dimension, dates included, to a relational database and import it."""
     return _through_database(spark, folder, EPISODE.dimension, database)
 
 

@@ -116,7 +116,7 @@ def characters_to_fetch(silver: Silver, bronze_characters: DataFrame, base_url:
     return (
         links.unionByName(tagged(loaded, entity=CHARACTER.name))
         .groupBy("character_id")
-        .agg(url.alias("url"), *counts, F.bool_or(F.col("entity") == CHARACTER.name).alias("loaded"))
+        .agg(url.alias("url"), *counts, F.expr("bool_or(entity = 'character') AS loaded"))
         .where("NOT loaded")
         .drop("loaded")
     )
@@ -158,7 +158,7 @@ def location_view_difference(silver: Silver) -> DataFrame:
 
 
 def default_fills(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """Per column with a default, how often that is supplied and how often text is padded or blank."""
+    """Per column with a default, how often that is used and how often text is padded or blank."""
 
     def summary(field: Field) -> dict[str, Column]:
         raw = F.col(field.raw_name)
@@ -172,7 +172,8 @@ def default_fills(bronze: DataFrame, entity: Entity) -> DataFrame:
             "blank": F.count_if(blank),
         }
 
-    return summary_rows(bronze, (summary(field) for field in entity.dimension.fields if field.default))
+    defaulted = (field for field in entity.dimension.fields if field.default)
+    return summary_rows(bronze, map(summary, defaulted))
 
 
 def namesakes(silver: Silver) -> DataFrame:

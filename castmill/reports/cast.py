@@ -25,7 +25,7 @@ def seasonal_appearances(silver: Silver) -> DataFrame:
 
 
 def character_summaries(silver: Silver) -> DataFrame:
-    """Per character, its number of episodes, its first and last air date, its debut and its homes."""
+    """Per character, its number of episodes, first and last air date, debut and homes."""
     aired = F.when(F.col("air_date").isNotNull(), F.struct("air_date", "episode_id"))
     careers = silver.appearances.groupBy("character_id").agg(
         F.count("*").alias("episode_count"),
@@ -151,7 +151,7 @@ def cohort_retention(silver: Silver) -> DataFrame:
         F.collect_set(F.year("air_date")).alias("years")
     )
     active = (
-        careers.select(F.array_min("years").alias("debut_year"), F.explode("years").alias("air_year"))
+        careers.selectExpr("array_min(years) AS debut_year", "explode(years) AS air_year")
         .groupBy("debut_year", "air_year")
         .agg(F.count("*").alias("active_characters"))
     )

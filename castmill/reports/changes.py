@@ -63,8 +63,8 @@ def link_changes(bridge: DataFrame, updates: DataFrame, entity: Entity) -> DataF
     firsts = splittable(lists.groupBy(parent).agg(earliest).select(parent, "first.*"), parent)
     votes = union_all(
         [
-            firsts.select(*update, F.explode("character_ids").alias(member), F.lit(1).alias("vote")),
-            bridge.join(firsts, parent).select(*update, member, F.lit(-1).alias("vote")),
+            firsts.selectExpr(*update, f"explode(character_ids) AS {member}", "1 AS vote"),
+            bridge.join(firsts, parent).selectExpr(*update, member, "-1 AS vote"),
         ]
     )
     change = F.when(F.sum("vote") > 0, "arrived").when(F.sum("vote") < 0, "left")
@@ -75,7 +75,7 @@ def link_changes(bridge: DataFrame, updates: DataFrame, entity: Entity) -> DataF
 
 
 def dimension_difference(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
-    """The ids ``added``, ``removed`` or ``changed`` between two snapshots, and the changed columns."""
+    """The ids ``added``, ``removed`` or ``changed`` between two snapshots, and what changed."""
     values = F.struct(*table.attributes)
     before, after = F.col("before"), F.col("after")
     differing = (

@@ -25,7 +25,7 @@ _KEYS_AND_LISTS = f"map<string, array<{SKIPPED}>>"
 
 
 def next_steps(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Per requested url, its file's ``state`` and whether the ``next_step`` is to convert or fetch."""
+    """Per requested url, its file's ``state`` and its ``next_step``: to convert or to fetch."""
     step = F.when(F.col("state") == "ready", "convert").otherwise("fetch")
     return audit_pages(requests, files).select("url", "endpoint", "state", step.alias("next_step"))
 

@@ -19,7 +19,7 @@ def edges(silver: Silver, *columns: str) -> DataFrame:
 
 
 def story_worlds(silver: Silver) -> DataFrame:
-    """Per character, the least id and the number of the characters that shared episodes tie it to."""
+    """Per character, the least id and the number of those that shared episodes tie it to."""
     members = (
         silver.characters.select("character_id")
         .join(graph.connected_groups(edges(silver)), "character_id", "left")
@@ -37,7 +37,8 @@ def separation_from_lead(silver: Silver) -> DataFrame:
     lead = graph.degrees(pairs, "character_id").orderBy(F.desc("degree"), "character_id").first()
     lead_id = lead.character_id if lead else None
     start = literal_rows(pairs.sparkSession, [{"character_id": lead_id}], "character_id bigint")
-    characters = silver.characters.select("character_id", F.lit(lead_id).cast("bigint").alias("lead_id"))
+    named_lead = F.lit(lead_id).cast("bigint").alias("lead_id")
+    characters = silver.characters.select("character_id", named_lead)
     return characters.join(graph.hops_from(pairs, start), "character_id", "left")
 
 

@@ -110,7 +110,8 @@ def dominant_characters(updates: DataFrame, entity: Entity, one_in: int = 200) -
         .groupBy("character_id")
         .agg(F.count("*").alias("link_estimate"))
     )
-    return counts.where(F.col("link_estimate") * one_in >= counts.agg(F.sum("link_estimate")).scalar())
+    total = counts.agg(F.sum("link_estimate")).scalar()
+    return counts.where(F.col("link_estimate") * one_in >= total)
 
 
 def _sketch(value: Column) -> Column:

@@ -8,7 +8,6 @@ from typing import Protocol
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castmill.operators.frames import latest, literal_rows
 from castmill.runtime import materialize

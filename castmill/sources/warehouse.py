@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmill.model import Entity, Field, Table
+from castmill.model import Entity, Table
 from castmill.operators.views import View
 from castmill.runtime import scratch_folder
 from castmill.session import prepare
@@ -145,7 +145,7 @@ class Warehouse:
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the rejects kept under a name, and return them as stored."""
-        table = Table(QUARANTINE, name, tuple(Field(*column) for column in rows.dtypes))
+        table = Table.of_types(QUARANTINE, name, rows.dtypes)
         version = self.folder(QUARANTINE, name).begin(label=self.run)
         rows.write.parquet(version.path, "append")
         draft = Draft(table, version, self._scan(table, version.path))

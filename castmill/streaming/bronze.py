@@ -27,8 +27,10 @@ class BronzeStream(StreamJob):
         self.entity = entity
         origin = "response_id bigint, record_no int"
         self.table = AppendTable(spark, self.path("table"), f"{origin}, {entity.bronze.schema}")
-        self.rejects = AppendTable(spark, self.path("rejects"), f"{origin}, body string, reason string")
-        self.seen = DayLedger(spark, self.path("seen"), "response_id bigint, fetched_at timestamp_ntz")
+        evidence = f"{origin}, body string, reason string"
+        self.rejects = AppendTable(spark, self.path("rejects"), evidence)
+        response = "response_id bigint, fetched_at timestamp_ntz"
+        self.seen = DayLedger(spark, self.path("seen"), response)
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         pages = of_entity(responses, self.entity).where("status = 200")

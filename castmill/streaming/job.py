@@ -13,7 +13,7 @@ from castmill.session import prepare
 class StreamJob(ABC):
     """Streaming queries that keep a stored table current.
 
-    The table, the rejects and the checkpoints all live under ``folder``. A job made anew on the same
+    The table, the rejects and the checkpoints all live under ``folder``. A new job on the same
     folder resumes where the last one stopped, without losing or doubling a row.
     """
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from castmill.operators.frames import literal_rows
@@ -33,12 +33,21 @@ class DayLedger:
         self.path = path
         self.schema = f"{schema}, pull_date date"
 
-    def append(self, rows: DataFrame) -> None:
-        dated = rows.withColumn("pull_date", F.col("fetched_at").cast("date"))
-        dated.hint("rebalance", "pull_date").write.parquet(self.path, "append", "pull_date")
+    def append(self, rows: DataFrame) -> list[date]:
+        """Add the rows, and return the days that they fall on as seen in the same pass."""
+        observation = Observation()
+        (
+            rows.withColumn("pull_date", F.col("fetched_at").cast("date"))
+            .hint("rebalance", "pull_date")
+            .observe(observation, F.collect_set("pull_date").alias("days"))
+            .write.parquet(self.path, "append", "pull_date")
+        )
+        return list(observation.get["days"])
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        if not exists(self.spark, self.path):
+        """The rows of some days. The folders of all other days are not even listed."""
+        folders = (f"{self.path}/pull_date={day}" for day in days)
+        written = [folder for folder in folders if exists(self.spark, folder)]
+        if not written:
             return literal_rows(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows.where(F.col("pull_date").isin(list(days)))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*written)

@@ -12,10 +12,9 @@ from castmill.functions.dates import hour_start
 from castmill.model import ENTITIES
 from castmill.operators.frames import tagged, union_all
 from castmill.operators.gates import gate_report
-from castmill.runtime import persisted
 from castmill.sources.incremental import UpsertTable
 from castmill.streaming.job import StreamJob
-from castmill.streaming.ledger import DayLedger, days_of
+from castmill.streaming.ledger import DayLedger
 
 
 class _Monitor(StreamJob):
@@ -45,9 +44,7 @@ class _Monitor(StreamJob):
         return self.table.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            days = days_of(batch)
-            self.ledger.append(batch)
+        days = self.ledger.append(batch)
         self.table.upsert(self.summarize(self.ledger.read(days).distinct()))
 
 
@@ -57,7 +54,9 @@ class DailyGate(_Monitor):
     Takes the streams of character, episode and location updates, in that order.
     """
 
-    fact_schema = "entity string, update_id bigint, fetched_at timestamp_ntz, id string, late boolean"
+    fact_schema = (
+        "entity string, update_id bigint, fetched_at timestamp_ntz, id string, late boolean"
+    )
     report_schema = (
         "entity string, pull_date date, total_rows bigint, duplicate_keys bigint, "
         "null_keys bigint, late_rows bigint, verdict string"

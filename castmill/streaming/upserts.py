@@ -40,7 +40,8 @@ class _UpdateJob(StreamJob):
         return self.spark.read.parquet(self.path("rejects", entity.name))
 
     def _keep_rejects(self, entity: Entity, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = rows.writeStream.format("parquet").option("path", self.path("rejects", entity.name))
+        path = self.path("rejects", entity.name)
+        writer = rows.writeStream.format("parquet").option("path", path)
         return {f"{entity.name}_rejects": writer}
 
 
@@ -108,7 +109,8 @@ class AppearanceStream(_UpdateJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         episode_schema = f"{EPISODE.dimension.schema}, character_ids array<bigint>"
-        self.characters = UpsertTable(spark, self.path("characters"), CHARACTER.dimension.schema, ["id"])
+        character_schema = CHARACTER.dimension.schema
+        self.characters = UpsertTable(spark, self.path("characters"), character_schema, ["id"])
         self.episodes = UpsertTable(spark, self.path("episodes"), episode_schema, ["id"])
         self.table = UpsertTable(spark, self.path("table"), _APPEARANCE_SCHEMA, EPISODE.bridge.key)
 

@@ -52,7 +52,9 @@ def csv_file(*rows: tuple) -> str:
 _BODIES = {
     "character": [
         page(character(1), character("02", AWKWARD, None, "", "m"), character(3, "x" * 40 + "  ")),
-        page(character(4, "x" * 41), character("tmp-5"), {"id": 6}, 7, None, json.dumps(character(8))),
+        page(
+            character(4, "x" * 41), character("tmp-5"), {"id": 6}, 7, None, json.dumps(character(8))
+        ),
         page({**character(9), "Name": "other", "extra": {"gender": 1.5}, "flag": True}),
         *("", " \n", None, "{ }", "[]", "null", '""', "-0.0", "false", "true", '"0"', "[0]"),
         *('{"results": []}', '{"results": null}', '{"Results": [1]}', '{"results": "[1]"}'),
@@ -64,7 +66,7 @@ _BODIES = {
         page(
             *(
                 {**episode(4), "characters": links}
-                for links in (None, link(1), [None], ["https://catalog.example/1"], [[link(1)]], [5])
+                for links in (None, link(1), [None], ["https://host/1"], [[link(1)]], [5])
             )
         ),
     ],
@@ -79,7 +81,7 @@ _PAGES = [
 ]
 
 _REQUESTS = [(address, endpoint, None) for address, endpoint, _ in _PAGES]
-_REQUESTS += [(url("episode", number), "episode", number) for number in (50, 50, 51, 52, 53, 54, 55)]
+_REQUESTS += [(url("episode", number), "episode", number) for number in (50, *range(50, 56))]
 
 _RESPONSES = [
     (number, address, endpoint, at(7 * number), 200, number or None, body)
@@ -106,18 +108,25 @@ _LANDED += [
 
 _CHARACTER_HEADER = ("id", "name", "status", "type", "gender", "image")
 _EPISODE_HEADER = ("id", "name", "air_date", "episode", "char_ids")
+_LOCATION_HEADER = ("id", "name", "type", "dimension", "char_ids")
 
 _STAGED = [
-    ("character", csv_file(_CHARACTER_HEADER, (1, AWKWARD, "", None, "Male" + " " * 9, "#"), ("01",) * 6)),
-    ("character", csv_file(_CHARACTER_HEADER, (), ("",) * 6, (), (2,) * 5, (3,) * 7, (4, "🛰" * 41, *"abcd"))),
+    (
+        "character",
+        csv_file(_CHARACTER_HEADER, (1, AWKWARD, "", None, "Male" + " " * 9, "#"), ("01",) * 6),
+    ),
+    (
+        "character",
+        csv_file(_CHARACTER_HEADER, (), ("",) * 6, (), (2,) * 5, (3,) * 7, (4, "🛰" * 41, *"abcd")),
+    ),
     ("character", csv_file(_CHARACTER_HEADER[::-1], (5,) * 6)),
     ("character", csv_file((*_CHARACTER_HEADER, "extra"), (6,) * 6)),
     ("character", ",".join(_CHARACTER_HEADER)),
     ("character", ""),
     ("character", None),
-    ("episode", csv_file(_EPISODE_HEADER, (" 7\t", *"abcd"), ("+07", *"abcd"), (LARGEST + 1, *"abcd"))),
+    ("episode", csv_file(_EPISODE_HEADER, *((id, *"abcd") for id in (" 7\t", "+07", LARGEST + 1)))),
     ("episode", ",".join(_EPISODE_HEADER) + '\n8,"",x,y,"[\'1\', \'2\']"\n8.0,a,b,c,d'),
-    ("location", csv_file(("id", "name", "type", "dimension", "char_ids"), (-1, "n" * 999, *"abc"))),
+    ("location", csv_file(_LOCATION_HEADER, (-1, "n" * 999, *"abc"))),
     ("vehicle", csv_file(_CHARACTER_HEADER, (1,) * 6)),
 ]
 
@@ -135,7 +144,7 @@ _CHARACTERS = [
     character("7", "ána", "Dead"),
     character("8", "Unknown"),
     character("-9", "a|b"),
-    *(character(id) for id in (str(LARGEST), str(LARGEST + 1), None, None, "", "7.0", "٣", "\x011")),
+    *map(character, (str(LARGEST), str(LARGEST + 1), None, None, "", "7.0", "٣", "\x011")),
 ]
 
 _EPISODES = [
@@ -149,7 +158,10 @@ _EPISODES = [
     (6, "Early", "October 10, 1582", "S0000E0", "['7']"),
     (7, "Alone", "February 29, 2012", "S12345E1", "[]"),
     (LARGEST, "Last", "December 31, 9999", "S9999E9999", f"['{LARGEST}', '1']"),
-    *((8, "Undated", text, "S01E02", None) for text in ("", "Mar 4, 2011", "May 1, 0000", "May 1,2011")),
+    *(
+        (8, "Undated", text, "S01E02", None)
+        for text in ("", "Mar 4, 2011", "May 1, 0000", "May 1,2011")
+    ),
     (9, "x" * 101, "February 29, 2013", "S01E03", "['1']"),
     (None, "Nameless", "soon", None, "['1', 'x']"),
 ]
@@ -204,7 +216,7 @@ TABLES = {
         (10, episode(2, [1, 2])),
         (10, episode(2, [])),
         (20, {**episode(3), "characters": None}),
-        (20, {**episode(30, name="", air_date=""), "characters": [None, "a/b", link("2/x"), link("")]}),
+        (20, {**episode(30, (), "", ""), "characters": [None, "a/b", link("2/x"), link("")]}),
         (1500, episode(30, [1], air_date="soon")),
         (20, episode(None, [1, 1])),
     ),

@@ -7,6 +7,7 @@ from datetime import date
 from tests.odd_inputs import character, episode, location, page
 
 BO = 'Bo "B", Jr.'
+ROBOT = ("unknown", "Robot", "male")
 ARRIVAL = (date(2013, 12, 2), "S01E01")
 SEQUEL = (date(2014, 1, 13), "unknown")
 
@@ -32,7 +33,7 @@ PAGES = {
 SILVER = {
     "dim_character": [
         (1, "Ada", "Alive", "unkown", "female"),
-        (2, BO, "unknown", "Robot", "male"),
+        (2, BO, *ROBOT),
         (3, "unknown", "Dead", "", "unkown"),
         (4, "Zoë", "unknown", "unkown", "unkown"),
     ],
@@ -53,8 +54,8 @@ SILVER = {
 GOLD = {
     "character_episode_view": [
         (1, 10, "Ada", "Arrival", "Alive", "unkown", "female", *ARRIVAL),
-        (2, 10, BO, "Arrival", "unknown", "Robot", "male", *ARRIVAL),
-        (2, 11, BO, "unkown", "unknown", "Robot", "male", *SEQUEL),
+        (2, 10, BO, "Arrival", *ROBOT, *ARRIVAL),
+        (2, 11, BO, "unkown", *ROBOT, *SEQUEL),
     ],
     "character_location_view": [
         (1, BO, "Harbor", "male", "Planet", "unkown", "unknown", "Robot"),
@@ -62,10 +63,10 @@ GOLD = {
         (7, BO, None, "male", "unknown", "D-7", "unknown", "Robot"),
     ],
     "character_episode_location_view": [
-        (2, 10, 1, BO, "Arrival", "Harbor", "unknown", "Robot", "male", *ARRIVAL, "Planet", "unkown"),
-        (2, 10, 7, BO, "Arrival", None, "unknown", "Robot", "male", *ARRIVAL, "unknown", "D-7"),
-        (2, 11, 1, BO, "unkown", "Harbor", "unknown", "Robot", "male", *SEQUEL, "Planet", "unkown"),
-        (2, 11, 7, BO, "unkown", None, "unknown", "Robot", "male", *SEQUEL, "unknown", "D-7"),
+        (2, 10, 1, BO, "Arrival", "Harbor", *ROBOT, *ARRIVAL, "Planet", "unkown"),
+        (2, 10, 7, BO, "Arrival", None, *ROBOT, *ARRIVAL, "unknown", "D-7"),
+        (2, 11, 1, BO, "unkown", "Harbor", *ROBOT, *SEQUEL, "Planet", "unkown"),
+        (2, 11, 7, BO, "unkown", None, *ROBOT, *SEQUEL, "unknown", "D-7"),
     ],
 }
 

@@ -12,7 +12,7 @@ from castmill.cli import main
 from castmill.model import EPISODE
 from castmill.plans.registry import PLANS
 from castmill.sources.jdbc import Database
-from tests.small_serial import PAGES, SILVER
+from tests.small_serial import GOLD, PAGES, SILVER
 from tests.support import assert_rows
 
 
@@ -35,18 +35,29 @@ def json_files(tmp_path) -> Path:
     return tmp_path
 
 
-def test_refresh_from_json_files_reports_every_object(run, json_files):
+def test_json_files_become_a_warehouse_for_reports_and_exports(spark, run, json_files):
     status, lines = run("refresh", "--json-files", json_files)
     assert (status, len(lines)) == (0, 11)
     assert ["character_episode_location_view", "published", "4"] in lines
 
+    assert run("report", "episode_main_residence", "--output", json_files / "report")[0] == 0
+    report = spark.read.parquet(str(json_files / "report"))
+    assert_rows(report.select("episode_id", "location_name"), [(10, "Harbor"), (11, "Harbor")])
+
+    database = Database.embedded(spark)
+    assert run("export", "--layer", "gold", "--jdbc-url", database.url)[0] == 0
+    for name, rows in GOLD.items():
+        assert_rows(spark.read.jdbc(database.url, name), rows)
+
 
 def test_a_failed_gate_gives_a_failing_exit_status_and_a_reason(run, json_files):
     assert run("rejects") == (0, [])
     (json_files / "character.json").write_text("{}")
     status, lines = run("refresh", "--json-files", json_files, "--entity", "character")
-    assert (status, lines) == (1, [["bronze_character", "empty", "0"], ["dim_character", "blocked"]])
+    assert status == 1
+    assert lines == [["bronze_character", "empty", "0"], ["dim_character", "blocked"]]
     assert run("rejects") == (0, [["staging_character", "no_results", "1"]])
+    assert run("gate", "bronze_character") == (1, [["bronze_character", "empty", "0"]])
 
 
 def test_export_and_merge_work_on_the_stored_tables(spark, run, json_files, odd_folder):
@@ -57,7 +68,8 @@ def test_export_and_merge_work_on_the_stored_tables(spark, run, json_files, odd_
 
     assert run("obsolete") == (0, [])
     _, lines = run("merge", "--inputs", odd_folder, "--entity", "episode")
-    assert lines[0] == ["dim_episode:", "4", "inserted,", "3", "unchanged"]
+    assert lines[:2] == [["dim_episode", "inserted", "4"], ["dim_episode", "unchanged", "3"]]
+    assert run("gate", "dim_episode") == (0, [["dim_episode", "passed", "7"]])
     assert len(run("obsolete")[1]) == 2
 
 

@@ -19,7 +19,7 @@ from castmill.sources.warehouse import Warehouse
 from tests.odd_inputs import AWKWARD, TABLES, character, csv_file, episode, location, page
 from tests.support import assert_rows, frame, link
 
-VALUES = st.none() | st.text("a \"',\\\r\n\t#\x00﻿é🛰", max_size=5)
+VALUES = st.none() | st.text("a \"',\\\r\n\t#\x00\ufeffé🛰", max_size=5)
 RECORDS = st.lists(st.tuples(*[VALUES] * 6), min_size=20, max_size=40)
 HEADER = tuple(CHARACTER.bronze.columns)
 
@@ -97,7 +97,7 @@ def test_a_very_long_list_stays_whole(spark, warehouse):
 
 def test_loading_a_folder_of_csv_files_keeps_rejects_with_reasons(spark, warehouse, tmp_path):
     header = EPISODE.bronze.columns
-    records = [(" 07", "n" * 50 + "  ", *"abc"), ("x", *"abcd"), (8, "n" * 51, *"abc"), (9, "short")]
+    records = [(" 07", "n" * 50 + "  ", *"abc"), ("x", *"abcd"), (8, "n" * 51, *"abc"), (9, "n")]
     (tmp_path / "episode-1.csv").write_text(csv_file(header, *records), newline="")
     (tmp_path / "episode-2.csv").write_text("id,title\r\n", newline="")
     (tmp_path / "character.csv").write_text(csv_file(HEADER, "123456"), newline="")

@@ -8,7 +8,8 @@ from castmill.jobs.load import load_silver, load_strictly, publish_gated
 from castmill.model import CHARACTER, EPISODE, LOCATION
 from castmill.operators.constraints import ConstraintError, primary_key_violations, require_none
 from castmill.operators.gates import GateResult, QualityGateError, run_gate
-from tests.support import assert_rows, frame
+from castmill.plans.quality import bronze_quality_gate
+from tests.support import assert_rows, frame, write_inputs
 
 
 def with_ids(spark, ids):
@@ -39,6 +40,15 @@ def test_an_enforced_gate_names_the_table_and_its_verdict(spark):
         run_gate(with_ids(spark, ["1", None]), "people").enforce()
 
 
+def test_the_bronze_gates_can_be_enforced_together(spark, odd_folder, tmp_path):
+    with pytest.raises(QualityGateError, match="bronze_character .* duplicate_keys"):
+        bronze_quality_gate(spark, odd_folder, enforce=True)
+    tables = {entity.bronze.name: [(1, *"abcd")] for entity in (EPISODE, LOCATION)}
+    sound = write_inputs(tmp_path, tables | {CHARACTER.bronze.name: ["1abcde"]})
+    report = bronze_quality_gate(spark, sound, enforce=True)
+    assert_rows(report.drop("table_name"), [(1, 0, 0, "passed")] * 3)
+
+
 def test_ids_that_differ_as_text_may_collide_as_keys(spark):
     require_none(primary_key_violations(with_ids(spark, ["1", "2"])), "Repeated key")
     with pytest.raises(ConstraintError, match="Repeated key.*duplicate_key"):
@@ -77,7 +87,8 @@ def test_a_bridge_quarantines_bad_pieces_and_repeated_pairs(spark, warehouse):
 
 
 def test_a_strict_load_takes_a_sound_table_whole(spark, warehouse):
-    verdict = load_strictly(warehouse, EPISODE.bridge, episodes(spark, (1, "['1', '2']"), (2, "[]")))
+    bronze = episodes(spark, (1, "['1', '2']"), (2, "[]"))
+    verdict = load_strictly(warehouse, EPISODE.bridge, bronze)
     assert verdict.accepted
     assert_rows(warehouse.read(EPISODE.bridge), [(1, 1), (1, 2)])
 

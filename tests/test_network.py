@@ -78,6 +78,12 @@ def test_separation_counts_hops_from_the_lead(spark, serial):
     assert_rows(analytics.character_separation(spark, serial), expected)
 
 
+def test_dropping_finished_characters_changes_no_distance(spark):
+    start = frame(spark, [(40,)], "character_id bigint")
+    found = graph.hops_from(frame(spark, PAIRS, EDGE_SCHEMA), start, levels_per_pruning=2)
+    assert_rows(found, distances(40).items())
+
+
 def page_rank(iterations: int) -> list[tuple]:
     neighbours = defaultdict(list)
     for character, episode in PAIRS:

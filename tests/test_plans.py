@@ -35,6 +35,7 @@ def test_plan_without_sql_takes_odd_and_empty_inputs(spark, name, odd_folder, em
         result = PLANS[name](spark, folder)
         return result.dtypes, result.collect()
 
-    (odd_types, odd), (empty_types, empty) = map_concurrently(spark, run, [odd_folder, empty_folder])
+    results = map_concurrently(spark, run, [odd_folder, empty_folder])
+    (odd_types, odd), (empty_types, empty) = results
     assert odd_types == empty_types
     assert len(empty) == (len(odd) if name == "bronze_column_profile" else 0)

@@ -14,7 +14,7 @@ from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, SILVER_TABLES
 from castmill.operators.bronze import bronze_from_pages, csv_records
 from castmill.operators.gates import gate_report
 from castmill.operators.silver import Silver, silver_rows
-from castmill.operators.timeline import version_periods
+from castmill.operators.timeline import as_of_join, version_periods
 from castmill.operators.views import (
     CHARACTER_EPISODE,
     CHARACTER_EPISODE_LOCATION,
@@ -134,3 +134,11 @@ def test_the_history_of_a_hot_id_comes_from_many_tasks(spark):
     with settings(spark, AS_IF_LARGE):
         periods = version_periods(pulls, "key", "time", "id", busy_rows=1_000)
         assert largest_task_share(periods.where("version_no > 0")) < 0.1
+
+
+def test_events_of_one_id_and_instant_find_their_version_in_many_tasks(spark):
+    events = spark.range(30_000).selectExpr("id AS event", "0 AS key", "1 AS time")
+    versions = spark.range(3).selectExpr("0 AS key", "int(id) AS time", "id", "id AS value")
+    with settings(spark, AS_IF_LARGE):
+        resolved = as_of_join(events, versions, "key", "time", "id", busy_rows=1_000)
+        assert largest_task_share(resolved.where("value = 1")) < 0.2

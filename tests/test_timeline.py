@@ -18,12 +18,19 @@ SCHEMA = "id bigint, time timestamp_ntz, number bigint, value string"
 all_splits = pytest.mark.parametrize("busy_rows", [0, 60, BUSY_ROWS])
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(spark):
+    """Spark would otherwise merge the ranges of so few rows into one."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def pulls(seed: int, keys: int = 5) -> list[tuple]:
-    """Rows of which key 0 has half, with shared instants, null values and minutes without rows."""
+    """Rows of which key 0 has half, with shared instants and null values."""
     draw = random.Random(seed)
     ids, values = [0] * keys + list(range(keys)), ["a", "a", "a", "b", None]
     return [
-        (draw.choice(ids), at(draw.randrange(120) ** 1.2 // 1 / 4), number, draw.choice(values))
+        (draw.choice(ids), at(draw.randrange(120)), number, draw.choice(values))
         for number in range(200)
     ]
 
@@ -81,7 +88,6 @@ def test_ranks_by_count_are_shared_by_ties(spark):
 
 def test_rows_are_numbered_across_ranges(spark):
     rows = [(value, number) for _, _, number, value in pulls(6)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = number_rows(frame(spark, rows, "team string, n bigint"), "team", [F.desc("n")])
+    found = number_rows(frame(spark, rows, "team string, n bigint"), "team", [F.desc("n")])
     expected = [(team, n, sum(t == team and m >= n for t, m in rows)) for team, n in rows]
     assert_rows(found, expected)
