@@ -132,48 +132,56 @@ def core_characters(edges: DataFrame, least: int) -> DataFrame:
     return core
 
 
-def communities(edges: DataFrame, sweeps: int = 2) -> tuple[DataFrame, DataFrame]:
+def communities(edges: DataFrame, refinements: int = 1) -> tuple[DataFrame, DataFrame]:
     """The characters and the episodes, each with its ``degree`` and a ``community_id``.
 
     Each episode starts in the community of its best-known character, passing over leads, who
-    appear everywhere. Then the sides take turns, each node joining the neighbouring community that
-    adds most modularity (Barber, "Modularity and community detection in bipartite networks", 2007).
-    Nodes of one side don't affect each other's choice, so they all choose at once.
+    appear everywhere. Then the sides take turns at joining a neighbouring community; nodes of one
+    side don't affect each other's choice, so they all choose at once.
+
+    In the first sweep a node follows most of its neighbours, again without the leads, and ties go
+    to the larger community, which gathers up fragments. In each refinement it goes where it adds
+    most modularity (Barber, "Modularity and community detection in bipartite networks", 2007).
     """
     weighted = edges
     for side in _OPPOSITE:
         named = degrees(edges, side).withColumnRenamed("degree", f"{side}_degree")
         weighted = weighted.join(named, side)
     weighted, total = materialize_counting(weighted)
+    fame = F.col(f"{_CHARACTER}_degree")
+    is_lead = fame > math.sqrt(total)
 
-    def choose(labels: DataFrame, side: str) -> DataFrame:
+    def choose(labels: DataFrame, side: str, refining: bool) -> DataFrame:
         other, degree = _OPPOSITE[side], f"{side}_degree"
-        masses = labels.groupBy("community_id").agg(F.sum(f"{other}_degree").alias("mass"))
-        loss = F.col(degree) * (F.col("mass") / total) - F.col("votes")
+        if refining:
+            votes, mass = F.count("*"), F.sum(f"{other}_degree")
+            gain = F.expr(f"votes - {degree} * (mass / {max(total, 1)})")
+        else:
+            votes, mass = F.count_if(~is_lead), F.count("*")
+            gain = F.struct("votes", "mass")
+        masses = labels.groupBy("community_id").agg(mass.alias("mass"))
         return materialize(
             weighted.join(labels.select(other, "community_id"), other)
             .groupBy(side, degree, "community_id")
-            .agg(F.count("*").alias("votes"))
+            .agg(votes.alias("votes"))
             .join(splittable(masses, "community_id"), "community_id")
             .groupBy(side, degree)
-            .agg(F.min_by("community_id", F.struct(loss, "community_id")).alias("community_id"))
+            .agg(F.max_by("community_id", F.struct(gain, "community_id")).alias("community_id"))
         )
 
-    fame = F.col(f"{_CHARACTER}_degree")
-    preference = F.struct(fame > math.sqrt(total), -fame, _CHARACTER)
     episodes = weighted.groupBy(_EPISODE, f"{_EPISODE}_degree").agg(
-        F.min_by(_CHARACTER, preference).alias("community_id")
+        F.max_by(_CHARACTER, F.struct(~is_lead, fame, _CHARACTER)).alias("community_id")
     )
-    for _ in range(sweeps):
-        characters = choose(episodes, _CHARACTER)
-        episodes = choose(characters, _EPISODE)
+    for sweep in range(1 + refinements):
+        characters = choose(episodes, _CHARACTER, refining=sweep > 0)
+        episodes = choose(characters, _EPISODE, refining=sweep > 0)
     columns = ("degree", "community_id")
     return characters.toDF(_CHARACTER, *columns), episodes.toDF(_EPISODE, *columns)
 
 
-def node_communities(edges: DataFrame, sweeps: int = 2) -> DataFrame:
+def node_communities(edges: DataFrame) -> DataFrame:
     """`communities` as one table of ``entity``, ``id`` and ``community_id``."""
-    return _both_sides(dict(zip(_OPPOSITE, communities(edges, sweeps)))).drop("degree")
+    return _both_sides(dict(zip(_OPPOSITE, communities(edges)))).drop("degree")
 
 
 def _both_sides(sides: dict[str, DataFrame]) -> DataFrame:
