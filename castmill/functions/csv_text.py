@@ -16,6 +16,9 @@ DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
+# Spark's parser fails the whole job, not just the record, once it meets about 20,000 fields.
+_MOST_FIELDS = 1_000
+
 
 def starts_with_header(body: Column, columns: Sequence[str]) -> Column:
     """Whether the first line names exactly these columns, in this order."""
@@ -31,9 +34,13 @@ def parse_record(record: Column, schema: str) -> Column:
     """A record's fields as a struct, whose ``malformed`` is set if there are too few or many.
 
     An empty field is put in front, or the parser would take a leading U+FEFF for a byte order mark.
+    A record with far too many fields is kept from the parser, which then sees too few.
     """
+    swollen = (F.octet_length(record) >= _MOST_FIELDS) & record.rlike(
+        rf"\A(?:{_FIELD},){{{_MOST_FIELDS}}}+"
+    )
     return F.from_csv(
-        F.concat(F.lit(","), record),
+        F.concat(F.lit(","), F.when(swollen, "").otherwise(record)),
         F.lit(f"margin string, {schema}, malformed string"),
         {**DIALECT, "columnNameOfCorruptRecord": "malformed"},
     )

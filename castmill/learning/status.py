@@ -76,7 +76,7 @@ def _fit(train: DataFrame, rows: int) -> LogisticRegressionModel:
         regParam=1 / rows,
         standardization=False,
         maxIter=30,
-        tol=1e-5,
+        tol=1e-3,
     )
     # A freshly fitted model holds on to its session, which cannot be sent to executors.
     path = scratch_folder(train.sparkSession, "model")

@@ -14,82 +14,136 @@ from castmill.sources.inputs import Inputs
 
 
 def character_appearance_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarize each character's episodes, debut, last appearance and homes."""
+    """Summarize each character's episodes, debut, last appearance and homes.
+
+    One row per character, also for those that appear nowhere.
+    """
     return cast.character_summaries(Inputs(spark, folder).silver())
 
 
 def episode_cast_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe each episode's cast by size, gender and status."""
+    """Describe each episode's cast by size, gender and status.
+
+    One row per episode, counting only characters that are in their dimension.
+    """
     return cast.cast_profiles(Inputs(spark, folder).silver())
 
 
 def location_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each location's residents and rank the locations within their dimension."""
+    """Count each location's residents and rank the locations within their dimension.
+
+    One row per location. Ties share a rank, and a dimension is meant as the serial's word for a
+    world.
+    """
     return cast.populations(Inputs(spark, folder).silver())
 
 
 def top_characters_per_season(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ten characters with the most appearances in each season."""
+    """List the ten characters with the most appearances in each season.
+
+    The season comes from a code such as S01E02; episodes with other codes are left out.
+    """
     return cast.season_leaders(Inputs(spark, folder).silver())
 
 
 def appearance_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Total the appearances by home dimension, home type and air year, with subtotals."""
+    """Total the appearances by home dimension, home type and air year, with subtotals.
+
+    Characters and episodes are counted exactly at each level, so unlike rows they don't add up.
+    """
     return cast.home_year_rollup(Inputs(spark, folder).silver())
 
 
 def character_comebacks(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the characters that return after more than a year off the air."""
+    """Find the characters that return after more than a year off the air.
+
+    One row per character and day of return. Undated episodes are ignored.
+    """
     return cast.comebacks(Inputs(spark, folder).silver())
 
 
 def debut_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many of each year's new characters still appear in later years."""
+    """Show how many of each year's new characters still appear in later years.
+
+    One row per debut year and later year, whether or not a character appeared in between.
+    """
     return cast.cohort_retention(Inputs(spark, folder).silver())
 
 
 def episode_main_residence(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the location where most of each episode's cast lives."""
+    """Find the location where most of each episode's cast lives.
+
+    A character with several homes counts for each. Episodes whose cast has no known home give no
+    row.
+    """
     return cast.main_residences(Inputs(spark, folder).silver())
 
 
 def co_appearance_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the characters that repeatedly appear together, and how closely they are tied."""
+    """Find the characters that repeatedly appear together, and how closely they are tied.
+
+    One row per pair with two or more shared episodes; ``jaccard`` is their share of the episodes
+    that have either.
+    """
     return network.frequent_partners(Inputs(spark, folder).silver())
 
 
 def similar_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the pairs of episodes with nearly the same cast."""
+    """Find the pairs of episodes with nearly the same cast.
+
+    These are sequels or entries listed twice. Every pair of casts of five or more with a
+    ``jaccard`` of at least 0.7 is found.
+    """
     return network.lookalike_episodes(Inputs(spark, folder).silver())
 
 
 def character_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the characters into story worlds that share no episode."""
+    """Split the characters into story worlds that share no episode.
+
+    A world is named by its least id, and a character without episodes is a world of its own.
+    """
     return network.story_worlds(Inputs(spark, folder).silver())
 
 
 def character_separation(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how many shared episodes separate each character from the lead."""
+    """Measure how many shared episodes separate each character from the lead.
+
+    The lead is the character with the most episodes. ``hops`` is null for those out of reach.
+    """
     return network.separation_from_lead(Inputs(spark, folder).silver())
 
 
 def character_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how central each character and episode is in the network of appearances."""
+    """Score how central each character and episode is in the network of appearances.
+
+    The score is PageRank after 20 iterations with a damping of 0.85, and adds up to 1.
+    """
     return network.central_nodes(Inputs(spark, folder).silver())
 
 
 def core_cast(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the recurring core of the cast, without guests and the episodes that rest on them."""
+    """Find the recurring core of the cast, without guests and the episodes that rest on them.
+
+    In the core, each character has three episodes or more, each of which has three such characters
+    or more.
+    """
     return network.recurring_core(Inputs(spark, folder).silver())
 
 
 def cast_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Discover story arcs: groups of characters and episodes that mostly belong together."""
+    """Discover story arcs: groups of characters and episodes that mostly belong together.
+
+    One row per character and episode that appears. Labels mean nothing, but the same input gives
+    the same ones.
+    """
     return network.story_arcs(Inputs(spark, folder).silver())
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every bronze column: nulls, lengths and an estimate of distinct values."""
+    """Profile every bronze column: nulls, lengths and an estimate of distinct values.
+
+    One scan per table. The estimate has a standard error below one percent; all else is exact.
+    """
     inputs = Inputs(spark, folder)
     return union_all(
         tagged(profiles.column_profile(inputs.bronze(entity)), table_name=entity.bronze.name)
@@ -98,30 +152,52 @@ def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_season_cast(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the different characters in each season, and in all seasons up to it."""
+    """Estimate the different characters in each season, and in all seasons up to it.
+
+    The seasons' sketches are merged, so the running total needs no second pass.
+    """
     return profiles.season_cast_estimates(Inputs(spark, folder).silver())
 
 
 def approx_link_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the skew in the bridges by quantiles of cast sizes, appearances and residents."""
+    """Show the skew in the bridges by quantiles of cast sizes, appearances and residents.
+
+    One row per measure and percentile of 50, 90 and 99. Ids without links don't count.
+    """
     return profiles.link_quantiles(Inputs(spark, folder).silver())
 
 
 def frequent_characters(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot the characters that hold at least half a percent of the pulled episodes' links."""
+    """Spot the characters that hold at least half a percent of the pulled episodes' links.
+
+    These are the hot keys of every join on characters. Repeated links and deliveries count each
+    time.
+    """
     return profiles.dominant_characters(Inputs(spark, folder).updates(EPISODE), EPISODE)
 
 
 def predict_character_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn whether characters are dead or alive, score them all, and log the test quality."""
+    """Learn whether characters are dead or alive, score them all, and log the test quality.
+
+    Proposes a status where the source has none. Labelled characters whose id divides by 5 are held
+    out for testing.
+    """
     return predict_status(Inputs(spark, folder).silver()).rows
 
 
 def suggest_episode_cast(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest ten further characters per episode, and log how many hidden ones that recovers."""
+    """Suggest ten further characters per episode, and log how many hidden ones that recovers.
+
+    Points to characters probably missing from a list. Pairs whose ids add up to a multiple of 5 are
+    hidden for testing.
+    """
     return suggest_and_check(network.edges(Inputs(spark, folder).silver())).rows
 
 
 def character_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the characters into five kinds by their episodes, years on the air and homes."""
+    """Group the characters into five kinds by their episodes, years on the air and homes.
+
+    Sets leads and regulars apart from guests and those that never appear. Segments are numbered by
+    rising number of episodes.
+    """
     return segment_characters(Inputs(spark, folder).silver())

@@ -120,3 +120,9 @@ SELECT {link_id("url")} AS character_id, count(*) AS link_estimate
 FROM (SELECT unnest(characters) AS url FROM episode_updates)
 WHERE character_id IS NOT NULL GROUP BY character_id
 QUALIFY 200 * count(*) >= sum(count(*)) OVER ()"""
+
+CAREER_COUNTS = f"""WITH {WAREHOUSE}
+SELECT people.character_id, count(episode_id) AS episode_count,
+    count(DISTINCT year(air_date)) AS year_count,
+    (SELECT count(*) FROM homes WHERE homes.character_id = people.character_id) AS home_count
+FROM people LEFT JOIN character_episode_view USING (character_id) GROUP BY people.character_id"""

@@ -15,40 +15,64 @@ from castmill.sources.warehouse import Warehouse
 
 
 def upsert_dim_character(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the character dimension and merge the updates into it, each id's newest winning."""
+    """Store the character dimension and merge the updates into it, each id's newest winning.
+
+    One row per id of the merged table, with the ``action`` taken. Newest means pulled last,
+    whenever it arrived; unusable updates are quarantined.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     warehouse.recreate(CHARACTER.dimension, inputs.silver().table(CHARACTER.dimension))
     return merge_dimension(warehouse, CHARACTER, inputs.updates(CHARACTER))
 
 
 def merge_episode_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the episode bridge and give each updated episode its newest cast, removals included."""
+    """Store the episode bridge and give each updated episode its newest cast, removals included.
+
+    One row per pair stored before or after, as ``added``, ``removed`` or ``kept``. An empty list
+    removes the whole cast, while a null list says nothing.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     warehouse.recreate(EPISODE.bridge, inputs.silver().table(EPISODE.bridge))
     return merge_bridge(warehouse, EPISODE, inputs.updates(EPISODE))
 
 
 def resident_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn successive pulls of each location into a log of arrivals and departures."""
+    """Turn successive pulls of each location into a log of arrivals and departures.
+
+    One row per update and character that differs from the pull before. A location's first pull is
+    compared with the bridge.
+    """
     inputs = Inputs(spark, folder)
     bridge = inputs.silver().table(LOCATION.bridge)
     return changes.link_changes(bridge, inputs.updates(LOCATION), LOCATION)
 
 
 def character_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every version of every character with its period of validity."""
+    """Store every version of every character with its period of validity.
+
+    Keeps what a refresh overwrites. A version starts whenever a cleaned value changes, and lasts
+    until the next one starts.
+    """
     versions = changes.history(Inputs(spark, folder).updates(CHARACTER), CHARACTER)
     return Warehouse.scratch(spark).recreate(CHARACTER_HISTORY, versions)
 
 
 def appearances_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Show each pulled episode's cast as those characters stood at the time of that pull."""
+    """Show each pulled episode's cast as those characters stood at the time of that pull.
+
+    One row per update and linked character. Later versions never leak in, so a character not pulled
+    until then has null values.
+    """
     inputs = Inputs(spark, folder)
     return changes.casts_as_of_pull(inputs.updates(EPISODE), inputs.updates(CHARACTER))
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what a reload from the landed pages would add, remove and change in the dimensions."""
+    """Show what a reload from the landed pages would add, remove and change in the dimensions.
+
+    One row per entity and id that differs, naming the changed columns. Nothing is stored and no
+    gate applies.
+    """
     inputs = Inputs(spark, folder)
 
     def difference(entity: Entity) -> DataFrame:

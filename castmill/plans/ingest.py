@@ -13,31 +13,51 @@ from castmill.sources.warehouse import Warehouse
 
 
 def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch every requested page, land the good ones and report each page's outcome."""
+    """Fetch every requested page, land the good ones and report each page's outcome.
+
+    One row per distinct url. The latest logged response stands in for the service, and there are no
+    retries; only a timely status 200 with valid JSON lands.
+    """
     inputs = Inputs(spark, folder)
     return fetch_all(Warehouse.scratch(spark), inputs.service(), inputs.requests()).drop("state")
 
 
 def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Say for each requested page whether its landed file can be converted or must be fetched."""
+    """Say for each requested page whether its landed file can be converted or must be fetched.
+
+    One row per distinct url, whose ``state`` is ``missing``, ``corrupt``, ``empty`` or ``ready``. A
+    ready file counts however old it is.
+    """
     inputs = Inputs(spark, folder)
     return landing.next_steps(inputs.requests(), inputs.landed())
 
 
 def ingest_if_missing(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete the landing zone, fetching only the pages without a usable file."""
+    """Complete the landing zone, fetching only the pages without a usable file.
+
+    One row per distinct url, with its state before and after. A failed request leaves the page's
+    file as it was, so running again is safe.
+    """
     inputs = Inputs(spark, folder)
     warehouse = Warehouse.scratch(spark, landed_before=inputs.landed())
     return fetch_missing(warehouse, inputs.service(), inputs.requests())
 
 
 def convert_character_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten the landed character pages into staging CSV."""
+    """Flatten the landed character pages into staging CSV.
+
+    Returns the rows read back, as untrimmed text. A page without results and a record that lacks a
+    key are quarantined; repeats and null ids stay, for the gate to find.
+    """
     return _convert(spark, folder, CHARACTER)
 
 
 def convert_episode_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten the landed episode pages into staging CSV, with each cast as a list of ids."""
+    """Flatten the landed episode pages into staging CSV, with each cast as a list of ids.
+
+    Works like `convert_character_csv`, and also rejects a record with a link too short to hold an
+    id.
+    """
     return _convert(spark, folder, EPISODE)
 
 
@@ -47,12 +67,19 @@ def convert_location_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_bronze_character(spark: SparkSession, folder: str) -> DataFrame:
-    """Recreate the bronze character table from the staging files."""
+    """Recreate the bronze character table from the staging files.
+
+    Returns the stored rows. Files with another header, and records with the wrong number of fields
+    or an over-long value, are quarantined. An excess of spaces is merely cut.
+    """
     return _load(spark, folder, CHARACTER)
 
 
 def load_bronze_episode(spark: SparkSession, folder: str) -> DataFrame:
-    """Recreate the bronze episode table from the staging files."""
+    """Recreate the bronze episode table from the staging files.
+
+    Works like `load_bronze_character`, and also rejects an id that is no integer.
+    """
     return _load(spark, folder, EPISODE)
 
 
@@ -62,27 +89,43 @@ def load_bronze_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_file_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate each staging file by itself, to find those that would fail a bronze load."""
+    """Gate each staging file by itself, to find those that would fail a bronze load.
+
+    One row per file, counting only the records that would load. An unreadable file is ``empty``.
+    """
     return landing.staging_file_verdicts(Inputs(spark, folder).staged())
 
 
 def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the missing keys and unusable lists in the landed pages."""
+    """Count the missing keys and unusable lists in the landed pages.
+
+    One row per endpoint, field and problem. A key that holds null is fine, unless it should hold a
+    list.
+    """
     return landing.required_field_violations(Inputs(spark, folder).landed())
 
 
 def landing_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """List every key and value type of the landed records, to detect schema drift."""
+    """List every key and value type of the landed records, to detect schema drift.
+
+    One row per endpoint, key and JSON type, with the time at which it first landed.
+    """
     return landing.field_inventory(Inputs(spark, folder).landed())
 
 
 def page_fetch_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Find stale and persistently failing pages in the log of responses."""
+    """Find stale and persistently failing pages in the log of responses.
+
+    One row per url, with its last success and the failures since. Any status 200 is a success here.
+    """
     return landing.fetch_history(Inputs(spark, folder).table("api_responses"))
 
 
 def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the landed pages whose repeated or null ids would fail a bronze gate."""
+    """Find the landed pages whose repeated or null ids would fail a bronze gate.
+
+    One row per such page. Fetching just these again usually unblocks the entity.
+    """
     return landing.pages_failing_gate(Inputs(spark, folder).landed())
 
 

@@ -43,7 +43,11 @@ def bronze_quality_gate(spark: SparkSession, folder: str, enforce: bool = False)
 
 
 def silver_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate each dimension on its integer ids, as a candidate load and as stored."""
+    """Gate each dimension on its integer ids, as a candidate load and as stored.
+
+    The candidate is bronze with its ids read as integers, so it shows collisions such as 7 and 07
+    that the bronze gate cannot see.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
 
     def both_stages(entity: Entity) -> DataFrame:
@@ -62,13 +66,20 @@ def silver_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_link_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """List the pulled links that yield no character id, or repeat one."""
+    """List the pulled links that yield no character id, or repeat one.
+
+    One row per faulty element of a list, whose ``problem`` is ``null_link``, ``too_short``,
+    ``not_integer`` or ``repeated``.
+    """
     inputs = Inputs(spark, folder)
     return _per_entity(LINKED_ENTITIES, lambda entity: faulty_links(inputs.updates(entity), entity))
 
 
 def check_varchar_length(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, per length-limited bronze column, the pulled values that would be cut or refused."""
+    """Count, per length-limited bronze column, the pulled values that would be cut or refused.
+
+    Shows whether a limit needs raising before the next load. Lengths are in code points.
+    """
     inputs = Inputs(spark, folder)
     return union_all(
         tagged(
@@ -81,7 +92,10 @@ def check_varchar_length(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
-    """List the null and repeated ids that would violate each dimension's key."""
+    """List the null and repeated ids that would violate each dimension's key.
+
+    One row per entity and integer id; an unreadable id counts as null. Exact copies count too.
+    """
     inputs = Inputs(spark, folder)
     return _per_entity(
         ENTITIES, lambda entity: constraints.primary_key_violations(inputs.bronze(entity))
@@ -89,7 +103,10 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_composite_key(spark: SparkSession, folder: str) -> DataFrame:
-    """List the incomplete and repeated pairs that would violate each bridge's key."""
+    """List the incomplete and repeated pairs that would violate each bridge's key.
+
+    One row per entity and pair, before anything is rejected or merged.
+    """
     inputs = Inputs(spark, folder)
 
     def violations(entity: Entity) -> DataFrame:
@@ -100,7 +117,10 @@ def check_composite_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_load_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Load each silver table whole or not at all, and report the faults that decided it."""
+    """Load each silver table whole or not at all, and report the faults that decided it.
+
+    One row per table. This is how a database with declared keys and types would take the same rows.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
 
     def load(table: Table) -> dict:
@@ -116,7 +136,11 @@ def strict_load_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine every bronze row that cannot enter its dimension, and list them with reasons."""
+    """Quarantine every bronze row that cannot enter its dimension, and list them with reasons.
+
+    The reason is ``null_id``, ``bad_id``, ``bad_date``, ``too_long`` or ``conflicting_id``. Copies
+    that merge into one loaded row are not rejects.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
 
     def quarantine(entity: Entity) -> DataFrame:
@@ -130,13 +154,19 @@ def dimension_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every bronze row on its way through silver to gold."""
+    """Account for every bronze row on its way through silver to gold.
+
+    One row per entity, whose rejected, merged and loaded rows add up to its bronze rows.
+    """
     inputs = Inputs(spark, folder)
     return audits.reconcile_layers({entity: inputs.bronze(entity) for entity in ENTITIES})
 
 
 def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
-    """List the bridge rows that the views drop because one side is not in its dimension."""
+    """List the bridge rows that the views drop because one side is not in its dimension.
+
+    Together with a view's rows, these add up to its bridge.
+    """
     silver = Inputs(spark, folder).silver()
     return _per_entity(LINKED_ENTITIES, lambda entity: audits.orphans(silver, entity))
 
@@ -144,24 +174,37 @@ def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
 def missing_character_requests(
     spark: SparkSession, folder: str, service_url: str = SERVICE_URL
 ) -> DataFrame:
-    """Store the requests for the characters that links name but that were never loaded."""
+    """Store the requests for the characters that links name but that were never loaded.
+
+    A character that reached bronze and was rejected later is not listed, since fetching it again
+    would not help.
+    """
     inputs = Inputs(spark, folder)
     requests = audits.characters_to_fetch(inputs.silver(), inputs.bronze(CHARACTER), service_url)
     return Warehouse.scratch(spark).recreate(CHARACTER_REQUESTS, requests)
 
 
 def unlinked_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """List the characters, episodes and locations that a view leaves out for lack of links."""
+    """List the characters, episodes and locations that a view leaves out for lack of links.
+
+    One row per view and dimension row. Links that lead only to unknown ids don't count.
+    """
     return audits.unlinked_rows(Inputs(spark, folder).silver())
 
 
 def location_view_fix_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure, per location, how the corrected location view differs from the legacy one."""
+    """Measure, per location, how the corrected location view differs from the legacy one.
+
+    Tells the readers of the legacy view what changes for them, before they switch.
+    """
     return audits.location_view_difference(Inputs(spark, folder).silver())
 
 
 def default_fill_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how often cleaning supplies a default, or meets padded or blank text."""
+    """Show how often cleaning supplies a default, or meets padded or blank text.
+
+    One row per bronze column that has a default, counting rows that are rejected later too.
+    """
     inputs = Inputs(spark, folder)
     return union_all(
         tagged(audits.default_fills(inputs.bronze(entity), entity), table_name=entity.bronze.name)
@@ -170,7 +213,11 @@ def default_fill_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def namesake_characters(spark: SparkSession, folder: str) -> DataFrame:
-    """Find characters that may be listed twice under different ids."""
+    """Find characters that may be listed twice under different ids.
+
+    One row per character whose name another shares, apart from ASCII case and white space. Empty
+    and unknown names don't count.
+    """
     return audits.namesakes(Inputs(spark, folder).silver())
 
 

@@ -18,14 +18,23 @@ from castmill.sources.warehouse import Warehouse
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch all three entities and rebuild eight tables and three views; report on each."""
+    """Fetch all three entities and rebuild eight tables and three views; report on each.
+
+    One row per table or view, with its ``status`` (the gate's verdict, ``loaded``, ``published`` or
+    ``blocked``) and its ``row_count``. Failed pages and rejected records are quarantined and left
+    out.
+    """
     inputs = Inputs(spark, folder)
     refresh = Refresh(Warehouse.scratch(spark))
     return outcome_rows(spark, refresh.run(inputs.service(), inputs.requests(), refetch=True))
 
 
 def refresh_from_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily run: reuse landed pages, fetch the missing ones and rebuild the warehouse."""
+    """The daily run: reuse landed pages, fetch the missing ones and rebuild the warehouse.
+
+    Reports like `refresh_warehouse`. Files that nobody requested are ignored. Records are not
+    merged before the bronze gate, so an id that stands on two pages blocks its entity.
+    """
     inputs = Inputs(spark, folder)
     refresh = Refresh(Warehouse.scratch(spark, landed_before=inputs.landed()))
     return outcome_rows(spark, refresh.run(inputs.service(), inputs.requests()))
@@ -80,7 +89,11 @@ def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_keep_last_good(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill a warehouse from bronze, then reload it from landing; failing entities stay as is."""
+    """Fill a warehouse from bronze, then reload it from landing; failing entities stay as is.
+
+    One row per silver table, saying whether it was ``replaced`` or ``kept``. A bad pull thus leaves
+    readers with yesterday's rows rather than none.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     store_silver(warehouse, inputs.silver(), SILVER_TABLES)
     for view in GOLD_VIEWS:

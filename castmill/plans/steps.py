@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from castmill.functions import dates, documents, ids, text
 from castmill.jobs.ingest import LANDED, fetch_all, judge_answers
-from castmill.jobs.load import load_bronze, stage_pages
+from castmill.jobs.load import load_bronze, stage_pages, store_silver
 from castmill.model import (
     CHARACTER,
     ENTITIES,
@@ -29,7 +29,6 @@ from castmill.operators.bridges import list_pieces
 from castmill.operators.bronze import bronze_from_pages
 from castmill.operators.frames import accepted, computed_once, tagged, union_all
 from castmill.operators.views import CHARACTER_LOCATION
-from castmill.runtime import map_concurrently
 from castmill.sources.inputs import Inputs
 from castmill.sources.warehouse import Warehouse
 
@@ -115,9 +114,8 @@ def load_csv_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_recreate(spark: SparkSession, folder: str) -> DataFrame:
-    """A filled bronze location table, recreated with only the rows of the landed pages."""
+    """The bronze location table, created with its declared columns and the landed pages' rows."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    warehouse.recreate(LOCATION.bronze, inputs.bronze(LOCATION))
     warehouse.recreate(LOCATION.bronze, bronze_from_pages(inputs.landed(), LOCATION))
     return spark.table(warehouse.catalog_name(LOCATION.bronze))
 
@@ -138,15 +136,10 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The location view, published while its bridge is empty and read once that is filled."""
-    silver, warehouse = Inputs(spark, folder).silver(), Warehouse.scratch(spark)
-    map_concurrently(
-        spark,
-        lambda table: warehouse.recreate(table, None if table.is_bridge else silver.table(table)),
-        CHARACTER_LOCATION.tables,
-    )
+    """The location view, published over stored tables and read from the catalog by name."""
+    warehouse = Warehouse.scratch(spark)
+    store_silver(warehouse, Inputs(spark, folder).silver(), CHARACTER_LOCATION.tables)
     warehouse.publish_view(CHARACTER_LOCATION)
-    warehouse.recreate(LOCATION.bridge, silver.table(LOCATION.bridge))
     return spark.table(warehouse.catalog_name(CHARACTER_LOCATION))
 
 

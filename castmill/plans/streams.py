@@ -18,7 +18,10 @@ from castmill.streaming.upserts import AppearanceStream, BridgeStream, Dimension
 def stream_responses_to_bronze(
     spark: SparkSession, folder: str, state: str | None = None
 ) -> DataFrame:
-    """Flatten arriving character pages into an append-only bronze table, each response once."""
+    """Flatten arriving character pages into an append-only bronze table, each response once.
+
+    One row per response and record that fits bronze, however often the response is delivered.
+    """
     job = BronzeStream(spark, state or scratch_folder(spark, "stream"), CHARACTER)
     return job.catch_up(Inputs(spark, folder).stream("api_responses"))
 
@@ -26,13 +29,20 @@ def stream_responses_to_bronze(
 def stream_character_upsert(
     spark: SparkSession, folder: str, state: str | None = None
 ) -> DataFrame:
-    """Keep a character dimension current, never letting a late update overwrite a newer one."""
+    """Keep a character dimension current, never letting a late update overwrite a newer one.
+
+    One row per id, with the update that it came from. The table starts empty.
+    """
     job = DimensionStream(spark, state or scratch_folder(spark, "stream"), CHARACTER)
     return job.catch_up(Inputs(spark, folder).stream("character_updates"))
 
 
 def stream_location_bridge(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Keep the resident bridge current from location updates, removing those who left."""
+    """Keep the resident bridge current from location updates, removing those who left.
+
+    The table starts as the bridge that bronze gives. Each updated location ends with exactly the
+    links of its newest pull.
+    """
     inputs = Inputs(spark, folder)
     job = BridgeStream(spark, state or scratch_folder(spark, "stream"), LOCATION)
     job.seed(inputs.silver().table(LOCATION.bridge))
@@ -42,20 +52,31 @@ def stream_location_bridge(spark: SparkSession, folder: str, state: str | None =
 def stream_character_episode(
     spark: SparkSession, folder: str, state: str | None = None
 ) -> DataFrame:
-    """Maintain a stored character-episode table from the updates of both sides."""
+    """Maintain a stored character-episode table from the updates of both sides.
+
+    A link appears once its character has arrived, and a change on either side reaches every row
+    that shows it.
+    """
     inputs = Inputs(spark, folder)
     job = AppearanceStream(spark, state or scratch_folder(spark, "stream"))
     return job.catch_up(inputs.stream("character_updates"), inputs.stream("episode_updates"))
 
 
 def stream_daily_gate(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Run the quality gate on each day's pulls, revising a day when late rows arrive."""
+    """Run the quality gate on each day's pulls, revising a day when late rows arrive.
+
+    One row per entity and UTC day, which also counts the rows received over an hour after their
+    pull.
+    """
     inputs = Inputs(spark, folder)
     job = DailyGate(spark, state or scratch_folder(spark, "stream"))
     return job.catch_up(*(inputs.stream(f"{entity.name}_updates") for entity in ENTITIES))
 
 
 def stream_fetch_health(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Monitor the service's failures and response times per endpoint and hour."""
+    """Monitor the service's failures and response times per endpoint and hour.
+
+    A response counts once, in the UTC hour of its request, however late it is logged.
+    """
     job = FetchHealth(spark, state or scratch_folder(spark, "stream"))
     return job.catch_up(Inputs(spark, folder).stream("api_responses"))

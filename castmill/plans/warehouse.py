@@ -15,22 +15,36 @@ from castmill.sources.warehouse import Warehouse
 
 
 def dim_character(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the bronze characters into the stored character dimension."""
+    """Clean the bronze characters into the stored character dimension.
+
+    One row per integer id, with defaults filled in, text trimmed and the gender normalized. Rows
+    that are equal after cleaning count once; rivals for an id and faulty rows are quarantined.
+    """
     return _load(spark, folder, CHARACTER, CHARACTER.dimension)
 
 
 def dim_episode(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the bronze episodes into the stored episode dimension, with air dates parsed."""
+    """Clean the bronze episodes into the stored episode dimension, with air dates parsed.
+
+    Works like `dim_character`. A missing date stays null, but an unreadable one rejects its row.
+    """
     return _load(spark, folder, EPISODE, EPISODE.dimension)
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the bronze locations into the stored location dimension."""
+    """Clean the bronze locations into the stored location dimension.
+
+    Works like `dim_character`, except that a missing name has no default and stays null.
+    """
     return _load(spark, folder, LOCATION, LOCATION.dimension)
 
 
 def bridge_episode_character(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpack each episode's list of ids into the stored episode-character bridge."""
+    """Unpack each episode's list of ids into the stored episode-character bridge.
+
+    One row per distinct pair. A piece that is no integer is quarantined and the rest of its list
+    loads. No dimension is consulted, so links to unknown characters stay.
+    """
     return _load(spark, folder, EPISODE, EPISODE.bridge)
 
 
@@ -40,22 +54,36 @@ def bridge_location_character(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def character_episode_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the view of which characters appear in which episodes, and read through it."""
+    """Publish the view of which characters appear in which episodes, and read through it.
+
+    One row per link whose character and episode are both in their dimensions.
+    """
     return _publish(spark, folder, views.CHARACTER_EPISODE)
 
 
 def character_location_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the view of who lives where, and read through it."""
+    """Publish the view of who lives where, and read through it.
+
+    One row per link whose character and location are both known. The character's id isn't shown, so
+    rows can be equal.
+    """
     return _publish(spark, folder, views.CHARACTER_LOCATION)
 
 
 def character_location_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the legacy location view, which matches characters by the location's id."""
+    """Publish the legacy location view, which matches characters by the location's id.
+
+    Its rows name the wrong residents. It exists only so that old output can be reproduced.
+    """
     return _publish(spark, folder, views.LEGACY_CHARACTER_LOCATION)
 
 
 def character_episode_location_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the view that pairs each character's episodes with each of its homes."""
+    """Publish the view that pairs each character's episodes with each of its homes.
+
+    Three episodes and two homes give six rows. The location is a residence, not the episode's
+    setting.
+    """
     return _publish(spark, folder, views.CHARACTER_EPISODE_LOCATION)
 
 
@@ -75,7 +103,11 @@ def character_episode_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize_gold_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the widest view in a folder per air year, and count what each year holds."""
+    """Store the widest view in a folder per air year, and count what each year holds.
+
+    Readers of a few years then skip the rest, and a year can be replaced alone. Undated rows go
+    under a null year.
+    """
     stored = store_all_years(Warehouse.scratch(spark), Inputs(spark, folder).silver())
     distinct = (
         F.count_distinct(f"{entity.name}_id").alias(f"{entity.name}_count")
@@ -85,7 +117,10 @@ def materialize_gold_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_episode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Export each episode as a JSON document with its cast, and summarize those read back."""
+    """Export each episode as a JSON document with its cast, and summarize those read back.
+
+    One row per episode, with its cast's ids and names in the order of the ids.
+    """
     documents = export_documents(Warehouse.scratch(spark), Inputs(spark, folder).silver())
     cast = F.col("cast")
     return documents.select(
@@ -101,7 +136,11 @@ def export_episode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def database_round_trip(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
-    """Export the character dimension to a relational database and import it again."""
+    """Export the character dimension to a relational database and import it again.
+
+    Without a ``database``, one inside the session's own process stands in, which works in local
+    mode only.
+    """
     return _through_database(spark, folder, CHARACTER.dimension, database)
 
 

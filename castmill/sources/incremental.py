@@ -10,17 +10,21 @@ from pyspark.sql.types import StructType
 
 from castmill.operators.frames import literal_rows, splittable, union_all
 from castmill.sources.versions import CHANGES, SNAPSHOT, Version, VersionedFolder
+from castmill.storage import size_in_bytes
 
 _REMOVED = "_removed"
 _VERSION = "_version"
 
+# Changes of this size cost a reader nothing, however small the snapshot is.
+_NEGLIGIBLE_BYTES = 1 << 20
+
 
 class UpsertTable:
     """A table in which a write replaces all rows of the keys that it names.
 
     A write stores only its own rows, and reading lets later writes hide earlier ones. Repeating a
-    write changes nothing, so a replayed batch is harmless. Once ``compact_after`` writes have piled
-    up they are folded into a new snapshot, which keeps reads cheap.
+    write changes nothing, so a replayed batch is harmless. To keep reads cheap, the writes are
+    folded into a new snapshot once they add half to its size or number over ``compact_after``.
 
     Args:
         key: Columns by which rows are replaced. A key may have many rows, and may be null.
@@ -84,10 +88,14 @@ class UpsertTable:
         """
         removed = F.lit(False) if removal is None else removal
         version = self._write(rows.select(*self.columns, removed.alias(_REMOVED)), CHANGES, label)
-        if len(self.folder.current()) > self.compact_after:
+        if self._is_overgrown():
             self.replace(self.read(), label)
         return self._scan(version).where(~F.col(_REMOVED)).select(*self.columns)
 
+    def _is_overgrown(self) -> bool:
+        first, *later = (size_in_bytes(self.spark, it.path) for it in self.folder.current())
+        return len(later) >= self.compact_after or sum(later) > max(first / 2, _NEGLIGIBLE_BYTES)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
         version = self.folder.begin(kind, label)
         rows.write.parquet(version.path, "append", self.partition_by)

@@ -51,6 +51,7 @@ class Warehouse:
     def __post_init__(self) -> None:
         self.root = qualified(prepare(self.spark), str(self.root))
         self._registered: dict[Table, str] = {}
+        self._databases: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, landed_before: DataFrame | None = None) -> Warehouse:
@@ -197,7 +198,9 @@ class Warehouse:
         )
 
     def _create_database(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION :path",
-            {"path": self.path(layer)},
-        )
+        if layer not in self._databases:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION :path",
+                {"path": self.path(layer)},
+            )
+            self._databases.add(layer)

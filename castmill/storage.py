@@ -33,6 +33,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    folder, files = locate(spark, path)
+    return files.getContentSummary(folder).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     folder, files = locate(spark, path)
     files.mkdirs(folder)

@@ -8,7 +8,6 @@ costs a batch nothing except for the days that it touches.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,12 @@ from pyspark.sql import functions as F
 from castmill.operators.frames import literal_rows
 from castmill.storage import exists
 
+_DAYS = "collect_set(string(date(fetched_at))) AS days"
 
-def days_of(rows: DataFrame) -> list[date]:
+
+def days_of(rows: DataFrame) -> list[str]:
     """The days on which the rows were fetched. The calendar bounds their number."""
-    return rows.agg(F.collect_set(F.col("fetched_at").cast("date"))).first()[0]
+    return rows.agg(F.expr(_DAYS)).first()[0]
 
 
 class DayLedger:
@@ -33,18 +34,18 @@ class DayLedger:
         self.path = path
         self.schema = f"{schema}, pull_date date"
 
-    def append(self, rows: DataFrame) -> list[date]:
+    def append(self, rows: DataFrame) -> list[str]:
         """Add the rows, and return the days that they fall on as seen in the same pass."""
         observation = Observation()
         (
             rows.withColumn("pull_date", F.col("fetched_at").cast("date"))
             .hint("rebalance", "pull_date")
-            .observe(observation, F.collect_set("pull_date").alias("days"))
+            .observe(observation, F.expr(_DAYS))
             .write.parquet(self.path, "append", "pull_date")
         )
         return list(observation.get["days"])
 
-    def read(self, days: Sequence[date]) -> DataFrame:
+    def read(self, days: Sequence[str]) -> DataFrame:
         """The rows of some days. The folders of all other days are not even listed."""
         folders = (f"{self.path}/pull_date={day}" for day in days)
         written = [folder for folder in folders if exists(self.spark, folder)]

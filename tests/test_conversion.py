@@ -95,6 +95,14 @@ def test_a_very_long_list_stays_whole(spark, warehouse):
     assert load_bronze_files(warehouse, LOCATION, files).first().char_ids == written
 
 
+def test_a_long_list_that_lost_its_quotes_rejects_only_its_record(spark):
+    long_list = str(list(map(str, range(30_000))))
+    lines = [",".join(HEADER), f"1,a,b,c,d,{long_list}", "2,a,b,c,d,e", f'3,a,b,c,d,"{long_list}']
+    records = csv_records(frame(spark, [("\n".join(lines),)], "body string"), CHARACTER.bronze)
+    expected = [(1, "field_count"), (2, None), (3, "field_count")]
+    assert_rows(records.select("record_no", "reason"), expected)
+
+
 def test_loading_a_folder_of_csv_files_keeps_rejects_with_reasons(spark, warehouse, tmp_path):
     header = EPISODE.bronze.columns
     records = [(" 07", "n" * 50 + "  ", *"abc"), ("x", *"abcd"), (8, "n" * 51, *"abc"), (9, "n")]

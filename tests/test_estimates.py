@@ -15,10 +15,10 @@ from castmill.learning.status import predict_status
 from castmill.model import CHARACTER, ENTITIES
 from castmill.operators.silver import Silver
 from castmill.plans import analytics
-from castmill.plans.analytics_sql import SEASONAL_APPEARANCES
+from castmill.plans.analytics_sql import CAREER_COUNTS, SEASONAL_APPEARANCES
 from castmill.plans.warehouse_sql import CHARACTER_EPISODE_VIEW, DIM_CHARACTER
 from castmill.sources.inputs import Inputs
-from tests.support import assert_rows, frame, sql_rows
+from tests.support import assert_matches_sql, assert_rows, frame, sql_rows
 
 EDGE_SCHEMA = "character_id bigint, episode_id bigint"
 
@@ -126,6 +126,7 @@ def test_segments_are_tight_and_repeatable(spark, folder):
     points = np.log1p(rows[counts])
     within = (points - points.groupby(rows.segment).transform("mean")) ** 2
 
+    assert_matches_sql(segments.drop("segment"), CAREER_COUNTS, folder)
     assert set(rows.segment) <= set(range(5))
     assert rows.groupby(counts).segment.nunique().max() == 1
     assert within.sum().sum() <= 0.4 * ((points - points.mean()) ** 2).sum().sum()

@@ -10,12 +10,12 @@ import pytest
 from castmill.jobs.refresh import Refresh
 from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, SILVER_TABLES
 from castmill.operators.views import CHARACTER_EPISODE, GOLD_VIEWS, LEGACY_CHARACTER_LOCATION
-from castmill.reports.audits import reject_counts
+from castmill.plans.refresh import refresh_rejects
 from castmill.sources.service import TIME_LIMIT_MS, endpoint_requests
 from castmill.sources.warehouse import Warehouse
-from tests.odd_inputs import character, episode, location, page
+from tests.odd_inputs import NIGHT, character, episode, location, page
 from tests.small_serial import GOLD, LEGACY, PAGES, SILVER
-from tests.support import Stopped, assert_rows, frame, stop_before_commit
+from tests.support import Stopped, assert_rows, frame, stop_before_commit, write_inputs
 
 
 @dataclass
@@ -125,14 +125,19 @@ def test_a_strict_refresh_refuses_a_table_for_one_reject(warehouse):
     assert all(report[view.name] == ("blocked", None) for view in GOLD_VIEWS)
 
 
-def test_rejects_are_counted_by_step_and_reason(warehouse):
+def test_rejects_are_counted_by_step_and_reason(spark, tmp_path):
     pages = {
         "character": page(character(1), character(2, "x" * 41), character("x"), {}, {}),
         "episode": page(episode(10, [1, "x", "x", "y"])),
     }
-    refresh(warehouse, FakeService(pages))
+    tables = {
+        "page_requests": [(name, name, 1) for name in PAGES],
+        "api_responses": [
+            (n, name, name, NIGHT, 200, 1, pages.get(name)) for n, name in enumerate(PAGES)
+        ],
+    }
     assert_rows(
-        reject_counts(warehouse.all_quarantined()),
+        refresh_rejects(spark, write_inputs(tmp_path, tables)),
         [
             ("failed_pages", "invalid_json", 1),
             ("staging_character", "missing_key", 2),

@@ -89,6 +89,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after)
     assert len(table.folder.current()) <= compact_after
 
 
+def test_a_large_upsert_is_folded_in_at_once(spark, tmp_path):
+    def hashes(rows: int, bits: int):
+        return spark.range(rows).selectExpr("id", f"sha2(string(id), {bits}) AS note")
+
+    table = UpsertTable(spark, tmp_path, NOTES.schema, ["id"])
+    table.replace(hashes(100_000, 224))
+    table.upsert(hashes(30_000, 224))
+    assert len(table.folder.current()) == 2
+    table.upsert(hashes(30_000, 256))
+    assert len(table.folder.current()) == 1
+    assert_rows(table.read().groupBy(F.length("note")).count(), [(56, 70_000), (64, 30_000)])
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, tmp_path, NOTES.schema)
     for batch_id in (0, 1, 1):
