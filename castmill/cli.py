@@ -56,7 +56,12 @@ def refresh(spark: SparkSession, options: Namespace) -> int:
     """Rebuild the warehouse; fail unless every table and view is sound."""
     entities = _entities(options)
     job = Refresh(
-        _warehouse(spark, options), entities, options.resume, options.keep_last_good, options.strict
+        _warehouse(spark, options),
+        entities,
+        resume=options.resume,
+        keep_last_good=options.keep_last_good,
+        strict=options.strict,
+        skip_staging=options.skip_staging,
     )
     live = HttpService(options.connections)
     if options.json_files:
@@ -192,6 +197,7 @@ def _parser() -> ArgumentParser:
         "--resume": "go on with the last run",
         "--keep-last-good": "replace an entity's silver tables only if all new ones are sound",
         "--strict": "refuse a whole table for one failed page or rejected row",
+        "--skip-staging": "load bronze straight from the pages, without writing CSV",
     }.items():
         own.add_argument(flag, action="store_true", help=meaning)
 

@@ -42,6 +42,12 @@ def load_bronze_files(warehouse: Warehouse, entity: Entity, files: DataFrame) ->
     return load_bronze(warehouse, entity, csv_records(own, entity.bronze))
 
 
+def load_bronze_pages(warehouse: Warehouse, entity: Entity, pages: DataFrame) -> DataFrame:
+    """Recreate the bronze table straight from JSON pages, with the rows that staging would give."""
+    own = of_entity(pages, entity).select("url", "body")
+    return load_bronze(warehouse, entity, flatten(own, entity))
+
+
 def draft_silver(warehouse: Warehouse, table: Table, bronze: DataFrame) -> Draft:
     """Write a dimension or bridge from bronze rows, without publishing it."""
     if table.is_bridge:

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from castmill.jobs.ingest import FAILED_PAGES, fetch_all, fetch_missing, requested_pages
-from castmill.jobs.load import draft_silver, load_bronze, stage_pages
+from castmill.jobs.load import draft_silver, load_bronze, load_bronze_pages, stage_pages
 from castmill.model import ENTITIES, FETCH_LOG, SILVER_TABLES, Entity, Table
 from castmill.operators.frames import literal_rows
 from castmill.operators.gates import PASSED, run_gate
@@ -64,15 +64,18 @@ class Refresh:
         resume: Go on with the last run rather than start a new one.
         keep_last_good: Replace an entity's silver tables only if all its new ones are sound.
         strict: Refuse a whole table for a single failed page or rejected row.
+        skip_staging: Write no CSV, which saves a full copy of the data if nobody else reads it.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
         entities: Iterable[Entity] = ENTITIES,
+        *,
         resume: bool = False,
         keep_last_good: bool = False,
         strict: bool = False,
+        skip_staging: bool = False,
     ):
         runs = warehouse.folder(RUNS)
         run = (runs.latest() if resume else None) or runs.begin()
@@ -82,6 +85,7 @@ class Refresh:
         self.entities = tuple(entities)
         self.keep_last_good = keep_last_good
         self.strict = strict
+        self.skip_staging = skip_staging
 
     def run(self, service: Service, requests: DataFrame, refetch: bool = False) -> Outcomes:
         """Land the requested pages and rebuild everything from them."""
@@ -117,14 +121,11 @@ class Refresh:
 
     def build_bronze(self, entity: Entity, pages: DataFrame) -> Outcome:
         """Write the entity's staging CSV, load its bronze table from that and gate the table."""
-        warehouse, staging = self.warehouse, self.warehouse.staging(entity)
-        if not staging.folder.written_by(warehouse.run):
-            stage_pages(warehouse, entity, pages)
-        if not warehouse.published(entity.bronze):
-            load_bronze(warehouse, entity, staging.read())
+        if not self.warehouse.published(entity.bronze):
+            self._load_bronze(entity, pages)
         if self.strict and self._lost_records(entity):
             return Outcome(entity.bronze.name, REFUSED)
-        return _assess(entity.bronze, warehouse.read(entity.bronze))
+        return _assess(entity.bronze, self.warehouse.read(entity.bronze))
 
     def build_silver(self, entity: Entity) -> list[Outcome]:
         """Draft the entity's dimension and bridge from its bronze table, check and publish them."""
@@ -154,9 +155,23 @@ class Refresh:
             warehouse, table, warehouse.read(entity.bronze)
         )
 
+    def _load_bronze(self, entity: Entity, pages: DataFrame) -> None:
+        warehouse, staging = self.warehouse, self.warehouse.staging(entity)
+        if self.skip_staging:
+            load_bronze_pages(warehouse, entity, pages)
+        elif self._has_staged(entity):
+            load_bronze(warehouse, entity, staging.read())
+        else:
+            load_bronze(warehouse, entity, stage_pages(warehouse, entity, pages))
+
+    def _has_staged(self, entity: Entity) -> bool:
+        return self.warehouse.staging(entity).folder.written_by(self.warehouse.run)
+
     def _lost_records(self, entity: Entity) -> bool:
         warehouse = self.warehouse
-        losses = [warehouse.quarantined(name) for name in (entity.staging_name, entity.bronze.name)]
+        losses = [warehouse.quarantined(entity.bronze.name)]
+        if self._has_staged(entity):
+            losses.append(warehouse.quarantined(entity.staging_name))
         if warehouse.published(FETCH_LOG):
             losses.append(of_entity(warehouse.quarantined(FAILED_PAGES), entity))
         return not all(rows.isEmpty() for rows in losses)

@@ -73,3 +73,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> D
     """A frame of a few known rows, such as a job's report, made without a Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that Spark knows to be empty, so that joins with it vanish from the plan."""
+    return literal_rows(spark, [], schema).where("false")

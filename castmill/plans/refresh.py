@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from castmill.jobs.load import store_silver
 from castmill.jobs.refresh import Refresh, outcome_rows, reload_keeping_last_good
 from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, SILVER_TABLES, Entity, Table
-from castmill.operators.frames import literal_rows
+from castmill.operators.frames import no_rows
 from castmill.operators.silver import Silver
 from castmill.operators.views import CHARACTER_EPISODE_LOCATION, GOLD_VIEWS
 from castmill.reports.audits import reject_counts
@@ -85,7 +85,7 @@ def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     view = CHARACTER_EPISODE_LOCATION
     if outcomes[view.name].succeeded:
         return spark.table(warehouse.catalog_name(view))
-    return Silver(lambda table: _no_rows(spark, table)).view(view)
+    return Silver(lambda table: no_rows(spark, table.schema)).view(view)
 
 
 def refresh_keep_last_good(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,9 @@ def _refresh_alone(spark: SparkSession, folder: str, entity: Entity) -> DataFram
     outcomes = Refresh(warehouse, [entity]).run(inputs.service(), inputs.requests(), refetch=True)
 
     def stored(table: Table) -> DataFrame:
-        return warehouse.read(table) if outcomes[table.name].succeeded else _no_rows(spark, table)
+        if outcomes[table.name].succeeded:
+            return warehouse.read(table)
+        return no_rows(spark, table.schema)
 
     dimension = stored(entity.dimension)
     if entity.bridge is None:
@@ -121,7 +123,3 @@ def _refresh_alone(spark: SparkSession, folder: str, entity: Entity) -> DataFram
     parent = F.col(entity.bridge.key[0]).alias("id")
     links = stored(entity.bridge).groupBy(parent).agg(F.count("*").alias("link_count"))
     return dimension.join(links, "id", "left").fillna({"link_count": 0})
-
-
-def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    return literal_rows(spark, [], table.schema)

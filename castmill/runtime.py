@@ -49,15 +49,15 @@ def clear_scratch(spark: SparkSession) -> None:
     files.delete(own_folder, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, by default in their own session.
 
     The copy outlives any executor and has no lineage. Spark also knows its true size, so it
     broadcasts the copy in a join only when that is safe.
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

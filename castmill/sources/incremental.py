@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from castmill.operators.frames import literal_rows, splittable, union_all
+from castmill.operators.frames import no_rows, splittable, union_all
 from castmill.sources.versions import CHANGES, SNAPSHOT, Version, VersionedFolder
 from castmill.storage import size_in_bytes
 
@@ -62,7 +62,7 @@ class UpsertTable:
         else:
             base = self.initial
         if not versions:
-            rows = literal_rows(self.spark, [], self.schema) if base is None else base
+            rows = no_rows(self.spark, self.schema) if base is None else base
             return rows.select(*self.columns)
 
         changes = union_all(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from castmill.operators.frames import literal_rows
+from castmill.operators.frames import no_rows
 from castmill.storage import exists
 
 _DAYS = "collect_set(string(date(fetched_at))) AS days"
@@ -50,5 +50,5 @@ class DayLedger:
         folders = (f"{self.path}/pull_date={day}" for day in days)
         written = [folder for folder in folders if exists(self.spark, folder)]
         if not written:
-            return literal_rows(self.spark, [], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*written)

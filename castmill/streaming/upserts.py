@@ -24,7 +24,7 @@ from castmill.operators.updates import (
     usable_updates,
 )
 from castmill.operators.views import CHARACTER_EPISODE
-from castmill.runtime import persisted
+from castmill.runtime import concurrently, materialize
 from castmill.sources.incremental import UpsertTable
 from castmill.streaming.job import StreamJob
 
@@ -101,9 +101,9 @@ class BridgeStream(_UpdateJob):
 class AppearanceStream(_UpdateJob):
     """The character-episode view as a stored table, fed by character and episode updates.
 
-    Both streams enter one query, so a batch sees both sides at one point. It stores the new sides
-    and then rewrites the gold rows that they touch. Every write follows from the batch and the
-    stored tables alone, so replaying a half-finished batch repairs it.
+    Both streams enter one query, so a batch sees both sides at one point. It rewrites the gold rows
+    of only those records that differ from their stored side, since most pulls of a lead change
+    nothing. The sides are stored last, so a replayed batch finds whatever is still undone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -141,25 +141,39 @@ class AppearanceStream(_UpdateJob):
         return self.table.read()
 
     def _apply(self, newest: DataFrame, batch_id: int) -> None:
-        with persisted(newest):
-            new_characters = self.characters.upsert(newest.where(F.col("entity") == CHARACTER.name))
-            new_episodes = self.episodes.upsert(newest.where(F.col("entity") == EPISODE.name))
-        characters, episodes = self.characters.read(), self.episodes.read()
+        # The stream has a session of its own, whose frames a view cannot mix with stored tables.
+        batch = materialize(newest, reader=self.spark)
+        new_characters = _differing(batch.where(F.col("entity") == CHARACTER.name), self.characters)
+        new_episodes = _differing(batch.where(F.col("entity") == EPISODE.name), self.episodes)
+        self.table.upsert(self._gold_changes(new_characters, new_episodes), F.isnotnull("dropped"))
+        concurrently(
+            self.spark,
+            lambda: self.characters.upsert(new_characters),
+            lambda: self.episodes.upsert(new_episodes),
+        )
 
+    def _gold_changes(self, new_characters: DataFrame, new_episodes: DataFrame) -> DataFrame:
+        """The gold rows that show one of the new records, and the pairs that these ``dropped``."""
+        episodes = self.episodes.read()
+        other_episodes = episodes.join(new_episodes, "id", "left_anti")
+        other_characters = self.characters.read().join(new_characters, "id", "left_anti")
         new_links = link_pairs(new_episodes, EPISODE)
-        recast = link_pairs(episodes.join(new_episodes, "id", "left_anti"), EPISODE).join(
+        recast = link_pairs(other_episodes, EPISODE).join(
             new_characters.selectExpr("id AS character_id"), "character_id", "left_semi"
         )
         tables = {
-            CHARACTER.dimension: characters,
-            EPISODE.dimension: episodes,
+            CHARACTER.dimension: other_characters.unionByName(new_characters),
+            EPISODE.dimension: other_episodes.unionByName(new_episodes),
             EPISODE.bridge: new_links.unionByName(recast),
         }
-        dropped = (
-            self.table.read()
-            .select(*self.table.key, F.lit(True).alias("dropped"))
-            .join(new_episodes.selectExpr("id AS episode_id"), "episode_id", "left_semi")
-            .join(new_links, self.table.key, "left_anti")
-        )
-        rewritten = Silver(tables.get).view(CHARACTER_EPISODE)
-        self.table.upsert(union_all([rewritten, dropped]), removal=F.isnotnull("dropped"))
+        old_links = link_pairs(episodes.join(new_episodes, "id", "left_semi"), EPISODE)
+        dropped = tagged(old_links.join(new_links, self.table.key, "left_anti"), dropped=True)
+        return union_all([Silver(tables.get).view(CHARACTER_EPISODE), dropped])
+
+
+def _differing(pulled: DataFrame, side: UpsertTable) -> DataFrame:
+    """The pulled records that are not stored just so. Only their own ids' rows are compared."""
+    pulled = pulled.select(*side.columns)
+    if side.is_new():
+        return pulled
+    return materialize(pulled.subtract(side.read().join(pulled, "id", "left_semi")))

@@ -62,6 +62,12 @@ def test_a_refresh_builds_every_layer_and_can_be_repeated(warehouse):
     assert_rows(warehouse.publish_view(LEGACY_CHARACTER_LOCATION), LEGACY)
 
 
+def test_skipping_the_csv_gives_the_same_warehouse(warehouse):
+    report = refresh(warehouse, FakeService(PAGES), skip_staging=True, strict=True)
+    assert_complete(warehouse, report)
+    assert warehouse.staging(EPISODE).folder.latest() is None
+
+
 def test_a_failed_gate_blocks_only_what_depends_on_it(warehouse):
     report = refresh(warehouse, FakeService(PAGES | {"location": page(location(1), location(1))}))
     assert report["bronze_location"] == ("duplicate_keys", 2)

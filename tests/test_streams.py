@@ -14,7 +14,7 @@ from castmill.plans import streams, streams_sql
 from castmill.session import CLUSTER_SETTINGS
 from castmill.sources.inputs import SCHEMAS, Inputs
 from castmill.streaming.bronze import BronzeStream
-from castmill.streaming.upserts import DimensionStream
+from castmill.streaming.upserts import AppearanceStream, DimensionStream
 from tests.odd_inputs import TABLES, at, character, episode
 from tests.support import arrow_table, assert_matches_sql, assert_rows, settings, stop_before_commit
 
@@ -90,6 +90,30 @@ def test_a_change_on_either_side_reaches_the_gold_rows(spark, tmp_path):
     assert_rows(after("episode_updates", 4, episode(1, [1], "Late")), [])
 
 
+@pytest.mark.parametrize("side", ["characters", "episodes"])
+def test_a_stop_between_gold_and_its_sides_loses_nothing(spark, side, tmp_path, odd_folder):
+    plan, folder, state = streams.stream_character_episode, tmp_path / "in", str(tmp_path / "state")
+    first, second = deliveries(2)
+    deliver(folder, **first)
+    with stop_before_commit(f"state/{side}"), pytest.raises(StreamingQueryException):
+        plan(spark, folder, state)
+    deliver(folder, **second)
+    assert_matches_sql(plan(spark, folder, state), JOBS[plan], odd_folder)
+
+
+def test_pulls_that_change_nothing_rewrite_no_gold_row(spark, tmp_path):
+    folder, state = tmp_path / "inputs", str(tmp_path / "state")
+    for minute in (1, 2):
+        pull = (minute, at(minute), at(minute))
+        deliver(
+            folder,
+            character_updates=[(*pull, *character("1").values())],
+            episode_updates=[(*pull, *episode(1, [1], air_date=None).values())],
+        )
+        assert streams.stream_character_episode(spark, folder, state).count() == 1
+    assert spark.read.parquet(AppearanceStream(spark, state).table.folder.latest_path()).isEmpty()
+
+
 def test_a_continuous_job_with_a_clusters_state_store(spark, tmp_path, odd_folder):
     job = DimensionStream(spark, tmp_path / "state", CHARACTER)
     deliver(tmp_path, character_updates=[])
