@@ -48,11 +48,11 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 def audit_pages(requests: DataFrame, files: DataFrame) -> DataFrame:
     """The ``state`` and ``record_count`` of each requested url's file.
 
-    Bodies are judged where they are read; only the verdicts are shuffled.
+    Bodies are judged where they are read, and only the verdicts are shuffled. A file whose verdict
+    was noted on landing isn't parsed again.
     """
-    verdicts = inspect_pages(files.select("url", "body")).drop("body")
     wanted = requests.select("url", "endpoint").distinct()
-    return wanted.join(verdicts, "url", "left").fillna({"state": "missing"})
+    return wanted.join(_verdicts(files), "url", "left").fillna({"state": "missing"})
 
 
 def unnest_records(pages: DataFrame, record_type: str = "variant") -> DataFrame:
@@ -109,6 +109,13 @@ def flatten(pages: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def _verdicts(files: DataFrame) -> DataFrame:
+    if "state" not in files.columns:
+        return inspect_pages(files.select("url", "body")).drop("body")
+    noted = files.where("state IS NOT NULL").select("url", "state", "record_count")
+    return noted.unionByName(_verdicts(files.where("state IS NULL").drop("state")))
+
+
 def _link_pieces(record: Column, fields: Column, key: str) -> Column:
     """The id piece of each of a record's links; null if a nested value poses as a link.
 

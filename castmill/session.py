@@ -13,6 +13,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached rows too, since each becomes a file of a table.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Let equal stages of successive plans, as in a loop, share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # A stream remembers one update per id. On a cluster that outgrows the executors' memory.

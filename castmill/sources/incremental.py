@@ -28,7 +28,8 @@ class UpsertTable:
 
     Args:
         key: Columns by which rows are replaced. A key may have many rows, and may be null.
-        initial: Rows stored elsewhere that the table starts from without copying them.
+        initial: Rows stored elsewhere that the table starts from without copying them. Columns
+            that they lack are null.
     """
 
     def __init__(
@@ -59,11 +60,12 @@ class UpsertTable:
         versions = self.folder.current()
         if versions and versions[0].kind == SNAPSHOT:
             base = self._scan(versions.pop(0))
+        elif self.initial is None:
+            base = no_rows(self.spark, self.schema)
         else:
-            base = self.initial
+            base = union_all([self.initial, no_rows(self.spark, self.schema)])
         if not versions:
-            rows = no_rows(self.spark, self.schema) if base is None else base
-            return rows.select(*self.columns)
+            return base.select(*self.columns)
 
         changes = union_all(
             self._scan(version).withColumn(_VERSION, F.lit(version.number)) for version in versions
@@ -73,8 +75,6 @@ class UpsertTable:
         if len(versions) > 1:
             changes = _match(changes, newest, [*self.key, _VERSION], "left_semi")
         rows = changes.where(~F.col(_REMOVED)).select(*self.columns)
-        if base is None:
-            return rows
         return _match(base.select(*self.columns), newest, self.key, "left_anti").unionByName(rows)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:

@@ -70,7 +70,7 @@ class Warehouse:
 
     @property
     def landing(self) -> UpsertTable:
-        """The landed pages, one row per url, filed by endpoint.
+        """The landed pages, one row per url, filed by endpoint and with the verdict on each.
 
         Pages are rows of Parquet files rather than a file each, which no file system would bear
         for billions of pages.
@@ -78,7 +78,7 @@ class Warehouse:
         return UpsertTable(
             self.spark,
             self.path("landing", "pages"),
-            SCHEMAS["landing_files"],
+            f"{SCHEMAS['landing_files']}, state string, record_count bigint",
             key=["url"],
             partition_by=["endpoint"],
             initial=self.landed_before,

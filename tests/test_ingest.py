@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from castmill.jobs.ingest import FAILED_PAGES, fetch_all, fetch_missing
+from castmill.operators.pages import audit_pages
 from castmill.sources.inputs import SCHEMAS, Inputs
 from castmill.sources.service import HttpService, endpoint_requests
 from castmill.sources.warehouse import Warehouse
@@ -85,6 +88,17 @@ def test_ready_pages_are_not_requested(spark, tmp_path):
     assert sorted((tmp_path / "log").read_text().split()) == ["corrupt", "empty", "missing"]
 
 
+def test_verdicts_noted_on_landing_are_those_of_a_fresh_audit(spark, odd_folder):
+    inputs = Inputs(spark, odd_folder)
+    warehouse = Warehouse.scratch(spark, inputs.landed())
+    fetch_missing(warehouse, inputs.service(), inputs.requests())
+    files = warehouse.landing.read()
+    assert_rows(files.selectExpr("state IS NULL").distinct(), [(True,), (False,)])
+    unread = files.withColumn("body", F.expr("if(state IS NULL, body, 'never parsed')"))
+    fresh = audit_pages(inputs.requests(), files.select("url", "body"))
+    assert_rows(audit_pages(inputs.requests(), unread), fresh)
+
+
 def test_a_second_ingest_leaves_the_same_documents(spark, odd_folder):
     inputs = Inputs(spark, odd_folder)
     warehouse = Warehouse.scratch(spark, inputs.landed())
