@@ -79,18 +79,21 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these the table's only rows."""
-        self._write(rows.select(*self.columns), SNAPSHOT, label)
+        self.folder.commit(self._write(rows.select(*self.columns), SNAPSHOT, label))
 
-    def upsert(self, rows: DataFrame, removal: Column | None = None, label: str = "") -> DataFrame:
-        """Put these rows in place of all that have one of their keys, and return them as stored.
+    def upsert(self, rows: DataFrame, removal: Column | None = None, label: str = "") -> None:
+        """Put these rows in place of all that have one of their keys.
 
-        A row that meets the ``removal`` condition clears its key without taking the place.
+        A row that meets the ``removal`` condition clears its key without taking the place. A write
+        without rows isn't committed, so idle runs never bring on a new snapshot.
         """
         removed = F.lit(False) if removal is None else removal
         version = self._write(rows.select(*self.columns, removed.alias(_REMOVED)), CHANGES, label)
+        if self._scan(version).isEmpty():
+            return
+        self.folder.commit(version)
         if self._is_overgrown():
             self.replace(self.read(), label)
-        return self._scan(version).where(~F.col(_REMOVED)).select(*self.columns)
 
     def _is_overgrown(self) -> bool:
         first, *later = (size_in_bytes(self.spark, it.path) for it in self.folder.current())
@@ -99,7 +102,6 @@ class UpsertTable:
     def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
         version = self.folder.begin(kind, label)
         rows.write.parquet(version.path, "append", self.partition_by)
-        self.folder.commit(version)
         return version
 
     def _scan(self, version: Version) -> DataFrame:

@@ -111,7 +111,7 @@ def test_pulls_that_change_nothing_rewrite_no_gold_row(spark, tmp_path):
             episode_updates=[(*pull, *episode(1, [1], air_date=None).values())],
         )
         assert streams.stream_character_episode(spark, folder, state).count() == 1
-    assert spark.read.parquet(AppearanceStream(spark, state).table.folder.latest_path()).isEmpty()
+    assert AppearanceStream(spark, state).table.folder.latest().number == 1
 
 
 def test_a_continuous_job_with_a_clusters_state_store(spark, tmp_path, odd_folder):
