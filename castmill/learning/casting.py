@@ -57,7 +57,7 @@ def best_outsiders(known: DataFrame, arcs: DataFrame, top: int) -> DataFrame:
     arc follow the arc's ranking and all others the serial's, and in either ranking at most the
     episode's own cast can stand before a winner.
     """
-    arc_sizes = splittable(arcs.groupBy("arc").agg(F.count("*").alias("arc_size")), "arc")
+    arc_sizes = splittable(arcs.groupBy("arc").agg(F.count("*").alias("arc_size")))
     depth = F.col("degree") + top
     lookups = (
         arcs.join(arc_sizes, "arc")

@@ -43,6 +43,7 @@ class Table:
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @classmethod
     def of_types(cls, layer: str, name: str, types: Iterable[tuple[str, str]]) -> Table:
@@ -243,6 +244,20 @@ CHARACTER_HISTORY = Table(
     key=("id", "version_no"),
 )
 
+GOLD_BY_YEAR = Table(
+    "gold",
+    "character_episode_location_by_year",
+    (
+        *(Field(f"{entity.name}_id", "bigint") for entity in ENTITIES),
+        *(Field(f"{entity.name}_name") for entity in ENTITIES),
+        *map(Field, ["character_status", "character_type", "gender"]),
+        Field("air_date", "date"),
+        *map(Field, ["episode", "location_type", "location_dimension"]),
+        Field("air_year", "int"),
+    ),
+    partition_by=("air_year",),
+)
+
 FETCH_LOG = Table(
     "landing",
     "fetch_log",

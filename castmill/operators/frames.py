@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castmill.session import shuffle_tasks
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
@@ -31,14 +33,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(values)))
 
 
-def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
+def splittable(lookup: DataFrame) -> DataFrame:
     """Ready an aggregate for a join on its keys with a table in which one key may be hot.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate is partitioned by its keys already and would get none; passing the keys through an
-    expression makes Spark plan one. It costs nothing when the aggregate is small and broadcast.
+    aggregate is partitioned by its keys already and would get none. A coalesce that merges nothing
+    makes Spark forget that, while filters still pass through it.
     """
-    return lookup.withColumns({key: F.greatest(key, key) for key in keys})
+    return lookup.coalesce(max(shuffle_tasks(lookup.sparkSession), 2))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -51,7 +51,7 @@ def reconcile_layers(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
         .join(loaded[CHARACTER], "character_id", "left_semi")
     )
     gold_ids = (
-        links.join(splittable(gold_characters, "character_id"), "character_id")
+        links.join(splittable(gold_characters), "character_id")
         .selectExpr("stack(2, entity, id, 'character', character_id) AS (entity, gold_id)")
         .distinct()
     )
@@ -185,6 +185,6 @@ def namesakes(silver: Silver) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.min("character_id").alias("first_id"))
         .where("group_size > 1")
     )
-    return named.join(splittable(groups, "name_key"), "name_key").select(
+    return named.join(splittable(groups), "name_key").select(
         "character_id", "name_key", "group_size", "first_id"
     )

@@ -60,7 +60,7 @@ def link_changes(bridge: DataFrame, updates: DataFrame, entity: Entity) -> DataF
     )
 
     earliest = F.min(F.struct(*UPDATE_ORDER, "character_ids")).alias("first")
-    firsts = splittable(lists.groupBy(parent).agg(earliest).select(parent, "first.*"), parent)
+    firsts = splittable(lists.groupBy(parent).agg(earliest).select(parent, "first.*"))
     votes = union_all(
         [
             firsts.selectExpr(*update, f"explode(character_ids) AS {member}", "1 AS vote"),

@@ -28,7 +28,7 @@ def story_worlds(silver: Silver) -> DataFrame:
     worlds = members.groupBy("group").agg(
         F.min("character_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return members.join(splittable(worlds, "group"), "group").drop("group")
+    return members.join(splittable(worlds), "group").drop("group")
 
 
 def separation_from_lead(silver: Silver) -> DataFrame:

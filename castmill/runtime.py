@@ -12,9 +12,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from castmill.session import is_local
-from castmill.storage import locate
+from castmill.storage import locate, make_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -45,27 +46,57 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made, once no DataFrame reads them any more."""
-    own_folder, files = locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
-    files.delete(own_folder, True)
+    _remove_own(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Write rows to the shared folder and read them back, by default in their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
 
     The copy outlives any executor and has no lineage. Spark also knows its true size, so it
     broadcasts the copy in a join only when that is safe.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return _copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows, or those meeting a condition, in the same pass."""
+def materialize_counting(
+    rows: DataFrame, weight: Column | str | None = None
+) -> tuple[DataFrame, int]:
+    """Like `materialize`, and in the same pass count the rows, or sum a number or a condition."""
     observation = Observation()
-    count = F.count(F.lit(1)) if where is None else F.count_if(where)
-    stored = materialize(rows.observe(observation, count.alias("rows")))
-    return stored, observation.get["rows"]
+    weight = F.col(weight) if isinstance(weight, str) else F.lit(1 if weight is None else weight)
+    total = F.zeroifnull(F.sum(weight.cast("bigint")))
+    return materialize(rows.observe(observation, total.alias("total"))), observation.get["total"]
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose copies belong to this session and go when the context ends.
+
+    With it, a job that runs for months leaves nothing behind from batch to batch.
+    """
+    folder = scratch_folder(spark, "batch")
+    try:
+        yield lambda rows: _copy(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        _remove_own(spark, folder)
+
+
+class ScratchTable:
+    """Rows that a loop gathers in the shared folder, to be read in one scan however long it ran."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._reader = spark.read.schema(schema)
+        self._columns = StructType.fromDDL(schema).names
+        self._path = scratch_folder(spark, "table")
+        make_folder(spark, self._path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows by column position."""
+        rows.toDF(*self._columns).write.parquet(self._path, "append")
+
+    def read(self) -> DataFrame:
+        """The rows added so far."""
+        return self._reader.parquet(self._path)
 
 
 @contextmanager
@@ -97,3 +128,13 @@ def map_concurrently(
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs side by side and return their results in order."""
     return map_concurrently(spark, lambda job: job(), jobs)
+
+
+def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, scratch: str) -> None:
+    folder, files = locate(spark, scratch)
+    files.delete(folder, True)

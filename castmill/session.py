@@ -40,6 +40,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Adaptive execution merges partitions by the size of their input, unless their number is stated.
+    State it before a join that multiplies rows.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the runtime settings that its owner has not chosen otherwise."""
     settings = RUNTIME_SETTINGS if is_local(spark) else RUNTIME_SETTINGS | CLUSTER_SETTINGS

@@ -55,8 +55,11 @@ class UpsertTable:
         """Whether the table has neither been written nor given rows to start from."""
         return self.initial is None and self.folder.latest() is None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change the frame."""
+    def read(self, partitions: Column | str = "true") -> DataFrame:
+        """The rows as they are now. Later writes don't change the frame.
+
+        ``partitions`` restricts the read by partition columns that the key determines.
+        """
         versions = self.folder.current()
         if versions and versions[0].kind == SNAPSHOT:
             base = self._scan(versions.pop(0))
@@ -64,18 +67,19 @@ class UpsertTable:
             base = no_rows(self.spark, self.schema)
         else:
             base = union_all([self.initial, no_rows(self.spark, self.schema)])
+        base = base.where(partitions).select(*self.columns)
         if not versions:
-            return base.select(*self.columns)
+            return base
 
         changes = union_all(
             self._scan(version).withColumn(_VERSION, F.lit(version.number)) for version in versions
-        )
+        ).where(partitions)
         newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-        newest = splittable(newest, *self.key)
+        newest = splittable(newest)
         if len(versions) > 1:
             changes = _match(changes, newest, [*self.key, _VERSION], "left_semi")
         rows = changes.where(~F.col(_REMOVED)).select(*self.columns)
-        return _match(base.select(*self.columns), newest, self.key, "left_anti").unionByName(rows)
+        return _match(base, newest, self.key, "left_anti").unionByName(rows)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these the table's only rows."""
@@ -118,10 +122,8 @@ class AppendTable:
         self.columns = StructType.fromDDL(schema).names
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is the last one over again."""
-        label = f"batch{batch_id}"
-        if not self.folder.written_by(label):
-            version = self.folder.begin(CHANGES, label)
+        """Add a batch, unless it has been added before."""
+        if version := self.folder.begin_once(batch_id):
             rows.select(*self.columns).write.parquet(version.path, "append")
             self.folder.commit(version)
 

@@ -32,6 +32,7 @@ SCHEMAS = {
     "staging_files": "file_name string, endpoint string, body string",
     **{entity.bronze.name: entity.bronze.schema for entity in ENTITIES},
     **{f"{entity.name}_updates": _update_schema(entity) for entity in ENTITIES},
+    "lineitem": "l_orderkey bigint, l_linenumber int",
 }
 
 
@@ -42,8 +43,11 @@ class Inputs:
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, which goes on to read those added later."""

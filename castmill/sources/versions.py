@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -46,11 +47,23 @@ class VersionedFolder:
     def begin(self, kind: str = SNAPSHOT, label: str = "") -> Version:
         """Make the next version's empty folder. The caller appends to it and then commits it."""
         number = max((version.number for version in self._all()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:08d}", kind, label]))
-        version = Version(number, kind, label, f"{self.path}/{name}")
+        version = self._version(number, kind, label)
         make_folder(self.spark, version.path)
         return version
 
+    def begin_once(self, number: int) -> Version | None:
+        """Like `begin`, for changes that the caller numbers; None if they are committed already.
+
+        Nothing is listed, so this costs the same however many versions there are.
+        """
+        for attempt in count(1):
+            version = self._version(number, CHANGES, f"attempt{attempt}")
+            if not exists(self.spark, version.path):
+                make_folder(self.spark, version.path)
+                return version
+            if self._is_committed(version):
+                return None
+
     def commit(self, version: Version) -> None:
         """Put a version in force. Committing it again changes nothing."""
         make_marker(self.spark, f"{version.path}/{_COMMIT_MARKER}")
@@ -89,6 +102,10 @@ class VersionedFolder:
             if current and version < current[-1] and version not in current
         ]
 
+    def _version(self, number: int, kind: str, label: str) -> Version:
+        name = "-".join(filter(None, [f"{number:08d}", kind, label]))
+        return Version(number, kind, label, f"{self.path}/{name}")
+
     def _all(self) -> list[Version]:
         return sorted(
             Version(int(match[1]), match[2], match[3] or "", f"{self.path}/{match[0]}")

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmill.model import Entity, Table
-from castmill.operators.views import View
+from castmill.model import ENTITIES, Entity, Table
+from castmill.operators.views import GOLD_VIEWS, View
 from castmill.runtime import scratch_folder
-from castmill.session import prepare
+from castmill.session import prepare, shuffle_tasks
 from castmill.sources.files import CSV, FileSet
 from castmill.sources.incremental import UpsertTable
 from castmill.sources.inputs import SCHEMAS
@@ -109,6 +109,10 @@ class Warehouse:
         self.folder(draft.table.layer, draft.table.name).commit(draft.version)
         self._register(draft.table, draft.version.path)
 
+    def holds(self, table: Table) -> bool:
+        """Whether any version of the table has been published."""
+        return self.folder(table.layer, table.name).latest() is not None
+
     def published(self, table: Table) -> Draft | None:
         """The table's current version, if this very run published it."""
         version = self.folder(table.layer, table.name).latest()
@@ -139,11 +143,26 @@ class Warehouse:
 
     def publish_view(self, view: View) -> DataFrame:
         """Create or replace a catalog view, which from then on shows its tables' current rows."""
-        query = view.query.format(**{table.name: self.attach(table) for table in view.tables})
+        names = {table.name: self.attach(table) for table in view.tables}
+        query = view.query.format(tasks=shuffle_tasks(self.spark), **names)
         self._create_database(view.layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
         return self.spark.table(self.catalog_name(view))
 
+    def attach_all(self) -> None:
+        """Make every stored table known to the catalog, and every gold view that has its tables."""
+        tables = (table for entity in ENTITIES for table in (entity.bronze, *entity.silver_tables))
+        stored = set(filter(self.holds, tables))
+        for table in stored:
+            self.attach(table)
+        for view in GOLD_VIEWS:
+            if stored.issuperset(view.tables):
+                self.publish_view(view)
+
+    def link(self, table: Table, path: str) -> None:
+        """Name Parquet files from outside the warehouse in the catalog, without copying them."""
+        self._register(table, qualified(self.spark, path))
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the rejects kept under a name, and return them as stored."""
         table = Table.of_types(QUARANTINE, name, rows.dtypes)
@@ -181,21 +200,27 @@ class Warehouse:
         name = self.catalog_name(table)
         if not self.spark.catalog.tableExists(name):
             self._create_table(name, table, path)
-        elif self.spark.sql(f"SHOW TBLPROPERTIES {name} ('declaration')").first()[1] == table.ddl:
+        elif not table.partition_by and self._declaration(name) == table.ddl:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
         else:
             self.spark.sql(f"DROP TABLE {name}")
             self._create_table(name, table, path)
         self._registered[table] = path
 
+    def _declaration(self, name: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {name} ('declaration')").first()[1]
+
     def _create_table(self, name: str, table: Table, path: str) -> None:
         """The entry is an external one, so dropping it later leaves the files alone."""
         self._create_database(table.layer)
+        parts = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION :path "
+            f"CREATE TABLE {name} ({table.ddl}) USING parquet {parts} LOCATION :path "
             "TBLPROPERTIES ('declaration' = :ddl)",
             {"path": path, "ddl": table.ddl},
         )
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(name)
 
     def _create_database(self, layer: str) -> None:
         if layer not in self._databases:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CLAIMED: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's form of a path, and the file system that it lies on."""
@@ -29,8 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly under a folder; none if it doesn't exist."""
     folder, files = locate(spark, path)
-    entries = files.listStatus(folder) if files.exists(folder) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+    if not files.exists(folder):
+        return []
+    # Joined in the JVM, a thousand names cost no more calls than one.
+    entries = files.listStatus(folder)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\r\n")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\r\n") if path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -39,7 +46,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(folder).getLength()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Whether this process may overwrite a path: only if the path was free when it first asked.
+
+    Castmill never removes what an earlier run or anyone else wrote.
+    """
+    path = qualified(spark, path)
+    if not exists(spark, path):
+        _CLAIMED.add(path)
+    return path in _CLAIMED
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
+    claim(spark, path)
     folder, files = locate(spark, path)
     files.mkdirs(folder)
 
