@@ -1,8 +1,7 @@
 """JSON documents held as text.
 
-Documents are parsed into Spark's variant type, which unlike a typed read keeps an absent key apart
-from a null one and the string ``"7"`` apart from the number 7. Taking a variant out of another one
-copies it, so callers name the plainest type that answers their question.
+A page is streamed through once and cut into the texts of its records, which are then parsed one by
+one. Nothing holds a whole page in parsed form, so a page may be as large as a Spark string.
 """
 
 from __future__ import annotations
@@ -10,8 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reading a value as this type copies nothing of it, for when only its presence matters.
-SKIPPED = "struct<>"
+from castmill.functions.logic import let
+
+# Standard JSON and nothing else, with strings, numbers and nesting of any size.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 # The JSON values that hold nothing: {}, [], null, "", false and zero.
 _HOLLOW_VALUE = r'^\s*+(?:\{\s*+\}|\[\s*+\]|null|""|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\s*+\z'
@@ -26,16 +34,32 @@ _JSON_TYPES = {
 }
 
 
+def read_json(text: Column, data_type: str) -> Column:
+    """A JSON value by a declared type. Read as a string, a whole number keeps all its digits."""
+    return F.from_json(text, data_type, _STRICT)
+
+
 def parse_document(body: Column) -> Column:
-    """The parsed body, to be read by `document_field`; null unless it is exactly one JSON value.
+    """A struct of ``records``, the texts of the elements of the top-level ``results``.
 
-    Spark stops reading after the first value and would accept ``{} junk``. The body is therefore
-    parsed as the first element of a list whose second element must be the body's own hash.
+    It is null unless the body is exactly one JSON value; `results_problem` says why ``records`` may
+    be null. Spark stops reading after the first value and would accept ``{} junk``, so the body is
+    read as the middle of a list that begins and ends with the body's own hash.
     """
     seal = F.xxhash64(body)
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(pair), lambda it: F.try_variant_get(it, "$[1]", "bigint") == seal)
-    return F.get(intact, 0)
+    sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    comma = F.lit(",")
+    listed = F.concat(F.lit('{"parts":['), sealed, comma, body, comma, sealed, F.lit("]}"))
+
+    def document(read: Column) -> Column:
+        parts = read["parts"]
+        intact = (F.size(parts) == 3) & (parts[0]["seal"] == seal) & (parts[2]["seal"] == seal)
+        return F.when(
+            read["malformed"].isNull() & intact, F.struct(parts[1]["results"].alias("records"))
+        ).when(_is_json(body), F.struct(F.lit(None).alias("records")))
+
+    part = "struct<seal: bigint, results: array<string>>"
+    return let(read_json(listed, f"parts array<{part}>, malformed string"), document)
 
 
 def document_state(body: Column, document: Column) -> Column:
@@ -48,29 +72,94 @@ def document_state(body: Column, document: Column) -> Column:
     )
 
 
-def document_field(document: Column, path: str, data_type: str = "variant") -> Column:
-    """The value at a path such as ``paging.next``; null if it is absent or of another shape."""
-    return F.try_variant_get(document, f"$[0].{path}", data_type)
+def record_json(body: Column, records: Column) -> Column:
+    """A document's ``records`` as JSON, also those that are null or a string.
 
+    Spark gives a string's content, which may itself look like a record. Only a page that could have
+    such an element is read again, with its strings emptied.
+    """
 
-def results(document: Column, record_type: str) -> Column:
-    """The records of a page; null without a top-level ``results`` list."""
-    return document_field(document, "results", f"array<{record_type}>")
+    def as_json(record: Column, emptied: Column) -> Column:
+        listed = F.to_json(F.array(record))
+        quoted = listed.substr(F.lit(2), F.length(listed) - 2)
+        return F.when(emptied != "", record).otherwise(quoted)
+
+    all_braced = F.forall(records, lambda record: record.startswith("{"))
+    is_plain = all_braced & ~body.contains('"{') & ~body.contains('"\\u007')
+    again = read_json(_without_values(body), "results array<string>")["results"]
+    return F.when(is_plain, records).otherwise(F.zip_with(records, again, as_json))
+
+
+def results_problem(body: Column) -> Column:
+    """Why a valid body has no records: ``results`` is ``missing``, ``not_list`` or ``too_complex``.
+
+    Too complex for Spark is a record nested over 1,000 deep, or a key of over 50,000 characters.
+    """
+    # A null would read as an absent key.
+    without_nulls = F.replace(body, F.lit("null"), F.lit("true"))
+    wrapped = F.concat(F.lit('{"page":'), without_nulls, F.lit("}"))
+    read = read_json(wrapped, "page struct<results: string>, malformed string")
+    return (
+        F.when(~body.rlike(r"^\s*+\{"), "missing")
+        .when(read["malformed"].isNotNull(), "too_complex")
+        .when(read["page"]["results"].isNull(), "missing")
+        .otherwise("not_list")
+    )
+
+
+def text_at(body: Column, *keys: str) -> Column:
+    """The text of the value under some nested keys of a valid body; null if there is none."""
+    data_type = "string"
+    for key in reversed(keys):
+        data_type = f"struct<`{key}`: {data_type}>"
+    value = read_json(body, data_type)
+    for key in keys:
+        value = value[key]
+    return value
+
+
+def outline(record: Column) -> Column:
+    """The keys and types of a record, as a variant whose values are all but empty.
+
+    Unlike a typed read, it keeps an absent key apart from a null one and ``"7"`` apart from 7.
+    """
+    return F.try_parse_json(_without_values(record))
 
 
 def has_key(value: Column, key: str) -> Column:
-    """Whether a JSON value is an object with this key, even if the key holds null."""
+    """Whether a variant is an object with this key, even if the key holds null."""
     return F.try_variant_get(value, f"$['{key}']", "variant").isNotNull()
 
 
 def json_type(value: Column) -> Column:
-    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
+    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``, for a variant."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 
 def holds_string_list(value: Column, key: str) -> Column:
-    """Whether a key of a JSON object holds a list of nothing but strings and nulls."""
+    """Whether a key of a variant holds a list of nothing but strings and nulls."""
     held = F.try_variant_get(value, f"$['{key}']", "variant")
     return F.schema_of_variant(held).isin("ARRAY<STRING>", "ARRAY<VOID>")
+
+
+def _without_values(text: Column) -> Column:
+    """Valid JSON with its keys, but with every other string empty and every number one digit."""
+    tokens = rf'({_STRING}\s*+:)|(?=(")){_STRING}|([0-9])[0-9.eE+-]*+'
+    return F.regexp_replace(text, tokens, "$1$2$2$3")
+
+
+def _is_json(body: Column) -> Column:
+    """Whether a body of any shape is one JSON value: only that fits both an object and a list.
+
+    Its strings are emptied first, since the parser refuses very long keys.
+    """
+
+    def parses(text: Column, before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit('{"skipped":' + before), text, F.lit(after + "}"))
+        return read_json(wrapped, "unused int, malformed string")["malformed"].isNull()
+
+    emptied = F.regexp_replace(body, rf'\G([^"]*+){_STRING}', '$1""')
+    fits_both = let(emptied, lambda text: parses(text, "", "") & parses(text, "[", "]"))
+    return body.isNotNull() & fits_both

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from castmill.functions.text import empty_to_null
-
 # An optional sign and ASCII digits, with ASCII white space allowed around them.
 _INTEGER = r"^\s*+[+-]?[0-9]++\s*+\z"
 
 # In https://host/api/character/7 the id is the sixth piece between slashes.
 _ID_PIECE = 6
 
+_LIST_SYNTAX = "[]'"
+
 
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer that the text spells, or null."""
@@ -34,6 +36,11 @@ def link_pieces(urls: Column) -> Column:
     return F.transform(urls, link_piece)
 
 
+def lacks_pieces(pieces: Column) -> Column:
+    """Whether `link_pieces` met no list, or a link that is null or too short."""
+    return pieces.isNull() | F.exists(pieces, F.isnull)
+
+
 def linked_ids(urls: Column) -> Column:
     """The distinct ids that a list of links names. Links that name none are skipped."""
     return F.array_distinct(F.array_compact(F.transform(link_pieces(urls), parse_integer)))
@@ -47,11 +54,12 @@ def encode_id_list(pieces: Column) -> Column:
 
 def strip_list_syntax(text: Column) -> Column:
     """Remove every square bracket and single quote."""
-    for mark in "[]'":
+    for mark in _LIST_SYNTAX:
         text = F.replace(text, F.lit(mark))
     return text
 
 
 def decode_id_list(text: Column) -> Column:
-    """The pieces of a list written as text, padding kept; null for a null or empty list."""
-    return F.split(empty_to_null(strip_list_syntax(text)), ",")
+    """The pieces of a list written as text, padding kept. Empty text has none; null gives null."""
+    is_empty = text.rlike(rf"^[{re.escape(_LIST_SYNTAX)}]*+\z")
+    return F.when(is_empty, F.array()).otherwise(F.split(strip_list_syntax(text), ","))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterable
 
@@ -31,8 +30,9 @@ def clean_text(text: Column, default: str | None = None) -> Column:
 
 
 def is_one_of(text: Column, words: Iterable[str]) -> Column:
-    """Whether the whole text is one of the words, ignoring ASCII case. Null gives null."""
-    return text.rlike(rf"(?i)^(?:{'|'.join(map(re.escape, words))})\z")
+    """Whether the whole text is one of some ASCII words, in any ASCII case. Null gives null."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return is_ascii & F.lower(text).isin([word.lower() for word in words])
 
 
 def normalize_category(text: Column, categories: Categories, default: str | None = None) -> Column:

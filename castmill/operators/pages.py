@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmill.functions.documents import (
-    SKIPPED,
-    document_field,
     document_state,
     has_key,
     holds_string_list,
+    outline,
     parse_document,
-    results,
+    read_json,
+    record_json,
+    results_problem,
+    text_at,
 )
-from castmill.functions.ids import encode_id_list, link_pieces
+from castmill.functions.ids import encode_id_list, lacks_pieces, link_pieces
 from castmill.functions.logic import any_of, first_that_applies
 from castmill.functions.text import empty_to_null
 from castmill.model import ID_LIST, Entity
@@ -38,7 +40,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "state": document_state(F.col("body"), document),
-                "record_count": F.array_size(results(document, SKIPPED)).cast("bigint"),
+                "record_count": F.array_size(document["records"]).cast("bigint"),
             }
         )
         .drop("document")
@@ -55,25 +57,31 @@ def audit_pages(requests: DataFrame, files: DataFrame) -> DataFrame:
     return wanted.join(_verdicts(files), "url", "left").fillna({"state": "missing"})
 
 
-def unnest_records(pages: DataFrame, record_type: str = "variant") -> DataFrame:
-    """One row per element of ``results``: its ``record_no``, from 1, and the ``record`` itself.
+def next_url() -> Column:
+    """The ``next_url`` that a row of `inspect_pages` names, if it names one."""
+    named = empty_to_null(text_at(F.col("body"), "paging", "next"))
+    return F.when(F.col("state") == "ready", named).alias("next_url")
+
+
+def unnest_records(pages: DataFrame) -> DataFrame:
+    """One row per element of ``results``: its ``record_no``, from 1, and its JSON as ``record``.
 
     A page without elements gives one row that keeps its ``body`` and names a ``page_problem``:
-    ``invalid_json``, or for its results ``missing``, ``not_list`` or ``empty_list``.
+    ``invalid_json``, ``empty_list`` or that of `results_problem`.
     """
-    document, records = F.col("document"), F.col("records")
-    parsed = computed_once(pages, document=parse_document(F.col("body")))
-    problem = first_that_applies(
-        invalid_json=document.isNull(),
-        missing=records.isNull() & document_field(document, "results").isNull(),
-        not_list=records.isNull(),
-        empty_list=F.array_size(records) == 0,
+    body, document = F.col("body"), F.col("document")
+    records = document["records"]
+    problem = (
+        F.when(document.isNull(), "invalid_json")
+        .when(records.isNull(), results_problem(body))
+        .when(F.array_size(records) == 0, "empty_list")
     )
+    elements = F.posexplode_outer(record_json(body, records)).alias("at", "record")
+    evidence = F.when(F.isnotnull("page_problem"), body).alias("body")
+    carried = (evidence if name == "body" else name for name in pages.columns)
     return (
-        computed_once(parsed, records=results(document, record_type))
-        .withColumn("page_problem", problem)
-        .withColumn("body", F.when(F.col("page_problem").isNotNull(), F.col("body")))
-        .select(*pages.columns, "page_problem", F.posexplode_outer(records).alias("at", "record"))
+        computed_once(computed_once(pages, document=parse_document(body)), page_problem=problem)
+        .select(*carried, "page_problem", elements)
         .select(*pages.columns, "page_problem", (F.col("at") + 1).alias("record_no"), "record")
     )
 
@@ -83,24 +91,32 @@ def flatten(pages: DataFrame, entity: Entity) -> DataFrame:
 
     A record or a whole page that cannot be converted has a ``reason``, and its JSON in ``body``.
     """
-    record, fields = F.col("record"), F.col("fields")
-    records = computed_once(unnest_records(pages), fields=record.try_cast(entity.record_type))
+    record, fields, shape = F.col("record"), F.col("fields"), F.col("shape")
+    records = computed_once(unnest_records(pages), fields=read_json(record, entity.record_type))
+    # The typed read leaves open whether a null was absent, and whether a link was a string.
+    is_doubtful = any_of(fields[key].isNull() for key in entity.required_keys)
+    if entity.link_key:
+        is_doubtful |= F.exists(fields[entity.link_key], lambda url: F.ascii(url).isin(*b"[{"))
+    records = computed_once(records, shape=F.when(is_doubtful, outline(record)))
+
     values = {key: empty_to_null(fields[key]) for key in entity.scalar_keys}
     faults = {
         "invalid_json": F.col("page_problem") == "invalid_json",
+        "too_complex": F.col("page_problem") == "too_complex",
         "no_results": F.col("page_problem").isNotNull(),
-        "not_an_object": fields.isNull(),
+        "not_an_object": ~record.startswith("{"),
         "missing_key": any_of(
-            fields[key].isNull() & ~has_key(record, key) for key in entity.required_keys
+            fields[key].isNull() & ~has_key(shape, key) for key in entity.required_keys
         ),
     }
     if entity.link_key:
         pieces = F.col("pieces")
-        records = computed_once(records, pieces=_link_pieces(record, fields, entity.link_key))
+        are_strings = shape.isNull() | holds_string_list(shape, entity.link_key)
+        records = computed_once(records, pieces=link_pieces(fields[entity.link_key]))
         values[ID_LIST] = encode_id_list(pieces)
-        faults["bad_links"] = pieces.isNull() | F.exists(pieces, F.isnull)
+        faults["bad_links"] = lacks_pieces(pieces) | ~are_strings
 
-    evidence = F.when(F.col("reason").isNotNull(), F.coalesce("body", F.to_json(record)))
+    evidence = F.when(F.col("reason").isNotNull(), F.coalesce("body", record))
     return computed_once(records, reason=first_that_applies(**faults)).select(
         *(evidence.alias(name) if name == "body" else name for name in pages.columns),
         "record_no",
@@ -114,12 +130,3 @@ def _verdicts(files: DataFrame) -> DataFrame:
         return inspect_pages(files.select("url", "body")).drop("body")
     noted = files.where("state IS NOT NULL").select("url", "state", "record_count")
     return noted.unionByName(_verdicts(files.where("state IS NULL").drop("state")))
-
-
-def _link_pieces(record: Column, fields: Column, key: str) -> Column:
-    """The id piece of each of a record's links; null if a nested value poses as a link.
-
-    Read as text, a nested value starts with a bracket, so only such lists need their types checked.
-    """
-    suspect = F.exists(fields[key], lambda url: url.startswith("[") | url.startswith("{"))
-    return F.when(~suspect | holds_string_list(record, key), link_pieces(fields[key]))

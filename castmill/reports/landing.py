@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmill.functions.documents import (
-    SKIPPED,
-    document_field,
-    document_state,
-    json_type,
-    parse_document,
-)
+from castmill.functions.documents import json_type, outline
 from castmill.functions.logic import first_that_applies
 from castmill.model import ENTITIES, Entity
 from castmill.operators.bronze import csv_records, fit_to_table
 from castmill.operators.frames import accepted, computed_once, splittable, union_all
 from castmill.operators.gates import EMPTY, gate_report, null_key_rows
-from castmill.operators.pages import audit_pages, flatten, of_entity, unnest_records
+from castmill.operators.pages import (
+    audit_pages,
+    flatten,
+    inspect_pages,
+    next_url,
+    of_entity,
+    unnest_records,
+)
 from castmill.runtime import materialize
 
 # A record read as this type shows its keys, each with null unless it holds a list.
-_KEYS_AND_LISTS = f"map<string, array<{SKIPPED}>>"
+_KEYS_AND_LISTS = "map<string, array<struct<>>>"
 
 
 def next_steps(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -42,8 +43,9 @@ def required_field_violations(files: DataFrame) -> DataFrame:
             _finding("results", F.nullif("page_problem", F.lit("invalid_json"))),
             *(_finding(key, _key_problem(entity, key)) for key in entity.required_keys),
         ]
+        keys = outline(F.col("record")).try_cast(_KEYS_AND_LISTS)
         return (
-            unnest_records(pages, _KEYS_AND_LISTS)
+            computed_once(unnest_records(pages), record=keys)
             .select("url", "endpoint", F.inline(F.array(*findings)))
             .dropna(subset="problem")
         )
@@ -57,9 +59,10 @@ def required_field_violations(files: DataFrame) -> DataFrame:
 
 def field_inventory(files: DataFrame) -> DataFrame:
     """Every key and JSON type that landed records have, and since when, to show schema drift."""
+    fields = F.explode(outline(F.col("record")).try_cast("map<string, variant>"))
     return (
-        unnest_records(files.select("url", "endpoint", "landed_at", "body"), "map<string, variant>")
-        .select("url", "endpoint", "landed_at", F.explode("record").alias("field", "value"))
+        unnest_records(files.select("url", "endpoint", "landed_at", "body"))
+        .select("url", "endpoint", "landed_at", fields.alias("field", "value"))
         .groupBy("endpoint", "field", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),
@@ -100,7 +103,7 @@ def pages_failing_gate(files: DataFrame) -> DataFrame:
     ids = materialize(union_all(map(loaded_ids, ENTITIES)))
     repeated = ids.groupBy("endpoint", "id").count().where("count > 1")
     return (
-        ids.join(splittable(repeated, "id"), ["endpoint", "id"], "left_semi")
+        ids.join(splittable(repeated), ["endpoint", "id"], "left_semi")
         .unionByName(null_key_rows(ids))
         .groupBy("url", "endpoint")
         .agg(F.count("id").alias("repeated_ids"), F.count_if(F.isnull("id")).alias("null_ids"))
@@ -113,17 +116,9 @@ def unlanded_successors(files: DataFrame) -> DataFrame:
     The rows serve as requests, so fetching them over and over follows a listing to its end.
     ``named_by`` is a page that leads there.
     """
-    body, document = F.col("body"), F.col("document")
-    pages = materialize(
-        computed_once(files, document=parse_document(body)).select(
-            "url",
-            "endpoint",
-            document_state(body, document).alias("state"),
-            document_field(document, "paging.next", "string").alias("next_url"),
-        )
-    )
+    pages = materialize(inspect_pages(files).select("url", "endpoint", "state", next_url()))
     return (
-        pages.where("next_url != ''")
+        pages.dropna(subset="next_url")
         .groupBy(F.col("next_url").alias("url"), "endpoint")
         .agg(F.min("url").alias("named_by"))
         .join(pages.where("state = 'ready'"), "url", "left_anti")
@@ -146,7 +141,7 @@ def fetch_history(responses: DataFrame) -> DataFrame:
     )
     since = F.isnull("last_success") | (F.col("turn") > F.col("last_success"))
     return (
-        attempts.join(splittable(last_successes, "url"), "url")
+        attempts.join(splittable(last_successes), "url")
         .groupBy("url")
         .agg(
             F.count("*").alias("attempts"),

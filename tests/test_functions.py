@@ -54,7 +54,12 @@ def test_id_lists_are_written_like_python_lists_and_read_back(spark, lists):
     written = evaluate(spark, ids.encode_id_list, lists, "array<string>")
     assert written == list(map(str, lists))
     read = evaluate(spark, ids.decode_id_list, written)
-    assert [[piece.strip() for piece in pieces or []] for pieces in read] == lists
+    assert [[piece.strip() for piece in pieces] for pieces in read] == lists
+
+
+def test_an_empty_list_has_no_pieces_and_a_null_one_is_null(spark):
+    expected = {"[]": [], "": [], None: None, "[ ]": [" "], "['1', '']": ["1", " "], ",": ["", ""]}
+    assert_maps(spark, ids.decode_id_list, expected)
 
 
 def test_a_link_holds_its_id_in_the_sixth_piece(spark):
@@ -89,7 +94,8 @@ def test_a_valid_document_is_empty_exactly_if_python_finds_it_false(spark, value
 
 def test_anything_but_exactly_one_json_value_is_corrupt(spark):
     corrupt = [" ", "{", "{} x", "{}{}", "{},{}", "1,2", "1]", "1, 0] [", "[1,]", "{'a': 1}"]
-    corrupt += ["NaN", "01", '"a\tb"', "{} // note", "<html>"]
+    corrupt += ["NaN", "01", '"a\tb"', "{} // note", "<html>", '{}], "parts": [{}', '1, "a": 2']
+    corrupt += ["1} x", "1]} x", '{"results": [NaN]}', '{"results": ["\\q"]}', '{"results": 1, }']
     expected = dict.fromkeys(corrupt, "corrupt") | {"": "missing", None: "missing"}
     assert_maps(spark, state_of, expected | {'{"a": 1, "a": 2}': "ready", " 0.0e5\n": "empty"})
 
