@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from castmill.operators.frames import splittable
 from castmill.operators.graph import degrees
+from castmill.operators.tiles import TILE_ROWS, pairs_within, tiled_join
 from castmill.runtime import materialize, materialize_counting
 
-# About how many partners a row meets in one task of a join that multiplies rows.
-TILE_ROWS = 256
-
 # The largest cast that is held in a single array.
 LARGEST_ARRAY = 20_000
 
+# Casts up to the first size meet on two shared members, those up to the second on three.
+_MEETING_SIZES = (48, 16)
+
 
 def repeated_co_appearances(appearances: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Pairs of characters that share two or more episodes, with ``jaccard`` and ``first_air_date``.
@@ -34,7 +35,7 @@ def repeated_co_appearances(appearances: DataFrame, tile_rows: int = TILE_ROWS)
         F.count("*").alias("episodes"), F.max(F.struct("size", "episode_id")).alias("largest")
     )
     members = materialize(
-        sized.join(splittable(characters, "character_id"), "character_id")
+        sized.join(splittable(characters), "character_id")
         .where("episode_id != largest.episode_id")
         .select(
             "episode_id",
@@ -43,13 +44,7 @@ def repeated_co_appearances(appearances: DataFrame, tile_rows: int = TILE_ROWS)
             F.struct("character_id", "episodes", "largest").alias("who"),
         )
     )
-    meetings = _tiled_join(
-        members.withColumnRenamed("who", "a"),
-        members.select("episode_id", "size", F.col("who").alias("b")),
-        "episode_id",
-        F.col("b.character_id"),
-        tile_rows,
-    ).where("a.character_id < b.character_id")
+    meetings = pairs_within(members, "episode_id", "who", F.col("size"), tile_rows)
 
     # Only the lesser of the two largest episodes can be shared; its owner is known to be in it.
     pairs = meetings.groupBy(
@@ -88,13 +83,13 @@ def similar_casts(
     """
     size = F.col("size")
     sizes, oversized = materialize_counting(
-        _cast_sizes(links).where(size >= smallest_cast), where=size > largest_array
+        _cast_sizes(links).where(size >= smallest_cast), weight=size > largest_array
     )
     listed = links.join(sizes.where(size <= largest_array), "episode_id", "left_semi")
     overlaps = _array_overlaps(listed, threshold, tile_rows)
     if oversized:
         large = links.join(sizes.where(size > int(largest_array * threshold)), "episode_id")
-        counted = _counted_overlaps(large.where(size > largest_array), large, threshold)
+        counted = _counted_overlaps(large.where(size > largest_array), large, threshold, tile_rows)
         overlaps = overlaps.unionByName(counted)
     return overlaps.select(
         F.least("one", "other").alias("episode_a"),
@@ -117,65 +112,74 @@ def _array_overlaps(links: DataFrame, threshold: Fraction, tile_rows: int) -> Da
         .agg(rarest_first.alias("members"))
         .withColumn("digest", F.unhex(F.sha2(F.col("members").cast("string"), 256)))
     )
-    casts = splittable(
+    casts = materialize(
         episodes.groupBy("digest").agg(
-            F.first("members").alias("members"), F.count("*").alias("size")
-        ),
-        "digest",
+            F.first("members").alias("members"), F.count("*").alias("copies")
+        )
     )
     matches = (
-        _candidate_casts(casts, threshold)
-        .join(casts.toDF("larger", "larger_members", "larger_copies"), "larger")
-        .join(casts.toDF("smaller", "smaller_members", "size"), "smaller")
+        candidate_casts(casts, threshold, tile_rows)
+        .union(casts.where("copies > 1").select("digest", "digest"))
+        .join(casts.selectExpr("digest AS larger", "members AS larger_members"), "larger")
+        .join(casts.selectExpr("digest AS smaller", "members AS smaller_members"), "smaller")
         .selectExpr(
             "larger",
-            "smaller AS digest",
-            "size",
+            "smaller",
             "bigint(array_size(array_intersect(larger_members, smaller_members))) AS shared",
             "bigint(array_size(larger_members) + array_size(smaller_members)) AS sizes",
         )
         .where(_similar_enough(F.col("shared"), F.col("sizes"), threshold))
     )
-    copied = casts.where("size > 1").selectExpr(
-        "digest AS larger",
-        "digest",
-        "size",
-        "bigint(array_size(members)) AS shared",
-        "bigint(2 * array_size(members)) AS sizes",
-    )
-    ones = matches.unionByName(copied).join(
-        episodes.selectExpr("digest AS larger", "episode_id AS one"), "larger"
+    ones = materialize(
+        matches.join(episodes.selectExpr("digest AS larger", "episode_id AS one"), "larger")
     )
-    copies = casts.select("digest", "size")
-    others = episodes.selectExpr("digest", "episode_id AS other").join(copies, "digest")
+    others = episodes.selectExpr("digest AS smaller", "episode_id AS other")
     return (
-        _tiled_join(ones, others, "digest", F.col("other"), tile_rows)
-        .where("larger != digest OR one < other")
+        tiled_join(ones, others, "smaller", tile_rows)
+        .where("larger != smaller OR one < other")
         .select("one", "other", "shared", "sizes")
     )
 
 
-def _candidate_casts(casts: DataFrame, threshold: Fraction) -> DataFrame:
+def candidate_casts(casts: DataFrame, threshold: Fraction, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Pairs of digests, ``larger`` and ``smaller``, whose rarest members leave a match possible.
 
-    The smaller cast must share a greater part of itself, so its prefix is shorter. That keeps the
-    leads, who sort last, from pairing all the small casts that they are in.
+    A single shared member says little where casts recur, so short casts meet on their first two or
+    three shared ones, which lie in a prefix that much longer (Wang, Li and Feng, "Can we beat the
+    prefix filtering?", 2012). The smaller cast sets that depth. It must also share a greater part
+    of itself, so its prefix is shorter. No matching pair is lost.
     """
-
-    def prefixes(name: str, least_share: Fraction) -> DataFrame:
-        length = F.array_size("members")
-        spare = F.floor(length * (1 - least_share).numerator / (1 - least_share).denominator)
-        prefix = F.slice("members", 1, (spare + 1).cast("int"))
-        return casts.select(
+    length, depth, at = F.array_size("members"), F.col("depth"), F.col("at")
+    smaller_share = 2 * threshold / (1 + threshold)
+
+    def part(size: Column, share: Fraction) -> Column:
+        return F.ceil(size * share.numerator / share.denominator).cast("int")
+
+    def depth_for(size: Column) -> Column:
+        wanted = 1 + sum((size <= limit).cast("int") for limit in _MEETING_SIZES)
+        return F.least(wanted, part(size, smaller_share))
+
+    def subsets(name: str, share: Fraction, depths: Column) -> DataFrame:
+        rows = casts.withColumn("depth", F.explode(depths))
+        rows = rows.withColumns({"at": F.lit(-1), "subset": F.xxhash64(depth)})
+        for taken in range(len(_MEETING_SIZES) + 1):
+            further = F.sequence(at + 1, length - part(length, share) + taken)
+            choices = F.when(depth > taken, further).otherwise(F.array(at))
+            rows = rows.withColumn("at", F.explode(choices)).where(at < length)
+            rows = rows.withColumn("subset", F.xxhash64("subset", F.col("members")[at]))
+        return rows.select(
+            "subset",
             F.col("digest").alias(name),
             length.alias(f"{name}_length"),
-            F.posexplode(prefix).alias(f"{name}_at", "member"),
+            (length - at + depth - 1).alias(f"{name}_room"),
         )
 
-    at_most = F.expr("least(larger_length - larger_at, smaller_length - smaller_at)")
+    partners = F.sequence(part(length, threshold), length)
+    larger = subsets("larger", threshold, F.array_distinct(F.transform(partners, depth_for)))
+    smaller = subsets("smaller", smaller_share, F.array(depth_for(length)))
+    at_most = F.least("larger_room", "smaller_room")
     return (
-        prefixes("larger", threshold)
-        .join(prefixes("smaller", 2 * threshold / (1 + threshold)), "member")
+        tiled_join(larger, smaller, "subset", tile_rows)
         .where("(smaller_length, smaller) < (larger_length, larger)")
         .where(_similar_enough(at_most, F.expr("larger_length + smaller_length"), threshold))
         .select("larger", "smaller")
@@ -183,12 +187,14 @@ def _candidate_casts(casts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _counted_overlaps(ones: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+def _counted_overlaps(
+    ones: DataFrame, others: DataFrame, threshold: Fraction, tile_rows: int
+) -> DataFrame:
     sizes = F.expr("size + other_size")
-    as_other = {"episode_id": "other", "size": "other_size"}
+    ones = ones.selectExpr("character_id", "episode_id AS one", "size")
+    others = others.withColumnsRenamed({"episode_id": "other", "size": "other_size"})
     return (
-        ones.selectExpr("character_id", "episode_id AS one", "size")
-        .join(others.withColumnsRenamed(as_other), "character_id")
+        tiled_join(ones, others, "character_id", tile_rows)
         .where("(other_size, other) < (size, one)")
         .where(_similar_enough(F.col("other_size"), sizes, threshold))
         .groupBy("one", "other", sizes.alias("sizes"))
@@ -200,17 +206,3 @@ def _counted_overlaps(ones: DataFrame, others: DataFrame, threshold: Fraction) -
 def _similar_enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     """Compared in integers, so that a pair exactly at the threshold is never lost."""
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
-
-
-def _tiled_join(
-    left: DataFrame, right: DataFrame, key: str, member: Column, tile_rows: int
-) -> DataFrame:
-    """Join on a key whose right side has up to ``size`` rows, a tile of those at a time.
-
-    Adaptive execution sizes tasks by their input, so it cannot see that a small group multiplies
-    into a huge output. Tiles bound that factor.
-    """
-    tiles = F.ceil(F.col("size") / tile_rows)
-    spread = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("size")
-    tiled = right.withColumn("tile", F.pmod(F.xxhash64(member), tiles)).drop("size")
-    return spread.join(tiled, [key, "tile"]).drop("tile")

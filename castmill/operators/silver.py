@@ -13,6 +13,7 @@ from castmill.operators.bridges import bridge_rows
 from castmill.operators.dimensions import dimension_rows
 from castmill.operators.frames import splittable
 from castmill.operators.views import CHARACTER_EPISODE_LOCATION, View
+from castmill.session import shuffle_tasks
 
 
 def silver_rows(bronze: DataFrame, table: Table) -> DataFrame:
@@ -36,14 +37,15 @@ class Silver:
         def derive(table: Table) -> DataFrame:
             rows = silver_rows(read(SILVER_TABLES[table].bronze), table)
             # Inner joins add this filter by themselves. With it, all readers share one shuffle.
-            return rows if table.is_bridge else splittable(rows, "id").where("id IS NOT NULL")
+            return rows if table.is_bridge else splittable(rows).where("id IS NOT NULL")
 
         return cls(derive)
 
     def view(self, view: View) -> DataFrame:
         """The rows of a gold view over these tables."""
         frames = {table.name: self.table(table) for table in view.tables}
-        return self.table(view.tables[0]).sparkSession.sql(view.query, **frames)
+        spark = self.table(view.tables[0]).sparkSession
+        return spark.sql(view.query, tasks=shuffle_tasks(spark), **frames)
 
     def view_size(self, view: View) -> int:
         """The number of rows in a view. The widest is counted per character, not built."""

@@ -15,7 +15,10 @@ from castmill.model import CHARACTER, EPISODE, LOCATION, Entity, Table
 
 @dataclass(frozen=True)
 class View:
-    """A named query over the silver tables of some entities, which it names in braces."""
+    """A named query over the silver tables of some entities, which it names in braces.
+
+    ``{tasks}`` stands for the session's number of shuffle partitions.
+    """
 
     name: str
     entities: tuple[Entity, ...]
@@ -73,39 +76,47 @@ LEGACY_CHARACTER_LOCATION = View(
 
 # Episodes times homes is the only join that multiplies rows, so it comes last and its output is
 # never shuffled. Adaptive execution sizes tasks by their input and cannot foresee that product, so
-# the busiest characters are salted: their episodes are dealt over lanes, their homes put in each.
-# The limit bounds that list for broadcasting; all other characters simply take one lane.
+# each character's product is cut into tiles of about 250 by 250, dealt over a stated number of
+# tasks. Joining on the tile's owner too carries a reader's filter on the character into the counts,
+# and the coalesce gives those a shuffle of their own, so that a lead's links can be split.
 CHARACTER_EPISODE_LOCATION = View(
     "character_episode_location_view",
     (CHARACTER, EPISODE, LOCATION),
     """
-    WITH busiest AS (
-        SELECT character_id, int(least(ceil(count(*) / 2000), 4096)) AS lanes
-        FROM {bridge_episode_character}
-        GROUP BY character_id HAVING count(*) > 2000
-        ORDER BY lanes DESC, character_id LIMIT 10000
+    WITH grid AS (
+        SELECT /*+ COALESCE({tasks}) */ character_id AS owner,
+               ceil(sum(episodes) / 250) AS height, ceil(sum(homes) / 250) AS width
+        FROM (
+            SELECT character_id, 1 AS episodes, 0 AS homes FROM {bridge_episode_character}
+            UNION ALL SELECT character_id, 0, 1 FROM {bridge_location_character}
+        )
+        GROUP BY character_id HAVING height > 0 AND width > 0
     ),
     appearance AS (
-        SELECT link.*, aired.episode_name, aired.air_date, aired.episode,
-               pmod(hash(link.episode_id), coalesce(lanes, 1)) AS lane
+        SELECT /*+ REPARTITION({tasks}, character_id, owner, tile_row, tile_column) */
+               link.*, aired.episode_name, aired.air_date, aired.episode, owner,
+               pmod(hash(link.episode_id), height) AS tile_row,
+               explode(sequence(0, width - 1)) AS tile_column
         FROM {bridge_episode_character} AS link
+        JOIN grid ON owner = link.character_id
         JOIN {dim_episode} AS aired ON aired.id = link.episode_id
-        LEFT JOIN busiest ON busiest.character_id = link.character_id
     ),
     residence AS (
-        SELECT link.*, who.character_name, who.status AS character_status,
+        SELECT /*+ REPARTITION({tasks}, character_id, owner, tile_row, tile_column) */
+               link.*, who.character_name, who.status AS character_status,
                who.type AS character_type, who.gender, home.location_name,
-               home.type AS location_type, home.dimension AS location_dimension,
-               explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane
+               home.type AS location_type, home.dimension AS location_dimension, owner,
+               explode(sequence(0, height - 1)) AS tile_row,
+               pmod(hash(link.location_id), width) AS tile_column
         FROM {bridge_location_character} AS link
-        JOIN {dim_character} AS who ON who.id = link.character_id
+        JOIN grid ON owner = link.character_id
         JOIN {dim_location} AS home ON home.id = link.location_id
-        LEFT JOIN busiest ON busiest.character_id = link.character_id
+        JOIN {dim_character} AS who ON who.id = link.character_id
     )
     SELECT character_id, episode_id, location_id, character_name, episode_name, location_name,
            character_status, character_type, gender, air_date, episode, location_type,
            location_dimension
-    FROM appearance JOIN residence USING (character_id, lane)
+    FROM appearance JOIN residence USING (character_id, owner, tile_row, tile_column)
     """,
 )
 

@@ -10,6 +10,7 @@ from castmill.model import EPISODE
 from castmill.operators.frames import splittable, union_all
 from castmill.operators.ranking import rank_by_count
 from castmill.operators.silver import Silver
+from castmill.operators.tiles import tiled_join
 from castmill.operators.views import CHARACTER_EPISODE_LOCATION
 
 
@@ -104,7 +105,11 @@ def home_year_rollup(silver: Silver) -> DataFrame:
     years = silver.appearances.groupBy("character_id", air_year).agg(F.count("*").alias("episodes"))
     homes = silver.residences.groupBy("character_id", *levels[:2]).agg(F.count("*").alias("homes"))
     characters = years.join(homes, "character_id")
-    episodes = silver.view(CHARACTER_EPISODE_LOCATION).select(*levels[:2], air_year, "episode_id")
+    episodes = tiled_join(
+        silver.appearances.select("character_id", air_year, "episode_id"),
+        homes.drop("homes"),
+        "character_id",
+    ).drop("character_id")
 
     detail_level = (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level")
     subtotals = [
@@ -167,7 +172,7 @@ def cohort_retention(silver: Silver) -> DataFrame:
 
 def main_residences(silver: Silver) -> DataFrame:
     """Per episode, the location where most of its cast lives, ties going to the lower id."""
-    housed = splittable(silver.residences.select("character_id").distinct(), "character_id")
+    housed = splittable(silver.residences.select("character_id").distinct())
     housed_casts = (
         silver.table(EPISODE.bridge)
         .join(housed, "character_id")

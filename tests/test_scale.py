@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castmill.jobs.load import store_silver
 from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, SILVER_TABLES
 from castmill.operators.bronze import bronze_from_pages, csv_records
 from castmill.operators.gates import gate_report
 from castmill.operators.silver import Silver, silver_rows
+from castmill.operators.tiles import pairs_within
 from castmill.operators.timeline import as_of_join, version_periods
 from castmill.operators.views import (
     CHARACTER_EPISODE,
@@ -32,6 +34,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The same, but with small partitions merged as they are by default.
+MERGING = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+
 EAGER_TO_SPLIT = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -56,20 +61,20 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def lopsided_silver(spark) -> Silver:
-    """Character 0 has a third of all appearances and lives in each of twenty locations."""
+def lopsided_silver(spark, episodes: int = 60_000, homes: int = 20) -> Silver:
+    """Character 0 has a third of all appearances and lives in every location."""
     text = "'text' AS {}".format
     bronze = {
         CHARACTER.bronze: spark.range(60_000).selectExpr(
             "string(id) AS id", *map(text, CHARACTER.bronze.columns[1:])
         ),
-        EPISODE.bronze: spark.range(60_000).selectExpr(
+        EPISODE.bronze: spark.range(episodes).selectExpr(
             "id",
             *map(text, ["name", "episode"]),
             "string(NULL) AS air_date",
             "string(array(0, id, id + 1)) AS char_ids",
         ),
-        LOCATION.bronze: spark.range(20).selectExpr(
+        LOCATION.bronze: spark.range(homes).selectExpr(
             "id", *map(text, ["name", "type", "dimension"]), "string(array(0, id)) AS char_ids"
         ),
     }
@@ -89,7 +94,8 @@ def test_a_silver_table_reads_only_its_columns_and_shuffles_once(inputs, table):
 def test_parsing_happens_once_in_the_jvm_and_without_a_shuffle(inputs, entity):
     from_json = plan_of(bronze_from_pages(inputs.landed(), entity))
     from_csv = plan_of(csv_records(inputs.staged(), entity.bronze).where("reason IS NULL"))
-    assert from_json.count("parseJson(") == from_csv.count("from_csv(") == 1
+    parses = [from_json.count(f"from_json(StructField({first},") for first in ("parts", "id")]
+    assert [*parses, from_csv.count("from_csv(")] == [1, 1, 1]
     assert f"EqualTo(endpoint,{entity.name})" in from_json
     assert not re.search("Exchange|Python|Pandas|Arrow", from_json + from_csv)
 
@@ -119,9 +125,42 @@ def test_the_leads_appearances_are_joined_in_many_tasks(spark):
     assert re.search(r"Join\(skew=true\) \[character_id", plan_of(total))
 
 
-def test_the_leads_rows_of_the_widest_view_come_from_many_tasks(spark):
-    with settings(spark, AS_IF_LARGE):
-        assert largest_task_share(lopsided_silver(spark).view(CHARACTER_EPISODE_LOCATION)) < 0.2
+@pytest.mark.parametrize("plan_settings", [AS_IF_LARGE, MERGING, {}])
+@pytest.mark.parametrize(("episodes", "homes"), [(60_000, 20), (2_000, 5_000), (2, 60_000)])
+def test_the_leads_rows_of_the_widest_view_come_from_many_tasks(
+    spark, plan_settings, episodes, homes
+):
+    with settings(spark, plan_settings):
+        view = lopsided_silver(spark, episodes, homes).view(CHARACTER_EPISODE_LOCATION)
+        assert largest_task_share(view) < 0.2
+
+
+def test_the_leads_links_meet_their_tile_counts_in_many_tasks(spark):
+    with settings(spark, AS_IF_LARGE | EAGER_TO_SPLIT):
+        total = lopsided_silver(spark).view(CHARACTER_EPISODE_LOCATION).groupBy().count()
+        total.collect()
+    assert re.search(r"Join\(skew=true\) \[character_id#\w+\], \[owner", plan_of(total))
+
+
+def test_a_filter_on_the_character_reaches_every_bridge_scan_of_the_widest_view(warehouse, inputs):
+    store_silver(warehouse, inputs.bronze, SILVER_TABLES)
+    view = warehouse.publish_view(CHARACTER_EPISODE_LOCATION).where("character_id = 77")
+    with settings(warehouse.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = re.findall(r"FileScan parquet \S*bridge_.*", plan_of(view))
+    assert scans and all("EqualTo(character_id,77)" in scan for scan in scans)
+
+
+def test_two_crowded_casts_are_paired_in_many_tasks(spark):
+    members = spark.range(8000).selectExpr("id % 2 AS episode_id", "id div 2 AS member")
+    pairs = pairs_within(members, "episode_id", "member", F.lit(4000))
+    assert pairs.count() == 4000 * 3999
+    assert largest_task_share(pairs) < 0.2
+
+
+def test_only_the_bodies_of_successes_are_read_from_the_log(inputs):
+    answers = inputs.service().answer(inputs.requests().select("url", "endpoint").distinct())
+    [scan] = re.findall(r"FileScan parquet \[[^]]*body.*", plan_of(answers))
+    assert "(status,200)" in scan
 
 
 def test_the_history_of_a_hot_id_comes_from_many_tasks(spark):
