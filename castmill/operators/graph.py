@@ -7,13 +7,13 @@ to the shared folder, which keeps plans short and lets the loop outlive lost exe
 
 from __future__ import annotations
 
-import math
+from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmill.operators.frames import splittable, tagged, union_all
-from castmill.runtime import materialize, materialize_counting
+from castmill.runtime import ScratchTable, materialize, materialize_counting
 
 _CHARACTER, _EPISODE = "character_id", "episode_id"
 _OPPOSITE = {_CHARACTER: _EPISODE, _EPISODE: _CHARACTER}
@@ -21,10 +21,13 @@ _OPPOSITE = {_CHARACTER: _EPISODE, _EPISODE: _CHARACTER}
 # Steps in one plan share their shuffles of the edges, but a lost executor costs all of them again.
 _STEPS_PER_WRITE = 7
 
+# A loop writes its edges anew once it is done with this share of them.
+_STALE_SHARE = 0.25
+
 
 def degrees(edges: DataFrame, side: str) -> DataFrame:
     """The ``degree`` of each node on one side."""
-    return splittable(edges.groupBy(side).agg(F.count("*").alias("degree")), side)
+    return splittable(edges.groupBy(side).agg(F.count("*").alias("degree")))
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     Neighbours are merged under leaders picked by hash until no link is left. That shrinks even a
     long chain by a constant factor per pass, so passes grow with the logarithm of its length.
     """
-    anchors = splittable(edges.groupBy(_EPISODE).agg(F.min(_CHARACTER).alias("b")), _EPISODE)
+    anchors = splittable(edges.groupBy(_EPISODE).agg(F.min(_CHARACTER).alias("b")))
     stars = edges.join(anchors, _EPISODE).withColumnRenamed(_CHARACTER, "a")
     links, remaining = materialize_counting(_simple_links(stars))
     merges = [materialize(_leaders(links, salt=0))]
@@ -54,27 +57,29 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return groups.toDF(_CHARACTER, "group")
 
 
-def hops_from(edges: DataFrame, start: DataFrame, levels_per_pruning: int = 8) -> DataFrame:
+def hops_from(edges: DataFrame, start: DataFrame, stale_share: float = _STALE_SHARE) -> DataFrame:
     """The least number of shared episodes, ``hops``, from the start to each character in reach.
 
-    A breadth-first search. Neighbours of one level lie in it, the one before or the next, so only
-    two levels are needed to tell which characters are new. The edges of finished characters are
-    dropped now and then, so a long thin tail doesn't cost a scan of everything per step.
+    A breadth-first search. An episode is done with once it has been crossed, and the edges shed
+    such episodes as soon as a large level is finished, so a long thin tail costs next to nothing.
+    Neighbours of one level lie in it, the one before or the next, so two levels tell who is new.
     """
-    levels = [start.select(_CHARACTER)]
-    while True:
-        episodes = edges.join(levels[-1], _CHARACTER, "left_semi").select(_EPISODE).distinct()
-        reached = edges.join(splittable(episodes, _EPISODE), _EPISODE, "left_semi")
-        fresh = reached.select(_CHARACTER).distinct()
-        frontier, size = materialize_counting(
-            fresh.join(union_all(levels[-2:]), _CHARACTER, "left_anti")
-        )
-        if not size:
-            return union_all(level.withColumn("hops", F.lit(n)) for n, level in enumerate(levels))
-        if len(levels) % levels_per_pruning == 0:
-            finished = union_all(levels[-levels_per_pruning:])
-            edges = materialize(edges.join(finished, _CHARACTER, "left_anti"))
-        levels.append(frontier)
+    found = ScratchTable(edges.sparkSession, f"{_CHARACTER} bigint, hops int")
+    level = previous = start.select(_CHARACTER)
+    carried, stale = edges.count(), 0
+    for hops in count():
+        found.append(level.withColumn("hops", F.lit(hops)))
+        entered = edges.join(level, _CHARACTER, "left_semi")
+        episodes = materialize(entered.select(_EPISODE).distinct())
+        crossed = edges.join(episodes, _EPISODE, "left_semi")
+        fresh = degrees(crossed, _CHARACTER).join(level.union(previous), _CHARACTER, "left_anti")
+        fresh, arrivals = materialize_counting(fresh, weight="degree")
+        if not arrivals:
+            return found.read()
+        previous, level, stale = level, fresh.select(_CHARACTER), stale + arrivals
+        if stale >= stale_share * carried:
+            edges, carried = materialize_counting(edges.join(episodes, _EPISODE, "left_anti"))
+            stale = 0
 
 
 def centrality(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -88,7 +93,7 @@ def centrality(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     def cross(scores: DataFrame, side: str) -> DataFrame:
         shares = scores.selectExpr(side, "earlier / degree AS earlier", "later / degree AS later")
-        passed_on = edges.join(splittable(shares, side), side)
+        passed_on = edges.join(splittable(shares), side)
         return passed_on.groupBy(_OPPOSITE[side]).agg(F.count("*").alias("degree"), *received)
 
     one = F.lit(1.0)
@@ -114,34 +119,50 @@ def centrality(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
 
 
-def core_characters(edges: DataFrame, least: int) -> DataFrame:
+def core_characters(edges: DataFrame, least: int, stale_share: float = _STALE_SHARE) -> DataFrame:
     """The characters of the largest subnetwork in which every degree is at least ``least``.
 
-    Returns each with its ``degree`` there. The sides weed each other until a pass drops nobody.
+    Returns each with its ``degree`` there. The sides take turns at dropping their weak nodes.
+    Degrees are counted once; after that only the neighbours of dropped nodes are counted down, and
+    the edges shed what has been dropped.
     """
+    is_weak = F.col("degree") < least
+    nodes, weak_links = {}, {}
 
-    def survivors(others: DataFrame, side: str) -> DataFrame:
-        left = edges.join(others, _OPPOSITE[side], "left_semi")
-        return degrees(left, side).where(F.col("degree") >= least)
+    def settle(side: str, counted: DataFrame) -> None:
+        doomed = F.when(is_weak, F.col("degree"))
+        nodes[side], weak_links[side] = materialize_counting(counted, weight=doomed)
 
-    core, size = materialize_counting(degrees(edges, _CHARACTER).where(F.col("degree") >= least))
-    previous_size = None
-    while size not in (0, previous_size):
-        previous_size = size
-        core, size = materialize_counting(survivors(survivors(core, _EPISODE), _CHARACTER))
-    return core
+    for side in _OPPOSITE:
+        settle(side, degrees(edges, side))
+    carried, stale = edges.count(), 0
+    for side, other in cycle(_OPPOSITE.items()):
+        if not any(weak_links.values()):
+            return nodes[_CHARACTER].where(~is_weak)
+        dropped = edges.join(nodes[side].where(is_weak), side, "left_semi")
+        losses = degrees(dropped, other).withColumnRenamed("degree", "lost")
+        lowered = nodes[other].join(losses, other, "left")
+        settle(other, lowered.selectExpr(other, "degree - zeroifnull(lost) AS degree"))
+        stale += weak_links[side]
+        nodes[side], weak_links[side] = nodes[side].where(~is_weak), 0
+        if stale >= stale_share * carried:
+            for end, kept in nodes.items():
+                edges = edges.join(kept, end, "left_semi")
+            edges, carried = materialize_counting(edges)
+            stale = 0
 
 
 def communities(edges: DataFrame, refinements: int = 1) -> tuple[DataFrame, DataFrame]:
     """The characters and the episodes, each with its ``degree`` and a ``community_id``.
 
-    Each episode starts in the community of its best-known character, passing over leads, who
-    appear everywhere. Then the sides take turns at joining a neighbouring community; nodes of one
-    side don't affect each other's choice, so they all choose at once.
+    A character's say falls smoothly as its degree rises past the usual one, since a lead, who
+    appears everywhere, tells nothing about an arc. Each episode starts in the community of the
+    character with the most say in all. Then the sides take turns at joining a neighbouring
+    community; nodes of one side don't affect each other's choice, so they all choose at once.
 
-    In the first sweep a node follows most of its neighbours, again without the leads, and ties go
-    to the larger community, which gathers up fragments. In each refinement it goes where it adds
-    most modularity (Barber, "Modularity and community detection in bipartite networks", 2007).
+    In the first sweep a node follows its neighbours by their say, and ties go to the larger
+    community, which gathers up fragments. In each refinement it goes where it adds most modularity
+    (Barber, "Modularity and community detection in bipartite networks", 2007).
     """
     weighted = edges
     for side in _OPPOSITE:
@@ -149,7 +170,9 @@ def communities(edges: DataFrame, refinements: int = 1) -> tuple[DataFrame, Data
         weighted = weighted.join(named, side)
     weighted, total = materialize_counting(weighted)
     fame = F.col(f"{_CHARACTER}_degree")
-    is_lead = fame > math.sqrt(total)
+    usual = weighted.agg(F.round(F.exp(F.avg(F.log(fame))), 3)).first()[0] or 1
+    # In whole numbers, so that sums don't depend on the order of the rows.
+    say = F.floor(1e6 / (1 + (fame / usual) ** 2))
 
     def choose(labels: DataFrame, side: str, refining: bool) -> DataFrame:
         other, degree = _OPPOSITE[side], f"{side}_degree"
@@ -157,20 +180,20 @@ def communities(edges: DataFrame, refinements: int = 1) -> tuple[DataFrame, Data
             votes, mass = F.count("*"), F.sum(f"{other}_degree")
             gain = F.expr(f"votes - {degree} * (mass / {max(total, 1)})")
         else:
-            votes, mass = F.count_if(~is_lead), F.count("*")
+            votes, mass = F.sum(say), F.count("*")
             gain = F.struct("votes", "mass")
         masses = labels.groupBy("community_id").agg(mass.alias("mass"))
         return materialize(
             weighted.join(labels.select(other, "community_id"), other)
             .groupBy(side, degree, "community_id")
             .agg(votes.alias("votes"))
-            .join(splittable(masses, "community_id"), "community_id")
+            .join(splittable(masses), "community_id")
             .groupBy(side, degree)
             .agg(F.max_by("community_id", F.struct(gain, "community_id")).alias("community_id"))
         )
 
     episodes = weighted.groupBy(_EPISODE, f"{_EPISODE}_degree").agg(
-        F.max_by(_CHARACTER, F.struct(~is_lead, fame, _CHARACTER)).alias("community_id")
+        F.max_by(_CHARACTER, F.struct(say * fame, _CHARACTER)).alias("community_id")
     )
     for sweep in range(1 + refinements):
         characters = choose(episodes, _CHARACTER, refining=sweep > 0)
@@ -208,7 +231,7 @@ def _leaders(links: DataFrame, salt: int) -> DataFrame:
 
     both_ways = links.toDF("node", "other").union(links.select("b", "a"))
     favourites = both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("favourite"))
-    onward = splittable(favourites, "node").toDF("favourite", "onward")
+    onward = splittable(favourites).toDF("favourite", "onward")
     goes_on = rank("onward") < rank("favourite")
     leader = F.when(goes_on, F.col("onward")).otherwise(F.col("favourite"))
     return favourites.join(onward, "favourite").select("node", leader.alias("leader"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from castmill.operators import graph
-from castmill.operators.overlaps import repeated_co_appearances, similar_casts
+from castmill.operators.overlaps import candidate_casts, repeated_co_appearances, similar_casts
 from castmill.plans import analytics
 from castmill.plans.warehouse_sql import CHARACTER_EPISODE_VIEW
 from tests.odd_inputs import LARGEST, NIGHT
@@ -78,9 +79,10 @@ def test_separation_counts_hops_from_the_lead(spark, serial):
     assert_rows(analytics.character_separation(spark, serial), expected)
 
 
-def test_dropping_finished_characters_changes_no_distance(spark):
+@pytest.mark.parametrize("stale_share", [0, 100])
+def test_dropping_crossed_episodes_changes_no_distance(spark, stale_share):
     start = frame(spark, [(40,)], "character_id bigint")
-    found = graph.hops_from(frame(spark, PAIRS, EDGE_SCHEMA), start, levels_per_pruning=2)
+    found = graph.hops_from(frame(spark, PAIRS, EDGE_SCHEMA), start, stale_share)
     assert_rows(found, distances(40).items())
 
 
@@ -123,6 +125,8 @@ def test_the_core_is_what_repeated_weeding_leaves(spark, serial):
     totals = Counter(character for character, _ in PAIRS)
     expected = [(id, count, totals[id]) for id, count in episodes.items()]
     assert_rows(analytics.core_cast(spark, serial), expected)
+    shedding_at_once = graph.core_characters(frame(spark, PAIRS, EDGE_SCHEMA), 3, stale_share=0)
+    assert_rows(shedding_at_once, episodes.items())
 
 
 def test_communities_find_planted_arcs_despite_a_lead(spark):
@@ -185,3 +189,25 @@ def test_similar_casts_are_exact_whether_held_in_arrays_or_not(spark, largest_ar
     assert (200, 201, 7, 0.7) in expected
     links = frame(spark, [(id, at) for at, cast in casts.items() for id in cast], EDGE_SCHEMA)
     assert_rows(similar_casts(links, largest_array=largest_array, tile_rows=3), expected)
+
+
+def test_similar_casts_of_all_sizes_are_found_at_any_threshold(spark):
+    draw = random.Random(5)
+    sizes = [*range(1, 75), *range(1, 25)]
+    casts = {n: set(draw.sample(range(size + size // 6 + 1), size)) for n, size in enumerate(sizes)}
+    links = frame(spark, [(id, at) for at, cast in casts.items() for id in cast], EDGE_SCHEMA)
+    for threshold in (Fraction(7, 10), Fraction(1, 3)):
+        expected = [
+            (a, b)
+            for (a, one), (b, other) in combinations(casts.items(), 2)
+            if len(one & other) >= threshold * len(one | other)
+        ]
+        found = similar_casts(links, threshold, smallest_cast=1)
+        assert_rows(found.select("episode_a", "episode_b"), expected)
+
+
+def test_recurring_casts_give_few_candidates(spark):
+    draw = random.Random(1)
+    rows = [(episode, sorted(draw.sample(range(60), 8))) for episode in range(8000)]
+    casts = frame(spark, rows, "digest bigint, members array<bigint>")
+    assert candidate_casts(casts, Fraction(7, 10)).count() < 250_000
