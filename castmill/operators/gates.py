@@ -6,10 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmill.operators.frames import literal_rows
+from castmill.functions.logic import any_of
+from castmill.operators.frames import literal_rows, tagged
 
 log = logging.getLogger(__name__)
 
@@ -60,30 +61,39 @@ def duplicate_flags(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg((F.count("*") > 1).cast("int").alias("indicator"))
 
 
-def gate_report(rows: DataFrame, by: Sequence[str] = (), **counted: Column) -> DataFrame:
+def gate_report(rows: DataFrame, by: Sequence[str] = (), key: Sequence[str] = ("id",)) -> DataFrame:
     """The gate's three counts and its verdict, from one scan, for the table or each group of it.
 
-    ``duplicate_keys`` counts repeated ids, not surplus rows, and null ids form one group. Each
-    condition in ``counted`` adds a column with the number of rows that meet it.
+    ``duplicate_keys`` counts repeated keys, not surplus rows, with null equal to null.
+    ``null_keys`` counts the rows with a null in any key column.
     """
     copies = F.col("copies")
-    per_id = rows.groupBy(*by, "id").agg(
-        F.count("*").alias("copies"),
-        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-    )
-    counts = per_id.groupBy(*by).agg(
+    parts = {f"_key{n}": F.col(_quoted(name)) for n, name in enumerate(key)}
+    per_key = rows.groupBy(*by, *(part.alias(name) for name, part in parts.items()))
+    counts = per_key.agg(F.count("*").alias("copies")).groupBy(*by)
+    return counts.agg(
         F.zeroifnull(F.sum(copies)).alias("total_rows"),
         F.count_if(copies > 1).alias("duplicate_keys"),
-        F.zeroifnull(F.sum(F.when(F.col("id").isNull(), copies))).alias("null_keys"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in counted),
-    )
-    verdict = (
+        F.zeroifnull(F.sum(F.when(any_of(map(F.isnull, parts)), copies))).alias("null_keys"),
+    ).withColumn("verdict", verdict())
+
+
+def verdict() -> Column:
+    """The first fault that a row of the gate's counts shows, or else ``passed``."""
+    return (
         F.when(F.col("total_rows") == 0, EMPTY)
         .when(F.col("duplicate_keys") > 0, "duplicate_keys")
         .when(F.col("null_keys") > 0, "null_keys")
         .otherwise(PASSED)
     )
-    return counts.withColumn("verdict", verdict)
+
+
+def gate_named(
+    spark: SparkSession, schema: str, name: str, key: Sequence[str] = ("id",)
+) -> DataFrame:
+    """`gate_report` for any table or view of the catalog, after its ``table_name``."""
+    rows = spark.table(f"{_quoted(schema)}.{_quoted(name)}")
+    return tagged(gate_report(rows, key=key), table_name=name)
 
 
 def enforced(report: DataFrame) -> DataFrame:
@@ -100,3 +110,7 @@ def run_gate(rows: DataFrame, table_name: str) -> GateResult:
     result = GateResult(table_name, **report.asDict())
     log.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
     return result
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

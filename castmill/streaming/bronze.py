@@ -12,15 +12,11 @@ from castmill.operators.pages import flatten, of_entity
 from castmill.runtime import persisted
 from castmill.sources.incremental import AppendTable
 from castmill.streaming.job import StreamJob
-from castmill.streaming.ledger import DayLedger, days_of
+from castmill.streaming.ledger import DayLedger
 
 
 class BronzeStream(StreamJob):
-    """The records of every successful response for an entity, each response exactly once.
-
-    A batch notes its responses as seen only after its rows and rejects are committed. A replay
-    thus either finds the same responses new again, or finds the batch already appended.
-    """
+    """The records of every successful response for an entity, each response exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity):
         super().__init__(spark, folder)
@@ -29,8 +25,7 @@ class BronzeStream(StreamJob):
         self.table = AppendTable(spark, self.path("table"), f"{origin}, {entity.bronze.schema}")
         evidence = f"{origin}, body string, reason string"
         self.rejects = AppendTable(spark, self.path("rejects"), evidence)
-        response = "response_id bigint, fetched_at timestamp_ntz"
-        self.seen = DayLedger(spark, self.path("seen"), response)
+        self.seen = DayLedger(spark, self.path("seen"), "response_id bigint")
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         pages = of_entity(responses, self.entity).where("status = 200")
@@ -42,10 +37,9 @@ class BronzeStream(StreamJob):
 
     def _apply(self, pages: DataFrame, batch_id: int) -> None:
         with persisted(pages):
-            seen = self.seen.read(days_of(pages)).select("response_id").distinct()
-            fresh = pages.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
+            fresh = self.seen.unseen(pages)
             records = fit_to_table(flatten(fresh, self.entity), self.entity.bronze)
             with persisted(records):
                 self.table.append(accepted(records), batch_id)
                 self.rejects.append(rejected(records), batch_id)
-            self.seen.append(pages.drop("body").distinct())
+            self.seen.note(fresh)

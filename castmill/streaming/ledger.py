@@ -1,54 +1,45 @@
 """A stream's memory of what it has seen, kept in files rather than in the state store.
 
 A row may come again, or for the first time, any number of days late, so no watermark could ever
-release state. The copies of a row share its ``fetched_at``, though. Filed by that day, the past
-costs a batch nothing except for the days that it touches.
+release state. The copies of a row share its ``fetched_at``, though, and numbers rise with arrival.
+Filed by day, the past costs a batch only those files that could hold one of its own numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from castmill.operators.frames import no_rows
 from castmill.storage import exists
 
-_DAYS = "collect_set(string(date(fetched_at))) AS days"
-
-
-def days_of(rows: DataFrame) -> list[str]:
-    """The days on which the rows were fetched. The calendar bounds their number."""
-    return rows.agg(F.expr(_DAYS)).first()[0]
-
 
 class DayLedger:
-    """Narrow rows with a ``fetched_at``, in a folder per ``pull_date``.
+    """The keys of rows with a ``fetched_at``, in a folder per day. A key begins with a number.
 
-    A replayed batch is appended again, so readers must count equal rows once.
+    A batch notes its rows last, after all else that it writes. A replay thus either finds the same
+    rows unseen again, or finds its writes already committed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, key_schema: str):
         self.spark = spark
         self.path = path
-        self.schema = f"{schema}, pull_date date"
-
-    def append(self, rows: DataFrame) -> list[str]:
-        """Add the rows, and return the days that they fall on as seen in the same pass."""
-        observation = Observation()
-        (
-            rows.withColumn("pull_date", F.col("fetched_at").cast("date"))
-            .hint("rebalance", "pull_date")
-            .observe(observation, F.expr(_DAYS))
-            .write.parquet(self.path, "append", "pull_date")
-        )
-        return list(observation.get["days"])
-
-    def read(self, days: Sequence[str]) -> DataFrame:
-        """The rows of some days. The folders of all other days are not even listed."""
-        folders = (f"{self.path}/pull_date={day}" for day in days)
+        self.schema = key_schema
+        self.key = StructType.fromDDL(key_schema).names
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One of the rows for each key that hasn't been noted. The calendar bounds their days."""
+        number, day = F.col(self.key[0]), F.expr("string(date(fetched_at))")
+        distinct = rows.dropDuplicates(self.key)
+        if not exists(self.spark, self.path):
+            return distinct
+        days, least, greatest = rows.agg(F.collect_set(day), F.min(number), F.max(number)).first()
+        folders = (f"{self.path}/day={day}" for day in days)
         written = [folder for folder in folders if exists(self.spark, folder)]
-        if not written:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*written)
+        seen = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*written)
+        return distinct.join(seen.where(number.between(least, greatest)), self.key, "left_anti")
+
+    def note(self, rows: DataFrame) -> None:
+        """Remember the rows' keys."""
+        keys = rows.select(*self.key, F.col("fetched_at").cast("date").alias("day"))
+        keys.hint("rebalance", "day").write.parquet(self.path, "append", "day")

@@ -11,57 +11,79 @@ from pyspark.sql.streaming import DataStreamWriter
 from castmill.functions.dates import hour_start
 from castmill.model import ENTITIES
 from castmill.operators.frames import tagged, union_all
-from castmill.operators.gates import gate_report
+from castmill.operators.gates import verdict
+from castmill.runtime import temporary_copies
+from castmill.sources.buckets import BUCKETS, BucketedTable
 from castmill.sources.incremental import UpsertTable
 from castmill.streaming.job import StreamJob
 from castmill.streaming.ledger import DayLedger
 
 
 class _Monitor(StreamJob):
-    """Notes each batch's facts in a ledger and recomputes the report for the days they fall on."""
+    """Adds each batch's unseen facts to stored totals. No earlier fact is ever counted again.
 
-    fact_schema: str
-    report_schema: str
-    report_key: tuple[str, ...]
+    Every write carries its batch's label, by which a replay knows what is done.
+    """
+
+    fact_key: str
+    totals_schema: str
+    totals_key: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = DayLedger(spark, self.path("ledger"), self.fact_schema)
-        self.table = UpsertTable(spark, self.path("table"), self.report_schema, self.report_key)
+        self.ledger = DayLedger(spark, self.path("ledger"), self.fact_key)
+        self.table = UpsertTable(spark, self.path("table"), self.totals_schema, self.totals_key)
 
     @abstractmethod
     def facts(self, *streams: DataFrame) -> DataFrame:
         """The few columns of the streams that the report needs."""
 
     @abstractmethod
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        """The report's rows for the distinct facts of some whole days."""
+    def count(self, facts: DataFrame, label: str) -> None:
+        """Bring the stored totals up to date with these facts, by way of `add`."""
 
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         return {"table": self.facts(*streams).writeStream.foreachBatch(self._apply)}
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def add(self, increase: DataFrame, label: str) -> None:
+        """Add to the totals of some keys; a column named ``max_...`` keeps the greater value."""
+        if self.table.folder.written_by(label):
+            return
+        key = list(self.totals_key)
+        combined = (
+            (F.max if name.startswith("max_") else F.sum)(name).alias(name)
+            for name in self.table.columns
+            if name not in key
+        )
+        both = union_all([self.table.read(), tagged(increase, touched=True)])
+        totals = both.groupBy(*key).agg(*combined, F.bool_or("touched").alias("touched"))
+        self.table.upsert(totals.where("touched"), label=label)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.append(batch)
-        self.table.upsert(self.summarize(self.ledger.read(days).distinct()))
+        with temporary_copies(self.spark) as store:
+            fresh = store(self.ledger.unseen(batch))
+            self.count(fresh, f"batch{batch_id}")
+            self.ledger.note(fresh)
 
 
 class DailyGate(_Monitor):
     """The quality gate on each entity's pulls of each day, with a count of those an hour late.
 
-    Takes the streams of character, episode and location updates, in that order.
+    Takes the streams of character, episode and location updates, in that order. How often each id
+    was pulled on each day is stored in ``buckets``, so a batch can tell which ids it makes repeat.
     """
 
-    fact_schema = (
-        "entity string, update_id bigint, fetched_at timestamp_ntz, id string, late boolean"
-    )
-    report_schema = (
+    fact_key = "update_id bigint, entity string"
+    totals_schema = (
         "entity string, pull_date date, total_rows bigint, duplicate_keys bigint, "
-        "null_keys bigint, late_rows bigint, verdict string"
+        "null_keys bigint, late_rows bigint"
     )
-    report_key = ("entity", "pull_date")
+    totals_key = ("entity", "pull_date")
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        super().__init__(spark, folder)
+        schema = "pull struct<entity: string, pull_date: date, id: string>, copies bigint"
+        self.pulls = BucketedTable(spark, self.path("pulls"), schema, ["pull"], buckets)
 
     def facts(self, *streams: DataFrame) -> DataFrame:
         columns = (
@@ -75,32 +97,56 @@ class DailyGate(_Monitor):
             for entity, updates in zip(ENTITIES, streams, strict=True)
         )
 
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        return gate_report(facts, by=self.report_key, late_rows=F.col("late"))
+    def count(self, facts: DataFrame, label: str) -> None:
+        if self.pulls.rows.folder.written_by(label):
+            return
+        pull = F.struct("entity", F.col("fetched_at").cast("date").alias("pull_date"), "id")
+        counted = facts.groupBy(pull.alias("pull")).agg(
+            F.count("*").alias("new"), F.count_if("late").alias("late")
+        )
+        earlier = self.pulls.look_up(counted, "pull").withColumnRenamed("copies", "earlier")
+        tallies = counted.join(earlier, "pull", "left").fillna({"earlier": 0})
+        increase = tallies.groupBy("pull.entity", "pull.pull_date").agg(
+            F.sum("new").alias("total_rows"),
+            F.expr("count_if(earlier < 2 AND earlier + new >= 2) AS duplicate_keys"),
+            F.expr("sum(if(pull.id IS NULL, new, 0)) AS null_keys"),
+            F.sum("late").alias("late_rows"),
+        )
+        self.add(increase, label)
+        self.pulls.upsert(tallies.selectExpr("pull", "earlier + new AS copies"), label=label)
+
+    def read(self) -> DataFrame:
+        return self.table.read().withColumn("verdict", verdict())
 
 
 class FetchHealth(_Monitor):
     """The service's failures and response times per endpoint and hour, from its responses."""
 
-    fact_schema = (
-        "response_id bigint, endpoint string, fetched_at timestamp_ntz, status int, elapsed_ms int"
-    )
-    report_schema = (
+    fact_key = "response_id bigint"
+    totals_schema = (
         "endpoint string, hour_start timestamp_ntz, requests bigint, successes bigint, "
-        "http_errors bigint, transport_errors bigint, mean_elapsed_ms double, max_elapsed_ms int"
+        "http_errors bigint, transport_errors bigint, timed bigint, elapsed_ms bigint, "
+        "max_elapsed_ms int"
     )
-    report_key = ("endpoint", "hour_start")
+    totals_key = ("endpoint", "hour_start")
 
     def facts(self, responses: DataFrame) -> DataFrame:
         return responses.select("response_id", "endpoint", "fetched_at", "status", "elapsed_ms")
 
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        status = F.col("status")
-        return facts.groupBy("endpoint", hour_start(F.col("fetched_at")).alias("hour_start")).agg(
+    def count(self, facts: DataFrame, label: str) -> None:
+        status, hour = F.col("status"), hour_start(F.col("fetched_at"))
+        increase = facts.groupBy("endpoint", hour.alias("hour_start")).agg(
             F.count("*").alias("requests"),
             F.count_if(status == 200).alias("successes"),
             F.count_if(status != 200).alias("http_errors"),
             F.count_if(status.isNull()).alias("transport_errors"),
-            F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+            F.count("elapsed_ms").alias("timed"),
+            F.sum("elapsed_ms").alias("elapsed_ms"),
             F.max("elapsed_ms").alias("max_elapsed_ms"),
         )
+        self.add(increase, label)
+
+    def read(self) -> DataFrame:
+        counts = self.table.columns[: self.table.columns.index("timed")]
+        mean = F.try_divide("elapsed_ms", "timed").alias("mean_elapsed_ms")
+        return self.table.read().select(*counts, mean, "max_elapsed_ms")

@@ -24,7 +24,8 @@ from castmill.operators.updates import (
     usable_updates,
 )
 from castmill.operators.views import CHARACTER_EPISODE
-from castmill.runtime import concurrently, materialize
+from castmill.runtime import concurrently, temporary_copies
+from castmill.sources.buckets import BUCKETS, BucketedTable
 from castmill.sources.incremental import UpsertTable
 from castmill.streaming.job import StreamJob
 
@@ -103,15 +104,20 @@ class AppearanceStream(_UpdateJob):
 
     Both streams enter one query, so a batch sees both sides at one point. It rewrites the gold rows
     of only those records that differ from their stored side, since most pulls of a lead change
-    nothing. The sides are stored last, so a replayed batch finds whatever is still undone.
+    nothing. The sides, and the links by character, lie in ``buckets`` by id, of which a batch reads
+    only those it needs. The sides are stored last, so a replayed batch finds what is still undone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
+
+        def side(name: str, schema: str, *key: str) -> BucketedTable:
+            return BucketedTable(spark, self.path(name), schema, key, buckets)
+
         episode_schema = f"{EPISODE.dimension.schema}, character_ids array<bigint>"
-        character_schema = CHARACTER.dimension.schema
-        self.characters = UpsertTable(spark, self.path("characters"), character_schema, ["id"])
-        self.episodes = UpsertTable(spark, self.path("episodes"), episode_schema, ["id"])
+        self.characters = side("characters", CHARACTER.dimension.schema, "id")
+        self.episodes = side("episodes", episode_schema, "id")
+        self.links = side("links", EPISODE.bridge.schema, "character_id", "episode_id")
         self.table = UpsertTable(spark, self.path("table"), _APPEARANCE_SCHEMA, EPISODE.bridge.key)
 
     def writers(
@@ -141,39 +147,53 @@ class AppearanceStream(_UpdateJob):
         return self.table.read()
 
     def _apply(self, newest: DataFrame, batch_id: int) -> None:
-        # The stream has a session of its own, whose frames a view cannot mix with stored tables.
-        batch = materialize(newest, reader=self.spark)
-        new_characters = _differing(batch.where(F.col("entity") == CHARACTER.name), self.characters)
-        new_episodes = _differing(batch.where(F.col("entity") == EPISODE.name), self.episodes)
-        self.table.upsert(self._gold_changes(new_characters, new_episodes), F.isnotnull("dropped"))
-        concurrently(
-            self.spark,
-            lambda: self.characters.upsert(new_characters),
-            lambda: self.episodes.upsert(new_episodes),
+        with temporary_copies(self.spark) as store:
+            batch = store(newest)
+            characters, episodes = concurrently(
+                self.spark,
+                lambda: store(_differing(batch, CHARACTER, self.characters)),
+                lambda: store(_differing(batch, EPISODE, self.episodes)),
+            )
+            pairs = store(self._touched_pairs(characters, episodes))
+            gone = F.col("change") == "dropped"
+            shown = pairs.where(~gone).drop("change")
+            tables = {
+                CHARACTER.dimension: _current(self.characters, characters, shown, "character_id"),
+                EPISODE.dimension: _current(self.episodes, episodes, shown, "episode_id"),
+                EPISODE.bridge: shown,
+            }
+            gold = union_all([Silver(tables.get).view(CHARACTER_EPISODE), pairs.where(gone)])
+            concurrently(
+                self.spark,
+                lambda: self.table.upsert(gold, F.isnotnull("change")),
+                lambda: self.links.upsert(pairs.where("change != 'kept'"), gone),
+            )
+            concurrently(
+                self.spark,
+                lambda: self.characters.upsert(characters),
+                lambda: self.episodes.upsert(episodes),
+            )
+
+    def _touched_pairs(self, characters: DataFrame, episodes: DataFrame) -> DataFrame:
+        """Each link that the new records have or had, as ``added``, ``kept`` or ``dropped``."""
+        had = link_pairs(self.episodes.look_up(episodes, "id"), EPISODE)
+        has = link_pairs(episodes, EPISODE)
+        change = F.when(F.isnull("had"), "added").when(F.isnull("has"), "dropped").otherwise("kept")
+        recast = tagged(had, had=True).join(tagged(has, has=True), self.table.key, "full")
+        elsewhere = self.links.look_up(characters, "id").join(
+            episodes.selectExpr("id AS episode_id"), "episode_id", "left_anti"
         )
+        changes = recast.select(*self.table.key, change.alias("change"))
+        return changes.unionByName(tagged(elsewhere, change="kept"))
 
-    def _gold_changes(self, new_characters: DataFrame, new_episodes: DataFrame) -> DataFrame:
-        """The gold rows that show one of the new records, and the pairs that these ``dropped``."""
-        episodes = self.episodes.read()
-        other_episodes = episodes.join(new_episodes, "id", "left_anti")
-        other_characters = self.characters.read().join(new_characters, "id", "left_anti")
-        new_links = link_pairs(new_episodes, EPISODE)
-        recast = link_pairs(other_episodes, EPISODE).join(
-            new_characters.selectExpr("id AS character_id"), "character_id", "left_semi"
-        )
-        tables = {
-            CHARACTER.dimension: other_characters.unionByName(new_characters),
-            EPISODE.dimension: other_episodes.unionByName(new_episodes),
-            EPISODE.bridge: new_links.unionByName(recast),
-        }
-        old_links = link_pairs(episodes.join(new_episodes, "id", "left_semi"), EPISODE)
-        dropped = tagged(old_links.join(new_links, self.table.key, "left_anti"), dropped=True)
-        return union_all([Silver(tables.get).view(CHARACTER_EPISODE), dropped])
+
+def _differing(batch: DataFrame, entity: Entity, side: BucketedTable) -> DataFrame:
+    """The entity's pulled records that are not stored just so."""
+    pulled = batch.where(F.col("entity") == entity.name).select(*side.columns)
+    return pulled.subtract(side.look_up(pulled, "id"))
 
 
-def _differing(pulled: DataFrame, side: UpsertTable) -> DataFrame:
-    """The pulled records that are not stored just so. Only their own ids' rows are compared."""
-    pulled = pulled.select(*side.columns)
-    if side.is_new():
-        return pulled
-    return materialize(pulled.subtract(side.read().join(pulled, "id", "left_semi")))
+def _current(side: BucketedTable, new: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
+    """A side's new records, and the stored ones that the pairs name besides."""
+    others = pairs.select(F.col(column).alias("id")).join(new, "id", "left_anti")
+    return new.unionByName(side.look_up(others, "id"))

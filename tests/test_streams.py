@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from castmill.model import CHARACTER
 from castmill.plans import streams, streams_sql
+from castmill.runtime import shared_folder
 from castmill.session import CLUSTER_SETTINGS
+from castmill.sources.buckets import BUCKETS
 from castmill.sources.inputs import SCHEMAS, Inputs
 from castmill.streaming.bronze import BronzeStream
+from castmill.streaming.ledger import DayLedger
 from castmill.streaming.upserts import AppearanceStream, DimensionStream
 from tests.odd_inputs import TABLES, at, character, episode
 from tests.support import arrow_table, assert_matches_sql, assert_rows, settings, stop_before_commit
@@ -90,7 +94,7 @@ def test_a_change_on_either_side_reaches_the_gold_rows(spark, tmp_path):
     assert_rows(after("episode_updates", 4, episode(1, [1], "Late")), [])
 
 
-@pytest.mark.parametrize("side", ["characters", "episodes"])
+@pytest.mark.parametrize("side", ["characters", "episodes", "links"])
 def test_a_stop_between_gold_and_its_sides_loses_nothing(spark, side, tmp_path, odd_folder):
     plan, folder, state = streams.stream_character_episode, tmp_path / "in", str(tmp_path / "state")
     first, second = deliveries(2)
@@ -101,6 +105,41 @@ def test_a_stop_between_gold_and_its_sides_loses_nothing(spark, side, tmp_path,
     assert_matches_sql(plan(spark, folder, state), JOBS[plan], odd_folder)
 
 
+def test_stops_between_the_daily_gates_writes_double_nothing(spark, tmp_path, odd_folder):
+    plan, folder, state = streams.stream_daily_gate, tmp_path / "in", str(tmp_path / "state")
+    first, second = deliveries(2)
+    deliver(folder, **first)
+    with stop_before_commit("state/pulls"), pytest.raises(StreamingQueryException):
+        plan(spark, folder, state)
+    failing_ledger = patch.object(DayLedger, "note", side_effect=OSError)
+    with failing_ledger, pytest.raises(StreamingQueryException):
+        plan(spark, folder, state)
+    deliver(folder, **second)
+    assert_matches_sql(plan(spark, folder, state), JOBS[plan], odd_folder)
+
+
+def test_a_batch_of_one_row_reads_only_its_buckets_and_leaves_no_scratch(spark, tmp_path):
+    folder, state = tmp_path / "inputs", tmp_path / "state"
+    deliver(
+        folder,
+        character_updates=[(n, at(1), at(1), *character(str(n)).values()) for n in range(200)],
+        episode_updates=[(n, at(1), at(1), *episode(n, [n]).values()) for n in range(200)],
+    )
+    streams.stream_character_episode(spark, folder, str(state))
+    [own] = spark.sql(f"SELECT pmod(hash(7L), {BUCKETS})").first()
+    files = state.glob("*/*/bucket=*/*.parquet")
+    others = [file for file in files if file.parent.name != f"bucket={own}"]
+    assert len(others) == 3 * (BUCKETS - 1)
+    for file in others:
+        file.write_text("made unreadable for the test")
+
+    scratch = set(Path(shared_folder(spark)).glob("*/*"))
+    deliver(folder, character_updates=[(999, at(2), at(2), *character("7", "Bea").values())])
+    gold = streams.stream_character_episode(spark, folder, str(state))
+    assert_rows(gold.groupBy("character_name").count(), [("Ana", 199), ("Bea", 1)])
+    assert set(Path(shared_folder(spark)).glob("*/*")) == scratch
+
+
 def test_pulls_that_change_nothing_rewrite_no_gold_row(spark, tmp_path):
     folder, state = tmp_path / "inputs", str(tmp_path / "state")
     for minute in (1, 2):
