@@ -1,58 +1,78 @@
 """Merging the updates pulled since a load into its silver tables.
 
-Give a merge all updates since that load: merging some again changes nothing, and a late one can
-only lose against a newer one that is merged with it.
+Beside each table lies a record of which pull every id shows. Updates may therefore be merged in
+any portions, in any order and repeatedly: an older one never undoes a newer one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmill.jobs.load import publish_gated
-from castmill.model import Entity
-from castmill.operators.frames import latest, rejected, splittable
+from castmill.model import SILVER_TABLES, Entity, Table
+from castmill.operators.frames import accepted, latest, rejected
 from castmill.operators.updates import (
     UPDATE_ORDER,
     faulty_links,
     link_lists,
     link_pairs,
     screen_link_updates,
-    screen_updates,
-    usable_updates,
+    sift_updates,
 )
-from castmill.runtime import concurrently, materialize
-from castmill.sources.warehouse import Warehouse
+from castmill.runtime import concurrently, map_concurrently, materialize
+from castmill.sources.warehouse import QUARANTINE, Warehouse
+
+
+def merge_updates(
+    warehouse: Warehouse, updates: Mapping[Entity, DataFrame]
+) -> dict[Table, DataFrame]:
+    """Merge some entities' updates into their dimensions and bridges, side by side.
+
+    Returns per table what `merge_dimension` or `merge_bridge` gives.
+    """
+
+    def merge(table: Table) -> DataFrame:
+        entity = SILVER_TABLES[table]
+        job = merge_bridge if table.is_bridge else merge_dimension
+        return job(warehouse, entity, updates[entity])
+
+    tables = [table for entity in updates for table in entity.silver_tables]
+    return dict(zip(tables, map_concurrently(warehouse.spark, merge, tables)))
 
 
 def merge_dimension(warehouse: Warehouse, entity: Entity, updates: DataFrame) -> DataFrame:
     """Give each id of the stored dimension its newest usable update. Nothing is deleted.
 
-    Returns the merged table with the winner's ``update_id`` and an ``action`` of ``inserted``,
-    ``updated`` or ``unchanged``.
+    Returns the merged table with an ``action`` of ``inserted``, ``updated`` or ``unchanged``, and
+    the ``update_id`` that won, if one of these updates did.
     """
     table = entity.dimension
     before = warehouse.read(table)
+    sifted = materialize(sift_updates(updates, entity))
+    newest = accepted(sifted).select(*table.columns, *UPDATE_ORDER)
+    winners = _not_outdated(warehouse, table, newest)
+    merged = before.join(winners, "id", "left_anti").unionByName(winners.select(*table.columns))
+    deliveries = F.explode(F.sequence(F.lit(1), "copies"))
+    unusable = rejected(sifted).withColumn("copy", deliveries).select("raw.*", "reason")
+    draft, _, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.draft(table, merged),
+        lambda: _note_pulls(warehouse, table, winners),
+        lambda: _add_rejects(warehouse, f"{table.name}_updates", unusable),
+    )
+    after = publish_gated(warehouse, draft)
+
     values = F.struct(*table.attributes)
     action = (
         F.when(F.isnull("old_values"), "inserted")
         .when(F.col("old_values") != values, "updated")
         .otherwise("unchanged")
     )
-    newest = (
-        latest(usable_updates(updates, entity), ["id"], UPDATE_ORDER)
-        .join(before.select("id", values.alias("old_values")), "id", "left")
-        .select(*table.columns, action.alias("action"), "update_id")
-    )
-    unusable = rejected(screen_updates(updates, entity)).select("raw.*", "reason")
-    winners, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(newest),
-        lambda: warehouse.quarantine(f"{table.name}_updates", unusable),
-    )
-    merged = before.join(winners, "id", "left_anti").unionByName(winners.select(*table.columns))
-    after = publish_gated(warehouse, warehouse.draft(table, merged))
-    actions = winners.select("id", "action", "update_id")
+    compared = winners.join(before.select("id", values.alias("old_values")), "id", "left")
+    actions = compared.select("id", action.alias("action"), "update_id")
     return after.join(actions, "id", "left").fillna({"action": "unchanged"})
 
 
@@ -65,20 +85,62 @@ def merge_bridge(warehouse: Warehouse, entity: Entity, updates: DataFrame) -> Da
     table = entity.bridge
     parent = table.key[0]
     before = warehouse.read(table)
-    winners = latest(link_lists(updates, entity), ["id"], UPDATE_ORDER)
-    updated = splittable(winners.select(F.col("id").alias(parent)), parent)
-    merged = before.join(updated, parent, "left_anti").unionByName(link_pairs(winners, entity))
+    newest = latest(link_lists(updates, entity), ["id"], UPDATE_ORDER)
     unusable = rejected(screen_link_updates(updates, entity))
     skipped = faulty_links(updates, entity).withColumnRenamed("problem", "reason")
-    after, _, _ = concurrently(
+    winners, _, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(_not_outdated(warehouse, table, newest)),
+        lambda: _add_rejects(warehouse, f"{table.name}_updates", unusable),
+        lambda: _add_rejects(warehouse, f"{table.name}_links", skipped),
+    )
+    untouched = before.join(winners.select(F.col("id").alias(parent)), parent, "left_anti")
+    draft, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.recreate(table, merged),
-        lambda: warehouse.quarantine(f"{table.name}_updates", unusable),
-        lambda: warehouse.quarantine(f"{table.name}_links", skipped),
+        lambda: warehouse.draft(table, untouched.unionByName(link_pairs(winners, entity))),
+        lambda: _note_pulls(warehouse, table, winners),
     )
+    after = publish_gated(warehouse, draft)
+
     change = F.when(F.isnull("was"), "added").when(F.isnull("stays"), "removed").otherwise("kept")
     return (
         before.withColumn("was", F.lit(True))
         .join(after.withColumn("stays", F.lit(True)), list(table.key), "full")
         .select(*table.key, change.alias("change_type"))
     )
+
+
+def _pulls(table: Table) -> Table:
+    """The table that names the update behind each merged id of a silver table."""
+    columns = [("id", "bigint"), ("fetched_at", "timestamp_ntz"), ("update_id", "bigint")]
+    return Table.of_types(table.layer, f"{table.name}_pulls", columns)
+
+
+def _not_outdated(warehouse: Warehouse, table: Table, newest: DataFrame) -> DataFrame:
+    """The updates that are no older than the one noted for their id.
+
+    A pull is noted before its rows are published and wins against its own note, so a merge that
+    stopped in between can simply run again.
+    """
+    if not warehouse.holds(_pulls(table)):
+        return newest
+    turn = F.struct(*UPDATE_ORDER)
+    noted = warehouse.read(_pulls(table)).select("id", turn.alias("noted"))
+    current = newest.join(noted, "id", "left").where(F.isnull("noted") | (turn >= F.col("noted")))
+    return current.drop("noted")
+
+
+def _note_pulls(warehouse: Warehouse, table: Table, winners: DataFrame) -> None:
+    pulls = _pulls(table)
+    rows = winners.select(*pulls.columns)
+    if warehouse.holds(pulls):
+        rows = rows.unionByName(warehouse.read(pulls).join(winners, "id", "left_anti"))
+    warehouse.recreate(pulls, rows)
+
+
+def _add_rejects(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Quarantine rows beside those of earlier merges, but no update a second time."""
+    if warehouse.folder(QUARANTINE, name).latest():
+        earlier = warehouse.quarantined(name)
+        rows = earlier.unionByName(rows.join(earlier, "update_id", "left_anti"))
+    warehouse.quarantine(name, rows)

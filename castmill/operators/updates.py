@@ -32,6 +32,21 @@ def usable_updates(updates: DataFrame, entity: Entity) -> DataFrame:
     return accepted(screen_updates(updates, entity)).drop("raw", "reason")
 
 
+def sift_updates(updates: DataFrame, entity: Entity) -> DataFrame:
+    """All that a merge needs of `screen_updates`, from one pass over them.
+
+    That is each id's newest usable update, and each unusable one with its number of ``copies``.
+    """
+    usable = F.isnull("reason")
+    screened = screen_updates(updates, entity).withColumn("raw", F.when(~usable, F.col("raw")))
+    newest = F.max_by(F.struct("*"), F.struct(*UPDATE_ORDER))
+    return (
+        screened.groupBy(usable, F.when(usable, F.col("id")).otherwise(F.col("update_id")))
+        .agg(newest.alias("newest"), F.count("*").alias("copies"))
+        .select("newest.*", "copies")
+    )
+
+
 def screen_link_updates(updates: DataFrame, entity: Entity) -> DataFrame:
     """Give a ``reason`` to updates that say nothing about links. An empty list says something."""
     reason = first_that_applies(

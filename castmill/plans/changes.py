@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from castmill.jobs.merge import merge_bridge, merge_dimension
-from castmill.model import CHARACTER, CHARACTER_HISTORY, ENTITIES, EPISODE, LOCATION, Entity
+from pyspark.sql import functions as F
+
+from castmill.jobs.load import store_silver
+from castmill.jobs.merge import merge_bridge, merge_dimension, merge_updates
+from castmill.model import (
+    CHARACTER,
+    CHARACTER_HISTORY,
+    ENTITIES,
+    EPISODE,
+    LOCATION,
+    SILVER_TABLES,
+    Entity,
+)
 from castmill.operators.bronze import bronze_from_pages
 from castmill.operators.dimensions import dimension_rows
 from castmill.operators.frames import tagged, union_all
+from castmill.operators.views import CHARACTER_EPISODE_LOCATION
 from castmill.reports import changes
 from castmill.sources.inputs import Inputs
 from castmill.sources.warehouse import Warehouse
@@ -31,9 +42,32 @@ def merge_episode_links(spark: SparkSession, folder: str) -> DataFrame:
     One row per pair stored before or after, as ``added``, ``removed`` or ``kept``. An empty list
     removes the whole cast, while a null list says nothing.
     """
+    return _merge_links(spark, folder, EPISODE)
+
+
+def merge_location_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the location bridge and give each updated location its newest residents.
+
+    Works like `merge_episode_links`. A character may have several homes.
+    """
+    return _merge_links(spark, folder, LOCATION)
+
+
+def merge_warehouse(
+    spark: SparkSession, folder: str, outage: tuple[str, str] = ("2025-06-12", "2025-06-22")
+) -> DataFrame:
+    """Keep all silver tables current by three merges, and read the widest view afterwards.
+
+    The updates received before the ``outage`` are merged first, then those after it, and last the
+    days missed. An older update in a later merge loses, so the order changes nothing.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    warehouse.recreate(EPISODE.bridge, inputs.silver().table(EPISODE.bridge))
-    return merge_bridge(warehouse, EPISODE, inputs.updates(EPISODE))
+    store_silver(warehouse, inputs.bronze, SILVER_TABLES)
+    warehouse.attach_all()
+    began, ended = (F.col("received_at") >= F.lit(day).cast("timestamp_ntz") for day in outage)
+    for portion in (~began, ended, began & ~ended):
+        merge_updates(warehouse, {kind: inputs.updates(kind).where(portion) for kind in ENTITIES})
+    return spark.table(warehouse.catalog_name(CHARACTER_EPISODE_LOCATION))
 
 
 def resident_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +116,9 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
         return tagged(changes.dimension_difference(old, new, table), entity=entity.name)
 
     return union_all(map(difference, ENTITIES))
+
+
+def _merge_links(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    store_silver(warehouse, inputs.bronze, [entity.bridge])
+    return merge_bridge(warehouse, entity, inputs.updates(entity))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from castmill.plans.layers_sql import UPDATES, WAREHOUSE, rebuilt_from
+from castmill.plans.layers_sql import UPDATES, WAREHOUSE, cleaned, emptied, rebuilt_from
 
 UPSERT_DIM_CHARACTER = f"""WITH {WAREHOUSE}, {UPDATES}
 SELECT pulled.* EXCLUDE (update_id, fetched_at),
@@ -15,13 +15,45 @@ FROM newest_characters AS pulled LEFT JOIN dim_character AS known ON known.id =
 UNION ALL
 SELECT *, 'unchanged', NULL FROM dim_character ANTI JOIN newest_characters USING (id)"""
 
-MERGE_EPISODE_LINKS = f"""WITH {WAREHOUSE}, {UPDATES},
-merged AS (
-    FROM bridge_episode_character WHERE episode_id NOT IN (SELECT id FROM episode_pulls)
-    UNION ALL SELECT id, character_id FROM episode_pull_links WHERE newest)
-SELECT *, 'added' AS change_type FROM (FROM merged EXCEPT FROM bridge_episode_character)
-UNION ALL SELECT *, 'removed' FROM (FROM bridge_episode_character EXCEPT FROM merged)
-UNION ALL SELECT *, 'kept' FROM (FROM bridge_episode_character INTERSECT FROM merged)"""
+
+def _merged_bridge(entity: str) -> str:
+    return f"""merged_{entity}_links AS (
+    FROM bridge_{entity}_character WHERE {entity}_id NOT IN (SELECT id FROM {entity}_pulls)
+    UNION ALL SELECT id, character_id FROM {entity}_pull_links WHERE newest)"""
+
+
+def _link_changes(entity: str) -> str:
+    before, after = f"FROM bridge_{entity}_character", f"FROM merged_{entity}_links"
+    return f"""WITH {WAREHOUSE}, {UPDATES}, {_merged_bridge(entity)}
+    SELECT *, 'added' AS change_type FROM ({after} EXCEPT {before})
+    UNION ALL SELECT *, 'removed' FROM ({before} EXCEPT {after})
+    UNION ALL SELECT *, 'kept' FROM ({before} INTERSECT {after})"""
+
+
+def _merged_dimension(entity: str, texts: str) -> str:
+    return f"""pulled_{entity} AS (
+        SELECT DISTINCT ON (int_id) int_id, clean
+        FROM ({cleaned(entity, emptied(entity, texts))}) WHERE fault IS NULL
+        ORDER BY int_id, fetched_at DESC, update_id DESC),
+    merged_{entity} AS (
+        SELECT int_id AS {entity}_id, unnest(clean) FROM pulled_{entity}
+        UNION ALL FROM dim_{entity} WHERE id NOT IN (SELECT int_id FROM pulled_{entity}))"""
+
+
+MERGE_EPISODE_LINKS = _link_changes("episode")
+MERGE_LOCATION_LINKS = _link_changes("location")
+
+MERGE_WAREHOUSE = f"""WITH {WAREHOUSE}, {UPDATES},
+{_merged_bridge("episode")}, {_merged_bridge("location")},
+{_merged_dimension("character", "name status type gender")},
+{_merged_dimension("episode", "name air_date episode")},
+{_merged_dimension("location", "name type dimension")}
+SELECT character_id, episode_id, location_id, character_name, episode_name, location_name,
+    status AS character_status, merged_character.type AS character_type, gender, air_date, episode,
+    merged_location.type AS location_type, dimension AS location_dimension
+FROM merged_episode_links JOIN merged_location_links USING (character_id)
+JOIN merged_character USING (character_id) JOIN merged_episode USING (episode_id)
+JOIN merged_location USING (location_id)"""
 
 RESIDENT_CHANGES = f"""WITH {WAREHOUSE}, {UPDATES},
 steps AS (

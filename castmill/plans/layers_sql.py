@@ -45,13 +45,14 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-def gate(table: str) -> str:
+def gate(table: str, key: tuple[str, ...] = ("id",)) -> str:
+    incomplete = " OR ".join(f"{name} IS NULL" for name in key)
     return f"""
     SELECT *, {VERDICT} AS verdict FROM (SELECT
         (SELECT count(*) FROM {table}) AS total_rows,
-        (SELECT count(*) FROM (SELECT id FROM {table} GROUP BY id HAVING count(*) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {", ".join(key)} HAVING count(*) > 1))
             AS duplicate_keys,
-        (SELECT count(*) FROM {table} WHERE id IS NULL) AS null_keys)"""
+        (SELECT count(*) FROM {table} WHERE {incomplete}) AS null_keys)"""
 
 
 VERDICT = """CASE WHEN total_rows = 0 THEN 'empty' WHEN duplicate_keys > 0 THEN 'duplicate_keys'
@@ -236,7 +237,8 @@ completed AS (
     FROM audit LEFT JOIN fetched ON fetched.url = audit.url)"""
 
 
-def _emptied(entity: str, names: str) -> str:
+def emptied(entity: str, names: str) -> str:
+    """The entity's distinct updates, with empty text in the named columns made null."""
     changes = ", ".join(f"""nullif("{name}", '') AS "{name}\"""" for name in names.split())
     return f"(SELECT DISTINCT * REPLACE ({changes}) FROM {entity}_updates)"
 
@@ -257,13 +259,13 @@ def _link_updates(entity: str) -> str:
 UPDATES = f"""
 character_versions AS (
     SELECT int_id AS id, unnest(clean), update_id, fetched_at
-    FROM ({cleaned("character", _emptied("character", "name status type gender"))})
+    FROM ({cleaned("character", emptied("character", "name status type gender"))})
     WHERE fault IS NULL),
 newest_characters AS (
     SELECT DISTINCT ON (id) * FROM character_versions ORDER BY id, fetched_at DESC, update_id DESC),
 episode_versions AS (
     SELECT id, unnest(clean), update_id, fetched_at
-    FROM ({cleaned("episode", _emptied("episode", "name air_date episode"))})
+    FROM ({cleaned("episode", emptied("episode", "name air_date episode"))})
     WHERE fault IS NULL AND characters IS NOT NULL),
 {_link_updates("episode")},
 {_link_updates("location")}"""
