@@ -62,7 +62,6 @@ class Refresh:
 
     Args:
         resume: Go on with the last run rather than start a new one.
-        keep_last_good: Replace an entity's silver tables only if all its new ones are sound.
         strict: Refuse a whole table for a single failed page or rejected row.
         skip_staging: Write no CSV, which saves a full copy of the data if nobody else reads it.
     """
@@ -73,7 +72,6 @@ class Refresh:
         entities: Iterable[Entity] = ENTITIES,
         *,
         resume: bool = False,
-        keep_last_good: bool = False,
         strict: bool = False,
         skip_staging: bool = False,
     ):
@@ -83,7 +81,6 @@ class Refresh:
         self.warehouse = replace(warehouse, run=f"run{run.number}")
         self.spark = warehouse.spark
         self.entities = tuple(entities)
-        self.keep_last_good = keep_last_good
         self.strict = strict
         self.skip_staging = skip_staging
 
@@ -128,7 +125,11 @@ class Refresh:
         return _assess(entity.bronze, self.warehouse.read(entity.bronze))
 
     def build_silver(self, entity: Entity) -> list[Outcome]:
-        """Draft the entity's dimension and bridge from its bronze table, check and publish them."""
+        """Draft the entity's dimension and bridge from its bronze table, check and publish them.
+
+        The tables of an earlier run are replaced only if all the new ones are sound, so the views
+        go on showing their last good rows.
+        """
 
         def draft_and_assess(table: Table) -> tuple[Draft, Outcome]:
             draft = self.draft(entity, table)
@@ -138,7 +139,7 @@ class Refresh:
 
         results = map_concurrently(self.spark, draft_and_assess, entity.silver_tables)
         outcomes = [outcome for _, outcome in results]
-        if self.keep_last_good and not all(outcome.succeeded for outcome in outcomes):
+        if not all(outcome.succeeded for outcome in outcomes) and self._has_earlier_tables(entity):
             return [
                 Outcome(outcome.object_name, BLOCKED) if outcome.succeeded else outcome
                 for outcome in outcomes
@@ -164,6 +165,10 @@ class Refresh:
         else:
             load_bronze(warehouse, entity, stage_pages(warehouse, entity, pages))
 
+    def _has_earlier_tables(self, entity: Entity) -> bool:
+        stored = filter(self.warehouse.holds, entity.silver_tables)
+        return not all(map(self.warehouse.published, stored))
+
     def _has_staged(self, entity: Entity) -> bool:
         return self.warehouse.staging(entity).folder.written_by(self.warehouse.run)
 
@@ -191,7 +196,7 @@ def reload_keeping_last_good(warehouse: Warehouse, pages: DataFrame) -> DataFram
     """
     spark = warehouse.spark
     counts = map_concurrently(spark, lambda table: warehouse.read(table).count(), SILVER_TABLES)
-    outcomes = Refresh(warehouse, keep_last_good=True).rebuild(pages)
+    outcomes = Refresh(warehouse).rebuild(pages)
 
     def describe(counted: tuple[Table, int]) -> dict:
         table, rows_before = counted

@@ -109,7 +109,7 @@ def test_an_entity_that_fails_keeps_its_last_good_tables(warehouse):
         "episode": page(episode(10, [1], air_date="soon")),
         "location": page(location(None)),
     }
-    report = refresh(warehouse, FakeService(later), keep_last_good=True)
+    report = refresh(warehouse, FakeService(later))
     statuses = [report[entity.dimension.name][0] for entity in ENTITIES]
     assert statuses == ["passed", "empty", "blocked"]
     for table in (*EPISODE.silver_tables, *LOCATION.silver_tables):
@@ -118,6 +118,14 @@ def test_an_entity_that_fails_keeps_its_last_good_tables(warehouse):
     assert_rows(view.select("character_name", "episode_name"), [("Renamed", "Arrival")])
 
 
+def test_a_view_reported_as_blocked_still_shows_its_last_good_rows(warehouse):
+    refresh(warehouse, FakeService(PAGES))
+    undated = page(episode(10, [3], air_date="soon"))
+    report = refresh(warehouse, FakeService(PAGES | {"episode": undated}))
+    assert report[CHARACTER_EPISODE.name] == ("blocked", None)
+    assert_rows(in_catalog(warehouse, CHARACTER_EPISODE), GOLD[CHARACTER_EPISODE.name])
+
+
 def test_a_strict_refresh_refuses_a_table_for_one_reject(warehouse):
     pages = {
         "character": page(character(1), character(2, "x" * 41)),
