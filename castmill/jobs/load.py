@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from castmill.model import Entity, Table
+from castmill.model import ENTITIES, SILVER_TABLES, Entity, Table
 from castmill.operators.bridges import complete_pairs, tally_pairs
 from castmill.operators.bronze import csv_records, fit_to_table
 from castmill.operators.constraints import strict_verdict
 from castmill.operators.dimensions import claims, dimension_rejects, settled_rows
-from castmill.operators.frames import accepted, rejected
+from castmill.operators.frames import accepted, rejected, union_all
 from castmill.operators.gates import run_gate
 from castmill.operators.pages import flatten, of_entity
-from castmill.operators.silver import Silver, silver_rows
-from castmill.runtime import map_concurrently, persisted
+from castmill.operators.silver import silver_rows
+from castmill.runtime import concurrently, map_concurrently, persisted
+from castmill.sources.files import read_whole_files
 from castmill.sources.warehouse import Draft, Warehouse
 
+_LOAD_REPORT = (
+    "table_name string, loaded_files bigint, rejected_files bigint, rejected_records bigint, "
+    "total_rows bigint, duplicate_keys bigint, null_keys bigint, verdict string"
+)
+
 
 def stage_pages(warehouse: Warehouse, entity: Entity, pages: DataFrame) -> DataFrame:
     """Flatten the entity's JSON pages into its staging CSV and return the rows read back."""
@@ -48,16 +57,44 @@ def load_bronze_pages(warehouse: Warehouse, entity: Entity, pages: DataFrame) ->
     return load_bronze(warehouse, entity, flatten(own, entity))
 
 
+def load_csv_folder(warehouse: Warehouse, path: str, suffix: str = ".csv") -> DataFrame:
+    """Recreate all three bronze tables from a folder of CSV files, and gate them.
+
+    Returns per table its loaded and rejected files, the records rejected from loaded files, and the
+    gate's report. A table that fails stays loaded. See `read_whole_files` for how files are named.
+    """
+    files = read_whole_files(warehouse.spark, path, suffix)
+    is_whole_file = F.col("reason") == "bad_header"
+
+    def load(entity: Entity) -> DataFrame:
+        gate = run_gate(load_bronze_files(warehouse, entity, files), entity.bronze.name)
+        accounts = warehouse.quarantined(gate.table_name).agg(
+            (of_entity(files, entity).count() - F.count_if(is_whole_file)).alias("loaded_files"),
+            F.count_if(is_whole_file).alias("rejected_files"),
+            F.count_if(~is_whole_file).alias("rejected_records"),
+        )
+        findings = {name: F.lit(value) for name, value in asdict(gate).items()}
+        return accounts.withColumns(findings).to(StructType.fromDDL(_LOAD_REPORT))
+
+    with persisted(files):
+        return union_all(map_concurrently(warehouse.spark, load, ENTITIES))
+
+
 def draft_silver(warehouse: Warehouse, table: Table, bronze: DataFrame) -> Draft:
-    """Write a dimension or bridge from bronze rows, without publishing it."""
+    """Write a dimension or bridge from bronze rows, and beside it its rejects; publish no rows."""
     if table.is_bridge:
-        with persisted(tally_pairs(bronze, table)) as pairs:
-            warehouse.quarantine(table.name, rejected(pairs))
-            return warehouse.draft(table, complete_pairs(pairs, table))
-    with persisted(claims(bronze, table)) as id_claims:
-        draft = warehouse.draft(table, settled_rows(id_claims))
-        warehouse.quarantine(table.name, dimension_rejects(bronze, table, id_claims))
-        return draft
+        tally = tally_pairs(bronze, table)
+        rows, rejects = complete_pairs(tally, table), rejected(tally)
+    else:
+        tally = claims(bronze, table)
+        rows, rejects = settled_rows(tally), dimension_rejects(bronze, table, tally)
+    with persisted(tally):
+        draft, _ = concurrently(
+            warehouse.spark,
+            lambda: warehouse.draft(table, rows),
+            lambda: warehouse.quarantine(table.name, rejects),
+        )
+    return draft
 
 
 def publish_gated(warehouse: Warehouse, draft: Draft) -> DataFrame:
@@ -73,10 +110,12 @@ def load_silver(warehouse: Warehouse, table: Table, bronze: DataFrame) -> DataFr
     return publish_gated(warehouse, draft_silver(warehouse, table, bronze))
 
 
-def store_silver(warehouse: Warehouse, silver: Silver, tables: Iterable[Table]) -> None:
-    """Recreate some tables, side by side, from silver rows that are already clean."""
-    rows = {table: silver.table(table) for table in tables}
-    map_concurrently(warehouse.spark, lambda table: warehouse.recreate(table, rows[table]), rows)
+def store_silver(
+    warehouse: Warehouse, bronze: Callable[[Entity], DataFrame], tables: Iterable[Table]
+) -> None:
+    """`load_silver` for some tables side by side, given each entity's bronze rows."""
+    rows = {table: bronze(SILVER_TABLES[table]) for table in tables}
+    map_concurrently(warehouse.spark, lambda load: load_silver(warehouse, *load), rows.items())
 
 
 def load_strictly(warehouse: Warehouse, table: Table, bronze: DataFrame) -> Row:

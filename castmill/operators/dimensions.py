@@ -11,7 +11,7 @@ from castmill.functions.ids import parse_integer
 from castmill.functions.logic import any_of, first_that_applies
 from castmill.functions.text import clean_text, normalize_category
 from castmill.model import Field, Table
-from castmill.operators.frames import accepted, computed_once, rejected, splittable
+from castmill.operators.frames import computed_once, rejected
 
 
 def typed_id(raw: DataFrame) -> Column:
@@ -62,14 +62,16 @@ def claims(raw: DataFrame, table: Table) -> DataFrame:
     """Per id, its number of faultless ``copies``, whether they ``agree``, and their ``values``.
 
     Rows agree exactly if the least equals the greatest. That takes a single shuffle, before which
-    each task has already reduced every id, however hot, to one row.
+    each task has already reduced every id, however hot, to one row. ``faults`` counts the other
+    rows; an id that has no others, such as null, agrees on nothing.
     """
-    values = F.struct(*table.attributes)
+    values = F.when(F.isnull("reason"), F.struct(*table.attributes))
     return (
-        accepted(candidates(raw, table))
+        candidates(raw, table)
         .groupBy("id")
         .agg(
-            F.count("*").alias("copies"),
+            F.count_if(F.isnull("reason")).alias("copies"),
+            F.count("reason").alias("faults"),
             (F.min(values) == F.max(values)).alias("agree"),
             F.min(values).alias("values"),
         )
@@ -87,8 +89,12 @@ def dimension_rows(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def dimension_rejects(raw: DataFrame, table: Table, id_claims: DataFrame) -> DataFrame:
-    """Every raw row that cannot enter the dimension, unchanged, with its ``reason``."""
-    contested = splittable(id_claims.where("NOT agree").select("id", "agree"), "id")
-    reason = F.coalesce("reason", F.when(~F.col("agree"), "conflicting_id"))
-    rows = candidates(raw, table).join(contested, "id", "left")
-    return rejected(rows.select("raw.*", reason.alias("reason")))
+    """Every raw row that cannot enter the dimension, unchanged, with its ``reason``.
+
+    Only the rows of ids that have a fault or a rival are cleaned again.
+    """
+    troubled = id_claims.where("faults > 0 OR NOT agree").selectExpr("id AS _id", "agree AS _agree")
+    suspects = raw.join(troubled, typed_id(raw).eqNullSafe(F.col("_id")))
+    reason = F.coalesce("reason", F.when(~F.col("raw._agree"), "conflicting_id"))
+    rows = candidates(suspects, table).select("raw.*", reason.alias("reason"))
+    return rejected(rows).drop("_id", "_agree")

@@ -27,7 +27,7 @@ from castmill.model import (
 from castmill.operators import gates, pages
 from castmill.operators.bridges import list_pieces
 from castmill.operators.bronze import bronze_from_pages
-from castmill.operators.frames import accepted, computed_once, tagged, union_all
+from castmill.operators.frames import accepted, tagged, union_all
 from castmill.operators.views import CHARACTER_LOCATION
 from castmill.sources.inputs import Inputs
 from castmill.sources.warehouse import Warehouse
@@ -59,14 +59,14 @@ def scan_json_envelope(spark: SparkSession, folder: str) -> DataFrame:
 def unnest_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record as JSON, with its page and its place there."""
     records = pages.unnest_records(Inputs(spark, folder).landed()).dropna(subset="record_no")
-    return records.select("url", "endpoint", "record_no", F.to_json("record").alias("record"))
+    return records.select("url", "endpoint", "record_no", "record")
 
 
 def json_field(spark: SparkSession, folder: str) -> DataFrame:
     """The ``error`` field of each logged response that has one."""
     responses = Inputs(spark, folder).table("api_responses")
-    parsed = computed_once(responses, document=documents.parse_document(F.col("body")))
-    error = documents.document_field(F.col("document"), "error", "string")
+    parsed = pages.inspect_pages(responses).where("state = 'ready'")
+    error = documents.text_at(F.col("body"), "error")
     return parsed.select("response_id", "status", error.alias("error")).dropna(subset="error")
 
 
@@ -94,9 +94,18 @@ def url_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_list_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """The residents of each pulled location, written as a bronze id list."""
-    encoded = ids.encode_id_list(F.array_compact(ids.link_pieces(F.col(LOCATION.link_key))))
-    return Inputs(spark, folder).updates(LOCATION).select("update_id", encoded.alias(ID_LIST))
+    """The residents of each pulled location, written as a bronze id list.
+
+    A list that is null, or has a null or too short link, gives null and the reason ``bad_links``.
+    """
+    pieces = ids.link_pieces(F.col(LOCATION.link_key)).alias("pieces")
+    pulled = Inputs(spark, folder).updates(LOCATION).select("update_id", pieces)
+    is_bad = ids.lacks_pieces(F.col("pieces"))
+    return pulled.select(
+        "update_id",
+        F.when(~is_bad, ids.encode_id_list(F.col("pieces"))).alias(ID_LIST),
+        F.when(is_bad, "bad_links").alias("reason"),
+    )
 
 
 def sink_csv_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,8 +123,9 @@ def load_csv_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_recreate(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze location table, created with its declared columns and the landed pages' rows."""
+    """A filled bronze location table, recreated with only the rows of the landed pages."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    warehouse.recreate(LOCATION.bronze, inputs.bronze(LOCATION))
     warehouse.recreate(LOCATION.bronze, bronze_from_pages(inputs.landed(), LOCATION))
     return spark.table(warehouse.catalog_name(LOCATION.bronze))
 
@@ -136,10 +146,12 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The location view, published over stored tables and read from the catalog by name."""
-    warehouse = Warehouse.scratch(spark)
-    store_silver(warehouse, Inputs(spark, folder).silver(), CHARACTER_LOCATION.tables)
+    """The location view, published while its bridge is empty and read once that is filled."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    store_silver(warehouse, inputs.bronze, [CHARACTER.dimension, LOCATION.dimension])
+    warehouse.recreate(LOCATION.bridge)
     warehouse.publish_view(CHARACTER_LOCATION)
+    store_silver(warehouse, inputs.bronze, [LOCATION.bridge])
     return spark.table(warehouse.catalog_name(CHARACTER_LOCATION))
 
 
@@ -230,12 +242,15 @@ def strip_list_syntax(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_to_array(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of each bronze episode's id list, joined by bars, and their number."""
+    """The pieces of each bronze episode's id list, joined by bars, and their number.
+
+    An empty list has 0 pieces, while a null list gives null.
+    """
     pieces = ids.decode_id_list(F.col(ID_LIST))
     return Inputs(spark, folder).bronze(EPISODE).select(
         "id",
         F.array_join(pieces, "|").alias("pieces"),
-        F.zeroifnull(F.array_size(pieces)).alias("piece_count"),
+        F.array_size(pieces).alias("piece_count"),
     )
 
 

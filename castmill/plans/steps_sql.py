@@ -35,7 +35,9 @@ FROM (SELECT update_id, unnest(characters) AS url FROM episode_updates)"""
 
 ID_LIST_ENCODE = """
 SELECT update_id,
-    if(quoted IS NULL, NULL, concat('[', array_to_string(quoted, ', '), ']')) AS char_ids
+    if(list_count(quoted) = len(quoted), concat('[', array_to_string(quoted, ', '), ']'), NULL)
+        AS char_ids,
+    if(char_ids IS NULL, 'bad_links', NULL) AS reason
 FROM (
     SELECT update_id, ['''' || string_split(url, '/')[6] || '''' FOR url IN residents] AS quoted
     FROM location_updates)"""
@@ -91,8 +93,8 @@ SELECT id, air_date, clean.air_date AS air_day FROM cleaned_episode"""
 STRIP_LIST_SYNTAX = "SELECT id, translate(char_ids, '[]''', '') AS stripped FROM bronze_episode"
 
 SPLIT_TO_ARRAY = f"""
-SELECT id, replace(nullif(stripped, ''), ',', '|') AS pieces,
-    coalesce(len(string_split(nullif(stripped, ''), ',')), 0)::INT AS piece_count
+SELECT id, replace(stripped, ',', '|') AS pieces,
+    if(stripped = '', 0, len(string_split(stripped, ',')))::INT AS piece_count
 FROM ({STRIP_LIST_SYNTAX})"""
 
 UNNEST_ARRAY = f"WITH {WAREHOUSE} SELECT id AS episode_id, piece, character_id FROM pieces_episode"

@@ -155,7 +155,7 @@ def _load(spark: SparkSession, folder: str, entity: Entity, table: Table) -> Dat
 
 def _publish(spark: SparkSession, folder: str, view: views.View) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    store_silver(warehouse, Inputs(spark, folder).silver(), view.tables)
+    store_silver(warehouse, Inputs(spark, folder).bronze, view.tables)
     return warehouse.publish_view(view)
 
 

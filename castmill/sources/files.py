@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmill.functions.csv_text import DIALECT
+from castmill.functions.text import empty_to_null
+from castmill.model import ENTITIES
+from castmill.operators.frames import union_all
 from castmill.sources.versions import VersionedFolder
 
 
@@ -63,18 +67,26 @@ class FileSet:
 
 
 def read_whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """One row per file that another tool left in a folder, fit to be converted or loaded.
+    """One row per file that another tool left under a folder, fit to be converted or loaded.
 
-    The letters that start a file's name are its ``endpoint``, as in ``episode.json`` and
-    ``episode-0042.csv``. The other columns are ``url``, ``file_name``, ``landed_at`` and ``body``.
-    Files of no bytes give no row.
+    A file's ``endpoint`` starts its name, as in ``episode-0042.csv``, or else is the name of its
+    folder, as in ``episode/`` and ``endpoint=episode/``. The other columns are ``url``,
+    ``file_name`` and ``body``, which is null for a file of no bytes.
     """
-    files = spark.read.text(str(path), wholetext=True, pathGlobFilter=f"*{suffix}")
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return files.select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.regexp_extract("_metadata.file_name", "^[A-Za-z]*", 0).alias("endpoint"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
-        F.col("value").alias("body"),
-    )
+    options = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
+    files = spark.read.text(str(path), wholetext=True, **options)
+    texts = files.selectExpr("_metadata.file_path AS url", "value AS body")
+    # Spark lists a file of no bytes but gives no row for it. Only paths are read to find these.
+    listed = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
+    filled = spark.read.load(str(path), "binaryFile", **options).select("_metadata.file_path")
+    hollow = listed.join(filled, _url_path("url") == _url_path("file_path"), "left_anti")
+
+    names = "|".join(entity.name for entity in ENTITIES)
+    places = rf"/({names})(?![A-Za-z])[^/]*$", rf"/(?:endpoint=)?({names})/[^/]*$"
+    endpoint = F.coalesce(*(empty_to_null(F.regexp_extract("url", place, 1)) for place in places))
+    file_name = F.substring_index("url", "/", -1)
+    return union_all([texts, hollow]).withColumns({"file_name": file_name, "endpoint": endpoint})
+
+
+def _url_path(column: str) -> Column:
+    return F.try_parse_url(column, F.lit("PATH"))

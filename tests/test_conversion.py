@@ -8,16 +8,17 @@ from pathlib import Path
 
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from castmill.jobs.load import load_bronze_files, stage_pages
+from castmill.jobs.load import load_bronze_files, load_csv_folder, stage_pages
 from castmill.model import CHARACTER, EPISODE, LOCATION
 from castmill.operators.bronze import csv_records
-from castmill.operators.pages import flatten
-from castmill.plans.steps import unnest_results
+from castmill.operators.pages import flatten, inspect_pages
+from castmill.plans.steps import id_list_encode, unnest_results
 from castmill.sources.files import read_whole_files
 from castmill.sources.warehouse import Warehouse
-from tests.odd_inputs import AWKWARD, TABLES, character, csv_file, episode, location, page
-from tests.support import assert_rows, frame, link
+from tests.odd_inputs import AWKWARD, NIGHT, TABLES, character, csv_file, episode, location, page
+from tests.support import assert_rows, frame, link, write_inputs
 
 VALUES = st.none() | st.text("a \"',\\\r\n\t#\x00\ufeffé🛰", max_size=5)
 RECORDS = st.lists(st.tuples(*[VALUES] * 6), min_size=20, max_size=40)
@@ -63,11 +64,47 @@ def test_staging_again_replaces_rows_and_rejects(spark, warehouse):
 
 
 def test_whole_numbers_become_their_digits(spark):
-    numbers = [0, -7, 2**31, 2**63, 10**20, 10**37]
+    numbers = [0, -7, 2**31, 2**63, 10**20, 10**37, 10**39 + 1, -(10**1100)]
     landed = pages(spark, CHARACTER, page(*map(character, numbers)))
     assert_rows(flatten(landed, CHARACTER).select("id"), [(str(number),) for number in numbers])
 
 
+def test_a_page_of_150_megabytes_gives_all_its_records(spark):
+    record = json.dumps(character(7, "x" * 1000))
+    records = F.concat(F.repeat(F.lit(f"{record},"), F.col("id").cast("int")), F.lit(record))
+    body = F.concat(F.lit('{"results": ['), records, F.lit("]}"))
+    landed = spark.range(149_999, 150_000, numPartitions=1).select(body.alias("body"))
+    inspected = inspect_pages(landed).select(F.length("body") > 150e6, "state", "record_count")
+    assert_rows(inspected, [(True, "ready", 150_000)])
+    assert_rows(flatten(landed, CHARACTER).groupBy("id", "reason").count(), [("7", None, 150_000)])
+
+
+def test_ignored_keys_of_any_size_cost_no_record_and_limits_have_their_own_reason(spark):
+    record, deep = json.dumps(character(1, status=None)), "[" * 1100 + "]" * 1100
+
+    def beside(entry: str) -> str:
+        return f'{{{entry}, "results": [{record}]}}'
+
+    def within(entry: str) -> str:
+        return f'{{"results": [{{{entry}, {record[1:]}]}}'
+
+    large = [f'"extra": "{"x" * 21_000_000}"', f'"extra": {"9" * 1100}']
+    readable = [*map(beside, large), *map(within, large), beside(f'"extra": {deep}')]
+    too_complex = [within(f'"extra": {deep}'), beside(f'"{"k" * 60_000}": 1')]
+    landed = pages(spark, CHARACTER, *readable, *too_complex)
+    assert_rows(inspect_pages(landed).select("state"), [("ready",)] * 7)
+    expected = [("1", None)] * 5 + [(None, "too_complex")] * 2
+    assert_rows(flatten(landed, CHARACTER).select("id", "reason"), expected)
+
+
+def test_a_list_with_a_bad_link_is_never_written_shorter(spark, tmp_path):
+    lists = [[link(1), link("2/")], [], None, [link(1), "a/b"], [None]]
+    pulls = [(n, NIGHT, NIGHT, 1, None, None, None, links) for n, links in enumerate(lists)]
+    encoded = id_list_encode(spark, write_inputs(tmp_path, {"location_updates": pulls}))
+    bad = [(n, None, "bad_links") for n in (2, 3, 4)]
+    assert_rows(encoded, [(0, "['1', '2']", None), (1, "[]", None), *bad])
+
+
 def test_rejected_pages_and_records_keep_their_json_and_a_reason(spark, warehouse):
     nested = {**episode(3), "characters": [{"url": link(1)}]}
     bracketed = {**episode(4), "characters": ["[/////9"]}
@@ -79,7 +116,7 @@ def test_rejected_pages_and_records_keep_their_json_and_a_reason(spark, warehous
         [
             ("0", 2, "not_an_object", "7"),
             ("0", 3, "missing_key", '{"id":2}'),
-            ("0", 4, "bad_links", json.dumps(nested, sort_keys=True, separators=(",", ":"))),
+            ("0", 4, "bad_links", json.dumps(nested, separators=(",", ":"))),
             ("1", None, "invalid_json", "{"),
             ("2", None, "no_results", "[]"),
         ],
@@ -122,6 +159,29 @@ def test_loading_a_folder_of_csv_files_keeps_rejects_with_reasons(spark, warehou
     )
 
 
+def test_a_whole_folder_is_loaded_gated_and_accounted_for(warehouse, tmp_path):
+    files = {
+        "character-1.csv": csv_file(HEADER, "123456", "23456", "23456"),
+        "character-2.csv": csv_file(HEADER, "123456"),
+        "character é #3.csv": "",
+        "episode/a b.csv": csv_file(EPISODE.bronze.columns, "12345"),
+        "episode/header.csv": csv_file(EPISODE.bronze.columns),
+        "episode/other.csv": "id,title\r\n",
+        "locations.csv": "",
+        "location.txt": "",
+    }
+    (tmp_path / "episode").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, newline="")
+    expected = [
+        ("bronze_character", 2, 1, 2, 2, 1, 0, "duplicate_keys"),
+        ("bronze_episode", 2, 1, 0, 1, 0, 0, "passed"),
+        ("bronze_location", 0, 0, 0, 0, 0, 0, "empty"),
+    ]
+    for _ in range(2):
+        assert_rows(load_csv_folder(warehouse, tmp_path), expected)
+
+
 def test_unnested_records_are_those_that_python_reads(spark, odd_folder):
     expected = {}
     for url, _, _, body in TABLES["landing_files"]:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from importlib import import_module
+from unittest.mock import patch
 
 import pytest
 
+from castmill.model import LOCATION, SILVER_TABLES
 from castmill.operators.constraints import ConstraintError
+from castmill.operators.views import GOLD_VIEWS, LEGACY_CHARACTER_LOCATION
 from castmill.plans.registry import PLANS
 from castmill.runtime import map_concurrently
-from tests.support import assert_matches_sql
+from castmill.sources.inputs import Inputs
+from castmill.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, assert_rows
 
 
 def sql_of(name: str) -> str | None:
@@ -38,4 +43,35 @@ def test_plan_without_sql_takes_odd_and_empty_inputs(spark, name, odd_folder, em
     results = map_concurrently(spark, run, [odd_folder, empty_folder])
     (odd_types, odd), (empty_types, empty) = results
     assert odd_types == empty_types
-    assert len(empty) == (len(odd) if name == "bronze_column_profile" else 0)
+    assert len(empty) == {"bronze_column_profile": len(odd), "crawl_pages": 3}.get(name, 0)
+
+
+def run_in(warehouse: Warehouse, name: str, folder: str):
+    with patch.object(Warehouse, "scratch", return_value=warehouse):
+        return PLANS[name](warehouse.spark, folder)
+
+
+def test_recreating_starts_from_a_filled_table(spark, warehouse, odd_folder):
+    run_in(warehouse, "table_recreate", odd_folder)
+    [dropped] = warehouse.obsolete_paths()
+    assert_rows(spark.read.parquet(dropped), Inputs(spark, odd_folder).bronze(LOCATION))
+
+
+def test_the_view_is_published_before_it_has_rows(warehouse, odd_folder):
+    publish, sizes = warehouse.publish_view, []
+    with patch.object(warehouse, "publish_view", lambda view: sizes.append(publish(view).count())):
+        assert run_in(warehouse, "view_publish", odd_folder).count() > 0
+    assert sizes == [0]
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        *((view.name, view.tables) for view in (*GOLD_VIEWS, LEGACY_CHARACTER_LOCATION)),
+        ("refresh_keep_last_good", SILVER_TABLES),
+    ],
+)
+def test_plans_that_store_silver_keep_its_rejects(warehouse, odd_folder, name, tables):
+    run_in(warehouse, name, odd_folder)
+    assert set(warehouse.all_quarantined()) >= {table.name for table in tables}
+    assert any(warehouse.quarantined(table.name).count() for table in tables)

@@ -69,7 +69,7 @@ def test_only_versions_behind_the_current_one_are_obsolete(spark, warehouse):
 
 
 def test_a_view_can_be_published_again_and_shows_current_rows(spark, warehouse, odd_folder):
-    store_silver(warehouse, Inputs(spark, odd_folder).silver(), CHARACTER_LOCATION.tables)
+    store_silver(warehouse, Inputs(spark, odd_folder).bronze, CHARACTER_LOCATION.tables)
     warehouse.publish_view(CHARACTER_LOCATION)
     assert warehouse.publish_view(CHARACTER_LOCATION).count() > 1
     warehouse.recreate(LOCATION.bridge, frame(spark, [(3, 1)], LOCATION.bridge.schema))
