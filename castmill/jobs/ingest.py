@@ -37,17 +37,27 @@ def fetch_all(warehouse: Warehouse, service: Service, requests: DataFrame) -> Da
     fetch log, one row per url.
     """
     answers = service.answer(requests.select("url", "endpoint").distinct())
-    landed = F.col("outcome") == LANDED
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     with persisted(judge_answers(answers, service.time_limit_ms)) as judged:
-        pages = judged.where(landed).withColumn("landed_at", now)
-        warehouse.landing.upsert(pages, label=warehouse.run)
-        failed = judged.where(~landed).selectExpr("url", "endpoint", "status", "outcome AS reason")
-        log, _ = concurrently(
-            warehouse.spark,
-            lambda: warehouse.draft(FETCH_LOG, judged.select(*FETCH_LOG.columns)),
-            lambda: warehouse.quarantine(FAILED_PAGES, failed),
-        )
+        land(warehouse, judged)
+        return log_fetches(warehouse, judged)
+
+
+def land(warehouse: Warehouse, judged: DataFrame) -> None:
+    """Put each valid document among `judge_answers` in place of its page's earlier one."""
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    pages = judged.where(F.col("outcome") == LANDED).withColumn("landed_at", now)
+    warehouse.landing.upsert(pages, label=warehouse.run)
+
+
+def log_fetches(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    """Replace the fetch log and the quarantine of failed pages; return the stored log."""
+    failed = judged.where(F.col("outcome") != LANDED)
+    reasons = failed.selectExpr("url", "endpoint", "status", "outcome AS reason")
+    log, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.draft(FETCH_LOG, judged.select(*FETCH_LOG.columns)),
+        lambda: warehouse.quarantine(FAILED_PAGES, reasons),
+    )
     warehouse.publish(log)
     return log.rows
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from castmill.operators.frames import latest, literal_rows
-from castmill.runtime import materialize
+from castmill.operators.frames import latest, literal_rows, union_all
+from castmill.runtime import ScratchTable, materialize
+
+# Where the catalogue service answers, unless a caller names another address.
+SERVICE_URL = "https://catalog.example/api"
+FIRST_PAGE = "?page=1"
 
 # An answer that takes longer than two minutes counts as none.
 TIME_LIMIT_MS = 120_000
@@ -38,9 +44,15 @@ class RecordedService:
     time_limit_ms: int = TIME_LIMIT_MS
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        """The answers are chosen without their bodies; only those of timely successes are read."""
         order = ["fetched_at", "response_id"]
-        log = self.responses.select("url", *order, "status", "elapsed_ms", "body")
-        return requests.join(latest(log, ["url"], order).drop(*order), "url", "left")
+        log = latest(self.responses.select("url", *order, "status", "elapsed_ms"), ["url"], order)
+        answers = materialize(requests.join(log, "url", "left"))
+        timely = F.zeroifnull("elapsed_ms") <= self.time_limit_ms
+        succeeded = F.col("status").eqNullSafe(200) & timely
+        bodies = self.responses.where(succeeded).select("response_id", "body")
+        whole = bodies.join(answers.where(succeeded), "response_id").dropDuplicates(["response_id"])
+        return union_all([answers.where(~succeeded), whole]).drop(*order)
 
 
 @dataclass(frozen=True)
@@ -50,22 +62,34 @@ class HttpService:
     Attributes:
         connections: Most requests in flight at once, across the cluster.
         open_url: Stands in for `urllib.request.urlopen`, say to add credentials or a proxy.
+        pages_per_task: About how many requests a lost task has to repeat.
     """
 
     connections: int = 8
     time_limit_ms: int = TIME_LIMIT_MS
     open_url: Callable = urlopen
+    pages_per_task: int = 1000
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Fetch now and store the answers, so that no later step can repeat a request."""
-        spread = requests.select("url", "endpoint").repartition(self.connections, "url")
+        requests = requests.select("url", "endpoint")
+        waves = math.ceil(requests.count() / (self.connections * self.pages_per_task))
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(max(waves, 1))))
+        queue = materialize(dealt.orderBy("wave"))
         fetch = _fetcher(self.open_url, self.time_limit_ms / 1000)
-        return materialize(spread.mapInPandas(fetch, _ANSWER_SCHEMA))
-
-
-def endpoint_requests(spark: SparkSession, base_url: str, endpoints: Sequence[str]) -> DataFrame:
-    """One request per endpoint, for a service that lists each entity on a single page."""
-    rows = ({"url": f"{base_url.rstrip('/')}/{name}", "endpoint": name} for name in endpoints)
+        answers = ScratchTable(requests.sparkSession, _ANSWER_SCHEMA)
+        for wave in range(waves):
+            spread = queue.where(F.col("wave") == wave).repartition(self.connections, "url")
+            answers.append(spread.mapInPandas(fetch, _ANSWER_SCHEMA))
+        return answers.read()
+
+
+def endpoint_requests(
+    spark: SparkSession, base_url: str, endpoints: Sequence[str], query: str = ""
+) -> DataFrame:
+    """One request per endpoint: for its only page, or with a ``query`` for its first."""
+    base_url = base_url.rstrip("/")
+    rows = ({"url": f"{base_url}/{name}{query}", "endpoint": name} for name in endpoints)
     return literal_rows(spark, rows, "url string, endpoint string")
 
 

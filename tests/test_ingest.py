@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from castmill.jobs.crawl import crawl
 from castmill.jobs.ingest import FAILED_PAGES, fetch_all, fetch_missing
 from castmill.operators.pages import audit_pages
 from castmill.sources.inputs import SCHEMAS, Inputs
-from castmill.sources.service import HttpService, endpoint_requests
+from castmill.sources.service import HttpService, RecordedService, endpoint_requests
 from castmill.sources.warehouse import Warehouse
 from tests.odd_inputs import NIGHT
 from tests.support import assert_rows, frame
@@ -39,7 +41,7 @@ def fake_service(log: Path, time_limit_ms: int = 60_000) -> HttpService:
         response.status = 204 if name == "quiet" else 200
         return response
 
-    return HttpService(2, time_limit_ms, open_url)
+    return HttpService(2, time_limit_ms, open_url, pages_per_task=2)
 
 
 def landed_before(spark, **bodies):
@@ -107,3 +109,32 @@ def test_a_second_ingest_leaves_the_same_documents(spark, odd_folder):
         fetch_missing(warehouse, inputs.service(), inputs.requests())
         documents.append(warehouse.landing.read().drop("landed_at"))
     assert_rows(*documents)
+
+
+def test_a_crawl_follows_next_links_and_asks_for_each_page_once(spark):
+    def leads_to(name: str) -> str:
+        return json.dumps({"paging": {"next": f"{BASE}/{name}"}, "results": [1]})
+
+    answers = {"start": leads_to("a"), "a": leads_to("b"), "b": leads_to("start")}
+    answers |= {"hollow": leads_to("gone"), "cut": "{}", "ready": "[2]"}
+    log = [(n, f"{BASE}/{to}", "x", NIGHT, 200, 1, answers[to]) for n, to in enumerate(answers)]
+    service = RecordedService(frame(spark, log, SCHEMAS["api_responses"]))
+    before = {"ready": leads_to("hollow"), "also": leads_to("start"), "hollow": "[]", "cut": "{"}
+    warehouse = Warehouse.scratch(spark, landed_before(spark, **before))
+    start_pages = endpoint_requests(spark, BASE, ["start", "ready", "cut"])
+    name = F.substring_index("url", "/", -1)
+
+    assert_rows(
+        crawl(warehouse, service, start_pages).select(name, "endpoint", "round_no", "outcome"),
+        [
+            ("start", "start", 1, "landed"),
+            ("hollow", "ready", 1, "landed"),
+            ("cut", "cut", 1, "landed"),
+            ("a", "start", 2, "landed"),
+            ("gone", "ready", 2, "unreachable"),
+            ("b", "start", 3, "landed"),
+        ],
+    )
+    documents = before | answers | {"ready": before["ready"]}
+    assert_rows(crawl(warehouse, service, start_pages).select(name), [("cut",), ("gone",)])
+    assert_rows(warehouse.landing.read().select(name, "body"), documents.items())
