@@ -1,23 +1,23 @@
-"""Stored forms of the gold layer for readers downstream."""
+"""Stored tables and files for readers downstream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmill.operators.frames import literal_rows, union_all
+from castmill.jobs.load import stage_pages
+from castmill.model import ENTITIES, GOLD_BY_YEAR, Entity
+from castmill.operators.frames import tagged, union_all
+from castmill.operators.pages import inspect_pages, of_entity
 from castmill.operators.silver import Silver
 from castmill.operators.views import CHARACTER_EPISODE_LOCATION
-from castmill.sources.files import JSON_LINES, FileSet
-from castmill.sources.incremental import UpsertTable
+from castmill.runtime import map_concurrently
+from castmill.sources.files import CSV, JSON_LINES, FileSet
 from castmill.sources.warehouse import Warehouse
+from castmill.storage import claim
 
-GOLD_BY_YEAR_SCHEMA = (
-    "character_id bigint, episode_id bigint, location_id bigint, character_name string, "
-    "episode_name string, location_name string, character_status string, character_type string, "
-    "gender string, air_date date, episode string, location_type string, "
-    "location_dimension string, air_year int"
-)
+# What Spark calls null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 EPISODE_DOCUMENT_SCHEMA = (
     "episode_id bigint, episode_name string, air_date date, "
@@ -25,26 +25,69 @@ EPISODE_DOCUMENT_SCHEMA = (
 )
 
 
-def gold_by_year(warehouse: Warehouse) -> UpsertTable:
-    """The widest view as a table with a folder per ``air_year``, which is null for undated rows."""
-    path = warehouse.path("gold", "character_episode_location_by_year")
-    return UpsertTable(warehouse.spark, path, GOLD_BY_YEAR_SCHEMA, ["air_year"], ["air_year"])
-
-
 def store_all_years(warehouse: Warehouse, silver: Silver) -> DataFrame:
-    """Rewrite the whole of `gold_by_year` and return it as stored."""
-    table = gold_by_year(warehouse)
-    table.replace(_in_even_files(_with_year(silver)))
-    return table.read()
+    """Store the widest view as a catalog table with a folder per ``air_year``, and return it.
+
+    The year of undated rows is null.
+    """
+    warehouse.recreate(GOLD_BY_YEAR, _in_even_files(_with_year(silver)))
+    return warehouse.spark.table(warehouse.catalog_name(GOLD_BY_YEAR))
 
 
 def store_one_year(warehouse: Warehouse, silver: Silver, year: int | None) -> DataFrame:
-    """Replace one year of `gold_by_year`, or with None its undated rows; return the whole table."""
-    table = gold_by_year(warehouse)
-    rows = _with_year(silver).where(F.col("air_year").eqNullSafe(year))
-    cleared = literal_rows(warehouse.spark, [{"air_year": year}], "air_year int")
-    table.upsert(_in_even_files(union_all([rows, cleared])), removal=F.isnull("character_id"))
-    return table.read()
+    """Replace one year of the stored table, or with None its undated rows; return the table.
+
+    Just that year's partition is overwritten. Castmill removes no file of an earlier run, though:
+    a table that another process wrote is first carried over into a new version.
+    """
+    name, is_year = warehouse.attach(GOLD_BY_YEAR), F.col("air_year").eqNullSafe(year)
+    rows = _in_even_files(_with_year(silver).where(is_year))
+    path = warehouse.folder(GOLD_BY_YEAR.layer, GOLD_BY_YEAR.name).latest_path()
+    if claim(warehouse.spark, path):
+        # INSERT OVERWRITE fails on the null year if it has no rows, so the folder is named here.
+        partition = f"{path}/air_year={_NULL_PARTITION if year is None else int(year)}"
+        rows.drop("air_year").write.parquet(partition, "overwrite")
+        warehouse.spark.catalog.recoverPartitions(name)
+    else:
+        warehouse.recreate(GOLD_BY_YEAR, warehouse.read(GOLD_BY_YEAR).where(~is_year).union(rows))
+    return warehouse.spark.table(name)
+
+
+def publish_entity_files(warehouse: Warehouse, pages: DataFrame, output: str) -> DataFrame:
+    """Publish each entity's ready pages as ``<entity>.json`` and their rows as ``<entity>.csv``.
+
+    Both are folders of parts for any reader: JSON Lines with a document per line, and CSV with a
+    header. Returns per ``path`` the documents and records read back. Paths that this process has
+    published are replaced; any other that exists is refused, before anything is written.
+    """
+    spark, output = warehouse.spark, str(output).rstrip("/")
+    paths = (f"{output}/{entity.name}.{kind}" for entity in ENTITIES for kind in ("json", "csv"))
+    for path in paths:
+        if not claim(spark, path):
+            raise FileExistsError(f"{path} is not from this run. Remove it, or publish elsewhere.")
+
+    def publish(entity: Entity) -> DataFrame:
+        json_path, csv_path = f"{output}/{entity.name}.json", f"{output}/{entity.name}.csv"
+        own = of_entity(pages, entity).select("url", "endpoint", "body")
+        ready = inspect_pages(own).where("state = 'ready'")
+        # In valid JSON a line break is only ever white space.
+        lines = ready.select(F.regexp_replace("body", r"[\r\n]\s*+", " "))
+        lines.write.mode("overwrite").text(json_path)
+        rows = stage_pages(warehouse, entity, ready)
+        rows.write.save(csv_path, CSV.name, "overwrite", **CSV.write_options)
+
+        documents = inspect_pages(spark.read.text(json_path).toDF("body")).agg(
+            F.count("*").alias("document_count"),
+            F.zeroifnull(F.sum("record_count")).alias("record_count"),
+        )
+        read_back = spark.read.load(csv_path, CSV.name, rows.schema, **CSV.read_options)
+        records = read_back.agg(F.count("*").alias("record_count"))
+        return union_all(
+            tagged(counts, path=f"{entity.name}.{kind}", endpoint=entity.name)
+            for kind, counts in (("json", documents), ("csv", records))
+        )
+
+    return union_all(map_concurrently(spark, publish, ENTITIES))
 
 
 def episode_documents(silver: Silver) -> DataFrame:

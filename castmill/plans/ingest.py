@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmill.jobs.ingest import fetch_all, fetch_missing
+from castmill.jobs.crawl import crawl
+from castmill.jobs.export import publish_entity_files
+from castmill.jobs.ingest import fetch_all, fetch_missing, requested_pages
 from castmill.jobs.load import load_bronze_files, stage_pages
-from castmill.model import CHARACTER, EPISODE, LOCATION, Entity
+from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, Entity
 from castmill.reports import landing
 from castmill.sources.inputs import Inputs
+from castmill.sources.service import FIRST_PAGE, SERVICE_URL, endpoint_requests
 from castmill.sources.warehouse import Warehouse
 
 
@@ -43,6 +46,34 @@ def ingest_if_missing(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_missing(warehouse, inputs.service(), inputs.requests())
 
 
+def crawl_pages(
+    spark: SparkSession, folder: str, start_pages: DataFrame | None = None
+) -> DataFrame:
+    """Complete the landing zone without a list of requests, by following the pages' next links.
+
+    One row per url that had to be requested, with the wave that found it. The ``start_pages``,
+    rows of ``url`` and ``endpoint``, default to each entity's first page.
+    """
+    inputs = Inputs(spark, folder)
+    if start_pages is None:
+        names = [entity.name for entity in ENTITIES]
+        start_pages = endpoint_requests(spark, SERVICE_URL, names, FIRST_PAGE)
+    log = crawl(Warehouse.scratch(spark, inputs.landed()), inputs.service(), start_pages)
+    return log.select("url", "endpoint", "round_no", "outcome", "record_count")
+
+
+def export_entity_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Complete the landing zone, and publish each entity's JSON and CSV under fixed paths.
+
+    One row per path under ``output``, with the documents and records that a reader finds there.
+    """
+    inputs = Inputs(spark, folder)
+    warehouse = Warehouse.scratch(spark, inputs.landed())
+    fetch_missing(warehouse, inputs.service(), inputs.requests())
+    pages = requested_pages(warehouse.landing.read(), inputs.requests())
+    return publish_entity_files(warehouse, pages, output or warehouse.path("published"))
+
+
 def convert_character_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the landed character pages into staging CSV.
 

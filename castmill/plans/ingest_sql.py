@@ -44,6 +44,15 @@ INGEST_IF_MISSING = f"""WITH {FETCHES}
 SELECT url, endpoint, state_before, "action", state AS state_after, record_count
 FROM ({parsed("completed")})"""
 
+EXPORT_ENTITY_FILES = f"WITH {FETCHES} " + " UNION ALL ".join(
+    f"""SELECT '{entity}.json' AS "path", '{entity}' AS endpoint, count(*) AS document_count,
+        coalesce(sum(record_count), 0)::BIGINT AS record_count
+    FROM ({parsed("completed")}) WHERE state = 'ready' AND endpoint = '{entity}'
+    UNION ALL
+    SELECT '{entity}.csv', '{entity}', NULL, count(*) FROM ({flat(entity, "completed")})"""
+    for entity in REQUIRED_KEYS
+)
+
 CONVERT_CHARACTER_CSV = flat("character", "landing_files")
 CONVERT_EPISODE_CSV = flat("episode", "landing_files")
 CONVERT_LOCATION_CSV = flat("location", "landing_files")

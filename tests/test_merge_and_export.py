@@ -5,18 +5,26 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import duckdb
 import pytest
-from pyspark.sql import functions as F
 
-from castmill.jobs.export import export_documents, store_all_years, store_one_year
+from castmill import storage
+from castmill.jobs.export import (
+    export_documents,
+    publish_entity_files,
+    store_all_years,
+    store_one_year,
+)
 from castmill.jobs.load import store_silver
-from castmill.jobs.merge import merge_bridge, merge_dimension
-from castmill.model import CHARACTER, EPISODE, LINKED_ENTITIES, SILVER_TABLES
+from castmill.jobs.merge import merge_bridge, merge_dimension, merge_updates
+from castmill.model import CHARACTER, EPISODE, GOLD_BY_YEAR, LINKED_ENTITIES, SILVER_TABLES
 from castmill.operators.constraints import ConstraintError
 from castmill.operators.silver import Silver
-from castmill.sources.inputs import Inputs
+from castmill.sources.inputs import SCHEMAS, Inputs
 from castmill.sources.jdbc import Database
-from tests.support import assert_rows, frame
+from castmill.sources.warehouse import Warehouse
+from tests.odd_inputs import at, episode, page
+from tests.support import Stopped, assert_rows, frame, stop_before_commit
 
 UNDATED_TABLES = [table for table in SILVER_TABLES if table != EPISODE.dimension]
 
@@ -28,7 +36,7 @@ def inputs(spark, odd_folder) -> Inputs:
 
 def test_merging_a_dimension_again_changes_nothing(warehouse, inputs):
     table = CHARACTER.dimension
-    store_silver(warehouse, inputs.silver(), [table])
+    store_silver(warehouse, inputs.bronze, [table])
     first = merge_dimension(warehouse, CHARACTER, inputs.updates(CHARACTER))
     second = merge_dimension(warehouse, CHARACTER, inputs.updates(CHARACTER))
     assert_rows(warehouse.read(table), first.select(*table.columns))
@@ -40,7 +48,7 @@ def test_merging_a_dimension_again_changes_nothing(warehouse, inputs):
 @pytest.mark.parametrize("entity", LINKED_ENTITIES, ids=lambda entity: entity.name)
 def test_merging_a_bridge_again_changes_nothing(warehouse, inputs, entity):
     table = entity.bridge
-    store_silver(warehouse, inputs.silver(), [table])
+    store_silver(warehouse, inputs.bronze, [table])
     first = merge_bridge(warehouse, entity, inputs.updates(entity))
     second = merge_bridge(warehouse, entity, inputs.updates(entity))
     assert_rows(warehouse.read(table), first.where("change_type != 'removed'").select(*table.key))
@@ -51,17 +59,78 @@ def test_merging_a_bridge_again_changes_nothing(warehouse, inputs, entity):
     assert {"repeated", "not_integer"} <= {row.reason for row in skipped.collect()}
 
 
+def episode_pulls(spark, *pulls: tuple[int, dict]):
+    rows = [(minute, at(minute), at(99), *record.values()) for minute, record in pulls]
+    return {EPISODE: frame(spark, rows, SCHEMAS["episode_updates"])}
+
+
+@pytest.mark.parametrize("stop_at", [None, "dim_episode", "bridge_episode_character_pulls"])
+def test_a_late_update_merged_alone_loses(spark, warehouse, stop_at):
+    for table in EPISODE.silver_tables:
+        warehouse.recreate(table)
+    newer = episode_pulls(spark, (5, episode(1, [], "Newer")), (6, episode(None)))
+    if stop_at:
+        with stop_before_commit(f"silver/{stop_at}"), pytest.raises(Stopped):
+            merge_updates(warehouse, newer)
+    merge_updates(warehouse, newer)
+
+    pulls = (3, episode(1, [7], "Late")), (2, episode(2, [8])), (1, episode(None))
+    late = episode_pulls(spark, *pulls)
+    merge_updates(Warehouse(spark, warehouse.root, warehouse.prefix), late)
+    names = warehouse.read(EPISODE.dimension).select("id", "episode_name")
+    assert_rows(names, [(1, "Newer"), (2, "Pilot")])
+    assert_rows(warehouse.read(EPISODE.bridge), [(2, 8)])
+    assert_rows(warehouse.quarantined("dim_episode_updates").select("update_id"), [(6,), (1,)])
+
+
 @pytest.mark.parametrize("year", [2011, None])
-def test_one_year_of_gold_can_be_replaced_alone(warehouse, inputs, year):
+def test_one_year_of_gold_can_be_replaced_alone(spark, warehouse, inputs, year):
     silver = inputs.silver()
-    whole = store_all_years(warehouse, silver)
-    assert any("/air_year=2011/" in file for file in whole.inputFiles())
-    assert_rows(store_one_year(warehouse, silver, year), whole)
+    whole = store_all_years(warehouse, silver).collect()
+    path = warehouse.folder(GOLD_BY_YEAR.layer, GOLD_BY_YEAR.name).latest_path()
+    own_folder = f"/air_year={year or '__HIVE_DEFAULT_PARTITION__'}/"
+    others = {file for file in spark.read.parquet(path).inputFiles() if own_folder not in file}
+    other_years = [row for row in whole if row.air_year != year]
+    assert 0 < len(other_years) < len(whole)
 
     emptied = Silver(lambda table: silver.table(table).limit(0))
-    other_years = whole.where(~F.col("air_year").eqNullSafe(year))
-    assert other_years.count() < whole.count()
-    assert_rows(store_one_year(warehouse, emptied, year), other_years)
+    for source, expected in [(silver, whole), (emptied, other_years), (silver, whole)]:
+        assert_rows(store_one_year(warehouse, source, year), expected)
+        assert_rows(spark.table(warehouse.catalog_name(GOLD_BY_YEAR)), expected)
+        assert_rows(spark.read.parquet(path), expected)
+        assert others <= set(spark.read.parquet(path).inputFiles())
+
+
+def test_replacing_a_year_removes_no_file_of_an_earlier_run(spark, warehouse, inputs, monkeypatch):
+    whole = store_all_years(warehouse, inputs.silver()).collect()
+    monkeypatch.setattr(storage, "_CLAIMED", set())
+    later = Warehouse(spark, warehouse.root, f"{warehouse.prefix}later_")
+    emptied = Silver(lambda table: inputs.silver().table(table).limit(0))
+    other_years = [row for row in whole if row.air_year != 2011]
+    assert_rows(store_one_year(later, emptied, 2011), other_years)
+    assert_rows(spark.read.parquet(*later.obsolete_paths()), whole)
+
+
+def test_published_files_hold_only_the_current_content_for_any_reader(spark, warehouse, tmp_path):
+    def publish(*bodies: str):
+        rows = [(str(number), "episode", body) for number, body in enumerate(bodies)]
+        pages = frame(spark, rows, "url string, endpoint string, body string")
+        return publish_entity_files(warehouse, pages, tmp_path).where("endpoint = 'episode'")
+
+    publish(page(episode(1)), page(episode(2)))
+    document = {"results": [episode(3, [1], "Two\nlines"), 7]}
+    report = publish(json.dumps(document, indent=2), "{}", "{")
+    assert_rows(report, [("episode.json", "episode", 1, 2), ("episode.csv", "episode", None, 1)])
+    lines = "".join(part.read_text() for part in tmp_path.glob("episode.json/part-*")).splitlines()
+    assert list(map(json.loads, lines)) == [document]
+    assert duckdb.read_csv(f"{tmp_path}/episode.csv/*.csv")["name"].fetchall() == [("Two\nlines",)]
+
+
+def test_publishing_refuses_a_path_that_it_did_not_write(warehouse, inputs, tmp_path):
+    (tmp_path / "location.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="location.csv"):
+        publish_entity_files(warehouse, inputs.landed(), tmp_path)
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]
 
 
 def test_episode_documents_are_plain_json_lines(warehouse, inputs):
