@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castmill.learning.casting import suggest_and_check
+from castmill.learning.quality import Quality, store_quality
 from castmill.learning.segments import segment_characters
 from castmill.learning.status import predict_status
 from castmill.model import ENTITIES, EPISODE
 from castmill.operators.frames import tagged, union_all
 from castmill.reports import cast, network, profiles
 from castmill.sources.inputs import Inputs
+from castmill.sources.warehouse import Warehouse
 
 
 def character_appearance_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,22 +178,32 @@ def frequent_characters(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.dominant_characters(Inputs(spark, folder).updates(EPISODE), EPISODE)
 
 
-def predict_character_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn whether characters are dead or alive, score them all, and log the test quality.
+def predict_character_status(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Learn whether characters are dead or alive, score them all, and store the test quality.
 
     Proposes a status where the source has none. Labelled characters whose id divides by 5 are held
-    out for testing.
+    out for testing; see `store_quality` for where ``status_model`` goes.
     """
-    return predict_status(Inputs(spark, folder).silver()).rows
+    result = predict_status(Inputs(spark, folder).silver())
+    quality = Quality("area_under_roc", result.test_auc, result.test_rows)
+    store_quality(warehouse or Warehouse.scratch(spark), "status_model", quality)
+    return result.rows
 
 
-def suggest_episode_cast(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest ten further characters per episode, and log how many hidden ones that recovers.
+def suggest_episode_cast(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Suggest ten further characters per episode, and store how many hidden ones that recovers.
 
     Points to characters probably missing from a list. Pairs whose ids add up to a multiple of 5 are
-    hidden for testing.
+    hidden for testing; see `store_quality` for where ``cast_model`` goes.
     """
-    return suggest_and_check(network.edges(Inputs(spark, folder).silver())).rows
+    result = suggest_and_check(network.edges(Inputs(spark, folder).silver()))
+    quality = Quality("recovered_share", result.recovered_share, result.hidden_pairs)
+    store_quality(warehouse or Warehouse.scratch(spark), "cast_model", quality)
+    return result.rows
 
 
 def character_segments(spark: SparkSession, folder: str) -> DataFrame:
