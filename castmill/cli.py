@@ -11,12 +11,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmill.jobs.merge import merge_bridge, merge_dimension
+from castmill.jobs import crawl as crawling
+from castmill.jobs.export import publish_entity_files
+from castmill.jobs.ingest import LANDED
+from castmill.jobs.load import load_csv_folder
+from castmill.jobs.merge import merge_updates
 from castmill.jobs.refresh import Refresh
 from castmill.model import ENTITIES, Entity, Table
-from castmill.operators.gates import run_gate
+from castmill.operators.gates import PASSED, gate_named
 from castmill.operators.silver import Silver
-from castmill.operators.views import views_over
+from castmill.operators.views import GOLD_VIEWS, views_over
 from castmill.plans.registry import PLANS
 from castmill.reports.audits import reject_counts
 from castmill.reports.registry import SILVER_REPORTS
@@ -25,10 +29,11 @@ from castmill.session import build_session
 from castmill.sources.files import read_whole_files
 from castmill.sources.inputs import Inputs
 from castmill.sources.jdbc import Database
-from castmill.sources.service import HttpService, endpoint_requests
+from castmill.sources.service import FIRST_PAGE, SERVICE_URL, HttpService, endpoint_requests
 from castmill.sources.warehouse import Warehouse
 
-_GATED = {table.name: table for entity in ENTITIES for table in (entity.bronze, entity.dimension)}
+_TABLES = [table for entity in ENTITIES for table in (entity.bronze, *entity.silver_tables)]
+_LAYER_OF = {item.name: item.layer for item in (*_TABLES, *GOLD_VIEWS)}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -41,6 +46,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if options.command == "run" and options.state and not options.plan.startswith("stream_"):
         parser.error("--state applies to streaming plans only")
+    if options.command == "gate" and not options.schema:
+        if not options.warehouse or options.table not in _LAYER_OF:
+            parser.error("name one of a --warehouse's tables or views, or give its --schema")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("castmill").setLevel(logging.INFO)
     if spark:
@@ -59,13 +67,14 @@ def refresh(spark: SparkSession, options: Namespace) -> int:
         _warehouse(spark, options),
         entities,
         resume=options.resume,
-        keep_last_good=options.keep_last_good,
         strict=options.strict,
         skip_staging=options.skip_staging,
     )
     live = HttpService(options.connections)
     if options.json_files:
         outcomes = job.rebuild(read_whole_files(spark, options.json_files, ".json"))
+    elif options.landed:
+        outcomes = job.rebuild(job.warehouse.landing.read())
     elif options.service_url:
         names = [entity.name for entity in entities]
         requests = endpoint_requests(spark, options.service_url, names)
@@ -79,26 +88,62 @@ def refresh(spark: SparkSession, options: Namespace) -> int:
     return 0 if all(outcome.succeeded for outcome in outcomes.values()) else 1
 
 
+def crawl(spark: SparkSession, options: Namespace) -> int:
+    """Land the pages that each entity's first page leads to; fail if one cannot be fetched."""
+    names = [entity.name for entity in _entities(options)]
+    start_pages = endpoint_requests(spark, options.service_url, names, FIRST_PAGE)
+    live = HttpService(options.connections)
+    service = Inputs(spark, options.inputs).service() if options.inputs else live
+    log = crawling.crawl(_warehouse(spark, options), service, start_pages)
+    counts = sorted(log.groupBy("endpoint", "outcome").count().collect())
+    for row in counts:
+        _print(*row)
+    return 0 if all(row.outcome == LANDED for row in counts) else 1
+
+
+def load(spark: SparkSession, options: Namespace) -> int:
+    """Recreate the bronze tables from a folder of CSV files; fail unless all pass their gate."""
+    tables = load_csv_folder(_warehouse(spark, options), options.csv_files).collect()
+    for table in tables:
+        _print(table.table_name, table.verdict, table.total_rows)
+        for account in ("loaded_files", "rejected_files", "rejected_records"):
+            _print("", account, table[account])
+    return 0 if all(table.verdict == PASSED for table in tables) else 1
+
+
 def merge(spark: SparkSession, options: Namespace) -> int:
-    """Merge the updates pulled since the last refresh into the silver tables."""
-    warehouse, inputs = _warehouse(spark, options), Inputs(spark, options.inputs)
-    for entity in _entities(options):
-        updates = inputs.updates(entity)
-        for table in entity.silver_tables:
-            if table.is_bridge:
-                kinds = merge_bridge(warehouse, entity, updates).groupBy("change_type")
-            else:
-                kinds = merge_dimension(warehouse, entity, updates).groupBy("action")
-            for kind, rows in sorted(kinds.count().collect()):
-                _print(table.name, kind, rows)
+    """Merge pulled updates into the silver tables, in whatever portions and order they come."""
+    inputs = Inputs(spark, options.inputs)
+    updates = {entity: inputs.updates(entity) for entity in _entities(options)}
+    for table, changes in merge_updates(_warehouse(spark, options), updates).items():
+        kinds = changes.groupBy("change_type" if table.is_bridge else "action")
+        for kind, rows in sorted(kinds.count().collect()):
+            _print(table.name, kind, rows)
     return 0
 
 
 def gate(spark: SparkSession, options: Namespace) -> int:
-    """Gate a stored table; fail if it is empty or has a repeated or null id."""
-    result = run_gate(_warehouse(spark, options).read(_GATED[options.table]), options.table)
+    """Gate any table or view; fail if it is empty or has a repeated or null key."""
+    if options.warehouse:
+        _warehouse(spark, options).attach_all()
+    schema = options.schema or options.prefix + _LAYER_OF[options.table]
+    [result] = gate_named(spark, schema, options.table, options.key or ["id"]).collect()
     _print(result.table_name, result.verdict, result.total_rows)
-    return 0 if result.passed else 1
+    return 0 if result.verdict == PASSED else 1
+
+
+def publish(spark: SparkSession, options: Namespace) -> int:
+    """Publish each entity's landed pages and their rows as <entity>.json and <entity>.csv."""
+    warehouse = _warehouse(spark, options)
+    for row in publish_entity_files(warehouse, warehouse.landing.read(), options.output).collect():
+        _print(row.path, "published", row.record_count)
+    return 0
+
+
+def path(spark: SparkSession, options: Namespace) -> int:
+    """Print the folder that holds the current files of a table or of an entity's staging CSV."""
+    print(_warehouse(spark, options).folder(options.layer, options.name).latest_path())
+    return 0
 
 
 def rejects(spark: SparkSession, options: Namespace) -> int:
@@ -128,8 +173,8 @@ def export(spark: SparkSession, options: Namespace) -> int:
 
 def obsolete(spark: SparkSession, options: Namespace) -> int:
     """List the superseded folders, which a retention policy may expire."""
-    for path in _warehouse(spark, options).obsolete_paths():
-        print(path)
+    for folder in _warehouse(spark, options).obsolete_paths():
+        print(folder)
     return 0
 
 
@@ -157,7 +202,7 @@ def _layer(warehouse: Warehouse, layer: str, entities: Sequence[Entity]) -> dict
 
 
 def _print(name: str, status: str, rows: int | None) -> None:
-    print(f"{name:<36}{status:<16}{'' if rows is None else rows}".rstrip())
+    print(f"{name:<36}{status:<18}{'' if rows is None else rows}".rstrip())
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -190,21 +235,41 @@ def _parser() -> ArgumentParser:
     source.add_argument("--inputs", help="folder with page_requests and api_responses")
     source.add_argument("--service-url", help="fetch one page per entity from this address")
     source.add_argument("--json-files", help="fetch nothing; read <entity>*.json from this folder")
+    source.add_argument("--landed", action="store_true", help="fetch nothing; use all landed pages")
     own.add_argument("--connections", type=int, default=8, help="most requests at once")
     for flag, meaning in {
         "--live": "send page_requests over HTTP instead of replaying api_responses",
         "--refetch": "fetch pages that have a usable file too",
         "--resume": "go on with the last run",
-        "--keep-last-good": "replace an entity's silver tables only if all new ones are sound",
         "--strict": "refuse a whole table for one failed page or rejected row",
         "--skip-staging": "load bronze straight from the pages, without writing CSV",
     }.items():
         own.add_argument(flag, action="store_true", help=meaning)
 
+    own = command(crawl, stored, chosen)
+    own.add_argument("--service-url", default=SERVICE_URL, help="where the first pages are")
+    own.add_argument("--inputs", help="replay this folder's api_responses instead of using HTTP")
+    own.add_argument("--connections", type=int, default=8, help="most requests at once")
+
+    own = command(load, stored)
+    own.add_argument("--csv-files", required=True, help="folder of <entity>*.csv or <entity>/*.csv")
+
     own = command(merge, stored, chosen)
     own.add_argument("--inputs", required=True, help="folder with the <entity>_updates tables")
 
-    command(gate, stored).add_argument("table", choices=_GATED)
+    own = command(gate)
+    own.add_argument("table", help="name of a table or view")
+    own.add_argument("--schema", help="its schema; by default its layer in the warehouse")
+    own.add_argument("--key", action="append", help="a key column; by default id")
+    own.add_argument("--warehouse", help="root of a warehouse that the catalog should know first")
+    own.add_argument("--prefix", default="", help="put before its catalog databases' names")
+
+    command(publish, stored).add_argument("--output", required=True, help="folder for the files")
+
+    own = command(path, stored)
+    own.add_argument("layer", choices=["staging", "bronze", "silver", "gold", "quarantine"])
+    own.add_argument("name", help="the table, or in staging the entity")
+
     command(rejects, stored)
 
     own = command(report, stored, result)

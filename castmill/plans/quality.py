@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmill.jobs.load import load_strictly
+from castmill.jobs.load import load_strictly, store_silver
 from castmill.model import (
     CHARACTER,
     CHARACTER_REQUESTS,
     ENTITIES,
+    EPISODE,
     LINKED_ENTITIES,
     SILVER_TABLES,
     Entity,
@@ -18,15 +19,21 @@ from castmill.model import (
 )
 from castmill.operators import constraints, dimensions
 from castmill.operators.frames import literal_rows, tagged, union_all
-from castmill.operators.gates import enforced, gate_report
+from castmill.operators.gates import enforced, gate_named, gate_report
 from castmill.operators.updates import faulty_links
+from castmill.operators.views import CHARACTER_EPISODE
 from castmill.reports import audits
 from castmill.runtime import map_concurrently
 from castmill.sources.inputs import Inputs
+from castmill.sources.service import SERVICE_URL
 from castmill.sources.warehouse import Warehouse
 
-# Where the catalogue service answers, unless a caller names another address.
-SERVICE_URL = "https://catalog.example/api"
+# Tables from outside the warehouse that are worth gating, with their keys.
+_OUTSIDE_KEYS = {
+    "character_updates": ("id",),
+    "api_responses": ("url", "fetched_at"),
+    "lineitem": ("l_orderkey", "l_linenumber"),
+}
 
 
 def bronze_quality_gate(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
@@ -42,6 +49,26 @@ def bronze_quality_gate(spark: SparkSession, folder: str, enforce: bool = False)
     return enforced(report) if enforce else report
 
 
+def gate_named_tables(spark: SparkSession, folder: str, enforce: bool = False) -> DataFrame:
+    """Gate three outside tables, a bridge and a gold view, each by its schema, name and key.
+
+    A failure is a row of the report, or with ``enforce`` an error naming the table and its verdict.
+    """
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    store_silver(warehouse, inputs.bronze, CHARACTER_EPISODE.tables)
+    warehouse.publish_view(CHARACTER_EPISODE)
+    keys = dict.fromkeys([EPISODE.bridge, CHARACTER_EPISODE], EPISODE.bridge.key)
+    for name, key in _OUTSIDE_KEYS.items():
+        table = Table.of_types("inputs", name, inputs.table(name).dtypes)
+        warehouse.link(table, inputs.path(name))
+        keys[table] = key
+    report = union_all(
+        gate_named(spark, warehouse.prefix + item.layer, item.name, key)
+        for item, key in keys.items()
+    )
+    return enforced(report) if enforce else report
+
+
 def silver_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Gate each dimension on its integer ids, as a candidate load and as stored.
 

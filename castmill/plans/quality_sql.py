@@ -16,6 +16,17 @@ BRONZE_QUALITY_GATE = union_of(
     f"SELECT 'bronze_<entity>' AS table_name, * FROM ({gate('bronze_<entity>')})"
 )
 
+GATE_NAMED_TABLES = f"WITH {WAREHOUSE} " + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, * FROM ({gate(table, key)})"
+    for table, key in {
+        "character_updates": ("id",),
+        "api_responses": ("url", "fetched_at"),
+        "lineitem": ("l_orderkey", "l_linenumber"),
+        "bridge_episode_character": ("episode_id", "character_id"),
+        "character_episode_view": ("episode_id", "character_id"),
+    }.items()
+)
+
 SILVER_QUALITY_GATE = f"WITH {WAREHOUSE} " + union_of(f"""
     SELECT 'dim_<entity>' AS table_name, 'candidate' AS stage, *
     FROM ({gate("(SELECT int_id AS id FROM cleaned_<entity>)")})

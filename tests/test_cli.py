@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -12,8 +13,10 @@ from castmill.cli import main
 from castmill.model import EPISODE
 from castmill.plans.registry import PLANS
 from castmill.sources.jdbc import Database
+from castmill.sources.service import SERVICE_URL
+from tests.odd_inputs import NIGHT
 from tests.small_serial import GOLD, PAGES, SILVER
-from tests.support import assert_rows
+from tests.support import assert_rows, write_inputs
 
 
 @pytest.fixture
@@ -73,6 +76,36 @@ def test_export_and_merge_work_on_the_stored_tables(spark, run, json_files, odd_
     assert len(run("obsolete")[1]) == 2
 
 
+def test_any_table_or_view_is_gated_on_any_key(spark, run, warehouse, json_files):
+    run("refresh", "--json-files", json_files)
+    view, key = "character_episode_view", ["--key", "episode_id"]
+    assert run("gate", view, *key) == (1, [[view, "duplicate_keys", "3"]])
+    assert run("gate", view, *key, "--key", "character_id") == (0, [[view, "passed", "3"]])
+
+    schema = f"{warehouse.prefix}gold"
+    spark.sql(f"CREATE VIEW {schema}.own AS SELECT 1 AS copies, int(NULL) AS `a.b`, 2 AS verdict")
+    arguments = ["own", "--schema", schema, "--key", "copies"]
+    assert run("gate", *arguments) == (0, [["own", "passed", "1"]])
+    assert run("gate", *arguments, "--key", "a.b") == (1, [["own", "null_keys", "1"]])
+
+
+def test_crawled_pages_are_rebuilt_published_and_loaded_again(run, tmp_path):
+    log = [
+        (n, f"{SERVICE_URL}/{name}?page=1", name, NIGHT, 200, 1, body)
+        for n, (name, body) in enumerate(PAGES.items())
+    ]
+    inputs = write_inputs(tmp_path, {"api_responses": log})
+    assert run("crawl", "--inputs", inputs) == (0, [[name, "landed", "1"] for name in PAGES])
+    assert run("refresh", "--landed")[0] == 0
+    assert ["episode.csv", "published", "3"] in run("publish", "--output", tmp_path / "out")[1]
+
+    for name in PAGES:
+        [[staged]] = run("path", "staging", name)[1]
+        shutil.copytree(staged.removeprefix("file:"), tmp_path / "handed-over" / name)
+    status, lines = run("load", "--csv-files", tmp_path / "handed-over")
+    assert (status, lines[0]) == (0, ["bronze_character", "passed", "4"])
+
+
 def test_list_names_every_plan(capsys):
     assert main(["list"]) == 0
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)
