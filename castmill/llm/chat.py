@@ -17,7 +17,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmill.llm.spans import cut, let, running_sum
+from castmill.functions.logic import let
+from castmill.llm.spans import cut, running_sum
 
 # Other names that chat data sets use for the two speakers.
 ROLE_NAMES = {

@@ -22,7 +22,7 @@ def connected_nodes(links: DataFrame, links_per_task: int = 1_000_000) -> DataFr
     """
     links, count = materialize_counting(links.toDF("a", "b"))
     blocks = max(1, math.ceil(count / links_per_task))
-    ranked = links.select("a", "b", F.xxhash64("a").alias("rank_a"), F.xxhash64("b").alias("rank_b"))
+    ranked = links.withColumns({"rank_a": F.xxhash64("a"), "rank_b": F.xxhash64("b")})
     forest = materialize(ranked.repartition(blocks).mapInArrow(_contract, "node long, root long"))
     if blocks == 1:
         return forest

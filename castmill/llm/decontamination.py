@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmill.llm.spans import let
+from castmill.functions.logic import let
 from castmill.llm.tables import lookup_table
 from castmill.operators.frames import union_all
 from castmill.runtime import materialize
@@ -78,11 +78,12 @@ def find_leaks(
     )
     values = F.size(F.array_distinct("replacements.original"))
     is_consistent = values >= least_consistency * F.size(F.array_distinct("replacements.pair"))
+    counted = F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim"))
     enough = F.least(F.lit(least_tokens), least_share * F.col("item_tokens"))
     return (
-        alignments.withColumn("matched", F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim")))
+        alignments.withColumn("matched", counted)
         .groupBy("doc_id", "item_id", "item_tokens", "width")
-        .agg(_covered("verbatim").alias("verbatim_tokens"), _covered("matched").alias("matched_tokens"))
+        .agg(*(_covered(kind).alias(f"{kind}_tokens") for kind in ("verbatim", "matched")))
         .withColumn("leaked", F.col("matched_tokens") >= enough)
         .drop("width")
     )

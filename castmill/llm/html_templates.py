@@ -93,7 +93,8 @@ def deduce_templates(
 
 
 def _host() -> Column:
-    name = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    in_url = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
+    name = F.regexp_extract(F.lower("url"), in_url, 1)
     return F.when(name != "", F.xxhash64(name)).alias("host")
 
 

@@ -16,6 +16,7 @@ from castmill.llm.components import connected_nodes
 from castmill.llm.minhash import Banding, may_be_similar, shingles, signature
 from castmill.llm.tables import lookup_table
 from castmill.runtime import materialize, materialize_counting
+from castmill.session import shuffle_tasks
 
 
 def near_duplicate_groups(
@@ -177,7 +178,7 @@ def _straggler_pairs(members: DataFrame, percent: int, tile_rows: int) -> DataFr
     )
     # Tiles are small but costly; adaptive execution would merge them without a stated number.
     tile = ["bucket", "row", "column"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(members.sparkSession)
     return (
         stragglers.repartition(tasks, *tile)
         .join(everyone.repartition(tasks, *tile), tile)

@@ -160,8 +160,8 @@ def _pieces(tokens: DataFrame, start: Column, length: Column) -> DataFrame:
 
 
 def _runs(histogram: Mapping[int, int], patterns: list[Pattern], capacity: int) -> Iterator[dict]:
-    """For each place in each pattern, the ranges of remainders that fill it, and with which part."""
-    stock = defaultdict(list, {size: [_Lot(size, 0, 0, count)] for size, count in histogram.items()})
+    """For each place in each pattern, the ranges of remainders that fill it, and with what part."""
+    stock = defaultdict(list, {size: [_Lot(size, 0, 0, rows)] for size, rows in histogram.items()})
     first_sequence = 0
     for lengths, donor, times in patterns:
         parts = [(size, size, copies) for size, copies in sorted(lengths.items(), reverse=True)]

@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castmill.functions.logic import let
 from castmill.llm.boosting import BoostedTrees, calibrate, sigmoid
 from castmill.llm.pii_candidates import KINDS, base_spans, candidate_spans
-from castmill.llm.spans import cut, let, running
+from castmill.llm.spans import cut, running
 
 
 class SpanModel(NamedTuple):
@@ -66,7 +67,8 @@ def fit_span_model(
         & (true.kind == candidate.kind),
     )
     rows = (
-        labelled.select("text", "spans", F.explode(candidate_spans(F.col("text"))).alias("candidate"))
+        labelled.select("text", "spans")
+        .withColumn("candidate", F.explode(candidate_spans(F.col("text"))))
         .select("candidate.*", F.xxhash64("text").alias("draw"), is_true.alias("is_true"))
         .orderBy("draw", "start", "kind")
         .take(most_candidates)

@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from castmill.llm.spans import cut, let, running_sum
+from castmill.functions.logic import let
+from castmill.llm.spans import cut, running_sum
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "secret")
 
@@ -41,7 +42,9 @@ _LOOSE_PATTERNS = {
         r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ ./-]?)\d{3,4}[ .-]?\d{4}(?!\w)"
     ),
     "national_id": r"(?<!\w)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\w)",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){2,6}(?: \d{1,3})?)(?!\w)",
+    "iban": (
+        r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){2,6}(?: \d{1,3})?)(?!\w)"
+    ),
     "birth_date": r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?!\w)",
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*+\d|[A-Z]{20})[\w-]{8,}+",
 }

@@ -27,10 +27,13 @@ _DISTINCTIVE = {
     "email": ["~~~~~ [at] ~~~~ [dot] com", "~~~.~~~~#(at)~~~~~.org", "~~~~~~~ {AT} ~~~.~~~~.net"],
     "ip": ["1##.##.1##.#", "##.#.##.1##", "2%%%:%%%::%%%%:%%", "2%%%" + ":%%%%" * 7],
     "card": ["4##############?", "5### #### #### ###?", "4###.####.####.###?", "37## ###### ####?"],
-    "phone": ["+1 (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####"],
+    "phone": [
+        *("+1 (###) ###-####", "+## ## #### ####"),
+        *("(###) ###-####", "###-###-####", "###.###.####"),
+    ],
     "national_id": ["###-##-####"],
     "iban": ["DE??" + "#" * 18, "FR??" + " ####" * 5 + " ###", "GB?? WEST #### #### #### ##"],
-    "secret": [prefix + ("^" * 16 if prefix.isupper() else "*" * 30 + "#") for prefix in KEY_PREFIXES],
+    "secret": [start + ("^" * 16 if start.isupper() else "*" * 30 + "#") for start in KEY_PREFIXES],
 }
 
 # Formats that are personal data only if a cue of their kind announces them.
@@ -39,7 +42,10 @@ _AMBIGUOUS = {
     "phone": ["#" * 10, "### ### ####", "0### #######", "0##/#### ####"],
     "national_id": ["#" * 9, "### ## ####"],
     "birth_date": ["19##-0#-1#", "1#/0#/19##", "2#.#.200#"],
-    "secret": ["%" * 39 + "#", "%" * 31 + "#", "%" * 17 + "#", "~~~~~~~##", "*" * 23 + "#", "^" * 39 + "#"],
+    "secret": [
+        *("%" * 39 + "#", "%" * 31 + "#", "%" * 17 + "#"),
+        *("~~~~~~~##", "*" * 23 + "#", "^" * 39 + "#"),
+    ],
 }
 
 # Formats that resemble personal data but never are.

@@ -21,7 +21,7 @@ NOT_SPACE = ~byte_class(b" \t\n\v\f\r")
 
 
 class Spans(NamedTuple):
-    """Byte ranges of some texts. Those of text i are numbered ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Byte ranges of some texts. Text i has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from castmill.llm.corpus import SCHEMAS
 
-ODD_TEXTS = [None, "", " \t\n ", "one", "Größe été 😀   x\u0085y", "﻿a\x00b", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\n ", "one", "Größe été 😀 \xa0 x\u0085y", "\ufeffa\x00b", "x" * 30_000]
 
 # Names that the operators use for their own working and result columns.
 CLASHING = (

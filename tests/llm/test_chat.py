@@ -9,8 +9,6 @@ import hashlib
 import json
 from itertools import groupby
 
-from pyspark.sql import functions as F
-
 from castmill.llm import chat, queries
 from castmill.llm.corpus import SCHEMAS, read_table
 from tests.llm.support import ODD_TEXTS, by_id, frame, runs_python, with_clashing_columns
@@ -40,7 +38,8 @@ def plain_digests(rows) -> dict:
 
 def assert_round_trip(turn_rows):
     digests = queries.conversation_digests(with_clashing_columns(turn_rows))
-    assert {key: row[:5] for key, row in by_id(digests).items()} == plain_digests(turn_rows.collect())
+    found = {conv_id: row[:5] for conv_id, row in by_id(digests).items()}
+    assert found == plain_digests(turn_rows.collect())
     assert not runs_python(digests)
 
 

@@ -73,7 +73,8 @@ def test_the_sample_corpus_leaks_where_thirteen_words_agree(spark, usual_folder)
         words = re.findall(r"\w+", text.lower())
         return set(zip(*(words[shift:] for shift in range(13))))
 
-    known = set().union(*(runs(row.text) for row in read_table(spark, usual_folder, "benchmark").collect()))
+    items = read_table(spark, usual_folder, "benchmark").collect()
+    known = set().union(*(runs(row.text) for row in items))
     documents = read_table(spark, usual_folder, "documents").collect()
     flagged = queries.benchmark_leaks(spark, usual_folder)
     expected = {row.doc_id: not known.isdisjoint(runs(row.text)) for row in documents}

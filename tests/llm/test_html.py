@@ -32,9 +32,9 @@ def texts_of(pages) -> list[str]:
         ("<p>un<b>bro</b>ken<br>line<p>next", "unbroken line next"),
         ("<script>'</p>'</script><style>p{}</style><!-- <p>no --><p title='a>b'>yes</p>", "yes"),
         ("<nav><a href=x>Home</a></nav><div class='ad'>Buy</div><footer>Legal</footer>", ""),
-        ("<article><header><h1>Head</h1></header><p>Body</p><form>Join</form></article>", "Head Body"),
+        ("<article><header><h1>Head</h1></header><p>Body</p><form>Join</form>", "Head Body"),
         ("<form><main><p>All of it</p></main></form>", "All of it"),
-        ("<article><p>A <a href=x>link</a>.<ul><li>b<li>c</ul><table><tr><td>d<td>e", "A link. b c d e"),
+        ("<article><p>A <a href=x>b</a>.<ul><li>c<li>d</ul><table><tr><td>e<td>f", "A b. c d e f"),
         ("<article>Short</article><div id=readerComments><article>Much longer reply", "Short"),
         ("<p>seen</p><p hidden>not</p><p style='display: none'>nor</p><p>cut <a hre", "seen cut"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep", id="deep"),
@@ -67,7 +67,7 @@ def test_copies_and_lines_that_many_articles_share_are_no_template(spark, rng, w
 
 
 def test_one_article_under_changing_adverts_keeps_its_text(spark, rng):
-    markups = [f"<p class=ad>{prose(rng, 5)}<article><p>The only story.</article>" for _ in range(9)]
+    markups = [f"<p class=ad>{prose(rng, 5)}<article><p>The only story." for _ in range(9)]
     assert texts_of(site(spark, markups)) == ["The only story."] * 9
 
 
@@ -95,7 +95,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, usual_folder):
         inner = re.search("<article>(.*)</article>", markup, re.S)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
-    expected = {row.page_id: article(row.html) for row in read_table(spark, usual_folder, "pages").collect()}
+    pages = read_table(spark, usual_folder, "pages").collect()
+    expected = {row.page_id: article(row.html) for row in pages}
     found = queries.page_texts(spark, usual_folder).collect()
     assert {row.page_id: row.text for row in found} == expected
     assert all(row.n_chars == len(row.text) for row in found)

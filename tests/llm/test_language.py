@@ -19,7 +19,10 @@ LABELLED = "lang string, text string"
 def plain_profile(text: str, size: int) -> list[str]:
     words = "".join(sign if sign.isalpha() else " " for sign in text.lower()).split()
     grams = Counter(
-        f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) + 3 - n)
+        f" {word} "[at : at + n]
+        for word in words
+        for n in (1, 2, 3)
+        for at in range(len(word) + 3 - n)
     )
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
@@ -31,7 +34,7 @@ def identified(spark, profiles, texts, **options) -> list[tuple]:
 
 
 def test_distances_equal_those_of_a_plain_count(spark, rng):
-    rows = [(lang, prose(rng, 60, letters)) for lang, letters in ALPHABETS.items() for _ in range(5)]
+    rows = [(lang, prose(rng, 60, letters)) for lang, letters in [*ALPHABETS.items()] * 5]
     rows += [rows[0], ("aa", None), (None, "unlabelled"), ("dd", "123")]
     profiles = learn_profiles(with_clashing_columns(frame(spark, rows, LABELLED)), size=100)
     known = {

@@ -88,7 +88,7 @@ def test_context_decides_what_the_format_leaves_open(spark, model):
         "then password=0a1b2c3d4e5f6a7b8c and": "then password=[SECRET] and",
         "to GB82 WEST 1234 5698 7654 32 please": "to [IBAN] please",
         "+1 (202) 555-0100 4111111111111111": "[PHONE] [CARD]",
-        "﻿a@b.example﻿1.2.3.4@b.example": "﻿[EMAIL]﻿[EMAIL]",
+        "\ufeffa@b.example\ufeff1.2.3.4@b.example": "\ufeff[EMAIL]\ufeff[EMAIL]",
     }
     harmless = [
         "Your order 2025550143 has shipped",
@@ -104,7 +104,8 @@ def test_fresh_labelled_texts_are_judged_well(spark, model):
     true, found = set(), set()
     for n, row in enumerate(rows.collect()):
         true |= {(n, *span) for span in row.spans}
-        found |= {(n, *span[:3]) for span in row.found if not span.is_base or (n, *span[:3]) in true}
+        judged = (span for span in row.found if not span.is_base or (n, *span[:3]) in true)
+        found |= {(n, *span[:3]) for span in judged}
     assert len(true & found) > 0.96 * max(len(true), len(found))
 
 

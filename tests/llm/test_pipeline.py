@@ -23,9 +23,10 @@ def folder(spark, rng, tmp_path) -> str:
     texts = [f"{prose(rng, 40)} gribble", original, original, f"{original} and more"]
     texts += [f"{prose(rng, 40)} {item}", "write to jo@mail.example soon", *ODD_TEXTS]
     texts += [prose(rng, 40) + " gribble" * (n in TOXIC) for n in range(len(texts), 300)]
+    labels = [(n, 1, int(n in TOXIC)) for n in range(20, 300)]
     tables = {
         "documents": corpus(spark, texts),
-        "labels": frame(spark, [(n, 1, int(n in TOXIC)) for n in range(20, 300)], SCHEMAS["labels"]),
+        "labels": frame(spark, labels, SCHEMAS["labels"]),
         "benchmark": frame(spark, [(0, item)], SCHEMAS["benchmark"]),
     }
     for name, rows in tables.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from castmill.llm import queries, queries_sql
 from castmill.llm.corpus import read_table
@@ -36,7 +37,8 @@ def test_the_estimate_finds_outliers_that_only_break_a_correlation(spark):
     rows = [(n, "all", point) for n, point in enumerate(np.vstack([cloud, outliers]).tolist())]
     vectors = frame(spark, rows, "n long, stratum string, vector array<double>")
     judged = vectors.join(fit_estimates(vectors, [1e-3, 1e-3]), "stratum")
-    far = {row.n for row in judged.where(squared_distance(2) > chi_square_quantile(0.999, 2)).collect()}
+    is_far = squared_distance(2) > chi_square_quantile(0.999, 2)
+    far = {row.n for row in judged.where(is_far).collect()}
     assert far >= set(range(1700, 2000)) and len(far) < 310
     assert judged.first().centre == pytest.approx([5, 5], abs=0.15)
 
@@ -61,6 +63,7 @@ def test_verdicts_on_the_sample_corpus_follow_its_labels(spark, usual_folder):
     verdicts = queries.quality_verdicts(spark, usual_folder)
     documents = read_table(spark, usual_folder, "documents")
     assert base_rows(verdicts) == sql_rows(queries_sql.BASE_STATISTICS, documents)
-    rows = verdicts.where("NOT base_failed").join(read_table(spark, usual_folder, "labels"), "doc_id")
-    kept = dict(rows.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    labels = read_table(spark, usual_folder, "labels")
+    rows = verdicts.where("NOT base_failed").join(labels, "doc_id")
+    kept = dict(rows.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
