@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
+from contextlib import suppress
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from castmill.llm.words import Texts, text_slices
-
 # Ids are carried as little-endian unsigned 32-bit integers in one binary value.
 ID_BYTES = 4
 
+# How byte-level BPE cuts a text into words before it merges their bytes.
+_WORDS = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+
 
 def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """The path of a vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -33,78 +36,59 @@ def token_ids(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark runs one task per core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(Tokenizer.from_str(definition))
+        encoder = Encoder(definition)
         for batch in batches:
-            yield from map(encoder.encode, text_slices(batch, 4 << 20))
+            yield pa.array((encoder.encode(one.as_py() or "") for one in batch), pa.binary())
 
     return encode(text)
 
 
 class Encoder:
-    """Encodes each distinct word once, where the tokenizer never merges across words."""
-
-    def __init__(self, tokenizer: Tokenizer, memory: int = 96 << 20):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._by_word = _splits_before_spaces(tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._memory, self._used = memory, 0
-
-    def encode(self, texts: Texts) -> pa.Array:
-        """One binary value of ids per text."""
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        if self._by_word:
-            is_cut[2:-1] = _word_ends(texts.data)
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _from_bytes(pa.large_string(), cuts, texts.data).dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary), pa.binary()).take(words.indices)
-        _, offsets, data = ids.buffers()
-        bounds = np.frombuffer(offsets, np.int32, len(cuts))[np.searchsorted(cuts, texts.offsets)]
-        return _from_bytes(pa.binary(), bounds, data)
-
-    def _look_up(self, dictionary: pa.Array) -> list[bytes]:
-        words = dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast(
-            [words[at] for at in missing], add_special_tokens=False
-        )
-        for at, encoding in zip(missing, encodings):
-            found[at] = array("I", encoding.ids).tobytes()
-            # Frequent words come early, so a full memory simply takes no more.
-            if self._used < self._memory:
-                self._known[words[at]] = found[at]
-                self._used += 128 + len(words[at]) + len(found[at])
-        return found
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether white space after any other character always begins a new token."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-    )
-
+    """Gives the ids that ``tokenizers`` gives, for plain byte-level BPE several times faster.
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Of each byte from the third on: is it a space or line feed after a visible character?
-
-    Visible for certain are printable ASCII and the two-byte characters from U+00C0 on.
+    Such a vocabulary is fully described by the ranks of its tokens, which ``tiktoken`` takes.
     """
-    lead, last, here = data[:-2], data[1:-1], data[2:]
-    visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
-    return visible & ((here == 0x20) | (here == 0x0A))
-
 
-def _from_bytes(kind: pa.DataType, offsets: np.ndarray, data: np.ndarray | pa.Buffer) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+    def __init__(self, definition: str):
+        self._general = Tokenizer.from_str(definition)
+        self._general.no_truncation()
+        self._general.no_padding()
+        self._ranked = _ranked_encoding(json.loads(definition))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if self._ranked:
+            # Its pattern gives up on a million spaces in a row.
+            with suppress(ValueError):
+                return self._ranked.encode_to_numpy(text, allowed_special="all").tobytes()
+        return array("I", self._general.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _ranked_encoding(definition: dict) -> tiktoken.Encoding | None:
+    """The same vocabulary for ``tiktoken``, if it is plain and its ids follow its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    added = definition["added_tokens"]
+    extras = [
+        definition["normalizer"],
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")),
+    ]
+    if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
+        return None
+
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids, alphabet = model["vocab"], sorted(pre_tokenizers.ByteLevel.alphabet())
+    if merged != sorted(set(merged), key=ids.get) or not ids.keys() >= set(alphabet):
+        return None
+    # Printable bytes are spelt as themselves, and the others in order as the letters from U+0100.
+    unprintable = (byte for byte in range(256) if chr(byte) not in alphabet)
+    as_bytes = dict(enumerate(unprintable, 0x100))
+    ranks = {token.translate(as_bytes).encode("latin-1"): ids[token] for token in alphabet + merged}
+    return tiktoken.Encoding(
+        "byte_level",
+        pat_str=_WORDS,
+        mergeable_ranks=ranks,
+        special_tokens={token["content"]: token["id"] for token in added},
+    )

@@ -6,10 +6,10 @@ import zlib
 from array import array
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -17,14 +17,14 @@ from castmill.llm import queries
 from castmill.llm.corpus import read_table
 from castmill.llm.packing import assemble_sequences, closest_fill, pack_documents, plan_windows
 from castmill.llm.tokens import Encoder, vocabulary_file
-from castmill.llm.words import text_slices
 from tests.llm.support import ODD_TEXTS, corpus, frame, prose, with_clashing_columns
 
 TOKENIZERS = {
     name: Tokenizer.from_file(vocabulary_file(name))
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json")
 }
-AWKWARD = [*" \n\t\r \u0085 　\x1caé.1'😀語", "  ", "'s", " the", "<|endoftext|>"]
+ENCODERS = {name: Encoder(Path(vocabulary_file(name)).read_text("utf-8")) for name in TOKENIZERS}
+AWKWARD = [*" \n\t\r\xa0\u0085\u2028\u3000\x1caé.1'😀語", "  ", "'s", " the", "<|endoftext|>"]
 
 
 def plain_ids(text: str | None, name: str = "byte_bpe_50k.json") -> list[int]:
@@ -75,11 +75,10 @@ def test_copies_that_leave_gaps_are_cut_only_if_that_is_allowed(spark, most_padd
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 @settings(max_examples=300)
-@given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
-def test_encoding_word_by_word_changes_no_id(name, texts):
-    encoder = Encoder(TOKENIZERS[name], memory=1000)
-    encoded = map(encoder.encode, text_slices(pa.array(texts, pa.string()), size=16))
-    found = [array("I", ids).tolist() for batch in encoded for ids in batch.to_pylist()]
+@given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join)))
+@example(texts=[" " * 1_100_000 + "a", " ".join(map(chr, range(0xD800)))])
+def test_the_fast_encoder_changes_no_id(name, texts):
+    found = [array("I", ENCODERS[name].encode(text)).tolist() for text in texts]
     assert found == [plain_ids(text, name) for text in texts]
 
 
