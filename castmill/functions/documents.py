@@ -145,8 +145,9 @@ def holds_string_list(value: Column, key: str) -> Column:
 
 
 def _without_values(text: Column) -> Column:
-    """Valid JSON with its keys, but with every other string empty and every number one digit."""
-    tokens = rf'({_STRING}\s*+:)|(?=(")){_STRING}|([0-9])[0-9.eE+-]*+'
+    """JSON with its keys, but with every other string empty and every number one digit."""
+    quoted = r'"(?:[^"\\]++|\\.?)*+"?'
+    tokens = rf'((?>{quoted})\s*+:)|(?=(")){quoted}|([0-9])[0-9.eE+-]*+'
     return F.regexp_replace(text, tokens, "$1$2$2$3")
 
 
