@@ -10,13 +10,15 @@ where it has some already. Nothing else is changed, and the escape can always be
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castmill.functions.documents import outline, read_json
 from castmill.functions.logic import let
 from castmill.llm.spans import cut, running_sum
 
@@ -57,7 +59,7 @@ class Turn:
 
     def read(self, record: Column) -> Column:
         """The turns of a parsed record."""
-        holders = _field(record, self.each, "array<variant>") if self.each else F.array(record)
+        holders = _field(record, self.each) if self.each else F.array(record)
         turns = F.transform(holders, lambda holder: self._read_one(holder))
         return F.filter(turns, lambda turn: turn.text != "") if self.optional else turns
 
@@ -79,12 +81,25 @@ class Layout:
 
     def shapes(self) -> Iterator[frozenset[str]]:
         """Each set of field paths that a record of this layout can have."""
-        needed, possible = (set().union(*paths) for paths in zip(*map(Turn.paths, self.turns)))
+        needed, possible = self._paths()
         optional = sorted(possible - needed)
         for count in range(len(optional) + 1):
             for present in combinations(optional, count):
                 yield frozenset(needed.union(present))
 
+    def read(self, record: Column) -> Column:
+        """The turns in a record's JSON, of any size; null if a field has the wrong type."""
+
+        def turns(parsed: Column) -> Column:
+            found = F.concat(*(turn.read(parsed) for turn in self.turns))
+            return F.when(parsed.malformed.isNull(), found)
+
+        _, possible = self._paths()
+        return let(read_json(record, _data_type([*possible, "malformed"])), turns)
+
+    def _paths(self) -> list[set[str]]:
+        return [set().union(*paths) for paths in zip(*map(Turn.paths, self.turns))]
+
 
 _SYSTEM = Turn(("system",), "system", optional=True)
 
@@ -111,8 +126,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     The ``fingerprint`` covers the paths that some layout uses, so the order of keys and further
     fields don't matter; the first layout that has it is the record's ``layout``. A record that is
-    null, malformed or of no known layout stays, with null for both layout and turns. Null roles
-    and texts are empty. Other columns are ignored.
+    null, malformed or of no known layout stays, with null turns. Null roles and texts are empty.
+    Other columns are ignored.
     """
     shapes = {shape: layout.name for layout in reversed(layouts) for shape in layout.shapes()}
     known = sorted(frozenset().union(*shapes))
@@ -120,17 +135,15 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         F.array(*(F.xxhash64(F.lit(" ".join(sorted(shape)))) for shape in shapes)),
         F.lit(list(shapes.values())),
     )
-    parsed = F.col("parsed")
-    paths = _field_paths(parsed, F.lit(""), depth=1 + max(path.count(".") for path in known))
+    record, depth = F.col("record"), 1 + max(path.count(".") for path in known)
+    paths = _field_paths(outline(record), F.lit(""), depth)
     fingerprint = F.xxhash64(F.array_join(F.array_intersect(F.lit(known), paths), " "))
 
     turns = F.lit(None).cast(_TURNS)
     for layout in layouts:
-        own = F.concat(*(turn.read(parsed) for turn in layout.turns))
-        turns = F.when(F.col("layout") == layout.name, own).otherwise(turns)
+        turns = F.when(F.col("layout") == layout.name, layout.read(record)).otherwise(turns)
     return (
-        records.select("conv_id", "position", F.try_parse_json("record").alias("parsed"))
-        .withColumn("fingerprint", fingerprint)
+        records.select("conv_id", "position", record, fingerprint.alias("fingerprint"))
         .withColumn("layout", F.try_element_at(names, F.col("fingerprint")))
         .select("conv_id", "position", "fingerprint", "layout", turns.alias("turns"))
     )
@@ -195,8 +208,23 @@ def text_under_mask(formatted: Column, mask: Column) -> Column:
     return F.array_join(F.transform(cut(formatted, mask), _unescape), "")
 
 
-def _field(holder: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(holder, f"$.{path}", kind)
+def _field(holder: Column, path: str) -> Column:
+    for key in path.split("."):
+        holder = holder[key]
+    return holder
+
+
+def _data_type(paths: Iterable[str]) -> str:
+    """The struct that has a string at the end of each path."""
+    below = defaultdict(list)
+    for path in sorted(paths):
+        key, _, rest = path.partition(".")
+        below[key].append(rest)
+    fields = []
+    for key, rests in below.items():
+        kind = _data_type(rests) if all(rests) else "string"
+        fields.append(f"`{key[:-2]}`: array<{kind}>" if key.endswith("[]") else f"`{key}`: {kind}")
+    return f"struct<{', '.join(fields)}>"
 
 
 def _field_paths(value: Column, prefix: Column, depth: int) -> Column:

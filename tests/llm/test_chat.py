@@ -93,5 +93,10 @@ def test_control_strings_nulls_ties_and_copies_read_back_exactly(spark, rng):
     assert_round_trip(frame(spark, [], SCHEMAS["conversations"]))
 
 
+def test_a_turn_of_21_million_characters_stays_whole(spark):
+    rows = [(1, 0, "assistant", "word " * 4_200_000)]
+    assert_round_trip(frame(spark, rows, SCHEMAS["conversations"]))
+
+
 def test_the_sample_conversations_read_back_exactly(spark, usual_folder):
     assert_round_trip(read_table(spark, usual_folder, "conversations"))
