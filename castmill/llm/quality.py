@@ -19,6 +19,7 @@ MEASURES = {
     "asin(sqrt(n_digits / word_chars))": 0.12,
     "asin(sqrt(n_dup_lines / n_lines))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_echoes / n_words))": 0.1,
 }
 
 _BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"

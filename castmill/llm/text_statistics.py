@@ -31,7 +31,7 @@ _CHARACTER_COUNTS = {
     "n_digits": byte_class(string.digits.encode()),
 }
 
-COUNTS = ("n_words", *_CHARACTER_COUNTS, "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", *_CHARACTER_COUNTS, "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes")
 
 
 def text_statistics(text: Column, window: int = 8) -> Column:
@@ -39,7 +39,7 @@ def text_statistics(text: Column, window: int = 8) -> Column:
 
     Words are runs without ASCII white space, and ``word_chars`` are their code points. Lines count
     if they have a word; ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in a run of
-    ``window`` words that the text has twice or more.
+    ``window`` words that the text has twice or more, and ``n_echoes`` equal the word before them.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
@@ -51,7 +51,7 @@ def text_statistics(text: Column, window: int = 8) -> Column:
                     np.diff(words.bounds),
                     *map(texts.tally, _CHARACTER_COUNTS.values()),
                     *_line_counts(texts, words),
-                    _repeated_words(texts, words, window),
+                    *_repetitions(texts, words, window),
                 ]
                 yield pa.StructArray.from_arrays(counts, list(COUNTS))
 
@@ -68,9 +68,10 @@ def _line_counts(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     return all_lines, all_lines - np.bincount(owners[first], minlength=len(all_lines))
 
 
-def _repeated_words(texts: Texts, words: Spans, width: int) -> np.ndarray:
-    owners = words.owners()
-    windows = window_hashes(texts.hashes(words), width)
+def _repetitions(texts: Texts, words: Spans, width: int) -> list[np.ndarray]:
+    """Each text's words in repeated windows, and those that echo the word before them."""
+    owners, hashes = words.owners(), texts.hashes(words)
+    windows = window_hashes(hashes, width)
     starts = np.flatnonzero(owners[: len(windows)] == owners[width - 1 :])
     keys = salted(windows[starts], owners[starts])
     order = np.argsort(keys)
@@ -79,4 +80,5 @@ def _repeated_words(texts: Texts, words: Spans, width: int) -> np.ndarray:
     covered = np.zeros(len(owners), bool)
     for shift in range(width):
         covered[repeated + shift] = True
-    return np.bincount(owners[covered], minlength=len(texts.offsets) - 1)
+    echoes = np.flatnonzero(np.diff(salted(hashes, owners)) == 0)
+    return [np.bincount(owners[at], minlength=len(texts.offsets) - 1) for at in (covered, echoes)]

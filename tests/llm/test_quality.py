@@ -51,12 +51,13 @@ def test_texts_are_judged_among_their_peers(spark, rng, without_broadcasts):
     rows += [(2, table(), "en", "tables") for _ in range(60)]
     rows += [(3, table(), "en", "prose") for _ in range(20)]
     rows += [(4, table(), "en", "tiny source"), (5, prose(rng, 80).upper(), None, None)]
+    rows += [(6, " ".join(sorted(prose(rng, 12).split() * 5)), "en", "prose")]
     rows += [(None, prose(rng, 80), None, None)] * 2
     documents = frame(spark, rows, "doc_id long, text string, lang string, source string")
     verdicts = judge_quality(documents).collect()
     assert len(verdicts) == len(rows)
     assert {row.doc_id for row in verdicts if row.kept} == {1, 2, None}
-    assert {row.doc_id for row in verdicts if not row.kept} == {3, 4, 5}
+    assert {row.doc_id for row in verdicts if not row.kept} == {3, 4, 5, 6}
 
 
 def test_verdicts_on_the_sample_corpus_follow_its_labels(spark, usual_folder):
