@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 # An n-gram is up to three code points of so many bits each; a space is the edge of a word.
 _POINT_BITS, _EDGE = 21, ord(" ")
 
+# A long text is counted so many characters at a time, which bounds the working memory.
+_STRETCH = 1 << 18
+
 
 class Profiles(NamedTuple):
     """Sorted n-grams with their rank in each language, or -1 where its profile lacks them."""
@@ -104,11 +107,23 @@ def _letters() -> np.ndarray:
 
 def _count_grams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A text's sorted distinct n-grams and their counts. None reaches across two words."""
-    points = letters.take(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32))
+    padded = f" {text.lower()} "
+    grams, counts = _count_stretch(padded[: _STRETCH + 2], letters)
+    for at in range(_STRETCH, len(padded) - 1, _STRETCH):
+        more, added = _count_stretch(padded[at : at + _STRETCH + 2], letters)
+        grams, places = np.unique(np.concatenate([grams, more]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, added])).astype(np.int64)
+    return grams, counts
+
+
+def _count_stretch(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`_count_grams` for the n-grams that start within one stretch."""
+    points = letters.take(np.frombuffer(text.encode("utf-32-le"), np.uint32))
     is_letter = points != _EDGE
     pairs = points[:-1] << _POINT_BITS | points[1:]
     triples = pairs[:-1] << _POINT_BITS | points[2:]
-    grams = [points[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]]
+    in_word = is_letter, is_letter[:-1] | is_letter[1:], is_letter[1:-1]
+    grams = [own[:_STRETCH][at[:_STRETCH]] for own, at in zip([points, pairs, triples], in_word)]
     return np.unique(np.concatenate(grams), return_counts=True)
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from castmill.llm import queries
+from castmill.llm import language, queries
 from castmill.llm.corpus import read_table
 from castmill.llm.language import learn_profiles
 from tests.llm.support import ODD_TEXTS, corpus, frame, prose, with_clashing_columns
@@ -33,7 +33,9 @@ def identified(spark, profiles, texts, **options) -> list[tuple]:
     return [tuple(row[1]) for row in sorted(rows.collect())]
 
 
-def test_distances_equal_those_of_a_plain_count(spark, rng):
+@pytest.mark.parametrize("stretch", [7, 1 << 18])
+def test_distances_equal_those_of_a_plain_count(spark, rng, monkeypatch, stretch):
+    monkeypatch.setattr(language, "_STRETCH", stretch)
     rows = [(lang, prose(rng, 60, letters)) for lang, letters in [*ALPHABETS.items()] * 5]
     rows += [rows[0], ("aa", None), (None, "unlabelled"), ("dd", "123")]
     profiles = learn_profiles(with_clashing_columns(frame(spark, rows, LABELLED)), size=100)
