@@ -98,8 +98,9 @@ def fit_toxicity(
             row[_positions(terms, own.values.to_numpy())] = True
         return pa.array(map(bytes, np.packbits(rows, axis=1)), pa.binary())
 
-    rows = sorted(examples.select(presence("terms"), "toxic").collect())
-    bits = np.frombuffer(b"".join(row[0] for row in rows), np.uint8)
+    packed = examples.select(presence("terms").alias("bits"), "toxic")
+    rows = sorted(materialize(packed).take(2 * training.examples_per_class))
+    bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
     bits = bits.reshape(len(rows), (len(terms) + 7) // 8)
     toxic = np.array([row.toxic for row in rows], np.float32)
     return FactorizationMachine(terms, *_descend(bits, toxic, strengths, training))
