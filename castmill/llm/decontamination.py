@@ -4,6 +4,9 @@ Both sides are cut into tokens, and a token that is a number, a unit or a name b
 placeholder: a slot. Windows of tokens are joined by hash, as they stand and as templates. Windows
 that match at one displacement form an alignment, whose slots are consistent if each of the item's
 values is replaced by one and the same value throughout. Everything is Spark's own functions.
+
+A Bloom filter stops nearly all of the corpus's windows where they are made, so that little is
+shuffled even if the benchmark is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmill.functions.logic import let
-from castmill.llm.tables import lookup_table
+from castmill.llm.tables import bloom_filtered, lookup_table
 from castmill.operators.frames import union_all
 from castmill.runtime import materialize
 
@@ -63,12 +66,15 @@ def find_leaks(
         .withColumn("width", F.least("item_tokens", F.lit(width)))
     )
     widths = sorted({width, *(row.width for row in items.select("width").distinct().collect())})
-    index = union_all(_item_windows(items.where(F.col("width") == own), own) for own in widths)
+    index = materialize(
+        union_all(_item_windows(items.where(F.col("width") == own), own) for own in widths)
+    )
     texts = _canonical(documents, "doc_id")
     windows = union_all(_windows(texts, own, "doc_id") for own in widths)
 
     alignments = (
-        windows.join(lookup_table(index, F.lit(6 + width)), "key")
+        bloom_filtered(windows, index, "key")
+        .join(lookup_table(index, F.lit(6 + width)), "key")
         .groupBy("doc_id", "item_id", "item_tokens", "width", F.col("at") - F.col("item_at"))
         .agg(
             F.collect_set(F.when(F.col("is_verbatim"), F.col("item_at"))).alias("verbatim"),

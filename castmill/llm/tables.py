@@ -26,6 +26,19 @@ def lookup_table(rows: DataFrame, values_per_row: Column | None = None) -> DataF
     return F.broadcast(stored) if observation.get["values"] <= BROADCAST_VALUES else stored
 
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, a 64-bit hash, is among the wanted ones, and a few others.
+
+    The filter has at most a million 64-bit cells however many keys there are, so it can always be
+    broadcast. With five million keys it lets one in eighty of the other rows pass.
+    """
+    cell = F.shiftrightunsigned(key, 44)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key} >> {6 * nth} & 63))" for nth in range(3)))
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), is_set, "semi")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {column.lower() for column in rows.columns}
