@@ -18,9 +18,8 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""display:\s*none|\shidden(?:=|[^"']*$)""", re.IGNORECASE)
 
 # HTML elements by how they take part in the flow of text.
 _INLINE = frozenset(
@@ -41,6 +40,7 @@ _ENDS = {
 }
 
 # Elements, and words in their class, id or role, by which a page declares its own furniture.
+_NAMING = ("class", "id", "role")
 _FURNITURE_TAGS = frozenset("nav footer aside menu dialog button select svg template".split())
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
@@ -120,10 +120,15 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY or tag in ("html", "head", "body"):
             return
-        names = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))) if attributes else []
-        is_furniture = tag in _FURNITURE_TAGS or bool(attributes and _HIDDEN.search(attributes))
-        is_furniture |= not _FURNITURE_WORDS.isdisjoint([tag, *map(str.lower, names)])
-        self._in_link |= tag == "a" and "href" in attributes.lower()
+        given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+        names = [word for key in _NAMING if key in given for word in _NAME_WORD.findall(given[key])]
+        is_furniture = (
+            tag in _FURNITURE_TAGS
+            or not _FURNITURE_WORDS.isdisjoint([tag, *map(str.lower, names)])
+            or "hidden" in given
+            or "display:none" in given.get("style", "").replace(" ", "")
+        )
+        self._in_link |= tag == "a" and "href" in given
         if tag in _INLINE and not is_furniture:
             return
         self._end_block()
