@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ Result = TypeVar("Result")
 # All scratch files of this process lie under this name in the shared folder.
 _OWN_FOLDER = f"castmill-{uuid.uuid4().hex}"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -41,7 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    parent = _SCOPE.get() or f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -49,13 +53,30 @@ def clear_scratch(spark: SparkSession) -> None:
     _remove_own(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch folders made within the context when it ends.
+
+    With it, a job that runs for months leaves nothing behind from batch to batch.
+    """
+    folder = scratch_folder(spark, "scope")
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        _remove_own(spark, folder)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, by default in their own session.
 
     The copy outlives any executor and has no lineage. Spark also knows its true size, so it
     broadcasts the copy in a join only when that is safe.
     """
-    return _copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize_counting(
@@ -68,19 +89,6 @@ def materialize_counting(
     return materialize(rows.observe(observation, total.alias("total"))), observation.get["total"]
 
 
-@contextmanager
-def temporary_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` whose copies belong to this session and go when the context ends.
-
-    With it, a job that runs for months leaves nothing behind from batch to batch.
-    """
-    folder = scratch_folder(spark, "batch")
-    try:
-        yield lambda rows: _copy(spark, rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        _remove_own(spark, folder)
-
-
 class ScratchTable:
     """Rows that a loop gathers in the shared folder, to be read in one scan however long it ran."""
 
@@ -113,11 +121,12 @@ def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run a job for each of a few items side by side; all finish before a failure is raised."""
+    context = copy_context()
 
     def in_session(item: Item) -> Result:
         # A new thread would compare plans under default settings and so miss cached rows.
         spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
-        return job(item)
+        return context.copy().run(job, item)
 
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
@@ -130,11 +139,6 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     return map_concurrently(spark, lambda job: job(), jobs)
 
 
-def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _remove_own(spark: SparkSession, scratch: str) -> None:
     folder, files = locate(spark, scratch)
     files.delete(folder, True)

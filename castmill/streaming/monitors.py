@@ -12,7 +12,7 @@ from castmill.functions.dates import hour_start
 from castmill.model import ENTITIES
 from castmill.operators.frames import tagged, union_all
 from castmill.operators.gates import verdict
-from castmill.runtime import temporary_copies
+from castmill.runtime import materialize, scratch_scope
 from castmill.sources.buckets import BUCKETS, BucketedTable
 from castmill.sources.incremental import UpsertTable
 from castmill.streaming.job import StreamJob
@@ -60,8 +60,8 @@ class _Monitor(StreamJob):
         self.table.upsert(totals.where("touched"), label=label)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_copies(self.spark) as store:
-            fresh = store(self.ledger.unseen(batch))
+        with scratch_scope(self.spark):
+            fresh = materialize(self.ledger.unseen(batch), reader=self.spark)
             self.count(fresh, f"batch{batch_id}")
             self.ledger.note(fresh)
 

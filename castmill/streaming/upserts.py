@@ -24,7 +24,7 @@ from castmill.operators.updates import (
     usable_updates,
 )
 from castmill.operators.views import CHARACTER_EPISODE
-from castmill.runtime import concurrently, temporary_copies
+from castmill.runtime import concurrently, materialize, scratch_scope
 from castmill.sources.buckets import BUCKETS, BucketedTable
 from castmill.sources.incremental import UpsertTable
 from castmill.streaming.job import StreamJob
@@ -147,14 +147,15 @@ class AppearanceStream(_UpdateJob):
         return self.table.read()
 
     def _apply(self, newest: DataFrame, batch_id: int) -> None:
-        with temporary_copies(self.spark) as store:
-            batch = store(newest)
+        with scratch_scope(self.spark):
+            # The stream has a session of its own, whose frames a view cannot mix with others.
+            batch = materialize(newest, reader=self.spark)
             characters, episodes = concurrently(
                 self.spark,
-                lambda: store(_differing(batch, CHARACTER, self.characters)),
-                lambda: store(_differing(batch, EPISODE, self.episodes)),
+                lambda: materialize(_differing(batch, CHARACTER, self.characters)),
+                lambda: materialize(_differing(batch, EPISODE, self.episodes)),
             )
-            pairs = store(self._touched_pairs(characters, episodes))
+            pairs = materialize(self._touched_pairs(characters, episodes))
             gone = F.col("change") == "dropped"
             shown = pairs.where(~gone).drop("change")
             tables = {
