@@ -17,7 +17,7 @@ from castmill.llm.pii_examples import practice_texts
 from castmill.llm.queries import with_checksum
 from castmill.llm.tokens import vocabulary_file
 from castmill.llm.toxicity import drop_toxic, fit_toxicity
-from castmill.runtime import materialize
+from castmill.runtime import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back; a stage's working files go at once.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
