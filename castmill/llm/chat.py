@@ -149,6 +149,15 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     )
 
 
+def format_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """`canonical_turns`, with each record's ``formatted`` text and ``loss_mask`` for its turns.
+
+    Nothing is shuffled, so a conversation may have any number of records. In order, their texts
+    add up to the one that `format_conversations` gives.
+    """
+    return _rendered(canonical_turns(records, layouts))
+
+
 def format_conversations(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Per ``conv_id`` its ``formatted`` text, ``loss_mask`` and number of ``unmapped`` records.
 
@@ -156,23 +165,16 @@ def format_conversations(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS
     Records without an id form one conversation. The mask lists the spans of the assistant's texts,
     in code points from 0 with exclusive ends.
 
-    A conversation becomes one value. To keep one of unbounded length in parts, apply `render` and
-    `loss_mask` to the rows of `canonical_turns`: the parts' texts add up to the same whole.
+    A conversation becomes one value; `format_records` keeps one of unbounded length in parts.
     """
     part = F.struct(F.col("position").isNull().alias("is_last"), "position", "turns")
     parts = F.sort_array(F.collect_list(F.when(F.col("turns").isNotNull(), part)))
     turns = F.col("turns")
-    return (
+    return _rendered(
         canonical_turns(records, layouts)
         .groupBy("conv_id")
         .agg(F.flatten(parts.turns).alias("turns"), F.count_if(turns.isNull()).alias("unmapped"))
-        .select(
-            "conv_id",
-            render(turns).alias("formatted"),
-            loss_mask(turns).alias("loss_mask"),
-            "unmapped",
-        )
-    )
+    ).select("conv_id", "formatted", "loss_mask", "unmapped")
 
 
 def render(turns: Column) -> Column:
@@ -208,6 +210,12 @@ def text_under_mask(formatted: Column, mask: Column) -> Column:
     return F.array_join(F.transform(cut(formatted, mask), _unescape), "")
 
 
+def _rendered(rows: DataFrame) -> DataFrame:
+    turns = F.col("turns")
+    texts = {"formatted": render(turns), "loss_mask": loss_mask(turns)}
+    return rows.withColumns(texts).drop("turns")
+
+
 def _field(holder: Column, path: str) -> Column:
     for key in path.split("."):
         holder = holder[key]

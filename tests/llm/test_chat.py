@@ -78,6 +78,13 @@ def test_the_mask_covers_the_answer_and_only_markers_are_escaped(spark):
     assert [row.formatted[start:end] for start, end in row.loss_mask] == ["😀<\\/turn>"]
 
 
+def test_records_formatted_alone_add_up_to_their_conversation(spark):
+    given = frame(spark, [(1, n, f'{{"prompt": {n}, "response": "a"}}') for n in range(5)], RECORDS)
+    parts = chat.format_records(given).orderBy("position").collect()
+    assert "".join(row.formatted for row in parts) == chat.format_conversations(given).first()[1]
+    assert [row.formatted[slice(*span)] for row in parts for span in row.loss_mask] == ["a"] * 5
+
+
 def test_control_strings_nulls_ties_and_copies_read_back_exactly(spark, rng):
     def noise() -> str:
         return "".join(rng.choices(CONTROL, k=rng.randrange(8)))
