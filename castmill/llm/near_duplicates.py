@@ -1,22 +1,19 @@
 """Groups near-duplicate documents by MinHash with tensored banding, confirming every link.
 
-Documents with equal shingle sets act as one. Two sets are candidates if they share a bucket of
-some table, but a bucket's pairs are never listed. First each member is compared with the bucket's
-pivot alone, which connects a group of close copies with work in proportion to its size. Then the
-members that are left outside a bucket's largest component meet the others in tiles of bounded
-size, where a sketch rules out nearly all pairs. No bucket is capped and no candidate is skipped.
+Documents with equal shingle sets act as one. Banding proposes pairs of sets in two steps, and the
+links that their full sets confirm are merged into components after each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmill.llm.components import connected_nodes
-from castmill.llm.minhash import Banding, may_be_similar, shingles, signature
+from castmill.llm.duplicate_pairs import confirmed, pivot_pairs, remaining_pairs
+from castmill.llm.minhash import Banding, shingles, signature
 from castmill.llm.tables import lookup_table
 from castmill.runtime import materialize, materialize_counting
-from castmill.session import shuffle_tasks
 
 
 def near_duplicate_groups(
@@ -100,25 +97,14 @@ def _with_shared_halves(sets: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_entries(members: DataFrame) -> DataFrame:
-    """A member's row for each pair of its half keys, with the pair's hash as its ``bucket``."""
-    others = [name for name in members.columns if name != "halves"]
-    later = F.slice("halves", F.col("position") + 2, F.size("halves"))
-    return (
-        members.select("*", F.posexplode("halves").alias("position", "first"))
-        .select(*others, "first", F.explode(later).alias("second"))
-        .select(*others, F.xxhash64("first", "second").alias("bucket"))
-    )
-
-
 def _components(
     members: DataFrame, full_sets: DataFrame, percent: int, tile_rows: int
 ) -> DataFrame:
     """Each member's ``id`` with the smallest one that confirmed links lead to."""
-    pivot_links = _confirmed(_pivot_pairs(members, percent), full_sets, percent)
+    pivot_links = confirmed(pivot_pairs(members, percent), full_sets, percent)
     grouped = materialize(_regrouped(members.withColumn("group", F.col("id")), pivot_links))
-    late_links = _confirmed(_straggler_pairs(grouped, percent, tile_rows), full_sets, percent)
-    bridges = late_links.select("group_a", "group_b")
+    others = remaining_pairs(grouped, full_sets, percent, tile_rows)
+    bridges = confirmed(others, full_sets, percent).select("group_a", "group_b")
     groups = materialize(_regrouped(grouped.select("id", "group"), bridges))
     smallest = lookup_table(groups.groupBy("group").agg(F.min("id").alias("component_id")))
     return groups.join(smallest, "group").drop("group")
@@ -129,78 +115,3 @@ def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
     roots = lookup_table(connected_nodes(links).toDF("group", "root"))
     merged = members.join(roots, "group", "left")
     return merged.withColumn("group", F.coalesce("root", "group")).drop("root")
-
-
-def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Ids ``a`` with the smallest id ``b`` of each of their buckets, unless sketches part them."""
-    entries = _bucket_entries(members.select("id", "halves"))
-    pivots = entries.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last"))
-    pairs = (
-        entries.join(lookup_table(pivots.where("b < last").drop("last")), "bucket")
-        .select(F.col("id").alias("a"), "b")
-        .where("a != b")
-        .distinct()
-    )
-    outlines = members.select("id", F.struct("n_shingles", "sketch"))
-    both = _with_both_ends(pairs, outlines)
-    return both.where(may_be_similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
-
-
-def _straggler_pairs(members: DataFrame, percent: int, tile_rows: int) -> DataFrame:
-    """All pairs that share a bucket but no ``group`` yet and whose sketches allow a link."""
-    buckets = (
-        _bucket_entries(members.select("group", "halves"))
-        .groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("group", "count").alias("main"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("rows"),
-            F.ceil(F.sum("count") / tile_rows).alias("columns"),
-        )
-        .where("rows > 0")
-    )
-    entries = _bucket_entries(members).join(lookup_table(buckets), "bucket")
-    is_main = F.col("group") == F.col("main")
-    member = F.struct("id", "group", "n_shingles", "sketch", is_main.alias("is_main"))
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    stragglers = entries.where(~is_main).select(
-        "bucket", one_of("rows").alias("row"), each_of("columns").alias("column"), member.alias("x")
-    )
-    everyone = entries.select(
-        "bucket", each_of("rows").alias("row"), one_of("columns").alias("column"), member.alias("y")
-    )
-    # Tiles are small but costly; adaptive execution would merge them without a stated number.
-    tile = ["bucket", "row", "column"]
-    tasks = shuffle_tasks(members.sparkSession)
-    return (
-        stragglers.repartition(tasks, *tile)
-        .join(everyone.repartition(tasks, *tile), tile)
-        .where("x.group != y.group AND (y.is_main OR x.id < y.id)")
-        .where(may_be_similar(F.col("x"), F.col("y"), percent))
-        .selectExpr("x.id AS a", "y.id AS b", "x.group AS group_a", "y.group AS group_b")
-        .distinct()
-    )
-
-
-def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_a`` and ``of_b`` from a table of ids and values.
-
-    The end that many pairs share comes last, when rows are wide enough for adaptive execution to
-    see its skew and split it.
-    """
-    return pairs.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
-
-
-def _confirmed(pairs: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    sizes = F.size("of_a").cast("long") + F.size("of_b")
-    linked = _with_both_ends(pairs, full_sets).where((100 + percent) * common >= percent * sizes)
-    return linked.select(*pairs.columns)
