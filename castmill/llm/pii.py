@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from castmill.functions.logic import let
 from castmill.llm.boosting import BoostedTrees, calibrate, sigmoid
-from castmill.llm.pii_candidates import KINDS, base_spans, candidate_spans
+from castmill.llm.pii_candidates import KINDS, base_spans, candidate_spans, may_have_spans
 from castmill.llm.spans import cut, running
 
 
@@ -28,18 +28,18 @@ class SpanModel(NamedTuple):
     thresholds: dict[str, float]
 
     def spans(self, text: Column) -> Column:
-        """A whole text's personal data in order: ``start``, ``end``, ``kind``, ``probability`` and
-        ``is_base``, which marks the strict matches.
+        """A whole text's personal data in order, as ``start``, ``end`` and ``kind``.
 
-        Offsets count code points from 0 and ends are exclusive. A selected candidate inside another
-        span is left out. Null and empty texts have no spans.
+        Each span also has its ``probability``, and ``is_base`` if it is a strict match. Offsets
+        count code points from 0 and ends are exclusive. A selected candidate inside another span is
+        left out. Null and empty texts have no spans.
         """
-        text = F.coalesce(text, F.lit(""))
         base = F.transform(base_spans(text), lambda span: _judged(span, F.lit(1.0), True))
         scored = F.transform(candidate_spans(text), lambda span: self._score(span))
         needed = F.map_from_arrays(F.lit(list(self.thresholds)), F.lit([*self.thresholds.values()]))
         selected = F.filter(scored, lambda span: span.probability >= needed[span.kind])
-        return let(_in_order(F.concat(base, selected)), _outermost)
+        found = let(_in_order(F.concat(base, selected)), _outermost)
+        return F.when(may_have_spans(text), found).otherwise(F.array())
 
     def redact(self, text: Column) -> Column:
         """The text with a mark such as ``[EMAIL]`` for each span; overlapping ones share a mark."""

@@ -49,6 +49,9 @@ _LOOSE_PATTERNS = {
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*+\d|[A-Z]{20})[\w-]{8,}+",
 }
 
+# Every match of any form holds one of these, so a text without them needs no further scan.
+_TELLTALE = r"[0-9@:\[({]|[A-Z]{20}"
+
 # Words that announce each kind of personal data, and words that announce harmless numbers.
 CUES = {
     "email": ("email", "e-mail", "mail", "contact", "write to"),
@@ -72,6 +75,11 @@ _CONTEXT_CHARS = 32
 _OCTET = r"0*+(?:25[0-5]|2[0-4]\d|1\d\d|\d{0,2})"
 
 
+def may_have_spans(text: Column) -> Column:
+    """False only if neither `base_spans` nor `candidate_spans` would find anything."""
+    return text.rlike(_TELLTALE)
+
+
 def base_spans(text: Column) -> Column:
     """The ``start``, ``end`` and ``kind`` of each well-formed strict match, by kind, then start."""
     found = F.filter(_matches(text, _BASE_PATTERNS), _well_formed)
