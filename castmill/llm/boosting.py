@@ -20,11 +20,11 @@ class BoostedTrees(NamedTuple):
 
     @classmethod
     def fit(
-        cls, x: np.ndarray, y: np.ndarray, rounds: int = 60, depth: int = 4, rate: float = 0.3
+        cls, x: np.ndarray, y: np.ndarray, count: int = 60, depth: int = 4, rate: float = 0.3
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss on features that are small whole numbers."""
         margin, trees = np.zeros(len(y)), []
-        for _ in range(rounds):
+        for _ in range(count):
             predicted = sigmoid(margin)
             residual, curvature = y - predicted, predicted * (1 - predicted)
             node, features, limits = np.zeros(len(y), int), [], []

@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     return (
         pages.select("page_id", "url", "html", _host())
         .join(lookup_table(templates, 4 * F.size("template")), "host", "left")
-        .select("page_id", "url", extract("html", "host", "template").alias("text"))
+        .select("page_id", "url", extract(_markup(), "host", "template").alias("text"))
     )
 
 
@@ -92,6 +92,10 @@ def deduce_templates(
     )
 
 
+def _markup() -> Column:
+    return F.make_valid_utf8("html")
+
+
 def _host() -> Column:
     in_url = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
     name = F.regexp_extract(F.lower("url"), in_url, 1)
@@ -117,7 +121,7 @@ def _occurrences(pages: DataFrame) -> DataFrame:
     distinct_pages = materialize(
         pages.select("html", _host())
         .dropna()
-        .select("host", tokenise("html", "host").alias("tokens"))
+        .select("host", tokenise(_markup(), "host").alias("tokens"))
         .withColumn("page", F.xxhash64("tokens"))
         .dropDuplicates(["page"])
     )

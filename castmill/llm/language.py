@@ -53,7 +53,7 @@ class Profiles(NamedTuple):
                 counted = (_count_grams(one.as_py() or "", letters) for one in batch)
                 yield pa.array([self._nearest(*counts, text_size) for counts in counted], kind)
 
-        return language(text)
+        return language(F.make_valid_utf8(text))
 
     def _nearest(self, grams: np.ndarray, counts: np.ndarray, text_size: int) -> tuple[str, float]:
         if not len(grams) or not self.languages:
@@ -134,7 +134,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         languages, column = batch.columns
         for language in languages.unique():
             for texts in text_slices(column.filter(pc.equal(languages, language))):
-                grams, counts = _count_grams(texts.data.tobytes().decode(), letters)
+                grams, counts = _count_grams(texts.data.tobytes().decode(errors="replace"), letters)
                 yield pa.record_batch(
                     {"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}
                 )

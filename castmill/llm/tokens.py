@@ -40,7 +40,7 @@ def token_ids(text: Column, vocabulary: str) -> Column:
         for batch in batches:
             yield pa.array((encoder.encode(one.as_py() or "") for one in batch), pa.binary())
 
-    return encode(text)
+    return encode(F.make_valid_utf8(text))
 
 
 class Encoder:

@@ -76,7 +76,7 @@ class FactorizationMachine(NamedTuple):
         def toxicity(texts: pa.Array) -> pa.Array:
             return pa.array(map(self.probability, _term_sets(texts)), pa.float64())
 
-        return toxicity(text)
+        return toxicity(F.make_valid_utf8(text))
 
 
 def fit_toxicity(
@@ -149,7 +149,7 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
 
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = (
-        texts.select(hashed_terms("text").alias("terms"), "toxic")
+        texts.select(hashed_terms(F.make_valid_utf8("text")).alias("terms"), "toxic")
         .withColumn("content", F.xxhash64("terms", "toxic"))
         .dropDuplicates(["content"])
     )

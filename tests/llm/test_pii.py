@@ -129,7 +129,7 @@ def test_redaction_keeps_rows_and_other_columns(spark, model):
 def test_trees_give_the_same_margins_in_spark(spark):
     x = np.random.default_rng(0).integers(6, size=(300, 3))
     y = (x[:, 0] > 2) ^ (x[:, 1] > 1)
-    trees = BoostedTrees.fit(x, y, rounds=20)
+    trees = BoostedTrees.fit(x, y, count=20)
     rows = frame(spark, [(row,) for row in x.tolist()], "features array<int>")
     margins = [row[0] for row in rows.select(trees.margin(F.col("features"))).collect()]
     assert margins == pytest.approx(trees.margins(x))
