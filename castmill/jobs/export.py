@@ -14,7 +14,10 @@ from castmill.operators.views import CHARACTER_EPISODE_LOCATION
 from castmill.runtime import map_concurrently
 from castmill.sources.files import CSV, JSON_LINES, FileSet
 from castmill.sources.warehouse import Warehouse
-from castmill.storage import claim
+from castmill.storage import exists, qualified
+
+# The folders that this process made. No others are ever overwritten.
+_OWN_FOLDERS: set[str] = set()
 
 # What Spark calls null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -30,7 +33,7 @@ def store_all_years(warehouse: Warehouse, silver: Silver) -> DataFrame:
 
     The year of undated rows is null.
     """
-    warehouse.recreate(GOLD_BY_YEAR, _in_even_files(_with_year(silver)))
+    _new_version(warehouse, _in_even_files(_with_year(silver)))
     return warehouse.spark.table(warehouse.catalog_name(GOLD_BY_YEAR))
 
 
@@ -43,13 +46,13 @@ def store_one_year(warehouse: Warehouse, silver: Silver, year: int | None) -> Da
     name, is_year = warehouse.attach(GOLD_BY_YEAR), F.col("air_year").eqNullSafe(year)
     rows = _in_even_files(_with_year(silver).where(is_year))
     path = warehouse.folder(GOLD_BY_YEAR.layer, GOLD_BY_YEAR.name).latest_path()
-    if claim(warehouse.spark, path):
+    if path in _OWN_FOLDERS:
         # INSERT OVERWRITE fails on the null year if it has no rows, so the folder is named here.
         partition = f"{path}/air_year={_NULL_PARTITION if year is None else int(year)}"
         rows.drop("air_year").write.parquet(partition, "overwrite")
         warehouse.spark.catalog.recoverPartitions(name)
     else:
-        warehouse.recreate(GOLD_BY_YEAR, warehouse.read(GOLD_BY_YEAR).where(~is_year).union(rows))
+        _new_version(warehouse, warehouse.read(GOLD_BY_YEAR).where(~is_year).union(rows))
     return warehouse.spark.table(name)
 
 
@@ -60,11 +63,13 @@ def publish_entity_files(warehouse: Warehouse, pages: DataFrame, output: str) ->
     header. Returns per ``path`` the documents and records read back. Paths that this process has
     published are replaced; any other that exists is refused, before anything is written.
     """
-    spark, output = warehouse.spark, str(output).rstrip("/")
-    paths = (f"{output}/{entity.name}.{kind}" for entity in ENTITIES for kind in ("json", "csv"))
-    for path in paths:
-        if not claim(spark, path):
+    spark = warehouse.spark
+    output = qualified(spark, str(output))
+    paths = {f"{output}/{entity.name}.{kind}" for entity in ENTITIES for kind in ("json", "csv")}
+    for path in paths - _OWN_FOLDERS:
+        if exists(spark, path):
             raise FileExistsError(f"{path} is not from this run. Remove it, or publish elsewhere.")
+    _OWN_FOLDERS.update(paths)
 
     def publish(entity: Entity) -> DataFrame:
         json_path, csv_path = f"{output}/{entity.name}.json", f"{output}/{entity.name}.csv"
@@ -111,6 +116,12 @@ def export_documents(warehouse: Warehouse, silver: Silver) -> DataFrame:
     return files.read()
 
 
+def _new_version(warehouse: Warehouse, rows: DataFrame) -> None:
+    draft = warehouse.draft(GOLD_BY_YEAR, rows)
+    warehouse.publish(draft)
+    _OWN_FOLDERS.add(draft.version.path)
+
+
 def _with_year(silver: Silver) -> DataFrame:
     return silver.view(CHARACTER_EPISODE_LOCATION).withColumn("air_year", F.year("air_date"))
 

@@ -19,7 +19,7 @@ from castmill.operators.gates import run_gate
 from castmill.operators.pages import flatten, of_entity
 from castmill.operators.silver import silver_rows
 from castmill.runtime import concurrently, map_concurrently, persisted
-from castmill.sources.files import read_whole_files
+from castmill.sources.files import list_files, read_whole_files
 from castmill.sources.warehouse import Draft, Warehouse
 
 _LOAD_REPORT = (
@@ -64,20 +64,20 @@ def load_csv_folder(warehouse: Warehouse, path: str, suffix: str = ".csv") -> Da
     gate's report. A table that fails stays loaded. See `read_whole_files` for how files are named.
     """
     files = read_whole_files(warehouse.spark, path, suffix)
+    listed = list_files(warehouse.spark, path, suffix)
     is_whole_file = F.col("reason") == "bad_header"
 
     def load(entity: Entity) -> DataFrame:
         gate = run_gate(load_bronze_files(warehouse, entity, files), entity.bronze.name)
         accounts = warehouse.quarantined(gate.table_name).agg(
-            (of_entity(files, entity).count() - F.count_if(is_whole_file)).alias("loaded_files"),
+            (of_entity(listed, entity).count() - F.count_if(is_whole_file)).alias("loaded_files"),
             F.count_if(is_whole_file).alias("rejected_files"),
             F.count_if(~is_whole_file).alias("rejected_records"),
         )
         findings = {name: F.lit(value) for name, value in asdict(gate).items()}
         return accounts.withColumns(findings).to(StructType.fromDDL(_LOAD_REPORT))
 
-    with persisted(files):
-        return union_all(map_concurrently(warehouse.spark, load, ENTITIES))
+    return union_all(map_concurrently(warehouse.spark, load, ENTITIES))
 
 
 def draft_silver(warehouse: Warehouse, table: Table, bronze: DataFrame) -> Draft:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from castmill.functions.csv_text import DIALECT
@@ -66,26 +66,35 @@ class FileSet:
         )
 
 
-def read_whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """One row per file that another tool left under a folder, fit to be converted or loaded.
+def list_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The ``url``, ``file_name`` and ``endpoint`` of each file under a folder.
 
-    A file's ``endpoint`` starts its name, as in ``episode-0042.csv``, or else is the name of its
-    folder, as in ``episode/`` and ``endpoint=episode/``. The other columns are ``url``,
-    ``file_name`` and ``body``, which is null for a file of no bytes.
+    The endpoint starts a file's name, as in ``episode-0042.csv``, or else is the name of its
+    folder, as in ``episode/`` and ``endpoint=episode/``.
     """
-    options = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
-    files = spark.read.text(str(path), wholetext=True, **options)
-    texts = files.selectExpr("_metadata.file_path AS url", "value AS body")
+    urls = _reader(spark, suffix).text(str(path)).inputFiles()
+    return _named(spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())})))
+
+
+def read_whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """`list_files` with each file's ``body``, fit to be converted or loaded; null for no bytes."""
+    files = _reader(spark, suffix).text(str(path), wholetext=True)
+    texts = _named(files.selectExpr("_metadata.file_path AS url", "value AS body"))
     # Spark lists a file of no bytes but gives no row for it. Only paths are read to find these.
-    listed = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
-    filled = spark.read.load(str(path), "binaryFile", **options).select("_metadata.file_path")
-    hollow = listed.join(filled, _url_path("url") == _url_path("file_path"), "left_anti")
+    filled = _reader(spark, suffix).load(str(path), "binaryFile").select("_metadata.file_path")
+    is_filled = _url_path("url") == _url_path("file_path")
+    return union_all([texts, list_files(spark, path, suffix).join(filled, is_filled, "left_anti")])
+
+
+def _reader(spark: SparkSession, suffix: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+
 
+def _named(files: DataFrame) -> DataFrame:
     names = "|".join(entity.name for entity in ENTITIES)
     places = rf"/({names})(?![A-Za-z])[^/]*$", rf"/(?:endpoint=)?({names})/[^/]*$"
     endpoint = F.coalesce(*(empty_to_null(F.regexp_extract("url", place, 1)) for place in places))
-    file_name = F.substring_index("url", "/", -1)
-    return union_all([texts, hollow]).withColumns({"file_name": file_name, "endpoint": endpoint})
+    return files.withColumns({"file_name": F.substring_index("url", "/", -1), "endpoint": endpoint})
 
 
 def _url_path(column: str) -> Column:

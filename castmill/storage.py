@@ -8,8 +8,6 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_CLAIMED: set[str] = set()
-
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's form of a path, and the file system that it lies on."""
@@ -46,19 +44,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(folder).getLength()
 
 
-def claim(spark: SparkSession, path: str) -> bool:
-    """Whether this process may overwrite a path: only if the path was free when it first asked.
-
-    Castmill never removes what an earlier run or anyone else wrote.
-    """
-    path = qualified(spark, path)
-    if not exists(spark, path):
-        _CLAIMED.add(path)
-    return path in _CLAIMED
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
-    claim(spark, path)
     folder, files = locate(spark, path)
     files.mkdirs(folder)
 

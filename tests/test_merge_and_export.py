@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from castmill import storage
 from castmill.jobs.export import (
     export_documents,
     publish_entity_files,
@@ -103,7 +102,7 @@ def test_one_year_of_gold_can_be_replaced_alone(spark, warehouse, inputs, year):
 
 def test_replacing_a_year_removes_no_file_of_an_earlier_run(spark, warehouse, inputs, monkeypatch):
     whole = store_all_years(warehouse, inputs.silver()).collect()
-    monkeypatch.setattr(storage, "_CLAIMED", set())
+    monkeypatch.setattr("castmill.jobs.export._OWN_FOLDERS", set())
     later = Warehouse(spark, warehouse.root, f"{warehouse.prefix}later_")
     emptied = Silver(lambda table: inputs.silver().table(table).limit(0))
     other_years = [row for row in whole if row.air_year != 2011]
