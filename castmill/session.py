@@ -15,6 +15,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Let equal stages of successive plans, as in a loop, share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Hand long texts to Python in small batches, which bounds each worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # A stream remembers one update per id. On a cluster that outgrows the executors' memory.
