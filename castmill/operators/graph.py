@@ -170,9 +170,7 @@ def communities(edges: DataFrame, refinements: int = 1) -> tuple[DataFrame, Data
         weighted = weighted.join(named, side)
     weighted, total = materialize_counting(weighted)
     fame = F.col(f"{_CHARACTER}_degree")
-    usual = weighted.agg(F.round(F.exp(F.avg(F.log(fame))), 3)).first()[0] or 1
-    # In whole numbers, so that sums don't depend on the order of the rows.
-    say = F.floor(1e6 / (1 + (fame / usual) ** 2))
+    say = _say(weighted)
 
     def choose(labels: DataFrame, side: str, refining: bool) -> DataFrame:
         other, degree = _OPPOSITE[side], f"{side}_degree"
@@ -207,6 +205,19 @@ def node_communities(edges: DataFrame) -> DataFrame:
     return _both_sides(dict(zip(_OPPOSITE, communities(edges)))).drop("degree")
 
 
+def _say(weighted: DataFrame) -> Column:
+    """A character's weight: half at six times the usual degree, none if it is in every episode.
+
+    It is a whole number, so that sums don't depend on the order of the rows.
+    """
+    fame = F.col(f"{_CHARACTER}_degree")
+    usual, episodes = weighted.agg(
+        F.round(F.exp(F.avg(F.log(fame))), 3), F.round(F.sum(1 / F.col(f"{_EPISODE}_degree")))
+    ).first()
+    absence = 1 - fame / (episodes or 1)
+    return F.floor(1e6 * absence / (1 + (fame / (6 * (usual or 1))) ** 4))
+
+
 def _both_sides(sides: dict[str, DataFrame]) -> DataFrame:
     return union_all(
         tagged(nodes.withColumnRenamed(side, "id"), entity=side.removesuffix("_id"))
