@@ -32,11 +32,11 @@ def crawl(warehouse: Warehouse, service: Service, start_pages: DataFrame) -> Dat
         named = newest.selectExpr("next_url AS url", "endpoint", "1 AS rank").dropna(subset="url")
         if wave == 1:
             named = union_all([named, tagged(start_pages.select("url", "endpoint"), rank=0)])
-        requests, wanted = materialize_counting(
-            named.groupBy("url")
-            .agg(F.min(F.struct("rank", "endpoint"))["endpoint"].alias("endpoint"))
-            .join(ready.union(log.read().select("url")), "url", "left_anti")
-        )
+        endpoint = F.min(F.struct("rank", "endpoint"))["endpoint"].alias("endpoint")
+        leads = materialize(named.groupBy("url").agg(endpoint))
+        # A wave's few urls are looked up among all known ones, which thus need no shuffle.
+        known = ready.union(log.read().select("url")).join(leads, "url", "left_semi")
+        requests, wanted = materialize_counting(leads.join(known, "url", "left_anti"))
         if not wanted:
             break
         with persisted(judge_answers(service.answer(requests), service.time_limit_ms)) as judged:

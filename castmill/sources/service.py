@@ -46,8 +46,9 @@ class RecordedService:
     def answer(self, requests: DataFrame) -> DataFrame:
         """The answers are chosen without their bodies; only those of timely successes are read."""
         order = ["fetched_at", "response_id"]
-        log = latest(self.responses.select("url", *order, "status", "elapsed_ms"), ["url"], order)
-        answers = materialize(requests.join(log, "url", "left"))
+        log = self.responses.select("url", *order, "status", "elapsed_ms")
+        last = latest(log.join(requests, "url", "left_semi"), ["url"], order)
+        answers = materialize(requests.join(last, "url", "left"))
         timely = F.zeroifnull("elapsed_ms") <= self.time_limit_ms
         succeeded = F.col("status").eqNullSafe(200) & timely
         bodies = self.responses.where(succeeded).select("response_id", "body")
