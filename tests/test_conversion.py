@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from pathlib import Path
 
 from hypothesis import example, given
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from castmill.jobs.load import load_bronze_files, load_csv_folder, stage_pages
 from castmill.model import CHARACTER, EPISODE, LOCATION
 from castmill.operators.bronze import csv_records
-from castmill.operators.pages import flatten, inspect_pages
+from castmill.operators.pages import flatten, inspect_pages, unnest_records
 from castmill.plans.steps import id_list_encode, unnest_results
 from castmill.sources.files import read_whole_files
 from castmill.sources.warehouse import Warehouse
@@ -194,3 +195,29 @@ def test_unnested_records_are_those_that_python_reads(spark, odd_folder):
     rows = unnest_results(spark, odd_folder).collect()
     assert len(rows) == len(expected)
     assert {(row.url, row.record_no): json.loads(row.record) for row in rows} == expected
+
+
+def test_pages_damaged_at_random_are_read_as_python_reads_them(spark):
+    draw = random.Random(1)
+    sound = json.dumps({"a": {"b": [1.5, None]}, "results": [{"c": 'd"'}, "{}", 7, None, [True]]})
+
+    def damaged() -> str:
+        signs = list(sound)
+        for _ in range(draw.randint(1, 2)):
+            signs[draw.randrange(len(signs))] = draw.choice(["", *'{}[]",: \\0e-\n'])
+        return "".join(signs)
+
+    def python_rows(body: str) -> list[tuple]:
+        try:
+            records = json.loads(body)["results"]
+        except ValueError:
+            return [("invalid_json", None, None)]
+        except (KeyError, TypeError):
+            return [("missing", None, None)]
+        return [(None, number, json.dumps(record)) for number, record in enumerate(records, 1)]
+
+    bodies = [damaged() for _ in range(5000)]
+    rows = unnest_records(pages(spark, CHARACTER, *bodies)).drop("endpoint", "body").collect()
+    found = [(*row[:3], row.record and json.dumps(json.loads(row.record))) for row in rows]
+    expected = [(str(n), *row) for n, body in enumerate(bodies) for row in python_rows(body)]
+    assert_rows(found, expected)

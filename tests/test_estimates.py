@@ -93,6 +93,13 @@ def test_cast_suggestions_recover_hidden_pairs_without_seeing_them(spark, usual_
     assert_rows(suggest_and_check(frame(spark, pairs - hidden, EDGE_SCHEMA)).rows, result.rows)
 
 
+def test_a_plan_stores_its_models_quality(spark, warehouse, usual_folder):
+    analytics.predict_character_status(spark, usual_folder, warehouse)
+    [quality] = spark.table(f"{warehouse.prefix}metrics.status_model").collect()
+    assert quality.measure == "area_under_roc" and quality.value >= 0.7 and quality.test_rows > 0
+    assert spark.table("status_model").collect() == [quality]
+
+
 def test_suggestions_are_the_exact_top_even_for_a_cast_of_nearly_everyone(spark):
     draw = random.Random(5)
     casts = {episode: set(draw.sample(range(40), draw.randint(1, 9))) for episode in range(38)}
