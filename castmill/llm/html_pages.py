@@ -19,7 +19,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as has-sidebar or tag-cookies says what an element has or is about, not what it is.
+_NAME_WORD = re.compile(r"\b(?:has|with|without|no|tag|category)[_-]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 
 # HTML elements by how they take part in the flow of text.
 _INLINE = frozenset(
@@ -121,7 +122,9 @@ class Page:
         if tag in _EMPTY or tag in ("html", "head", "body"):
             return
         given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        names = [word for key in _NAMING if key in given for word in _NAME_WORD.findall(given[key])]
+        naming = " ".join(given[key] for key in _NAMING if key in given)
+        # In a listing, names only colour the code.
+        names = [] if self._open_tags["pre"] else list(filter(None, _NAME_WORD.findall(naming)))
         is_furniture = (
             tag in _FURNITURE_TAGS
             or not _FURNITURE_WORDS.isdisjoint([tag, *map(str.lower, names)])
@@ -224,7 +227,8 @@ def _main_region(page: Page, prose: Mapping[int, float]) -> Element:
 def _furniture(page: Page) -> set[int]:
     """The elements that are declared as furniture, or lie in one that is.
 
-    A wrapper of the main element, or of a headline and most of the text, is none whatever its name.
+    A wrapper of the main element, or of a headline and most of the text, is none whatever its name;
+    nor is a form around most of the text.
     """
     chars, holds_main, holds_headline = Counter(), set(), set()
     for element in reversed(page.elements.values()):
@@ -238,8 +242,9 @@ def _furniture(page: Page) -> set[int]:
     furniture: set[int] = set()
     for token, element in page.elements.items():
         if parent := element.parent:
-            is_large = 2 * chars[token] > chars[page.root.token] or parent.tag == "article"
-            is_wrapper = token in holds_main or (token in holds_headline and is_large)
+            is_large = 2 * chars[token] > chars[page.root.token]
+            heads_story = token in holds_headline and (is_large or parent.tag == "article")
+            is_wrapper = token in holds_main or heads_story or (element.tag == "form" and is_large)
             if parent.token in furniture or (element.is_furniture and not is_wrapper):
                 furniture.add(token)
     return furniture

@@ -35,6 +35,9 @@ def texts_of(pages) -> list[str]:
         ("<article><header><h1>Head</h1></header><p>Body</p><form>Join</form>", "Head Body"),
         ("<form><main><p>All of it</p></main></form>", "All of it"),
         ("<article><p>A <a href=x>b</a>.<ul><li>c<li>d</ul><table><tr><td>e<td>f", "A b. c d e f"),
+        ("<form><div><p>A page inside one form</div></form><form>Join", "A page inside one form"),
+        ("<div class='post has-comments tag-cookies'>Story</div><p class=comments>Reply", "Story"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<article>Short</article><div id=readerComments><article>Much longer reply", "Short"),
         ("<p>seen</p><p hidden>not</p><p style='display: none'>nor</p><p>cut <a hre", "seen cut"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep", id="deep"),
