@@ -5,18 +5,20 @@ placeholder: a slot. Windows of tokens are joined by hash, as they stand and as
 that match at one displacement form an alignment, whose slots are consistent if each of the item's
 values is replaced by one and the same value throughout. Everything is Spark's own functions.
 
-A Bloom filter stops nearly all of the corpus's windows where they are made, so that little is
-shuffled even if the benchmark is too large to broadcast.
+The corpus is read once. A Bloom filter stops nearly all of its windows where they are made, so that
+little is shuffled even if the benchmark is too large to broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmill.functions.logic import let
 from castmill.llm.tables import bloom_filtered, lookup_table
-from castmill.operators.frames import union_all
+from castmill.operators.frames import tagged, union_all
 from castmill.runtime import materialize
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
@@ -45,6 +47,7 @@ def find_leaks(
     least_tokens: int = 13,
     least_share: float = 0.8,
     least_consistency: float = 0.8,
+    stock_items: int = 16,
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` whose ``text`` columns share a window.
 
@@ -53,9 +56,14 @@ def find_leaks(
     in which at least ``least_consistency`` of the replacements agree. The item has ``leaked`` if
     those are ``least_tokens`` or more, or ``least_share`` of it.
 
+    A window of more than ``stock_items`` items is a stock phrase, such as an instruction. A pair
+    that shares nothing else is listed only if the item's stock phrases are long enough to leak, and
+    once for all items that have the same ones. That changes no document's verdict.
+
     An item shorter than ``width`` is one window. One under ``shortest_item`` tokens cannot be told
-    from chance and matches nothing, nor do null and empty texts. Items with the same tokens are
-    reported under their smallest id, and rows with one id count as one. Other columns are ignored.
+    from chance and matches nothing, nor do null and empty texts or documents without an id. Items
+    that count as one, like those with the same tokens, are reported under their smallest id, and
+    documents with one id count as one. Other columns are ignored.
     """
     items = materialize(
         _canonical(benchmark, "item_id")
@@ -66,16 +74,17 @@ def find_leaks(
         .withColumn("width", F.least("item_tokens", F.lit(width)))
     )
     widths = sorted({width, *(row.width for row in items.select("width").distinct().collect())})
-    index = materialize(
-        union_all(_item_windows(items.where(F.col("width") == own), own) for own in widths)
-    )
-    texts = _canonical(documents, "doc_id")
-    windows = union_all(_windows(texts, own, "doc_id") for own in widths)
+    index = materialize(_item_windows(items, width))
+    texts = _canonical(documents.where("doc_id IS NOT NULL"), "doc_id")
+    windows = _windows(texts, widths, F.lit(widths[0]), "doc_id")
+    hits = materialize(bloom_filtered(windows, index, "key"))
 
+    enough = F.least(F.lit(least_tokens), least_share * F.col("item_tokens"))
+    pair = ["doc_id", "item_id", "item_tokens"]
+    comparison = [*pair, "item", "stands_in", "width"]
     alignments = (
-        bloom_filtered(windows, index, "key")
-        .join(lookup_table(index, F.lit(6 + width)), "key")
-        .groupBy("doc_id", "item_id", "item_tokens", "width", F.col("at") - F.col("item_at"))
+        _matches(hits, index, enough, stock_items)
+        .groupBy(*comparison, F.col("at") - F.col("item_at"))
         .agg(
             F.collect_set(F.when(F.col("is_verbatim"), F.col("item_at"))).alias("verbatim"),
             F.collect_set("item_at").alias("matched"),
@@ -85,13 +94,14 @@ def find_leaks(
     values = F.size(F.array_distinct("replacements.original"))
     is_consistent = values >= least_consistency * F.size(F.array_distinct("replacements.pair"))
     counted = F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim"))
-    enough = F.least(F.lit(least_tokens), least_share * F.col("item_tokens"))
+    kinds = ("verbatim", "matched")
     return (
         alignments.withColumn("matched", counted)
-        .groupBy("doc_id", "item_id", "item_tokens", "width")
-        .agg(*(_covered(kind).alias(f"{kind}_tokens") for kind in ("verbatim", "matched")))
+        .groupBy(*comparison)
+        .agg(*(_covered(F.flatten(F.collect_set(kind))).alias(kind) for kind in kinds))
+        .groupBy(*pair)
+        .agg(*(F.max(kind).alias(f"{kind}_tokens") for kind in kinds))
         .withColumn("leaked", F.col("matched_tokens") >= enough)
-        .drop("width")
     )
 
 
@@ -151,21 +161,25 @@ def _canonical(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _windows(texts: DataFrame, width: int, *carried: Column | str) -> DataFrame:
-    """Two rows per window ``at`` each token: its ``key`` as it stands, and as a template.
+def _windows(
+    texts: DataFrame, widths: Sequence[int], shortest: Column, *carried: Column | str
+) -> DataFrame:
+    """Two rows per width ``at`` each token: the window's ``key`` as it stands, and as a template.
 
-    ``values`` are the hashes of the window's words.
+    A window ends with its text at the latest, but has the ``shortest`` number of tokens at least.
+    ``values`` are the hashes of the words in the widest.
     """
 
-    def key(tokens: str) -> Column:
-        return F.xxhash64(*(F.col(tokens)[F.col("at") + shift] for shift in range(width)))
+    def key(tokens: str, width: int) -> Column:
+        return F.xxhash64(*(F.get(tokens, F.col("at") + shift) for shift in range(width)))
 
-    last = F.size("hashes") - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
+    keys = F.array(*(key(tokens, width) for width in widths for tokens in ("hashes", "template")))
+    values = F.slice("hashes", F.col("at") + 1, max(widths))
+    last = F.size("hashes") - shortest
     return (
-        texts.withColumn("at", F.explode(starts))
-        .select("*", F.posexplode(F.array(key("hashes"), key("template"))).alias("form", "key"))
-        .select(*carried, "at", "key", F.slice("hashes", F.col("at") + 1, width).alias("values"))
+        texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("*", F.posexplode(keys).alias("form", "key"))
+        .select(*carried, "at", "key", values.alias("values"))
     )
 
 
@@ -177,16 +191,63 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
         lambda value, canonical: F.nullif(value, canonical),
     )
     is_verbatim = (F.col("form") == 0).alias("is_verbatim")
-    carried = ["item_id", "item_tokens", "width", is_verbatim, slot_values.alias("slots")]
+    item = F.xxhash64("hashes", "template").alias("item")
+    carried = ["item", "item_id", "item_tokens", "width", is_verbatim, slot_values.alias("slots")]
     slot_count = F.size(F.array_compact("slots"))
     return (
-        _windows(items, width, *carried)
-        .where(F.col("is_verbatim") | slot_count.between(1, width // 2))
+        _windows(items.select("*", item), [width], F.col("width"), *carried)
+        .where(F.col("is_verbatim") | slot_count.between(1, F.col("width") / 2))
         .withColumnRenamed("at", "item_at")
         .drop("values")
     )
 
 
+def _matches(windows: DataFrame, index: DataFrame, enough: Column, stock_items: int) -> DataFrame:
+    """Join the documents' windows to the items', but no stock phrase to all items that have it.
+
+    An item is found by its own windows, and only then are its stock windows looked up in that
+    document. To find leaks of stock windows alone, one item ``stands_in`` for all that are alike.
+    """
+    holders = index.groupBy("key").agg(F.count_distinct("item").alias("items"))
+    stock_keys = holders.where(F.col("items") > stock_items)
+    stock = index.join(stock_keys, "key", "semi")
+    own = tagged(index.join(stock_keys, "key", "anti"), stands_in=False)
+    stand_ins = tagged(stock.join(_stand_ins(stock, enough), "item", "semi"), stands_in=True)
+
+    values_per_row = F.col("width") + 8
+    found = windows.join(lookup_table(union_all([own, stand_ins]), values_per_row), "key")
+    suspects = found.where("NOT stands_in").select("doc_id", "item", "stands_in").distinct()
+    wanted = suspects.join(lookup_table(stock, values_per_row), "item")
+    return found.unionByName(wanted.join(windows, ["doc_id", "key"]))
+
+
+def _stand_ins(stock: DataFrame, enough: Column) -> DataFrame:
+    """The first ``item`` for each layout of stock windows that covers enough tokens to leak.
+
+    Neither its place in the item nor the values of its slots belong to a layout, only which slots
+    are equal.
+    """
+    windows = F.col("windows")
+
+    def outlined(window: Column, values: Column) -> Column:
+        slots = F.transform(window.slots, lambda value: F.array_position(values, value))
+        return F.struct(window.item_at - windows[0].item_at, window.key, window.is_verbatim, slots)
+
+    layout = let(
+        F.array_distinct(F.flatten(windows.slots)),
+        lambda values: F.transform(windows, lambda window: outlined(window, values)),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("item_at", "is_verbatim", "key", "slots")))
+    return (
+        stock.groupBy("item", "item_id", "item_tokens", "width")
+        .agg(in_order.alias("windows"))
+        .where(_covered(windows.item_at) >= enough)
+        .select("item", "item_id", F.struct(layout, enough).alias("layout"))
+        .groupBy("layout")
+        .agg(F.min_by("item", F.struct("item_id", "item")).alias("item"))
+    )
+
+
 def _replacements() -> Column:
     """For each slot of a matched window, the item's value and its pairing with the document's."""
     pairs = F.zip_with(
@@ -197,8 +258,8 @@ def _replacements() -> Column:
     return F.filter(pairs, lambda pair: pair.original.isNotNull())
 
 
-def _covered(starts: str) -> Column:
-    """Aggregates lists of window starts into the number of tokens that the windows cover."""
+def _covered(starts: Column) -> Column:
+    """The number of tokens under the windows that have these starts."""
 
     def total(ordered: Column) -> Column:
         gains = F.transform(
@@ -206,4 +267,4 @@ def _covered(starts: str) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda before, gain: before + gain)
 
-    return let(F.sort_array(F.flatten(F.collect_set(starts))), total)
+    return let(F.sort_array(starts), total)

@@ -58,6 +58,49 @@ def test_covered_tokens_equal_a_plain_comparison(spark, rng, without_broadcasts)
     assert {(row.doc_id, row.item_id): row.matched_tokens for row in found} == expected
 
 
+def leaks(spark, texts, items, **options) -> dict[tuple, tuple]:
+    rows = find_leaks(corpus(spark, texts), benchmark(spark, items), **options).collect()
+    return {(row.doc_id, row.item_id): (row.matched_tokens, row.leaked) for row in rows}
+
+
+def test_stock_phrases_meet_one_item_and_still_count_towards_each(spark, rng):
+    opening, instruction = prose(rng, 10), prose(rng, 20)
+    starts = [opening] * 200 + [instruction] * 200
+    items = [f"{start} {'x' * n}{prose(rng, 20)}" for n, start in enumerate(starts)]
+    items += [ITEM.replace("12", str(n)).replace(" 7 ", f" {n + 1} ") for n in range(100, 300)]
+    texts = [opening, instruction, ITEM, " ".join(items[150].split()[:13]), items[350]]
+    assert leaks(spark, texts, items) == {
+        (1, 200): (20, True),
+        (2, 400): (len(ITEM.split()), True),
+        (3, 150): (13, True),
+        (4, 200): (20, True),
+        (4, 350): (40, True),
+    }
+
+
+def test_stock_phrases_change_no_verdict(spark, rng, without_broadcasts):
+    def phrases(count: int, shortest: int, longest: int) -> list[str]:
+        words = ["so"] * 9 + ["be"] * 5 + ["Al", "Bo"]
+        sizes = (rng.randint(shortest, longest) for _ in range(count))
+        return [" ".join(rng.choices(words, k=size)) for size in sizes]
+
+    def largest(found: dict) -> dict:
+        leaked = [(doc_id, tokens) for (doc_id, _), (tokens, leaked) in found.items() if leaked]
+        return dict(sorted(leaked))
+
+    texts, items = phrases(200, 5, 25), phrases(80, 7, 30)
+    plain, pruned = (leaks(spark, texts, items, stock_items=most) for most in (len(items), 1))
+    assert largest(pruned) == largest(plain) and 20 < len(largest(plain)) < 180
+    assert pruned.keys() < plain.keys()
+
+
+def test_short_items_of_every_length_are_found_up_to_the_end_of_a_text(spark, rng):
+    items = [prose(rng, size) for size in (5, 6, 7, 8)]
+    texts = [f"{prose(rng, 9)} {item}{tail}" for tail in ("", " and so on") for item in items]
+    texts += [item.rpartition(" ")[0] for item in items]
+    assert leaks(spark, texts, items) == {(n, n % 4): (5 + n % 4, True) for n in range(8)}
+
+
 def test_dropping_leaves_other_rows_as_they_are(spark):
     rows = [(ITEM, 1), (ITEM, 1), ("clean", 2), ("clean", 2), (None, 3), ("clean", None)]
     documents = with_clashing_columns(frame(spark, rows, "text string, doc_id long"))
