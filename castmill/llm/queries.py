@@ -73,6 +73,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def conversation_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation in the training format, with its loss mask."""
+    return chat.format_conversations(_turn_records(read_table(spark, folder, "conversations")))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it stands or with other parameters."""
     documents = read_table(spark, folder, "documents")
@@ -126,10 +131,8 @@ def span_digests(found: DataFrame) -> DataFrame:
 
 def conversation_digests(turn_rows: DataFrame) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what reads back."""
-    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
-    records = turn_rows.select("conv_id", F.col("turn").alias("position"), record.alias("record"))
     formatted = F.col("formatted")
-    read_back = chat.format_conversations(records).select(
+    read_back = chat.format_conversations(_turn_records(turn_rows)).select(
         "conv_id",
         chat.parse_turns(formatted).alias("turns"),
         chat.text_under_mask(formatted, F.col("loss_mask")).alias("learned"),
@@ -146,5 +149,10 @@ def conversation_digests(turn_rows: DataFrame) -> DataFrame:
     )
 
 
+def _turn_records(turn_rows: DataFrame) -> DataFrame:
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
+    return turn_rows.select("conv_id", F.col("turn").alias("position"), record.alias("record"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castmill.llm.cli import main
 from castmill.llm.corpus import read_table
 from castmill.llm.decontamination import drop_contaminated
 from castmill.llm.near_duplicates import drop_near_duplicates
-from castmill.llm.packing import pack_documents
+from castmill.llm.packing import assemble_sequences, pack_documents
 from castmill.llm.pii import fit_span_model, redact_documents
 from castmill.llm.pii_examples import practice_texts
 from castmill.llm.queries import with_checksum
@@ -73,3 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned corpus as padded sequences of 1,024 tokens."""
+    return assemble_sequences(run(spark, sf_dir))
+
+
+if __name__ == "__main__":
+    main([sequences])

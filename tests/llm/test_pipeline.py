@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from castmill.llm.cli import main
 from castmill.llm.corpus import SCHEMAS, read_table
 from castmill.llm.tokens import vocabulary_file
 from castmill.runtime import materialize
@@ -50,6 +51,15 @@ def test_the_packed_ids_spell_the_redacted_survivors(spark, folder):
     assert Tokenizer.from_file(vocabulary_file()).decode(ids[:-1]) == "write to [EMAIL] soon"
 
 
+def test_the_command_writes_padded_sequences_of_all_survivors(spark, folder):
+    arguments = ["sequences", "--corpus", folder, "--output", f"{folder}/out"]
+    main([corpus_pipeline.sequences], arguments, spark)
+    rows = spark.read.parquet(f"{folder}/out").collect()
+    assert {len(row.ids) for row in rows} == {4 * 1024}
+    ends = sum(array("I", row.ids)[: sum(row.lengths)].count(0) for row in rows)
+    assert ends == len(EVERYONE - TOXIC - COPIES - LEAK)
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, materialize(corpus(spark, [])), folder).count() == 0
