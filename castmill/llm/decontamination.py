@@ -56,6 +56,10 @@ def find_leaks(
     in which at least ``least_consistency`` of the replacements agree. The item has ``leaked`` if
     those are ``least_tokens`` or more, or ``least_share`` of it.
 
+    A template window in which slots outnumber plain words grows until it holds half of ``width``
+    in plain words, or the whole item. An item without any plain word would fit every run of numbers
+    or names, and is found only as it stands.
+
     A window of more than ``stock_items`` items is a stock phrase, such as an instruction. A pair
     that shares nothing else is listed only if the item's stock phrases are long enough to leak, and
     once for all items that have the same ones. That changes no document's verdict.
@@ -76,18 +80,18 @@ def find_leaks(
     widths = sorted({width, *(row.width for row in items.select("width").distinct().collect())})
     index = materialize(_item_windows(items, width))
     texts = _canonical(documents.where("doc_id IS NOT NULL"), "doc_id")
-    windows = _windows(texts, widths, F.lit(widths[0]), "doc_id")
-    hits = materialize(bloom_filtered(windows, index, "key"))
+    hits = materialize(bloom_filtered(_text_windows(texts, widths, index), index, "key"))
 
     enough = F.least(F.lit(least_tokens), least_share * F.col("item_tokens"))
     pair = ["doc_id", "item_id", "item_tokens"]
-    comparison = [*pair, "item", "stands_in", "width"]
+    comparison = [*pair, "item", "stands_in"]
+    span = F.struct("item_at", "width")
     alignments = (
         _matches(hits, index, enough, stock_items)
         .groupBy(*comparison, F.col("at") - F.col("item_at"))
         .agg(
-            F.collect_set(F.when(F.col("is_verbatim"), F.col("item_at"))).alias("verbatim"),
-            F.collect_set("item_at").alias("matched"),
+            F.collect_set(F.when(F.col("is_verbatim"), span)).alias("verbatim"),
+            F.collect_set(span).alias("matched"),
             F.flatten(F.collect_set(_replacements())).alias("replacements"),
         )
     )
@@ -161,47 +165,97 @@ def _canonical(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _windows(
-    texts: DataFrame, widths: Sequence[int], shortest: Column, *carried: Column | str
-) -> DataFrame:
-    """Two rows per width ``at`` each token: the window's ``key`` as it stands, and as a template.
+def _places(texts: DataFrame, shortest: Column) -> DataFrame:
+    """A row ``at`` each token from which the text still has the ``shortest`` number of tokens."""
+    last = F.size("hashes") - shortest
+    return texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
-    A window ends with its text at the latest, but has the ``shortest`` number of tokens at least.
-    ``values`` are the hashes of the words in the widest.
-    """
 
-    def key(tokens: str, width: int) -> Column:
-        return F.xxhash64(*(F.get(tokens, F.col("at") + shift) for shift in range(width)))
+def _key(tokens: str, width: int) -> Column:
+    """The hash of a window of a fixed width, which equals that of its `_stretch`."""
+    return F.xxhash64(*(F.get(tokens, F.col("at") + shift) for shift in range(width)))
 
-    keys = F.array(*(key(tokens, width) for width in widths for tokens in ("hashes", "template")))
-    values = F.slice("hashes", F.col("at") + 1, max(widths))
-    last = F.size("hashes") - shortest
+
+def _stretch(tokens: str) -> Column:
+    """The tokens of the row's window, which ends with its text at the latest."""
+    return F.slice(tokens, F.col("at") + 1, F.col("width"))
+
+
+def _opening(width: int) -> Column:
+    """Sixteen bits of a template's start: few enough that a table of them can be broadcast."""
+    return F.shiftrightunsigned(_key("template", width), 48).alias("opening")
+
+
+def _text_windows(texts: DataFrame, widths: Sequence[int], index: DataFrame) -> DataFrame:
+    """Two rows per width ``at`` each token: the window's ``key`` as it stands, and as a template.
+
+    Wider templates are made only where one in the index opens alike. ``values`` are the hashes of
+    the words.
+    """
+    usual = max(widths)
+    openings = (
+        index.where(F.col("width") > usual)
+        .groupBy("opening")
+        .agg(F.array_append(F.collect_set("width"), usual).alias("widths"))
+    )
+    fixed = F.array(*(_key(tokens, width) for width in widths for tokens in ("hashes", "template")))
+    grown = F.array(F.xxhash64(_stretch("template")))
     return (
-        texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select("*", F.posexplode(keys).alias("form", "key"))
-        .select(*carried, "at", "key", values.alias("values"))
+        _places(texts, F.lit(min(widths)))
+        .select("*", _opening(usual))
+        .join(F.broadcast(openings), "opening", "left")
+        .withColumn("width", F.explode(F.coalesce("widths", F.array(F.lit(usual)))))
+        .withColumn("key", F.explode(F.when(F.col("width") == usual, fixed).otherwise(grown)))
+        .select("doc_id", "at", "key", _stretch("hashes").alias("values"))
     )
 
 
 def _item_windows(items: DataFrame, width: int) -> DataFrame:
-    """The windows to look for. A template counts if it has a slot, but more words than slots."""
-    slot_values = F.zip_with(
-        F.slice("hashes", F.col("at") + 1, width),
-        F.slice("template", F.col("at") + 1, width),
-        lambda value, canonical: F.nullif(value, canonical),
+    """The windows to look for: each as it stands, and as a template if it has a slot."""
+    numbered = F.transform(
+        "template", lambda token, at: F.when(~token.isin(_NUMBER, _UNIT, _NAME), at)
+    )
+    described = items.withColumns(
+        {"item": F.xxhash64("hashes", "template"), "plain": F.array_compact(numbered)}
     )
-    is_verbatim = (F.col("form") == 0).alias("is_verbatim")
-    item = F.xxhash64("hashes", "template").alias("item")
-    carried = ["item", "item_id", "item_tokens", "width", is_verbatim, slot_values.alias("slots")]
-    slot_count = F.size(F.array_compact("slots"))
+    starts = F.sequence(F.lit(0), F.col("item_tokens") - F.col("width"))
+    verbatim = F.transform(starts, lambda at: _window(at, at + F.col("width"), is_verbatim=True))
+    templates = F.transform(starts, _template_window)
+    windows = F.when(F.size("plain") > 0, F.array_union(verbatim, templates)).otherwise(verbatim)
+    tokens = F.when(F.col("is_verbatim"), _stretch("hashes")).otherwise(_stretch("template"))
+    slots = F.zip_with(
+        _stretch("hashes"), _stretch("template"), lambda value, token: F.nullif(value, token)
+    )
+    item = ["item", "item_id", "item_tokens"]
     return (
-        _windows(items.select("*", item), [width], F.col("width"), *carried)
-        .where(F.col("is_verbatim") | slot_count.between(1, F.col("width") / 2))
-        .withColumnRenamed("at", "item_at")
-        .drop("values")
+        described.select(*item, "hashes", "template", F.inline(windows))
+        .select(
+            *(*item, "width", "is_verbatim", F.col("at").alias("item_at")),
+            *(slots.alias("slots"), F.xxhash64(tokens).alias("key"), _opening(width)),
+        )
+        .where(F.col("is_verbatim") | (F.size(F.array_compact("slots")) > 0))
     )
 
 
+def _window(start: Column, end: Column, is_verbatim: bool) -> Column:
+    kind = F.lit(is_verbatim).alias("is_verbatim")
+    return F.struct(start.alias("at"), (end - start).alias("width"), kind)
+
+
+def _template_window(at: Column) -> Column:
+    """The window at a token, grown forwards and then backwards to hold enough ``plain`` words."""
+    needed = F.ceil(F.col("width") / 2).cast("int")
+    earlier = F.size(F.filter("plain", lambda place: place < at))
+
+    def grown(first: Column) -> Column:
+        end = F.greatest(at + F.col("width"), F.get("plain", first + needed - 1) + 1)
+        return _window(F.least(at, F.get("plain", first)), end, is_verbatim=False)
+
+    spare = F.size("plain") - needed
+    whole = _window(F.lit(0), F.col("item_tokens"), is_verbatim=False)
+    return F.when(spare >= 0, let(F.least(earlier, spare), grown)).otherwise(whole)
+
+
 def _matches(windows: DataFrame, index: DataFrame, enough: Column, stock_items: int) -> DataFrame:
     """Join the documents' windows to the items', but no stock phrase to all items that have it.
 
@@ -237,11 +291,11 @@ def _stand_ins(stock: DataFrame, enough: Column) -> DataFrame:
         F.array_distinct(F.flatten(windows.slots)),
         lambda values: F.transform(windows, lambda window: outlined(window, values)),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("item_at", "is_verbatim", "key", "slots")))
+    own = F.struct("item_at", "width", "is_verbatim", "key", "slots")
     return (
-        stock.groupBy("item", "item_id", "item_tokens", "width")
-        .agg(in_order.alias("windows"))
-        .where(_covered(windows.item_at) >= enough)
+        stock.groupBy("item", "item_id", "item_tokens")
+        .agg(F.sort_array(F.collect_list(own)).alias("windows"))
+        .where(_covered(windows) >= enough)
         .select("item", "item_id", F.struct(layout, enough).alias("layout"))
         .groupBy("layout")
         .agg(F.min_by("item", F.struct("item_id", "item")).alias("item"))
@@ -258,13 +312,14 @@ def _replacements() -> Column:
     return F.filter(pairs, lambda pair: pair.original.isNotNull())
 
 
-def _covered(starts: Column) -> Column:
-    """The number of tokens under the windows that have these starts."""
+def _covered(windows: Column) -> Column:
+    """The number of tokens under these windows, whose first fields are ``item_at``, ``width``."""
 
-    def total(ordered: Column) -> Column:
-        gains = F.transform(
-            ordered, lambda at, nth: F.least(F.col("width"), F.get(ordered, nth + 1) - at)
-        )
-        return F.aggregate(gains, F.lit(0), lambda before, gain: before + gain)
+    def tally(tokens: Column, end: Column) -> Column:
+        return F.struct(tokens.alias("tokens"), end.alias("end"))
+
+    def add(before: Column, window: Column) -> Column:
+        end = F.greatest(before.end, window.item_at + window.width)
+        return tally(before.tokens + end - F.greatest(before.end, window.item_at), end)
 
-    return let(F.sort_array(starts), total)
+    return F.aggregate(F.sort_array(windows), tally(F.lit(0), F.lit(0)), add).tokens

@@ -63,6 +63,28 @@ def leaks(spark, texts, items, **options) -> dict[tuple, tuple]:
     return {(row.doc_id, row.item_id): (row.matched_tokens, row.leaked) for row in rows}
 
 
+def test_items_that_are_mostly_slots_leak_with_other_values(spark, rng):
+    forms = [
+        "John drove {} miles in {} hours and Mary drove {} miles in {} hours. Who drove faster?",
+        "Add {} kg to {} kg, {} kg and {} kg.",
+        "Is {} km over {} miles?",
+        "now sort this list: {} {} {} {} 31 32 33 34 35 36 37",
+        "{} {} {} {} 31 32 33 34 35 36 37: which comes after these?",
+    ]
+    items = [form.format(120, 2, 90, 3) for form in forms]
+    texts = [f"{prose(rng, 9)} {form.format(75, 4, 60, 5)} {prose(rng, 9)}" for form in forms]
+    texts += [form.format(8, 7, 6, 5) for form in forms]
+    sizes = [18, 11, 6, 15, 15]
+    assert leaks(spark, texts, items) == {(n, n % 5): (sizes[n % 5], True) for n in range(10)}
+
+
+def test_wide_templates_need_the_same_words_and_consistent_values(spark):
+    item = "Al 1 Bo 2 Al 1 Bo 2 beats Al 1 Bo 2"
+    texts = ["Cy 5 Di 6 Cy 5 Di 6 beats Cy 5 Di 6", "Cy 5 Di 6 Cy 5 Di 6 meets Cy 5 Di 6"]
+    texts.append("Cy 5 Di 6 Ed 7 Fay 8 beats Gus 9 Hal 3")
+    assert flags(spark, texts, [item]) == [True, False, False]
+
+
 def test_stock_phrases_meet_one_item_and_still_count_towards_each(spark, rng):
     opening, instruction = prose(rng, 10), prose(rng, 20)
     starts = [opening] * 200 + [instruction] * 200
