@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmill.functions.logic import let
@@ -48,6 +48,7 @@ def find_leaks(
     least_share: float = 0.8,
     least_consistency: float = 0.8,
     stock_items: int = 16,
+    condensed: bool = False,
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` whose ``text`` columns share a window.
 
@@ -61,8 +62,9 @@ def find_leaks(
     or names, and is found only as it stands.
 
     A window of more than ``stock_items`` items is a stock phrase, such as an instruction. A pair
-    that shares nothing else is listed only if the item's stock phrases are long enough to leak, and
-    once for all items that have the same ones. That changes no document's verdict.
+    that shares nothing else is listed only if the item's stock phrases are long enough to leak, so
+    every leak is listed. If ``condensed``, a document's pairs that share the same stock phrases and
+    nothing else are one row under the smallest id, and ``n_items`` tells how many a row stands for.
 
     An item shorter than ``width`` is one window. One under ``shortest_item`` tokens cannot be told
     from chance and matches nothing, nor do null and empty texts or documents without an id. Items
@@ -76,6 +78,7 @@ def find_leaks(
         .withColumn("item_tokens", F.size("words"))
         .where(F.col("item_tokens") >= shortest_item)
         .withColumn("width", F.least("item_tokens", F.lit(width)))
+        .withColumn("shares_id", F.count("*").over(Window.partitionBy("item_id")) > 1)
     )
     widths = sorted({width, *(row.width for row in items.select("width").distinct().collect())})
     index = materialize(_item_windows(items, width))
@@ -86,8 +89,12 @@ def find_leaks(
     pair = ["doc_id", "item_id", "item_tokens"]
     comparison = [*pair, "item", "stands_in"]
     span = F.struct("item_at", "width")
+    holders = index.groupBy("key").agg(F.count_distinct("item").alias("items"))
+    stock_keys = holders.where(F.col("items") > stock_items)
+    own, stock = (index.join(stock_keys, "key", how) for how in ("anti", "semi"))
+    members = materialize(_layout_members(stock, enough))
     alignments = (
-        _matches(hits, index, enough, stock_items)
+        _matches(hits, own, stock, members)
         .groupBy(*comparison, F.col("at") - F.col("item_at"))
         .agg(
             F.collect_set(F.when(F.col("is_verbatim"), span)).alias("verbatim"),
@@ -99,14 +106,19 @@ def find_leaks(
     is_consistent = values >= least_consistency * F.size(F.array_distinct("replacements.pair"))
     counted = F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim"))
     kinds = ("verbatim", "matched")
-    return (
+    compared = materialize(
         alignments.withColumn("matched", counted)
         .groupBy(*comparison)
         .agg(*(_covered(F.flatten(F.collect_set(kind))).alias(kind) for kind in kinds))
+    )
+    tokens = (F.max(kind).alias(f"{kind}_tokens") for kind in kinds)
+    leaks = (
+        _credit_members(compared, members, condensed)
         .groupBy(*pair)
-        .agg(*(F.max(kind).alias(f"{kind}_tokens") for kind in kinds))
+        .agg(*tokens, F.max("n_items").alias("n_items"))
         .withColumn("leaked", F.col("matched_tokens") >= enough)
     )
+    return leaks if condensed else leaks.drop("n_items")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -118,10 +130,10 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     leak = F.struct("item_id", "matched_tokens", "verbatim_tokens")
     largest = F.min_by(leak, F.struct(-F.col("matched_tokens"), "item_id"))
     leaks = (
-        find_leaks(documents, benchmark)
+        find_leaks(documents, benchmark, condensed=True)
         .where("leaked")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), largest.alias("largest"))
+        .agg(F.sum("n_items").alias("n_items"), largest.alias("largest"))
     )
     return (
         documents.select("doc_id")
@@ -137,7 +149,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, unchanged, that `flag_contaminated` doesn't flag."""
-    leaky = find_leaks(documents, benchmark).where("leaked").select("doc_id").distinct()
+    leaks = find_leaks(documents, benchmark, condensed=True).where("leaked")
+    leaky = leaks.select("doc_id").distinct()
     return documents.join(lookup_table(leaky), "doc_id", "anti").to(documents.schema)
 
 
@@ -226,7 +239,7 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
     slots = F.zip_with(
         _stretch("hashes"), _stretch("template"), lambda value, token: F.nullif(value, token)
     )
-    item = ["item", "item_id", "item_tokens"]
+    item = ["item", "item_id", "item_tokens", "shares_id"]
     return (
         described.select(*item, "hashes", "template", F.inline(windows))
         .select(
@@ -256,30 +269,27 @@ def _template_window(at: Column) -> Column:
     return F.when(spare >= 0, let(F.least(earlier, spare), grown)).otherwise(whole)
 
 
-def _matches(windows: DataFrame, index: DataFrame, enough: Column, stock_items: int) -> DataFrame:
+def _matches(windows: DataFrame, own: DataFrame, stock: DataFrame, members: DataFrame) -> DataFrame:
     """Join the documents' windows to the items', but no stock phrase to all items that have it.
 
     An item is found by its own windows, and only then are its stock windows looked up in that
     document. To find leaks of stock windows alone, one item ``stands_in`` for all that are alike.
     """
-    holders = index.groupBy("key").agg(F.count_distinct("item").alias("items"))
-    stock_keys = holders.where(F.col("items") > stock_items)
-    stock = index.join(stock_keys, "key", "semi")
-    own = tagged(index.join(stock_keys, "key", "anti"), stands_in=False)
-    stand_ins = tagged(stock.join(_stand_ins(stock, enough), "item", "semi"), stands_in=True)
+    stand_ins = stock.join(members.where("rank = 0"), "item", "semi")
+    sought = union_all([tagged(own, stands_in=False), tagged(stand_ins, stands_in=True)])
 
     values_per_row = F.col("width") + 8
-    found = windows.join(lookup_table(union_all([own, stand_ins]), values_per_row), "key")
+    found = windows.join(lookup_table(sought, values_per_row), "key")
     suspects = found.where("NOT stands_in").select("doc_id", "item", "stands_in").distinct()
     wanted = suspects.join(lookup_table(stock, values_per_row), "item")
     return found.unionByName(wanted.join(windows, ["doc_id", "key"]))
 
 
-def _stand_ins(stock: DataFrame, enough: Column) -> DataFrame:
-    """The first ``item`` for each layout of stock windows that covers enough tokens to leak.
+def _layout_members(stock: DataFrame, enough: Column) -> DataFrame:
+    """Each item whose stock windows can leak, with their ``layout``, its ``size`` and a ``rank``.
 
     Neither its place in the item nor the values of its slots belong to a layout, only which slots
-    are equal.
+    are equal. Items that share an id have a layout each, so that they can still count as one.
     """
     windows = F.col("windows")
 
@@ -292,14 +302,48 @@ def _stand_ins(stock: DataFrame, enough: Column) -> DataFrame:
         lambda values: F.transform(windows, lambda window: outlined(window, values)),
     )
     own = F.struct("item_at", "width", "is_verbatim", "key", "slots")
+    alike = F.struct(layout, enough, F.when(F.col("shares_id"), F.col("item")))
+    peers = Window.partitionBy("alike")
+    by_id = peers.orderBy("item_id", "item")
+    item = ["item", "item_id", "item_tokens"]
     return (
-        stock.groupBy("item", "item_id", "item_tokens")
+        stock.groupBy(*item, "shares_id")
         .agg(F.sort_array(F.collect_list(own)).alias("windows"))
         .where(_covered(windows) >= enough)
-        .select("item", "item_id", F.struct(layout, enough).alias("layout"))
-        .groupBy("layout")
-        .agg(F.min_by("item", F.struct("item_id", "item")).alias("item"))
+        .select(*item, alike.alias("alike"))
+        .select(
+            *item,
+            F.first("item").over(by_id).alias("layout"),
+            F.count("*").over(peers).alias("size"),
+            (F.row_number().over(by_id) - 1).alias("rank"),
+        )
+    )
+
+
+def _credit_members(compared: DataFrame, members: DataFrame, condensed: bool) -> DataFrame:
+    """Pass a stand-in's result on to the items of its layout that were not compared themselves."""
+    direct = compared.where("NOT stands_in").drop("stands_in").withColumn("n_items", F.lit(1))
+    shared = compared.where("stands_in").select(
+        "doc_id", F.col("item").alias("layout"), "verbatim", "matched"
     )
+    if condensed:
+        ranks = (
+            direct.join(members, "item")
+            .groupBy("doc_id", "layout")
+            .agg(F.collect_set("rank").alias("taken"))
+        )
+        taken = F.coalesce("taken", F.array())
+        first_free = F.array_min(F.array_except(F.sequence(F.lit(0), F.size(taken)), taken))
+        others = (
+            shared.join(ranks, ["doc_id", "layout"], "left")
+            .withColumn("rank", first_free)
+            .join(members, ["layout", "rank"])
+            .withColumn("n_items", F.col("size") - F.size(taken))
+        )
+    else:
+        pairs = shared.join(members, "layout").join(direct, ["doc_id", "item"], "anti")
+        others = tagged(pairs, n_items=1)
+    return direct.unionByName(others.select(*direct.columns))
 
 
 def _replacements() -> Column:

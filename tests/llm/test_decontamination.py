@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from castmill.llm import queries
 from castmill.llm.corpus import SCHEMAS, read_table
@@ -92,14 +93,23 @@ def test_stock_phrases_meet_one_item_and_still_count_towards_each(spark, rng):
     items += [ITEM.replace("12", str(n)).replace(" 7 ", f" {n + 1} ") for n in range(100, 300)]
     texts = [opening, instruction, ITEM, " ".join(items[150].split()[:13]), items[350]]
     assert leaks(spark, texts, items) == {
-        (1, 200): (20, True),
-        (2, 400): (len(ITEM.split()), True),
+        **{(1, n): (20, True) for n in range(200, 400)},
+        **{(2, n): (len(ITEM.split()), True) for n in range(400, 600)},
         (3, 150): (13, True),
-        (4, 200): (20, True),
+        **{(4, n): (20, True) for n in range(200, 400)},
         (4, 350): (40, True),
     }
 
 
+def test_every_item_that_shares_a_leaked_passage_is_counted(spark, rng):
+    passages = {count: prose(rng, 20) for count in (16, 17, 200)}
+    items = [f"{text} {prose(rng, 20)}" for count, text in passages.items() for _ in range(count)]
+    documents = corpus(spark, [*passages.values(), items[16], items[100]])
+    flagged = flag_contaminated(documents, benchmark(spark, items)).orderBy("doc_id").collect()
+    expected = [(16, 0, 20), (17, 16, 20), (200, 33, 20), (17, 16, 40), (200, 100, 40)]
+    assert [(row.n_items, row.item_id, row.matched_tokens) for row in flagged] == expected
+
+
 def test_stock_phrases_change_no_verdict(spark, rng, without_broadcasts):
     def phrases(count: int, shortest: int, longest: int) -> list[str]:
         words = ["so"] * 9 + ["be"] * 5 + ["Al", "Bo"]
@@ -114,6 +124,12 @@ def test_stock_phrases_change_no_verdict(spark, rng, without_broadcasts):
     plain, pruned = (leaks(spark, texts, items, stock_items=most) for most in (len(items), 1))
     assert largest(pruned) == largest(plain) and 20 < len(largest(plain)) < 180
     assert pruned.keys() < plain.keys()
+    assert {pair for pair in plain.items() if pair[1][1]} <= pruned.items() <= plain.items()
+    counted = find_leaks(
+        corpus(spark, texts), benchmark(spark, items), stock_items=1, condensed=True
+    )
+    counts = counted.where("leaked").groupBy("doc_id").sum("n_items").collect()
+    assert dict(counts) == Counter(doc_id for (doc_id, _), (_, leaked) in plain.items() if leaked)
 
 
 def test_short_items_of_every_length_are_found_up_to_the_end_of_a_text(spark, rng):
