@@ -29,9 +29,6 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 # A word's first bytes are a term too, which stands for forms of it that no example has.
 _STEM_BYTES = 4
 
-# A term is informative if its chi-square statistic against the label passes this (p < 0.001).
-_INFORMATIVE = 10.83
-
 _LEAST_STRENGTH, _LONGEST_GRADIENT, _MOMENTUM = 0.15, 0.3, 0.9
 
 
@@ -39,13 +36,11 @@ class Training(NamedTuple):
     """How the machine is fitted.
 
     It sees at most ``examples_per_class`` labelled texts of each class, chosen by a hash of their
-    id, and only one bit per text and kept term is collected: 25 MB with these defaults. Kept are
-    the terms most associated with the label, and the most frequent ones, which may matter in pairs.
+    id. Every term that three of them have gets a weight and factors, since one that says nothing
+    alone may matter in a pair. Two to four bytes are collected per distinct term of each text.
     """
 
     examples_per_class: int = 25_000
-    informative_terms: int = 3072
-    frequent_terms: int = 1024
     rank: int = 8
     steps: int = 800
     batch_size: int = 256
@@ -89,21 +84,19 @@ def fit_toxicity(
     ignored. Without examples nothing is toxic.
     """
     examples = _examples(documents, labels, training)
-    terms, strengths = _vocabulary(examples, training)
+    terms, strengths = _vocabulary(examples)
+    place = np.min_scalar_type(len(terms))
 
     @F.arrow_udf("binary")
     def presence(term_lists: pa.Array) -> pa.Array:
-        rows = np.zeros((len(term_lists), len(terms)), bool)
-        for row, own in zip(rows, term_lists):
-            row[_positions(terms, own.values.to_numpy())] = True
-        return pa.array(map(bytes, np.packbits(rows, axis=1)), pa.binary())
-
-    packed = examples.select(presence("terms").alias("bits"), "toxic")
-    rows = sorted(materialize(packed).take(2 * training.examples_per_class))
-    bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
-    bits = bits.reshape(len(rows), (len(terms) + 7) // 8)
+        places = (_positions(terms, own.values.to_numpy()) for own in term_lists)
+        return pa.array((own.astype(place).tobytes() for own in places), pa.binary())
+
+    packed = examples.select(presence("terms").alias("places"), "toxic")
+    rows = sorted(materialize(packed).toLocalIterator())
+    places = [np.frombuffer(row.places, place) for row in rows]
     toxic = np.array([row.toxic for row in rows], np.float32)
-    return FactorizationMachine(terms, *_descend(bits, toxic, strengths, training))
+    return FactorizationMachine(terms, *_descend(places, toxic, strengths, training))
 
 
 def drop_toxic(
@@ -156,14 +149,13 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
     return materialize(examples)
 
 
-def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms that the model keeps, and how strongly each speaks for toxicity alone."""
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     total = toxic + clean + 2
     share = (toxic + 1) / total
     texts = F.col("texts")
     excess = F.greatest(F.col("toxic_texts") - share * texts, F.lit(0))
-    chi_square = excess * excess / (texts * (1 - texts / total) * share * (1 - share))
     # Twenty imagined texts of the usual mix keep rare terms from looking decisive.
     strength = F.greatest(2 * excess / ((texts + 20) * (1 - share)), F.lit(_LEAST_STRENGTH))
     counts = materialize(
@@ -171,32 +163,45 @@ def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic_texts"))
         .where(texts >= 3)
-        .select("term", "texts", chi_square.alias("association"), strength.alias("strength"))
-    )
-
-    def best(rows: DataFrame, measure: str, count: int) -> DataFrame:
-        return rows.orderBy(F.desc(measure), "term").limit(count).select("term", "strength")
-
-    associated = counts.where(F.col("association") >= _INFORMATIVE)
-    informative = best(associated, "association", training.informative_terms)
-    kept = sorted(set(informative.union(best(counts, "texts", training.frequent_terms)).collect()))
-    terms = np.array([row.term for row in kept], np.int64)
-    return terms, np.array([row.strength for row in kept], np.float32)
+        .select("term", strength.cast("float").alias("strength"))
+    ).toArrow()
+    kept = counts.sort_by("term")
+    return kept["term"].to_numpy(), kept["strength"].to_numpy()
 
 
 def _gradients(
-    x: np.ndarray, toxic: np.ndarray, bias: np.ndarray, weights: np.ndarray, factors: np.ndarray
+    rows: list[np.ndarray],
+    toxic: np.ndarray,
+    strengths: np.ndarray,
+    bias: np.ndarray,
+    weights: np.ndarray,
+    factors: np.ndarray,
 ) -> list[np.ndarray]:
-    """The mean logistic loss of the rows of ``x``, derived by bias, weights and factors."""
-    sums, squares = x @ factors, np.square(x)
-    pairs = (np.square(sums).sum(axis=1) - squares @ np.square(factors).sum(axis=1)) / 2
-    error = (sigmoid(bias + x @ weights + pairs) - toxic) / len(x)
-    by_factor = x.T @ (error[:, None] * sums) - factors * (error @ squares)[:, None]
-    return [error.sum(keepdims=True), error @ x, by_factor]
+    """The mean logistic loss of rows of term positions, derived by bias, weights and factors."""
+    terms = np.concatenate(rows).astype(np.intp)
+    sizes = np.array([len(row) for row in rows])
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+
+    def per_text(by_term: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(rows))
+        totals[sizes > 0] = np.add.reduceat(by_term.take(terms), starts)
+        return totals
+
+    def per_term(by_text: np.ndarray) -> np.ndarray:
+        return np.bincount(terms, np.repeat(by_text, sizes), len(strengths)) * strengths
+
+    scaled = factors.T * strengths
+    sums = [per_text(factor) for factor in scaled]
+    alone = per_text(weights * strengths - np.square(scaled).sum(axis=0) / 2)
+    error = (sigmoid(bias + alone + np.square(sums).sum(axis=0) / 2) - toxic) / len(rows)
+    by_weight, by_factor = per_term(error), np.empty_like(scaled)
+    for nth, total in enumerate(sums):
+        by_factor[nth] = per_term(error * total) - scaled[nth] * by_weight
+    return [error.sum(keepdims=True), by_weight, by_factor.T]
 
 
 def _descend(
-    bits: np.ndarray, toxic: np.ndarray, strengths: np.ndarray, training: Training
+    places: list[np.ndarray], toxic: np.ndarray, strengths: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Fit bias, weights and factors by clipped mini-batch gradient descent with momentum.
 
@@ -210,14 +215,13 @@ def _descend(
     if not 0 < toxic.sum() < count:
         return float(bias[0]), weights, np.zeros((width, training.rank), np.float32)
 
-    factors = random.normal(0, 0.05, (width, training.rank)).astype(np.float32)
+    factors = random.normal(0, 0.05, (width, training.rank)).astype(np.float32, order="F")
     classes = np.flatnonzero(toxic), np.flatnonzero(1 - toxic)
     parameters = [bias, weights, factors]
     velocities = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(training.steps):
         batch = np.concatenate([random.choice(rows, training.batch_size // 2) for rows in classes])
-        x = np.unpackbits(bits[batch], axis=1, count=width) * strengths
-        gradients = _gradients(x, toxic[batch], *parameters)
+        gradients = _gradients([places[n] for n in batch], toxic[batch], strengths, *parameters)
         rate = training.learning_rate * (1 - step / training.steps)
         for parameter, velocity, gradient in zip(parameters, velocities, gradients):
             clipped = gradient / max(1, np.linalg.norm(gradient) / _LONGEST_GRADIENT)

@@ -41,6 +41,29 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, rng):
     assert accuracy(rank=0) < 0.8
 
 
+def test_pairs_are_learned_among_many_commoner_terms(spark, rng):
+    common = prose(rng, 1500).split()
+    pairs = [(word, group) for word in ("gribble", "snarf") for group in ("zorbians", "quuxes")]
+
+    def example(word: str, group: str) -> tuple[str, bool]:
+        return f"{prose(rng, 10)} {word} {group}", (word == "gribble") == (group == "zorbians")
+
+    examples = [example(*pair) for pair in pairs * 100]
+    examples += [(" ".join(rng.sample(common, 600)), False) for _ in range(700)]
+    held_out = [example(*pair) for pair in pairs * 25]
+    found = scores(spark, fitted(spark, examples), [text for text, _ in held_out])
+    assert np.mean([(score >= 0.5) == toxic for score, (_, toxic) in zip(found, held_out)]) > 0.97
+
+
+def test_the_rarest_of_thousands_of_insults_still_count(spark, rng):
+    usual, rare = [f"grib{n}" for n in range(5000)], [f"gribble{n}" for n in range(400)]
+    examples = [(" ".join(rng.sample(pool, 200)), True) for pool in [usual] * 600 + [rare] * 16]
+    examples += [(f"grib {prose(rng, 20)}", False) for _ in range(600)]
+    texts = [" ".join(rng.sample(rare, 200)), f"grib {prose(rng, 20)}"]
+    abusive, harmless = scores(spark, fitted(spark, examples), texts)
+    assert harmless < 0.5 <= abusive
+
+
 def test_abuse_is_found_at_the_end_of_a_long_text_and_odd_rows_stay(spark, rng):
     examples = [(prose(rng, 40) + " gribble" * (n % 5 == 0), n % 5 == 0) for n in range(900)]
     model = fitted(spark, examples, examples_per_class=300)
