@@ -50,6 +50,8 @@ _FURNITURE_WORDS = frozenset(
     "comment comments replies".split()
 )
 
+Template = Mapping[int, tuple[float, float]]
+
 
 @dataclass(slots=True)
 class Element:
@@ -166,12 +168,33 @@ class Page:
         return tag
 
 
-def main_text(page: Page, template: Mapping[int, tuple[float, float]]) -> str:
+def layout_of(page: Page) -> int:
+    """A hash of the host and of the page's skeleton: the boxes around its text.
+
+    Declared furniture is no part of it, nor is what lies in an article, a paragraph or a list.
+    """
+    furniture = _furniture(page)
+    filled = {block.slot.token for block in page.blocks if block.element.token not in furniture}
+    for element in reversed(page.elements.values()):
+        if element.parent and element.token in filled:
+            filled.add(element.parent.token)
+
+    boxes = {page.root.token}
+    for token, element in page.elements.items():
+        parent, is_box = element.parent, not (element.tag in _PARAGRAPHS or element.tag in _LISTS)
+        is_outer = parent and parent.token in boxes and parent.tag != "article"
+        if is_outer and is_box and token in filled:
+            boxes.add(token)
+    return _token(page.root, str(sorted(boxes)))
+
+
+def main_text(page: Page, template: Template, fallback: Template | None = None) -> str:
     """What fills the slots of the region in which the page's site keeps its prose.
 
     The template's tokens are fixed text, which goes, or elements, each with its usual ``chars`` and
     ``prose``. So even a short article is found beside a long advert. Other elements are measured
-    on this page alone, and so are all if the template would leave nothing: a site of one story.
+    on this page alone, and so are all if neither the template nor then the ``fallback`` would leave
+    anything: a site of one story.
     """
     furniture = _furniture(page)
     sizes = {
@@ -185,7 +208,7 @@ def main_text(page: Page, template: Mapping[int, tuple[float, float]]) -> str:
         else:
             filled.append(block)
     if template and not filled:
-        return main_text(page, {})
+        return main_text(page, fallback or {})
 
     region = _main_region(page, {block.slot.token: sizes[block.slot.token][1] for block in filled})
     inside = {region.token}

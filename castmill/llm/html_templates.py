@@ -5,6 +5,9 @@ as each other in every page of a host form an equivalence class, and classes tha
 ordered and nested come from the template (Arasu and Garcia-Molina, "Extracting structured data
 from web pages", 2003). An occurrence vector is kept as a hash that adds up page by page, so the
 pages of a host, however many, never meet in one task.
+
+A host with several layouts also gets a template for each, deduced from that layout's pages alone.
+So a section keeps its template however large the rest of its host is.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmill.llm.html_pages import Page, main_text
+from castmill.llm.html_pages import Page, Template, layout_of, main_text
 from castmill.llm.tables import lookup_table
+from castmill.operators.frames import tagged
 from castmill.runtime import materialize
 
 # A block of text has no sizes of its own; they count for its slot.
@@ -32,62 +36,87 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """Per row ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by
-    one. ``templates`` default to those deduced from these pages. A page whose host has none, or
-    whose url names no host, is read by its own markup alone. Null html gives empty text, repeated
-    rows give equal results, and other columns are ignored.
+    one. ``templates`` default to those deduced from these pages; that of a page's layout adds to
+    that of its host. A page whose host has none, or whose url names no host, is read by its own
+    markup alone. Null html gives empty text, repeated rows give equal results, and other columns
+    are ignored.
     """
     if templates is None:
         templates = deduce_templates(pages)
 
+    @F.arrow_udf("long")
+    def layout(markups: pa.Array, hosts: pa.Array) -> pa.Array:
+        given = ((markup.as_py(), host.as_py()) for markup, host in zip(markups, hosts))
+        layouts = (layout_of(Page(markup, host)) if markup else None for markup, host in given)
+        return pa.array(layouts, pa.int64())
+
     @F.arrow_udf("string")
-    def extract(markups: pa.Array, hosts: pa.Array, host_templates: pa.Array) -> pa.Array:
+    def extract(
+        markups: pa.Array, hosts: pa.Array, layouts: pa.Array, shared: pa.Array, own: pa.Array
+    ) -> pa.Array:
         texts, known = [], {}
-        for markup, host, tokens in zip(markups, hosts.to_pylist(), host_templates):
-            if host not in known:
-                known[host] = {t["token"]: (t["chars"], t["prose"]) for t in tokens.as_py() or ()}
-            texts.append(main_text(Page(markup.as_py() or "", host or 0), known[host]))
+        for nth, (host, layout) in enumerate(zip(hosts.to_pylist(), layouts.to_pylist())):
+            if (host, layout) not in known:
+                of_host = _template(shared[nth])
+                known[host, layout] = {**of_host, **_template(own[nth])}, of_host
+            page = Page(markups[nth].as_py() or "", host or 0)
+            texts.append(main_text(page, *known[host, layout]))
         return pa.array(texts, pa.string())
 
+    templates = materialize(templates)
+    of_hosts = templates.where("scope = host").selectExpr("host", "template AS shared")
+    of_layouts = templates.where("scope != host")
+    varied = lookup_table(tagged(of_layouts.select("host").distinct(), is_varied=True))
+    of_layouts = of_layouts.selectExpr("scope AS layout", "template AS own")
+    text = extract(_markup(), "host", "layout", "shared", "own")
     return (
         pages.select("page_id", "url", "html", _host())
-        .join(lookup_table(templates, 4 * F.size("template")), "host", "left")
-        .select("page_id", "url", extract(_markup(), "host", "template").alias("text"))
+        .join(varied, "host", "left")
+        .withColumn("layout", layout(F.when(F.col("is_varied"), _markup()), "host"))
+        .join(lookup_table(of_hosts, 4 * F.size("shared")), "host", "left")
+        .join(lookup_table(of_layouts, 4 * F.size("own")), "layout", "left")
+        .select("page_id", "url", text.alias("text"))
     )
 
 
 def deduce_templates(
     pages: DataFrame, least_pages: int = 3, least_share: float = 0.05, sure_pages: int = 20
 ) -> DataFrame:
-    """Per hash of a ``host``, its ``template``: each ``token`` with its usual sizes.
+    """Per ``scope`` in a ``host``, its ``template``: each ``token`` with its usual sizes.
 
-    A class is frequent in ``least_pages`` and ``least_share`` of the host's distinct pages, which
-    also bounds a template by twenty times a mean page. It must hold markup: a line that many
-    articles quote is content. Its text is fixed if the text's element is of the class too, or else
-    once ``sure_pages`` have it.
+    A scope is the hash of the host itself, or of a layout if the host has several. A class is
+    frequent in ``least_pages`` and ``least_share`` of the scope's distinct pages, which also bounds
+    a template by twenty times a mean page. It must hold markup: a line that many articles quote is
+    content. Its text is fixed if the text's element is of the class too and on no other page of the
+    host, or else once ``sure_pages`` have it.
     """
-    occurrences = _occurrences(pages)
+    occurrences = _occurrences(pages, least_pages)
     tokens = materialize(
-        occurrences.groupBy("host", "token", "parent")
+        occurrences.groupBy("host", "scope", "token", "parent")
         .agg(
-            F.bit_xor(F.xxhash64("page", "count")).alias("class"),
+            F.bit_xor(F.xxhash64("scope", "page", "count")).alias("class"),
             F.count("*").alias("pages"),
             *((F.sum(size) / F.sum("count")).alias(size) for size in ("chars", "prose")),
         )
         .where(F.col("pages") >= least_pages)
     )
-    hosts = tokens.where("token = host").select("host", F.col("pages").alias("host_pages"))
+    scopes = tokens.where("token = host").select("scope", F.col("pages").alias("scope_pages"))
     frequent = materialize(
-        tokens.join(hosts, "host").where(F.col("pages") >= least_share * F.col("host_pages"))
+        tokens.join(scopes, "scope").where(F.col("pages") >= least_share * F.col("scope_pages"))
+    )
+    parents = frequent.selectExpr("scope", "token AS parent", "class AS parent_class")
+    spread = tokens.where("scope = host").selectExpr("token AS parent", "pages AS parent_pages")
+    members = materialize(
+        frequent.join(parents, ["scope", "parent"], "left").join(spread, "parent", "left")
     )
-    parents = frequent.selectExpr("token AS parent", "class AS parent_class")
-    members = materialize(frequent.join(parents, "parent", "left"))
 
-    is_fixed = (F.col("parent_class") == F.col("class")) | (F.col("pages") >= sure_pages)
+    is_fixed = F.expr("parent_class = class AND parent_pages = pages")
+    is_fixed |= F.col("pages") >= sure_pages
     return (
         members.join(_nested_classes(members), "class", "semi")
         .join(_ordered_classes(members, occurrences), "class", "semi")
         .where(F.col("chars").isNotNull() | is_fixed)
-        .groupBy("host")
+        .groupBy("host", "scope")
         .agg(F.collect_list(F.struct("token", "chars", "prose")).alias("template"))
     )
 
@@ -102,6 +131,10 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
+def _template(tokens: pa.ListScalar) -> Template:
+    return {own["token"]: (own["chars"], own["prose"]) for own in tokens.as_py() or ()}
+
+
 def _page_tokens(page: Page) -> Iterator[tuple]:
     for own in page.elements.values():
         yield own.token, own.parent and own.parent.token, own.count, own.chars, own.prose
@@ -110,23 +143,38 @@ def _page_tokens(page: Page) -> Iterator[tuple]:
         yield token, parent, count, None, None
 
 
-def _occurrences(pages: DataFrame) -> DataFrame:
-    """Each token of each distinct ``page``, with its ``count`` and first ``position`` there."""
+def _occurrences(pages: DataFrame, least_pages: int) -> DataFrame:
+    """Each token of each distinct ``page``, with its ``count`` and first ``position`` there.
 
-    @F.arrow_udf(_TOKENS)
+    It is listed in the ``scope`` of its host, and in that of its layout if that may get a template.
+    """
+
+    @F.arrow_udf(f"struct<layout: long, tokens: {_TOKENS}>")
     def tokenise(markups: pa.Array, hosts: pa.Array) -> pa.Array:
         parsed = (Page(markup.as_py(), host.as_py()) for markup, host in zip(markups, hosts))
-        return pa.array((list(_page_tokens(page)) for page in parsed), pa.list_(_TOKEN))
+        kind = pa.struct([("layout", pa.int64()), ("tokens", pa.list_(_TOKEN))])
+        return pa.array(((layout_of(page), list(_page_tokens(page))) for page in parsed), kind)
 
     distinct_pages = materialize(
         pages.select("html", _host())
         .dropna()
-        .select("host", tokenise(_markup(), "host").alias("tokens"))
+        .select("host", tokenise(_markup(), "host").alias("parsed"))
+        .select("host", "parsed.*")
         .withColumn("page", F.xxhash64("tokens"))
         .dropDuplicates(["page"])
     )
-    listed = distinct_pages.select("host", "page", F.posexplode("tokens").alias("position", "own"))
-    return listed.select("host", "page", "position", "own.*")
+    layouts = distinct_pages.groupBy("host", "layout").count()
+    varied = layouts.groupBy("host").count().where("count > 1")
+    apart = layouts.where(F.col("count") >= least_pages).join(varied, "host", "semi")
+    return (
+        distinct_pages.join(
+            lookup_table(apart.selectExpr("layout", "layout AS section")), "layout", "left"
+        )
+        .withColumn("scope", F.explode(F.array("host", "section")))
+        .where("scope IS NOT NULL")
+        .select("host", "scope", "page", F.posexplode("tokens").alias("position", "own"))
+        .select("host", "scope", "page", "position", "own.*")
+    )
 
 
 def _nested_classes(members: DataFrame) -> DataFrame:
@@ -138,10 +186,10 @@ def _nested_classes(members: DataFrame) -> DataFrame:
 
 def _ordered_classes(members: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The classes with elements that come in one order, in nine of ten pages at least."""
-    elements = lookup_table(members.where("chars IS NOT NULL").select("token", "class"))
+    elements = lookup_table(members.where("chars IS NOT NULL").select("scope", "token", "class"))
     order = F.sort_array(F.collect_list(F.struct("position", "token"))).token
     return (
-        occurrences.join(elements, "token")
+        occurrences.join(elements, ["scope", "token"])
         .groupBy("class", "page")
         .agg(F.xxhash64(order).alias("order"))
         .groupBy("class", "order")

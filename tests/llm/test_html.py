@@ -61,6 +61,24 @@ def test_the_template_finds_articles_where_no_markup_names_anything(spark, rng):
     assert not any(main_text(Page(markup, 0), {}) in expected for markup in markups)
 
 
+def test_a_small_section_of_a_large_host_gets_its_own_template(spark, rng):
+    legal = prose(rng, 200)
+    stories, notes = ([prose(rng, 50) for _ in range(count)] for count in (1000, 30))
+    markups = [f"<article><p>{story}</article>" for story in stories]
+    markups += [
+        f"<div>{prose(rng, 12)}</div><div><p>{note}<p>Please support us.</div><div>{legal}</div>"
+        for note in notes
+    ]
+    assert texts_of(site(spark, markups)) == stories + notes
+
+
+def test_a_few_copies_in_a_layout_of_their_own_keep_their_story(spark, rng, without_broadcasts):
+    stories = [prose(rng, 50) for _ in range(100)]
+    markups = [f"<div><p>{story}</div>" for story in stories]
+    markups += [f"{markups[0]}<section>Printed at {hour}</section>" for hour in range(4)]
+    assert texts_of(site(spark, markups)) == stories + stories[:1] * 4
+
+
 def test_copies_and_lines_that_many_articles_share_are_no_template(spark, rng, without_broadcasts):
     quote = "A line that half of the articles quote."
     articles = [[prose(rng, 30), *[quote] * (n % 2)] for n in range(60)]
