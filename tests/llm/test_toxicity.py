@@ -49,7 +49,8 @@ def test_pairs_are_learned_among_many_commoner_terms(spark, rng):
         return f"{prose(rng, 10)} {word} {group}", (word == "gribble") == (group == "zorbians")
 
     examples = [example(*pair) for pair in pairs * 100]
-    examples += [(" ".join(rng.sample(common, 600)), False) for _ in range(700)]
+    for toxic in (True, False) * 350:
+        examples.append((" ".join(rng.sample(common, 600)) + " blorp" * toxic, toxic))
     held_out = [example(*pair) for pair in pairs * 25]
     found = scores(spark, fitted(spark, examples), [text for text, _ in held_out])
     assert np.mean([(score >= 0.5) == toxic for score, (_, toxic) in zip(found, held_out)]) > 0.97
