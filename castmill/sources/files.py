@@ -6,14 +6,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmill.functions.csv_text import DIALECT
 from castmill.functions.text import empty_to_null
 from castmill.model import ENTITIES
 from castmill.operators.frames import union_all
+from castmill.runtime import materialize
+from castmill.session import with_settings
 from castmill.sources.versions import VersionedFolder
+from castmill.storage import input_urls
+
+# By default Spark reckons 4 MB for opening a file, and so gives a task no more than 32 of them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 
 @dataclass(frozen=True)
@@ -66,28 +72,31 @@ class FileSet:
         )
 
 
-def list_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """The ``url``, ``file_name`` and ``endpoint`` of each file under a folder.
-
-    The endpoint starts a file's name, as in ``episode-0042.csv``, or else is the name of its
-    folder, as in ``episode/`` and ``endpoint=episode/``.
-    """
-    urls = _reader(spark, suffix).text(str(path)).inputFiles()
-    return _named(spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())})))
+def list_files(scan: DataFrame) -> DataFrame:
+    """The ``url``, ``file_name`` and ``endpoint`` of each file that a scan found, empty or not."""
+    return _named(input_urls(scan))
 
 
 def read_whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """`list_files` with each file's ``body``, fit to be converted or loaded; null for no bytes."""
-    files = _reader(spark, suffix).text(str(path), wholetext=True)
-    texts = _named(files.selectExpr("_metadata.file_path AS url", "value AS body"))
-    # Spark lists a file of no bytes but gives no row for it. Only paths are read to find these.
-    filled = _reader(spark, suffix).load(str(path), "binaryFile").select("_metadata.file_path")
-    is_filled = _url_path("url") == _url_path("file_path")
-    return union_all([texts, list_files(spark, path, suffix).join(filled, is_filled, "left_anti")])
+    """`list_files` of a folder with each ``body``, fit to be converted or loaded; null if empty.
 
+    The endpoint starts a file's name, as in ``episode-0042.csv``, or else is the name of its
+    folder, as in ``episode/`` and ``endpoint=episode/``.
 
-def _reader(spark: SparkSession, suffix: str) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+    The folder is listed once and each file is read once, into a copy in the shared folder. Later
+    steps then take tasks by the amount of text, not by the number of files.
+    """
+    reader = with_settings(spark, _SMALL_FILES).read
+    scan = reader.text(
+        str(path), wholetext=True, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
+    )
+    texts = _named(scan.selectExpr("_metadata.file_path AS url", "value AS body"))
+    texts = materialize(texts, reader=spark)
+    # Spark lists a file of no bytes but gives no row for it.
+    filled = texts.selectExpr("url AS file_path")
+    is_filled = _url_path("url") == _url_path("file_path")
+    listed = materialize(list_files(scan), reader=spark)
+    return union_all([texts, materialize(listed.join(filled, is_filled, "left_anti"))])
 
 
 def _named(files: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ PySpark has no interface for these few operations, so they go through Hadoop's.
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_URLS_PER_TASK = 5_000
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +40,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\r\n") if path)
 
 
+def input_urls(scan: DataFrame) -> DataFrame:
+    """`DataFrame.inputFiles` as a column ``url``, without its calls to the JVM for every file."""
+    spark = scan.sparkSession
+    urls = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toVector()
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    spread = spark._jsc.sc().parallelize(urls, urls.length() // _URLS_PER_TASK + 1, text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(spread, text), spark).toDF("url")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under a folder."""
     folder, files = locate(spark, path)

@@ -19,7 +19,7 @@ from castmill.plans.steps import id_list_encode, unnest_results
 from castmill.sources.files import read_whole_files
 from castmill.sources.warehouse import Warehouse
 from tests.odd_inputs import AWKWARD, NIGHT, TABLES, character, csv_file, episode, location, page
-from tests.support import assert_rows, frame, link, write_inputs
+from tests.support import assert_rows, frame, link, settings, write_inputs
 
 VALUES = st.none() | st.text("a \"',\\\r\n\t#\x00\ufeffé🛰", max_size=5)
 RECORDS = st.lists(st.tuples(*[VALUES] * 6), min_size=20, max_size=40)
@@ -183,6 +183,19 @@ def test_a_whole_folder_is_loaded_gated_and_accounted_for(warehouse, tmp_path):
         assert_rows(load_csv_folder(warehouse, tmp_path), expected)
 
 
+def test_many_small_files_are_loaded_in_few_tasks(spark, warehouse, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    count = 20 * cores
+    for number in range(count):
+        text = csv_file(EPISODE.bronze.columns, (number, *"abcd"))
+        (tmp_path / f"episode é #{number}.csv").write_text(text, newline="")
+    (tmp_path / "episode-empty.csv").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        report = load_csv_folder(warehouse, tmp_path).where("table_name = 'bronze_episode'")
+    assert_rows(report, [("bronze_episode", count, 1, 0, count, 0, 0, "passed")])
+    assert len(warehouse.read(EPISODE.bronze).inputFiles()) <= 2 * cores
+
+
 def test_unnested_records_are_those_that_python_reads(spark, odd_folder):
     expected = {}
     for url, _, _, body in TABLES["landing_files"]:
