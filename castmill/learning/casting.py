@@ -7,6 +7,7 @@ its rate of appearance in that episode's arc, smoothed towards its rate in the w
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from castmill.operators.frames import splittable, union_all
 from castmill.operators.graph import communities, degrees
 from castmill.operators.ranking import number_rows
-from castmill.runtime import materialize
+from castmill.runtime import materialize, materialize_counting
+from castmill.session import shuffle_tasks
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,12 @@ _HIDE_ONE_IN = 5
 # Episodes look up a ranking this many places at a time.
 _BLOCK = 8
 
+# About this many episodes share one copy of a block.
+_EPISODES_PER_COPY = 1_000
+
+# A task is given about this many look-ups at most, however few shuffle partitions the session has.
+_LOOKUPS_PER_TASK = 100_000
+
 _PAIR = ["episode_id", "character_id"]
 
 
@@ -56,23 +64,36 @@ def best_outsiders(known: DataFrame, arcs: DataFrame, top: int) -> DataFrame:
     The result is the exact top among all characters, though few are scored. Characters seen in the
     arc follow the arc's ranking and all others the serial's, and in either ranking at most the
     episode's own cast can stand before a winner.
+
+    All episodes want the same first blocks, so each block is copied as often as its demand calls
+    for, and no task makes the offers for a whole arc or the whole serial.
     """
+    episodes = arcs.count()
     arc_sizes = splittable(arcs.groupBy("arc").agg(F.count("*").alias("arc_size")))
     depth = F.col("degree") + top
-    lookups = (
+    demand = F.when(F.isnull("arc"), episodes).otherwise(F.col("arc_size"))
+    copy = F.pmod(F.xxhash64("episode_id"), F.ceil(demand / _EPISODES_PER_COPY))
+    lookups, lookup_count = materialize_counting(
         arcs.join(arc_sizes, "arc")
         .withColumn("arc", F.explode(F.array("arc", F.lit(None))))
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.ceil(depth / _BLOCK))))
-        .withColumn("block", F.struct("arc", "number"))
+        .withColumns({"block": F.struct("arc", "number"), "copy": copy})
+        .drop("arc", "number")
     )
+    tasks = max(shuffle_tasks(known.sparkSession), math.ceil(lookup_count / _LOOKUPS_PER_TASK))
+    key = ["block", "copy"]
+    wanted = splittable(lookups.select(key).distinct())
+    copies = wanted.join(_rankings(known, arcs, episodes), "block")
     offers = (
-        lookups.join(_rankings(known, arcs), "block")
+        lookups.repartition(tasks, *key)
+        .join(copies.repartition(tasks, *key), key)
         .where(F.col("position") <= depth)
         .select(*_PAIR, (F.col("weight") / (F.col("arc_size") + _PRIOR_EPISODES)).alias("score"))
     )
     # A known pair enters without a score and so vetoes the offers for the same pair.
     candidates = (
         union_all([offers, known])
+        .repartition(tasks, "episode_id")
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("in_cast"))
         .where("NOT in_cast")
@@ -98,9 +119,9 @@ def suggest_and_check(appearances: DataFrame, top: int = 10) -> CastSuggestions:
     return result
 
 
-def _rankings(known: DataFrame, arcs: DataFrame) -> DataFrame:
+def _rankings(known: DataFrame, arcs: DataFrame, episodes: int) -> DataFrame:
     """The characters of each arc by ``weight``, in blocks. The serial's ranking has a null arc."""
-    prior = F.col("degree") * (_PRIOR_EPISODES / max(arcs.count(), 1))
+    prior = F.col("degree") * (_PRIOR_EPISODES / max(episodes, 1))
     overall = degrees(known, "character_id").select("character_id", prior.alias("weight"))
     in_arcs = (
         known.join(arcs, "episode_id")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmill.jobs.load import store_silver
+from castmill.learning import casting
 from castmill.model import CHARACTER, ENTITIES, EPISODE, LOCATION, SILVER_TABLES
 from castmill.operators.bronze import bronze_from_pages, csv_records
 from castmill.operators.gates import gate_report
@@ -157,6 +159,17 @@ def test_two_crowded_casts_are_paired_in_many_tasks(spark):
     assert largest_task_share(pairs) < 0.2
 
 
+@pytest.mark.parametrize("plan_settings", [MERGING, {"spark.sql.shuffle.partitions": "32"}])
+def test_the_favourites_are_offered_to_all_episodes_in_many_tasks(spark, plan_settings):
+    known = spark.range(30_000).selectExpr("id % 50 AS character_id", "id AS episode_id")
+    arcs = known.selectExpr("episode_id", "1L AS degree", "0L AS arc")
+    with settings(spark, plan_settings):
+        with patch.object(casting, "union_all", wraps=casting.union_all) as gathered:
+            casting.best_outsiders(known, arcs, top=10)
+        offers, _ = gathered.call_args.args[0]
+        assert largest_task_share(offers) < 0.2
+
+
 def test_only_the_bodies_of_successes_are_read_from_the_log(inputs):
     answers = inputs.service().answer(inputs.requests().select("url", "endpoint").distinct())
     [scan] = re.findall(r"FileScan parquet \[[^]]*body.*", plan_of(answers))
